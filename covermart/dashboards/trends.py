@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from covermart.functions.money import MONEY, total
 from covermart.operators.temporal import fill_calendar
-from covermart.plans.customers import first_purchases, with_new_customer_flag
-from covermart.plans.enrichment import owner_links
+from covermart.plans.customers import with_new_customer_flag
 from covermart.plans.purchases import purchases_of
 from covermart.rules import UPSELL_DAYS
 from covermart.sources.book import Book
@@ -17,9 +16,8 @@ ROLLING_DAYS = (1, 30, UPSELL_DAYS)
 def monthly_sales(book: Book) -> DataFrame:
     """Per digital plan and month, gaps included: sales, premium, year to date and year before."""
     digital = purchases_of(book).where("is_digital")
-    owners = owner_links(book, active_only=True)
     monthly = (
-        with_new_customer_flag(digital, first_purchases(book), "issue_date", like=owners)
+        with_new_customer_flag(digital, book, "issue_date")
         .groupBy("pol_num", "plan_code", "issue_date", "premium")
         .agg(F.expr("bool_or(new_ind = 'Y') AS has_new_buyer"))
         .groupBy("plan_code", F.expr("last_day(issue_date) AS sales_month"))

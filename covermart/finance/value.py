@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from covermart.functions.codes import is_valid_sale
 from covermart.functions.dates import quarter_label
-from covermart.functions.margins import route_margin
+from covermart.functions.margins import margins_by_route, route_margin
 from covermart.functions.money import MONEY, business_value, total
 from covermart.operators.joins import lookup
 from covermart.plans.valuation import policy_values
@@ -56,14 +56,15 @@ def restatement(book: Book, run_date: date) -> DataFrame:
                 for m in MARGIN_COLUMNS
             ]
         )
+        .select("plan_code_base", margins_by_route().alias("margins"))
     )
     sales = book.policies.where(is_valid_sale()).where(
         "plan_code_base IS NOT NULL AND pol_iss_dt IS NOT NULL"
     )
     booked = policy_values(sales, book, REPORT_UPSELL)
     return (
-        lookup(booked, latest_margins, ["plan_code_base"], like=sales)
-        .withColumn("margin", route_margin(REPORT_UPSELL))
+        lookup(booked, latest_margins, ["plan_code_base"], like=book.policies)
+        .withColumn("margin", route_margin(REPORT_UPSELL, "margins"))
         .withColumn("restated", F.coalesce(business_value("annual_premium"), "nbv"))
         .groupBy(F.expr("plan_code_base AS plan_code"), F.expr("year(pol_iss_dt) AS issue_year"))
         .agg(

@@ -22,11 +22,15 @@ def calendar_months(later: str, earlier: str) -> Column:
     return F.expr(f"12 * (year({later}) - year({earlier})) + month({later}) - month({earlier})")
 
 
-def whole_months(later: str, earlier: str) -> Column:
-    """Completed months between two dates; from one month end to another, all are complete."""
-    month_ends = f"{later} = last_day({later}) AND {earlier} = last_day({earlier})"
-    unfinished = F.expr(f"int(day({later}) < day({earlier}) AND NOT ({month_ends}))")
-    return calendar_months(later, earlier) - unfinished
+def whole_months_after(start: str, months: int) -> Column:
+    """The first day by which ``months`` whole months have passed since ``start``.
+
+    That is the same day of the month. Where the month is too short for it, the months are complete
+    on its last day if ``start`` is a month end too, and otherwise on the day after.
+    """
+    same_day = f"add_months({start}, {months})"
+    is_cut_short = f"day({same_day}) < day({start}) AND {start} != last_day({start})"
+    return F.expr(f"date_add({same_day}, int({is_cut_short}))")
 
 
 def is_campaign_day(day: str) -> Column:

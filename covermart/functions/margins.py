@@ -27,11 +27,21 @@ def margin_route(valuation: Valuation) -> Column:
     )
 
 
-def route_margin(valuation: Valuation, prefix: str = "nbv_margin") -> Column:
-    """The value of the column ``<prefix>_<route>`` for the row's route, or the fixed MI margin."""
-    columns = " ".join(f"WHEN '{route}' THEN {prefix}_{route}" for route in rules.MARGIN_ROUTES)
-    fixed = f"WHEN 'mi' THEN cast({valuation.mi_margin} AS decimal(16,14))"
-    return F.expr(f"CASE route {columns} {fixed} END")
+def margins_by_route() -> Column:
+    """The margin columns of a rate table as one map from route to margin.
+
+    Joins then carry one column instead of seven, which keeps their generated code small enough
+    for the JVM to compile.
+    """
+    pairs = ", ".join(f"'{route}', nbv_margin_{route}" for route in rules.MARGIN_ROUTES)
+    return F.expr(f"map({pairs})")
+
+
+def route_margin(valuation: Valuation, *margins: str) -> Column:
+    """The margin of the row's ``route`` in the first of the maps that has one; MI's is fixed."""
+    found = ", ".join(f"{column}[route]" for column in margins)
+    fixed = f"cast({valuation.mi_margin} AS decimal(16,14))"
+    return F.expr(f"if(route = 'mi', {fixed}, coalesce({found}))")
 
 
 def _first_route(tests: dict[str, str]) -> str:

@@ -11,6 +11,7 @@ their shuffle with the next step, and it cannot split the right side of a left j
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,10 @@ from covermart.operators.sizing import is_small, reusable, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
-_PIECES_PER_TASK = 4
+_PIECES_PER_TASK = 16
+
+# Columns that tell a hot key's rows apart. Hashing just one leaves the others free to be pruned.
+_ROW_IDENTIFIERS = ("pol_num", "cli_num")
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,7 @@ class HotKeys:
         )
         task_rows = counts.pop(None, 0) / tasks
         pieces = {
-            key: math.ceil(_PIECES_PER_TASK * count / task_rows)
+            key: min(math.ceil(_PIECES_PER_TASK * count / task_rows), count)
             for key, count in counts.items()
             if count >= max(task_rows / 2, _MIN_SAMPLED_ROWS)
         }
@@ -52,10 +56,13 @@ class HotKeys:
     def split(self, rows: DataFrame, salt: str) -> DataFrame:
         """Put each row in one piece of its key.
 
-        The piece follows the input partition, which parts even identical rows and, unlike a
-        random number, comes out the same when a lost task is run again.
+        The piece follows from the row and its input partition. That parts even identical rows
+        and, unlike a random number, comes out the same when a lost task is run again.
         """
-        return rows.withColumn(salt, F.expr(f"spark_partition_id() % {self._piece_count()}"))
+        identifiers = [c for c in _ROW_IDENTIFIERS if c in rows.columns and c not in self.columns]
+        row = ", ".join(identifiers[:1] or rows.columns)
+        piece = f"pmod(hash(spark_partition_id(), {row}), {self._piece_count()})"
+        return rows.withColumn(salt, F.expr(piece))
 
     def copy(self, rows: DataFrame, salt: str) -> DataFrame:
         """Put each row in every piece of its key."""
@@ -68,6 +75,10 @@ class HotKeys:
         return f"if({key} IN ({hot}), map({counts})[{key}], 1)"
 
 
+# A table that several joins of one job lean on is sampled once; entries go with their DataFrame.
+_measurements: WeakKeyDictionary[DataFrame, dict[tuple, HotKeys | None]] = WeakKeyDictionary()
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -130,7 +141,11 @@ def _measured(
 ) -> tuple[DataFrame, HotKeys | None]:
     if like is None:
         rows = like = reusable(rows)
-    return rows, HotKeys.measure(like, [key for key in on if key in like.columns])
+    columns = tuple(key for key in on if key in like.columns)
+    known = _measurements.setdefault(like, {})
+    if columns not in known:
+        known[columns] = HotKeys.measure(like, columns)
+    return rows, known[columns]
 
 
 def _join(

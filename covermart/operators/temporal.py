@@ -6,7 +6,7 @@ Windows here hold one row per key and date, so the calendar bounds them however
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covermart.functions.dates import whole_months
+from covermart.functions.dates import whole_months_after
 from covermart.operators.joins import lookup, pair_join
 from covermart.operators.sizing import reusable
 from covermart.storage.scratch import materialize
@@ -20,25 +20,28 @@ def join_following(
     later_date: str,
     days: int,
     how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Match each earlier row with the later rows of its key dated 1 to ``days`` days after it.
 
     Time is cut into periods of ``days`` days, and each later row is offered to the two periods
     that its partners can lie in. A row is thus compared with its neighbours in time rather than
-    with the whole history of its key.
+    with the whole history of its key. ``like`` stands in for ``earlier`` as in ``lookup``.
     """
 
     def period(day: str, days_before: int = 0) -> str:
         return f"floor((unix_date({day}) - {days_before}) / {days})"
 
     reach = f"explode(sequence({period(later_date, days)}, {period(later_date, 1)}))"
+    own_period = F.expr(period(earlier_date))
     return pair_join(
-        earlier.withColumn("_period", F.expr(period(earlier_date))),
+        earlier.withColumn("_period", own_period),
         reusable(later).withColumn("_period", F.expr(reach)),
         [key, "_period"],
         how,
         condition=F.expr(f"datediff({later_date}, {earlier_date}) BETWEEN 1 AND {days}"),
         condition_reads=[later_date],
+        like=None if like is None else like.withColumn("_period", own_period),
     ).drop("_period")
 
 
@@ -57,13 +60,14 @@ def join_in_effect(
     calendar months that it reaches into, which turns the range test into an equi-join.
     """
     reach = f"explode(transform(sequence(0, {months}), n -> last_day(add_months({start}, n))))"
+    expiring = rates.withColumn("_expiry", whole_months_after(start, months))
     return lookup(
         rows.withColumn("_month", F.expr(f"last_day({day})")),
-        rates.withColumn("_month", F.expr(reach)),
+        expiring.withColumn("_month", F.expr(reach)),
         [key, "_month"],
-        condition=whole_months(day, start).between(0, months - 1),
+        condition=F.expr(f"{day} >= {start} AND {day} < _expiry"),
         like=like,
-    ).drop("_month")
+    ).drop("_month", "_expiry")
 
 
 def join_as_of(rows: DataFrame, timeline: DataFrame, key: str, day: str) -> DataFrame:

@@ -48,11 +48,10 @@ def with_agent_flag(customers: DataFrame, agent_customers: DataFrame) -> DataFra
     )
 
 
-def with_new_customer_flag(
-    sales: DataFrame, first: DataFrame, sale_date: str, like: DataFrame | None = None
-) -> DataFrame:
+def with_new_customer_flag(sales: DataFrame, book: Book, sale_date: str) -> DataFrame:
     """Add the buyer's ``frst_iss_dt`` from the first purchases, and ``new_ind``."""
-    known = lookup(sales, first.withColumnRenamed("po_num", "cli_num"), ["cli_num"], like=like)
+    first = first_purchases(book).withColumnRenamed("po_num", "cli_num")
+    known = lookup(sales, first, ["cli_num"], like=book.policy_clients)
     return known.withColumn("new_ind", new_customer_flag(sale_date))
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.functions.dates import quarter_label
+from covermart.functions.margins import margins_by_route
 from covermart.operators.joins import lookup, pair_join
 from covermart.operators.temporal import join_in_effect
-from covermart.rules import MARGIN_COLUMNS, MARGIN_ROUTES, RATE_MONTHS
+from covermart.rules import RATE_MONTHS
 from covermart.sources.book import Book
 
 
@@ -21,7 +22,8 @@ def owner_links(book: Book, active_only: bool) -> DataFrame:
 
 def with_owners(policies: DataFrame, book: Book, active_only: bool) -> DataFrame:
     """Add ``cli_num``, once per owner link. Policies without one drop out."""
-    return lookup(owner_links(book, active_only), policies, ["pol_num"], "inner")
+    owners = owner_links(book, active_only)
+    return lookup(owners, policies, ["pol_num"], "inner", like=book.policy_clients)
 
 
 def feed_rows(book: Book) -> DataFrame:
@@ -75,34 +77,23 @@ def with_product_group(rows: DataFrame, book: Book) -> DataFrame:
 
 
 def with_default_margins(rows: DataFrame, book: Book) -> DataFrame:
-    """Add the plan's default margins, as ``default_<route>``."""
-    defaults = book.plan_map.selectExpr(
-        "plan_code AS plan_code_base",
-        *[f"nbv_margin_{route} AS default_{route}" for route in MARGIN_ROUTES],
-    )
+    """Add the plan's ``default_margins``, by route."""
+    defaults = _rates(book.plan_map).withColumnRenamed("margins", "default_margins")
     return lookup(rows, defaults, ["plan_code_base"], like=book.policies)
 
 
 def with_quarter_rates(rows: DataFrame, book: Book, quarters_back: int) -> DataFrame:
-    """Add ``margin_qtr``, a quarter before issue, and the plan's rates that bear that label."""
-    rates = book.margin_history.selectExpr(
-        "plan_code AS plan_code_base",
-        "effective_qtr AS margin_qtr",
-        "effective_qtr",
-        *MARGIN_COLUMNS,
-    )
+    """Add ``margin_qtr``, a quarter before issue, and the plan's ``margins`` with that label."""
+    rates = _rates(book.margin_history, "effective_qtr", "effective_qtr AS margin_qtr")
     labelled = rows.withColumn("margin_qtr", quarter_label("pol_iss_dt", quarters_back))
     return lookup(labelled, rates, ["plan_code_base", "margin_qtr"], like=book.policies)
 
 
 def with_effective_rates(rows: DataFrame, book: Book) -> DataFrame:
-    """Add the plan's rates that are in effect on the day of issue, with their ``effective_date``."""
-    rates = book.margin_history.selectExpr(
-        "plan_code AS plan_code_base", "effective_date", *MARGIN_COLUMNS
-    )
+    """Add the plan's ``margins`` in effect on the day of issue, with their ``effective_date``."""
     return join_in_effect(
         rows,
-        rates,
+        _rates(book.margin_history, "effective_date"),
         key="plan_code_base",
         day="date(pol_iss_dt)",
         start="effective_date",
@@ -126,3 +117,8 @@ def policy_agent_context(spark: SparkSession, data_dir: str) -> DataFrame:
         "rh_code AS agent_code_level_6",
         "rh_name AS agent_name_level_6",
     )
+
+
+def _rates(table: DataFrame, *columns: str) -> DataFrame:
+    mapped = table.withColumn("margins", margins_by_route())
+    return mapped.selectExpr("plan_code AS plan_code_base", *columns, "margins")

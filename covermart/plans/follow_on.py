@@ -31,14 +31,21 @@ def upsell_candidates(book: Book, valuation: Valuation, active_owners_only: bool
     )
 
 
-def with_upsells(anchors: DataFrame, candidates: DataFrame, days: int = UPSELL_DAYS) -> DataFrame:
+def with_upsells(
+    anchors: DataFrame,
+    candidates: DataFrame,
+    days: int = UPSELL_DAYS,
+    like: DataFrame | None = None,
+) -> DataFrame:
     """Repeat each digital sale once per candidate of its buyer issued 1 to ``days`` days later.
 
     A sale without one stays, with amounts of 0. An upsell counts in full for every sale that it
     follows, so the amounts of the result do not add up across rows.
     """
     upsells = candidates.drop("agt_code").withColumnsRenamed(_UPSELL_NAMES)
-    paired = join_following(anchors, upsells, "cli_num", "pol_iss_dt", "iss_dt_upsell", days)
+    paired = join_following(
+        anchors, upsells, "cli_num", "pol_iss_dt", "iss_dt_upsell", days, like=like
+    )
     return paired.withColumns(
         {amount: F.expr(f"coalesce({amount}, 0)") for amount in ("ape_upsell", "nbv_upsell")}
     )

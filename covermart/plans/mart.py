@@ -14,6 +14,7 @@ from covermart.functions.dates import issued_in_recent_years
 from covermart.functions.money import MONEY
 from covermart.functions.segments import new_customer_flag
 from covermart.operators.joins import lookup
+from covermart.operators.sizing import reusable
 from covermart.plans import customers, enrichment
 from covermart.plans.follow_on import upsell_candidates, with_upsells
 from covermart.plans.valuation import with_value
@@ -27,12 +28,11 @@ def anchors(book: Book, run_date: date) -> DataFrame:
     The amount shown is the annual premium, while the value rests on the feed's amount, so a policy
     that the feed lacks has no value.
     """
-    owners = enrichment.owner_links(book, active_only=False)
     return (
         book.policies.where(issued_in_recent_years(run_date, MART_YEARS_BACK))
         .where(in_digital_family())
         .transform(enrichment.with_owners, book, active_only=False)
-        .transform(enrichment.with_submissions, book, like=owners)
+        .transform(enrichment.with_submissions, book, like=book.policy_clients)
         .transform(enrichment.with_agent_context, book)
         .transform(with_value, book, MART_ANCHOR)
         .selectExpr(
@@ -91,7 +91,8 @@ def assemble(book: Book, stages: Mapping[str, DataFrame]) -> DataFrame:
     """Join the five stages, lazy or stored, into the mart. Buyers must be known customers.
 
     Everything known about a client is gathered first, so that the sales, of which one corporate
-    client may own a large share, go through one join for it rather than four.
+    client may own a large share, go through one join for it rather than four, and before
+    their upsells multiply them.
     """
     first = stages["first_purchase"].withColumnRenamed("po_num", "cli_num")
     profiles = (
@@ -99,10 +100,10 @@ def assemble(book: Book, stages: Mapping[str, DataFrame]) -> DataFrame:
         .join(first, "cli_num", "left")
         .transform(customers.with_agent_flag, stages["agent_customers"])
     )
-    sales = with_upsells(stages["mart_anchors"], stages["mart_upsell_candidates"])
-    owners = enrichment.owner_links(book, active_only=False)
+    sales = reusable(stages["mart_anchors"])
     return (
-        lookup(sales, profiles, ["cli_num"], "inner", like=owners)
+        lookup(sales, profiles, ["cli_num"], "inner")
+        .transform(with_upsells, stages["mart_upsell_candidates"], like=sales)
         .withColumn("new_ind", new_customer_flag("pol_iss_dt"))
         .selectExpr(
             "source",

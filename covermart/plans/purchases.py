@@ -37,8 +37,8 @@ def purchases_of(book: Book, up_to: date | None = None) -> DataFrame:
     sales = valid_sales(book.policies)
     if up_to:
         sales = sales.where(f"issue_date <= DATE '{up_to}'")
-    owners = owner_links(book, active_only=True)
-    return lookup(owners.distinct(), sales, ["pol_num"], "inner", like=owners)
+    owners = owner_links(book, active_only=True).distinct()
+    return lookup(owners, sales, ["pol_num"], "inner", like=book.policy_clients)
 
 
 def client_days(purchases: DataFrame) -> DataFrame:

@@ -16,12 +16,11 @@ from covermart.sources.book import Book
 
 def anchors(book: Book, run_date: date) -> DataFrame:
     """Valid recent digital policies under active owners, located and dated as the feed has it."""
-    owners = enrichment.owner_links(book, active_only=True)
     return (
         book.policies.where(issued_in_recent_years(run_date, REPORT_YEARS_BACK))
         .where(is_digital() & is_valid_sale())
         .transform(enrichment.with_owners, book, active_only=True)
-        .transform(enrichment.with_submissions, book, like=owners)
+        .transform(enrichment.with_submissions, book, like=book.policy_clients)
         .transform(enrichment.with_agent_tier, book)
         .transform(with_value, book, REPORT_ANCHOR)
         .selectExpr(
@@ -60,9 +59,9 @@ def candidates(book: Book) -> DataFrame:
 
 def build_report(book: Book, run_date: date | None = None) -> DataFrame:
     """The report as of ``run_date`` (default today): one row per digital sale and upsell."""
-    sales = with_upsells(anchors(book, run_date or date.today()), candidates(book))
-    owners = enrichment.owner_links(book, active_only=True)
-    return with_new_customer_flag(sales, first_purchases(book), "pol_iss_dt", owners).selectExpr(
+    sales = anchors(book, run_date or date.today())
+    flagged = with_new_customer_flag(sales, book, "pol_iss_dt")
+    return with_upsells(flagged, candidates(book)).selectExpr(
         "source",
         "api_import_time",
         "cli_num",

@@ -21,12 +21,12 @@ def with_value(rows: DataFrame, book: Book, valuation: Valuation) -> DataFrame:
 
     ``rows`` are policies that already carry the location and feed columns that ``valuation`` names.
     """
-    margin = route_margin(valuation)
     if valuation.lagged_quarters is None:
         rated = with_default_margins(with_effective_rates(rows, book), book)
-        margin = F.coalesce(margin, route_margin(valuation, prefix="default"))
+        margin = route_margin(valuation, "margins", "default_margins")
     else:
         rated = with_quarter_rates(rows, book, valuation.lagged_quarters)
+        margin = route_margin(valuation, "margins")
     return (
         rated.withColumns({"annual_premium": annual_premium(), "route": margin_route(valuation)})
         .withColumn("margin", margin)

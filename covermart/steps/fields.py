@@ -128,8 +128,8 @@ def margin_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     valued = with_value(enrichment.with_writing_location(book.policies, book), book, REPORT_UPSELL)
     return valued.select(
         "pol_num",
-        margins.route_margin(REPORT_UPSELL).alias("dated_margin"),
-        margins.route_margin(REPORT_UPSELL, prefix="default").alias("default_margin"),
+        margins.route_margin(REPORT_UPSELL, "margins").alias("dated_margin"),
+        margins.route_margin(REPORT_UPSELL, "default_margins").alias("default_margin"),
         "margin",
     )
 

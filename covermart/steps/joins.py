@@ -9,9 +9,11 @@ from covermart.operators.temporal import join_following
 from covermart.plans import customers, enrichment, report
 from covermart.plans.follow_on import with_upsells
 from covermart.plans.purchases import valid_sales
-from covermart.rules import MARGIN_COLUMNS, MART_UPSELL, UPSELL_DAYS
+from covermart.rules import MARGIN_ROUTES, MART_UPSELL, UPSELL_DAYS
 from covermart.sources.book import Book
 
+_MARGINS = [f"margins.{route} AS nbv_margin_{route}" for route in MARGIN_ROUTES]
+
 
 def policy_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy once per present or past owner link; ownerless ones drop out."""
@@ -65,14 +67,14 @@ def quarter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy once per margin row that the mart finds for it."""
     book = Book.from_folder(spark, data_dir)
     rated = enrichment.with_quarter_rates(book.policies, book, MART_UPSELL.lagged_quarters)
-    return rated.select("pol_num", "margin_qtr", "effective_qtr", *MARGIN_COLUMNS)
+    return rated.selectExpr("pol_num", "margin_qtr", "effective_qtr", *_MARGINS)
 
 
 def effective_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy once per margin row that the report finds for it."""
     book = Book.from_folder(spark, data_dir)
     rated = enrichment.with_effective_rates(book.policies, book)
-    return rated.select("pol_num", "effective_date", *MARGIN_COLUMNS)
+    return rated.selectExpr("pol_num", "effective_date", *_MARGINS)
 
 
 def buyer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +102,7 @@ def buyer_earlier_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_new_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digital policies with whether they brought a new customer."""
     book = Book.from_folder(spark, data_dir)
-    first = customers.first_purchases(book)
-    return customers.with_new_customer_flag(_digital_sales(book), first, "pol_iss_dt")
+    return customers.with_new_customer_flag(_digital_sales(book), book, "pol_iss_dt")
 
 
 def customer_agent_flags(spark: SparkSession, data_dir: str) -> DataFrame:

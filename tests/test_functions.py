@@ -65,17 +65,12 @@ def test_margin_quarter_lies_two_quarters_back(evaluate):
     assert evaluate(dates.quarter_label("day", 2), "day date", cases) == cases
 
 
-def test_whole_months(evaluate):
-    spans = {
-        ("2023-01-14", "2023-01-15"): -1,
-        ("2023-01-15", "2023-01-15"): 0,
-        ("2023-04-14", "2023-01-15"): 2,
-        ("2023-04-15", "2023-01-15"): 3,
-        ("2023-02-28", "2022-11-29"): 2,
-        ("2023-02-28", "2022-11-30"): 3,
-    }
-    cases = {tuple(map(date.fromisoformat, span)): months for span, months in spans.items()}
-    assert evaluate(dates.whole_months("a", "b"), "a date, b date", cases) == cases
+@pytest.mark.parametrize("months", [1, 3, 12])
+def test_whole_months_pass_exactly_when_months_between_says_so(spark, months):
+    starts = spark.range(1500).selectExpr("date_add(DATE '2021-01-01', int(id)) AS start")
+    ends = starts.withColumn("end", dates.whole_months_after("start", months))
+    passed = [f"floor(months_between({day}, start))" for day in ("end - 1", "end")]
+    assert ends.selectExpr(*passed).distinct().collect() == [(months - 1, months)]
 
 
 def test_vip_tiers(evaluate):
