@@ -81,7 +81,7 @@ def sales_to_agents(book: Book) -> DataFrame:
 
 
 def handoffs(book: Book) -> DataFrame:
-    """Monthly upsells by whether their writer services the last touch, sits with them, or neither."""
+    """Monthly upsells by who wrote them: the last touch's agent, a colleague or someone else."""
     upsells = reusable(single_touch(purchases_of(book)))
     writers = book.policies.selectExpr("pol_num AS upsell_pol_num", "wa_cd_1 AS writer")
     servicers = book.policies.selectExpr("pol_num AS last_touch_pol_num", "agt_code AS servicer")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermart.operators.rows import union_all
+from covermart.operators.rows import literal_rows, union_all
 from covermart.sources.book import Book
 
 # Each column that points at another table, and the column that it points at.
@@ -37,22 +37,23 @@ def orphan_counts(book: Book) -> DataFrame:
     All keys are stacked and share one join, and rows are counted per value before it, so a hot
     value enters the join as a single row.
     """
+    numbers = {name: n for n, name in enumerate([*FOREIGN_KEYS, *FOREIGN_KEYS.values()])}
 
-    def values(column: str, parent: str) -> DataFrame:
-        table, name = column.split(".")
+    def values(name: str, parent: str) -> DataFrame:
+        table, column = name.split(".")
         return book.table(table).selectExpr(
-            f"'{parent}' AS parent", f"{name} AS value", f"'{column}' AS child"
+            f"{numbers[name]} AS own_no", f"{numbers[parent]} AS parent_no", f"{column} AS value"
         )
 
     children = union_all(values(child, parent) for child, parent in FOREIGN_KEYS.items())
     parents = union_all(values(parent, parent) for parent in dict.fromkeys(FOREIGN_KEYS.values()))
-    known = parents.selectExpr("parent", "value", "true AS is_known").distinct()
+    known = parents.selectExpr("parent_no", "value", "true AS is_known").distinct()
     counts = (
-        children.groupBy("child", "parent", "value")
+        children.groupBy("own_no", "parent_no", "value")
         .count()
-        .join(known, ["parent", "value"], "left")
+        .join(known, ["parent_no", "value"], "left")
         .withColumn("is_orphan", F.expr("value IS NOT NULL AND is_known IS NULL"))
-        .groupBy("child")
+        .groupBy("own_no")
         .agg(
             F.expr("sum(count) AS child_rows"),
             F.expr("sum(if(value IS NULL, count, 0)) AS null_rows"),
@@ -60,9 +61,9 @@ def orphan_counts(book: Book) -> DataFrame:
             F.expr("count_if(is_orphan) AS orphan_keys"),
         )
     )
-    pairs = ", ".join(f"('{child}', '{parent}')" for child, parent in FOREIGN_KEYS.items())
-    listed = book.spark.sql(f"SELECT * FROM VALUES {pairs} AS listed(child, parent)")
-    return listed.join(counts, "child", "left").fillna(0)
+    keys = [(numbers[child], child, parent) for child, parent in FOREIGN_KEYS.items()]
+    listed = literal_rows(book.spark, keys, ["own_no", "child", "parent"])
+    return listed.join(counts, "own_no", "left").drop("own_no").fillna(0)
 
 
 def repeated_keys(book: Book) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermart.operators.rows import union_all
+from covermart.operators.rows import literal_rows, union_all
 from covermart.sources.book import Book
 from covermart.sources.schemas import SCHEMAS
 from covermart.storage.database import Database
@@ -17,13 +17,11 @@ def profile_sources(book: Book) -> DataFrame:
     Each table is scanned once, and equal values are merged before the shuffle.
     """
     listed = [
-        f"('{table}', '{column}', {kind == 'string'})"
+        (table, column, kind == "string")
         for table in SCHEMAS
         for column, kind in book.table(table).dtypes
     ]
-    columns = book.spark.sql(
-        f"SELECT * FROM VALUES {', '.join(listed)} AS listed(table_name, column_name, is_text)"
-    )
+    columns = literal_rows(book.spark, listed, ["table_name", "column_name", "is_text"])
     found = (
         union_all(_value_counts(table, book.table(table)) for table in SCHEMAS)
         .groupBy("table_name", "column_name")

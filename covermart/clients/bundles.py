@@ -30,7 +30,8 @@ def plan_bundles(purchases: DataFrame, min_clients: int = 5, one_in: int = 500)
     frequent = materialize(
         miner.fit(baskets)
         .freqItemsets.where(f"freq >= {needed}")
-        .selectExpr("sort_array(items) AS plans", "freq AS clients", f"freq / {everyone} AS support")
+        .selectExpr("sort_array(items) AS plans", "freq AS clients")
+        .withColumn("support", F.col("clients") / everyone)
     )
     singles = frequent.where("size(plans) = 1").selectExpr("plans[0] AS plan", "support AS alone")
     return (

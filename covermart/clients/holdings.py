@@ -1,14 +1,18 @@
 """How holdings are spread over owners, and how they had built up by the time of a sale."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.functions.codes import is_held
-from covermart.functions.money import MONEY
+from covermart.functions.money import MONEY, total
+from covermart.functions.segments import vip_category
 from covermart.operators.ordering import in_sequence
 from covermart.operators.temporal import join_as_of
-from covermart.plans.customers import holdings
+from covermart.plans.customers import holdings, with_vip_tier
 from covermart.plans.purchases import purchases_of
+from covermart.rules import CLOSING_DATE
 from covermart.sources.book import Book
 
 
@@ -54,6 +58,40 @@ def with_prior_holdings(rows: DataFrame, book: Book, day: str) -> DataFrame:
     return join_as_of(rows, timeline, "cli_num", day).fillna(0, ["prior_policies", "prior_ape"])
 
 
+def tier_migration(book: Book, run_date: date) -> DataFrame:
+    """Digital buyers by VIP tier just before their first digital purchase and by tier today.
+
+    The earlier tier counts the policies held today that the buyer already had, as the snapshot
+    does not say when the others ended.
+    """
+    starts = (
+        purchases_of(book, up_to=run_date)
+        .where("is_digital")
+        .groupBy("cli_num")
+        .agg(F.expr("min(issue_date) AS start_date"))
+    )
+    tenure_then = f"tenure - datediff(DATE '{run_date}', start_date) div 365"
+    return (
+        with_prior_holdings(starts, book, "start_date")
+        .join(with_vip_tier(book.customers, holdings(book)), "cli_num")
+        .groupBy(
+            vip_category("prior_ape", tenure_then).alias("tier_then"), F.expr("vip_cat AS tier_now")
+        )
+        .agg(
+            F.expr("count(*) AS buyers"),
+            total("prior_ape").alias("ape_then"),
+            total("tot_ape").alias("ape_now"),
+        )
+    )
+
+
+def vip_tier_migration(
+    spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
+) -> DataFrame:
+    """Whether the VIPs among digital buyers were VIPs beforehand or became so afterwards."""
+    return tier_migration(Book.from_folder(spark, data_dir), run_date)
+
+
 def customer_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All owners ranked by held premium, to see how concentrated the book is."""
     return value_ranking(holdings(Book.from_folder(spark, data_dir)))

@@ -21,6 +21,8 @@ def sales_cube(mart: DataFrame) -> DataFrame:
 
     ``rollup_level`` adds 4 if the month is left out, 2 for the source and 1 for the plan. Policies,
     buyers and upsells are stacked as kinds of item, so that one pass over the mart serves all.
+    An item's few cells are brought together before they are repeated for the eight levels, so the
+    repeats are never shuffled.
     """
     items = """stack(3,
         'policy', pol_num, batch_trxn_amt, nbv, false,
@@ -28,9 +30,13 @@ def sales_cube(mart: DataFrame) -> DataFrame:
         'upsell', cc_upsell, ape_upsell, nbv_upsell, false
     ) AS (kind, item, amount, value, is_new)"""
     dimensions = {"reporting_date": 4, "source": 2, "plan_code": 1}
+    once = [F.expr(f"max({column}) AS {column}") for column in ("amount", "value", "is_new")]
     return (
         mart.selectExpr(*dimensions, items)
         .where("item IS NOT NULL")
+        .groupBy(*dimensions, "kind", "item")
+        .agg(*once)
+        .repartition("kind", "item")
         .withColumn("rollup_level", F.expr("explode(sequence(0, 7))"))
         .withColumns(
             {
@@ -39,11 +45,7 @@ def sales_cube(mart: DataFrame) -> DataFrame:
             }
         )
         .groupBy("rollup_level", *dimensions, "kind", "item")
-        .agg(
-            F.expr("max(amount) AS amount"),
-            F.expr("max(value) AS value"),
-            F.expr("bool_or(is_new) AS is_new"),
-        )
+        .agg(*once)
         .groupBy("rollup_level", *dimensions)
         .agg(
             F.expr("count_if(kind = 'policy') AS policies"),

@@ -31,6 +31,30 @@ def funnel(book: Book) -> DataFrame:
     )
 
 
+def import_lag(submissions: DataFrame) -> DataFrame:
+    """Per source and month of payment, the days until import and the rows that missed the month.
+
+    The exact percentiles keep one count per distinct number of days, so the calendar bounds them.
+    """
+    return (
+        submissions.withColumn("days", F.datediff("api_import_time", "batch_trxn_dt"))
+        .where("days IS NOT NULL")
+        .groupBy("source", F.expr("last_day(batch_trxn_dt) AS paid_month"))
+        .agg(
+            F.expr("count(*) AS feed_rows"),
+            F.expr("median(days) AS median_days"),
+            F.expr("percentile(days, 0.95) AS p95_days"),
+            F.expr("max(days) AS max_days"),
+            F.expr("count_if(date(api_import_time) > last_day(batch_trxn_dt)) AS after_month_end"),
+        )
+    )
+
+
+def feed_import_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each partner reports, which tells how long a month's figures stay provisional."""
+    return import_lag(Book.from_folder(spark, data_dir).submissions)
+
+
 def submission_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's applications from import to held policy."""
     return funnel(Book.from_folder(spark, data_dir))

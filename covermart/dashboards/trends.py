@@ -1,13 +1,18 @@
 """Digital sales and buyers over time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermart.functions.codes import is_held
+from covermart.functions.dates import is_campaign_day, is_window_over
 from covermart.functions.money import MONEY, total
+from covermart.operators.joins import lookup
 from covermart.operators.temporal import fill_calendar
 from covermart.plans.customers import with_new_customer_flag
-from covermart.plans.purchases import purchases_of
-from covermart.rules import UPSELL_DAYS
+from covermart.plans.purchases import buyer_journeys, purchases_of
+from covermart.rules import CLOSING_DATE, UPSELL_DAYS
 from covermart.sources.book import Book
 
 ROLLING_DAYS = (1, 30, UPSELL_DAYS)
@@ -65,6 +70,34 @@ def rolling_buyers(purchases: DataFrame) -> DataFrame:
     return fill_calendar(daily, "calendar_date", "day", spanning="buyers_1d > 0")
 
 
+def campaign_buyers(book: Book, run_date: date) -> DataFrame:
+    """Per first plan, buyers won on campaign days beside the others, once their window is over.
+
+    ``buyers_per_day`` is over the days that brought any, and ``held_rate`` is the share whose first
+    digital policy is still on the books.
+    """
+    buyers = buyer_journeys(purchases_of(book)).where(is_window_over("start_date", run_date))
+    statuses = book.policies.select(F.expr("pol_num AS start_pol_num"), is_held().alias("is_held"))
+    return (
+        lookup(buyers, statuses, ["start_pol_num"], "inner")
+        .groupBy("plan_code", is_campaign_day("start_date").alias("on_campaign_day"))
+        .agg(
+            F.expr("count(*) AS buyers"),
+            F.expr("count(*) / count(DISTINCT start_date) AS buyers_per_day"),
+            F.expr("count_if(is_held) / count(*) AS held_rate"),
+            F.expr(f"count_if(days_to_upsell <= {UPSELL_DAYS}) / count(*) AS upsell_rate"),
+            F.expr("double(sum(upsell_premium)) / count(*) AS upsell_premium_per_buyer"),
+        )
+    )
+
+
+def campaign_day_quality(
+    spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
+) -> DataFrame:
+    """Whether the extra buyers of campaign days stay and buy again like the others."""
+    return campaign_buyers(Book.from_folder(spark, data_dir), run_date)
+
+
 def digital_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly digital sales per plan in ``data_dir``."""
     return monthly_sales(Book.from_folder(spark, data_dir))

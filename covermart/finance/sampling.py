@@ -11,27 +11,33 @@ from covermart.sources.book import Book
 def monetary_unit_sample(policies: DataFrame, points: int = 500) -> DataFrame:
     """Lay the premiums end to end by policy number and draw those hit by evenly spaced points.
 
-    Point k lies at (k - 1/2) * total / points. The points up to an amount are counted by integer
-    division, so no rounding can move one across the boundary between two policies.
+    Point k lies at (k - 1/2) * total / points. The points up to an amount are counted by exact
+    decimal division, so no rounding can move one across the boundary between two policies. That is
+    slow, so floating point with a safety margin first sets aside the policies far from any point.
     """
 
     def points_up_to(amount: str) -> str:
-        return f"(({2 * points} * ({amount}) + book_total) div (2 * book_total))"
+        return f"(({2 * points} * {amount} + book_total) div (2 * book_total))"
+
+    def roughly_up_to(amount: str, margin: float) -> str:
+        return f"floor({points} * double({amount}) / double(book_total) + {0.5 + margin}D)"
 
     premiums = (
         policies.where(is_valid_sale())
         .select("pol_num", shown_premium().alias("premium"))
         .where("premium > 0")
     )
-    hits = f"{points_up_to('premium_before + premium')} - {points_up_to('premium_before')}"
+    hits = f"{points_up_to('premium_after')} - {points_up_to('premium_before')}"
     return (
         in_sequence(premiums, group=None, order=["pol_num"], sums=["premium"])
         .selectExpr(
             "pol_num",
             "premium",
             f"cast(running_premium - premium AS {MONEY}) AS premium_before",
+            f"cast(running_premium AS {MONEY}) AS premium_after",
             f"cast(total_premium AS {MONEY}) AS book_total",
         )
+        .where(f"{roughly_up_to('premium_before', -1e-6)} < {roughly_up_to('premium_after', 1e-6)}")
         .selectExpr("pol_num", "premium", "premium_before", f"int({hits}) AS hits")
         .where("hits > 0")
     )

@@ -1,10 +1,12 @@
 """Calendar arithmetic. Nothing here depends on the session's time zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from covermart.rules import UPSELL_DAYS
+
 
 def issued_in_recent_years(run_date: date, years_back: int) -> Column:
     """Whether the policy dates from 1 January, ``years_back`` years before the run, or later."""
@@ -33,6 +35,11 @@ def whole_months_after(start: str, months: int) -> Column:
     return F.expr(f"date_add({same_day}, int({is_cut_short}))")
 
 
+def is_window_over(day: str, run_date: date) -> Column:
+    """Whether the upsell window that opened on ``day`` has run its full length by the run date."""
+    return F.expr(f"{day} <= DATE '{run_date - timedelta(days=UPSELL_DAYS)}'")
+
+
 def is_campaign_day(day: str) -> Column:
     """Whether the date is a double one, such as 11 November, when online sellers run campaigns."""
     return F.expr(f"day({day}) = month({day})")

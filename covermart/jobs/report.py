@@ -16,7 +16,7 @@ from covermart.storage.scratch import materialize
 
 
 def store_report(book: Book, output: str, run_date: date | None = None) -> DataFrame:
-    """Replace ``<output>/submission_report`` with the report, split by issue month; read it back."""
+    """Store the report by issue month as ``<output>/submission_report``, and read it back."""
     report = build_report(book, run_date)
     BY_ISSUE_MONTH.write(report, _folder(output))
     return BY_ISSUE_MONTH.read(book.spark, _folder(output), report.schema)

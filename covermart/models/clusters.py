@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,6 @@ from covermart.plans.purchases import purchases_of
 from covermart.rules import CLOSING_DATE
 from covermart.sources.book import Book
 from covermart.storage.scratch import materialize
-from covermart.threads import side_by_side
 
 AXES = (
     "ln(purchases)",
@@ -22,6 +21,7 @@ AXES = (
 )
 
 _CELLS_PER_DEVIATION = 10
+_FITTING_TASKS = 4
 
 
 def buying_habits(book: Book, run_date: date) -> DataFrame:
@@ -38,8 +38,8 @@ def buying_habits(book: Book, run_date: date) -> DataFrame:
     )
 
 
-def with_clusters(habits: DataFrame, clusters: int = 5, attempts: int = 3) -> DataFrame:
-    """Add a ``cluster_id`` from k-means over the standardized ``AXES``, the best of a few starts.
+def with_clusters(habits: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
+    """Add a ``cluster_id`` from k-means over the standardized ``AXES``.
 
     The centres are fitted to a fine grid of cells, each weighted by its clients. Every client
     counts, yet the many passes of k-means run over a table that stops growing with the book.
@@ -54,20 +54,22 @@ def with_clusters(habits: DataFrame, clusters: int = 5, attempts: int = 3) -> Da
     ]
     points = habits.withColumn("point", F.expr(f"array({', '.join(scaled)})"))
     axes = [f"point[{index}]" for index in range(len(AXES))]
+    cell = ", ".join(f"floor({axis} * {_CELLS_PER_DEVIATION})" for axis in axes)
     centre = F.array([F.expr(f"avg({axis})") for axis in axes])
-    cells = materialize(
-        points.groupBy([F.expr(f"floor({axis} * {_CELLS_PER_DEVIATION})") for axis in axes])
+    # The seeded start depends on the order of the rows, so a fixed one makes reruns agree.
+    cells = (
+        points.groupBy(F.expr(f"xxhash64({cell}) AS cell"))
         .agg(array_to_vector(centre).alias("features"), F.expr("count(*) AS clients"))
-        .select("features", "clients")
+        .repartition(_FITTING_TASKS, "cell")
+        .sortWithinPartitions("cell")
+        .persist()
     )
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, weightCol="clients", maxIter=50, tol=0.01).fit(cells)
-
-    models = side_by_side(habits.sparkSession, fit, range(attempts))
-    best = min(models, key=lambda model: model.summary.trainingCost).setPredictionCol("cluster_id")
+    model = KMeans(
+        k=clusters, seed=seed, weightCol="clients", predictionCol="cluster_id", maxIter=50, tol=0.01
+    ).fit(cells)
+    cells.unpersist()
     located = points.withColumn("features", array_to_vector("point"))
-    return best.transform(located).drop("point", "features")
+    return model.transform(located).drop("point", "features")
 
 
 def customer_clusters(

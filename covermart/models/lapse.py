@@ -3,13 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covermart.functions.codes import is_digital, is_held, is_valid_sale
 from covermart.functions.money import annual_premium, mode_months
-from covermart.models.linear import fit_chance, with_chance
-from covermart.operators.rows import union_all
+from covermart.models.linear import fit_chance, with_prediction
 from covermart.rules import CLOSING_DATE
 from covermart.sources.book import Book
+from covermart.storage.scratch import materialize
 from covermart.threads import side_by_side
 
 # All are banded, so the merged training set stops growing long before the book does.
@@ -47,13 +48,19 @@ def lapse_scores(policies: DataFrame, run_date: date, folds: int = 3) -> DataFra
             *[f"{value} AS {name}" for name, value in FEATURES.items()],
         )
     )
-
-    def score(fold: int) -> DataFrame:
-        model = fit_chance(sales.where(f"fold != {fold}"), list(FEATURES))
-        return with_chance(sales.where(f"fold = {fold}"), model, "risk")
-
-    scored = union_all(side_by_side(policies.sparkSession, score, range(folds)))
-    return scored.selectExpr("pol_num", "label AS has_ended", "risk")
+    examples = materialize(
+        sales.groupBy("fold", "label", *FEATURES).agg(F.expr("count(*) AS weight"))
+    )
+    models = side_by_side(
+        policies.sparkSession,
+        lambda fold: fit_chance(examples.where(f"fold != {fold}"), list(FEATURES)),
+        range(folds),
+    )
+    risks = [f"risk_{fold}" for fold in range(folds)]
+    for model, risk in zip(models, risks, strict=True):
+        sales = with_prediction(sales, model, risk)
+    own_fold = " ".join(f"WHEN {fold} THEN {risk}" for fold, risk in enumerate(risks))
+    return sales.selectExpr("pol_num", "label AS has_ended", f"CASE fold {own_fold} END AS risk")
 
 
 def lapse_risk(spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE) -> DataFrame:

@@ -1,64 +1,53 @@
 """Regularized linear models over hashed features.
 
 Hashing needs no vocabulary, so free-text and unseen codes cost nothing and a null is simply left
-out. Text columns count as categories and numeric ones as they are.
+out. Text columns count as categories and numeric ones as they are. Both fits solve the normal
+equations, which takes a handful of passes over the examples where a gradient method takes dozens.
+Examples carry a ``label`` and a ``weight``, and should come from a stored table.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
-from covermart.storage.scratch import materialize
-
 _HASHED_FEATURES = 512
 
 # Weight of the ridge penalty in examples; it fades as the training set grows.
-_PRIOR_STRENGTH = 5.0
+_PRIOR_STRENGTH = 20.0
 
 
 def fit_chance(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Fit the chance of a boolean ``label``. Equal examples are merged into weighted ones.
+    """Fit the chance of a boolean ``label`` by logistic regression.
 
     Half a featureless example of each outcome is the usual prior for a rate. It keeps the fit
     defined when one outcome, or both, never occurred.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
-        "id = 1 AS label", "0.5D AS count"
-    )
-    merged = (
-        examples.groupBy(*features, "label")
-        .count()
-        .unionByName(prior, allowMissingColumns=True)
-        .selectExpr(*features, "double(label) AS label", "count")
+        "double(id) AS label", "0.5D AS weight"
     )
-    return _fit(LogisticRegression(family="binomial", maxIter=60, tol=1e-4), merged, features)
+    observed = examples.selectExpr(*features, "double(label) AS label", "weight")
+    return _fit("binomial", observed.unionByName(prior, allowMissingColumns=True), features)
 
 
 def fit_amount(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Fit a numeric ``label`` by least squares, in one pass over the examples."""
-    weighted = examples.selectExpr(*features, "label", "1D AS count")
-    return _fit(LinearRegression(solver="normal"), weighted, features)
+    """Fit a numeric ``label`` by least squares."""
+    return _fit("gaussian", examples, features)
 
 
-def with_chance(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
-    """Add the chance that a model from ``fit_chance`` gives each row."""
-    return model.transform(rows).select(
-        *rows.columns, vector_to_array("probability")[1].alias(name)
-    )
+def with_prediction(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
+    """Add the chance or the amount that the model gives each row, as the column ``name``."""
+    return model.transform(rows).drop("features").withColumnRenamed("prediction", name)
 
 
-def _fit(
-    learner: LogisticRegression | LinearRegression, weighted: DataFrame, features: Sequence[str]
-) -> PipelineModel:
-    weighted = materialize(weighted)
-    (examples,) = weighted.selectExpr("sum(count)").first()
-    learner.setParams(weightCol="count", standardization=False, regParam=_PRIOR_STRENGTH / examples)
+def _fit(family: str, examples: DataFrame, features: Sequence[str]) -> PipelineModel:
+    (total_weight,) = examples.selectExpr("sum(weight)").first()
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    return Pipeline(stages=[hasher, learner]).fit(weighted)
+    learner = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=_PRIOR_STRENGTH / total_weight, tol=0.01
+    )
+    return Pipeline(stages=[hasher, learner]).fit(examples)

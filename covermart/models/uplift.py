@@ -22,6 +22,7 @@ STRATUM = {
     "age_band": "if(cur_age BETWEEN 0 AND 110, least(cur_age div 10, 5), -1)",
     "segment": "if(frst_iss_dt < index_date OR prior_purchases > 0, 'returning', 'new')",
     "history": "least(prior_purchases, 3)",
+    "spending": "floor(ln(try_divide(prior_premium, prior_purchases)))",
     "bought_lately": "recent_purchases > 0",
 }
 
@@ -42,7 +43,10 @@ def study_population(book: Book, run_date: date) -> DataFrame:
     starts = (
         days.where("plan_code IS NOT NULL")
         .groupBy("cli_num")
-        .agg(F.expr("min(issue_date) start_date"), F.expr("min_by(plan_code, issue_date) plan_code"))
+        .agg(
+            F.expr("min(issue_date) AS start_date"),
+            F.expr("min_by(plan_code, issue_date) AS plan_code"),
+        )
     )
     (first_day,) = days.where("plan_code IS NOT NULL").selectExpr("min(issue_date)").first()
     period_days = max((last_day - (first_day or last_day)).days, 0) + 1
@@ -53,11 +57,12 @@ def study_population(book: Book, run_date: date) -> DataFrame:
         .where(f"index_date <= DATE '{last_day}'")
     )
     activity = (
-        lookup(days.drop("plan_code"), clients.select("cli_num", "index_date"), ["cli_num"], "inner")
+        lookup(days.drop("plan_code"), clients, ["cli_num"], "inner")
         .withColumn("since", F.expr("datediff(issue_date, index_date)"))
         .groupBy("cli_num")
         .agg(
             F.expr("sum(if(since < 0, others, 0)) AS prior_purchases"),
+            F.expr("sum(if(since < 0, other_premium, 0)) AS prior_premium"),
             F.expr(f"sum(if(since BETWEEN -{UPSELL_DAYS} AND -1, others, 0)) AS recent_purchases"),
             F.expr(f"sum(if(since BETWEEN 1 AND {UPSELL_DAYS}, other_premium, 0)) AS outcome"),
         )

@@ -10,7 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermart.models.linear import fit_amount, fit_chance, with_chance
+from covermart.functions.dates import is_window_over
+from covermart.models.linear import fit_amount, fit_chance, with_prediction
 from covermart.plans.purchases import buyer_journeys, purchases_of
 from covermart.rules import CLOSING_DATE, UPSELL_DAYS
 from covermart.sources.book import Book
@@ -38,12 +39,13 @@ def buyer_features(book: Book, run_date: date) -> DataFrame:
     return materialize(
         buyer_journeys(purchases_of(book))
         .join(book.customers, "cli_num", "left")
+        .withColumn("is_settled", is_window_over("start_date", run_date))
         .selectExpr(
             "cli_num",
             "start_date",
             "upsell_premium",
             f"nvl(days_to_upsell <= {UPSELL_DAYS}, false) AS converted",
-            f"datediff(DATE '{run_date}', start_date) >= {UPSELL_DAYS} AS is_settled",
+            "is_settled",
             *[f"{value} AS {name}" for name, value in FEATURES.items()],
         )
     )
@@ -51,14 +53,14 @@ def buyer_features(book: Book, run_date: date) -> DataFrame:
 
 def train_propensity(buyers: DataFrame, output: str) -> None:
     """Learn the chance of an upsell from settled buyers; store it as ``<output>/propensity``."""
-    examples = buyers.where("is_settled").withColumnRenamed("converted", "label")
+    examples = buyers.where("is_settled").selectExpr("*", "converted AS label", "1D AS weight")
     fit_chance(examples, list(FEATURES)).write().overwrite().save(f"{output}/propensity")
 
 
 def score_propensity(buyers: DataFrame, output: str) -> DataFrame:
     """Each buyer's ``propensity`` by the stored model, and the outcome where it is known."""
     model = PipelineModel.load(f"{output}/propensity")
-    return with_chance(buyers, model, "propensity").selectExpr(
+    return with_prediction(buyers, model, "propensity").selectExpr(
         "cli_num", "start_date", "if(is_settled, converted, NULL) AS converted", "propensity"
     )
 
@@ -70,15 +72,15 @@ def predict_premium(earlier: DataFrame, later: DataFrame) -> DataFrame:
     learn from, everyone gets 1, which ranks nobody first.
     """
     bought = "is_settled AND upsell_premium > 0"
-    examples = earlier.where(bought).withColumn("label", F.ln("upsell_premium"))
+    examples = earlier.where(bought).selectExpr("*", "ln(upsell_premium) AS label", "1D AS weight")
     if examples.isEmpty():
-        scored = later.withColumn("prediction", F.lit(0.0))
+        scored = later.withColumn("logarithm", F.lit(0.0))
     else:
-        scored = fit_amount(examples, list(FEATURES)).transform(later)
+        scored = with_prediction(later, fit_amount(examples, list(FEATURES)), "logarithm")
     return scored.selectExpr(
         "cli_num",
         f"if({bought}, upsell_premium, NULL) AS actual_premium",
-        "exp(prediction) AS predicted_premium",
+        "exp(logarithm) AS predicted_premium",
     )
 
 

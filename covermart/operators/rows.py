@@ -1,14 +1,20 @@
-"""Stacking and repeating rows."""
+"""Listing, stacking and repeating rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COPIES_PER_CHUNK = 10_000
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], columns: Sequence[str]) -> DataFrame:
+    """A few rows of names, numbers and flags as part of the plan, so that no Python task runs."""
+    values = ", ".join(map(repr, rows))
+    return spark.sql(f"SELECT * FROM VALUES {values} AS listed({', '.join(columns)})")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)

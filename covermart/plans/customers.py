@@ -1,4 +1,4 @@
-"""What is known of each client: first purchase, holdings, VIP tier and whether they are an agent."""
+"""Each client's first purchase, holdings and VIP tier, and whether they are an agent."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -45,7 +45,8 @@ def writing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy once per region head of its writing location."""
     book = Book.from_folder(spark, data_dir)
-    headed = enrichment.with_region_head(enrichment.with_writing_location(book.policies, book), book)
+    located = enrichment.with_writing_location(book.policies, book)
+    headed = enrichment.with_region_head(located, book)
     return headed.select("pol_num", "loc_code", "rh_code", "rh_name")
 
 

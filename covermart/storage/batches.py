@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from covermart.storage.scratch import hadoop_path
+
 
 class BatchLog:
     """An append-only table. Readers see only the batches that were written completely."""
@@ -29,8 +31,8 @@ class BatchLog:
 
     def batch_ids(self, before: float = math.inf) -> list[int]:
         """The numbers of the complete batches below ``before``, in order."""
-        pattern = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/batch=*/_SUCCESS")
-        markers = pattern.getFileSystem(self._spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        storage, pattern = hadoop_path(self._spark, f"{self._folder}/batch=*/_SUCCESS")
+        markers = storage.globStatus(pattern)
         names = [marker.getPath().getParent().getName() for marker in markers or []]
         numbers = [int(name.removeprefix("batch=")) for name in names]
         return sorted(number for number in numbers if number < before)

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import json
 import re
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from covermart.storage.monthly import MonthlyLayout
-from covermart.storage.scratch import scratch_folder
+from covermart.storage.scratch import scratch_folder, scratch_name
 
 
 class Database:
@@ -30,7 +29,7 @@ class Database:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
         """A new, empty database in scratch space, for one-off runs."""
-        return cls(spark, f"covermart_{uuid4().hex}", scratch_folder(spark, "database"))
+        return cls(spark, scratch_name(), scratch_folder(spark, "database"))
 
     def exists(self, table: str) -> bool:
         """Whether the catalog lists the table."""

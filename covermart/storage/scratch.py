@@ -1,16 +1,26 @@
-"""Scratch space on storage that every executor shares, so that it outlives any one of them."""
+"""Scratch space on storage that every executor shares, so that it outlives any one of them.
+
+Each run makes one folder of its own under ``spark.checkpoint.dir``, which goes when Spark exits.
+"""
 
 import tempfile
+from functools import cache
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-_RUN_FOLDER = f"covermart-{uuid4().hex}"
+_RUN = f"covermart_{uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path inside this run's own folder."""
-    return f"{_shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid4().hex}"
+    return f"{_run_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
+
+
+def scratch_name() -> str:
+    """A new name for a database that lives in scratch space."""
+    return f"{_RUN}_{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,15 +35,31 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the folder that this run made. DataFrames that read from it are unusable afterwards."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(_shared_folder(spark), _RUN_FOLDER)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    """Remove this run's scratch databases and folder; DataFrames that read them stop working."""
+    for database in spark.catalog.listDatabases(f"{_RUN}_*"):
+        spark.sql(f"DROP DATABASE {database.name} CASCADE")
+    storage, folder = hadoop_path(spark, _run_folder(spark, _shared_folder(spark)))
+    storage.delete(folder, True)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that Spark reaches ``path`` through, and the path in its terms."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+
+
+@cache
+def _run_folder(spark: SparkSession, shared: str) -> str:
+    storage, folder = hadoop_path(spark, f"{shared}/{_RUN}")
+    storage.mkdirs(folder)
+    storage.deleteOnExit(folder)
+    return storage.makeQualified(folder).toString()
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return folder.rstrip("/")
+        return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="covermart-"))

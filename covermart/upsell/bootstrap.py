@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermart.functions.dates import is_window_over
 from covermart.operators.sizing import shuffle_partitions
 from covermart.plans.purchases import buyer_journeys, purchases_of
-from covermart.rules import CLOSING_DATE, UPSELL_DAYS
+from covermart.rules import CLOSING_DATE
 from covermart.sources.book import Book
 
 
-def bootstrap_means(values: DataFrame, replicates: int = 1000, buckets: int = 4096) -> DataFrame:
+def bootstrap_means(values: DataFrame, replicates: int = 1000, buckets: int = 2048) -> DataFrame:
     """Per ``plan_code``, the mean ``value`` of its clients and a 95% percentile interval for it.
 
     Clients are dealt into random buckets, and the buckets are resampled. Each holds independent
@@ -29,6 +30,7 @@ def bootstrap_means(values: DataFrame, replicates: int = 1000, buckets: int = 40
             F.expr("sort_array(collect_list(struct(bucket, double(amount) amount, clients))) urn"),
         )
     )
+    tasks = min(shuffle_partitions(values), replicates)
     pick = "int(pmod(xxhash64(replicate, draw), size(amounts)))"
     return (
         plans.selectExpr(
@@ -37,9 +39,10 @@ def bootstrap_means(values: DataFrame, replicates: int = 1000, buckets: int = 40
             "mean_value",
             "urn.amount AS amounts",
             "urn.clients AS sizes",
-            f"explode(sequence(1, {replicates})) AS replicate",
+            f"explode(sequence(1, {tasks})) AS task",
         )
-        .repartition(shuffle_partitions(values), "replicate")
+        .repartition(tasks, "plan_code", "task")
+        .withColumn("replicate", F.expr(f"explode(sequence(task, {replicates}, {tasks}))"))
         .withColumn("draw", F.expr("explode(sequence(1, size(amounts)))"))
         .groupBy("plan_code", "buyers", "mean_value", "replicate")
         .agg(F.expr(f"round(sum(amounts[{pick}]) / sum(sizes[{pick}]), 6) AS resampled"))
@@ -57,6 +60,6 @@ def upsell_value_bootstrap(
     """The upsell premium per buyer of each first digital plan, over buyers whose window is over."""
     return bootstrap_means(
         buyer_journeys(purchases_of(Book.from_folder(spark, data_dir)))
-        .where(f"datediff(DATE '{run_date}', start_date) >= {UPSELL_DAYS}")
+        .where(is_window_over("start_date", run_date))
         .selectExpr("plan_code", "cli_num", "upsell_premium AS value")
     )

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from covermart.functions.dates import is_window_over
 from covermart.functions.money import total
 from covermart.functions.segments import new_customer_flag
 from covermart.plans.customers import first_purchases
@@ -32,9 +33,7 @@ def cohort_conversion(book: Book, run_date: date) -> DataFrame:
             *[F.expr(f"count_if(days_to_upsell <= {n}) AS converted_{n}d") for n in COHORT_DAYS],
             total("upsell_premium").alias("upsell_premium"),
         )
-        .withColumn(
-            "is_complete", F.expr(f"datediff(DATE '{run_date}', cohort_month) >= {UPSELL_DAYS}")
-        )
+        .withColumn("is_complete", is_window_over("cohort_month", run_date))
     )
 
 

@@ -17,6 +17,10 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Tests run thousands of tiny jobs, which gain nothing from a large or optimizing JVM.
+            "spark.driver.extraJavaOptions": (
+                "-Xmn400m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

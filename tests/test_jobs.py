@@ -54,7 +54,9 @@ def test_second_refresh_changes_nothing_and_an_empty_result_empties_the_mart(boo
 
 
 @pytest.mark.parametrize(
-    "table, column", [("agent_scorecard", "agent_tier"), ("customers", "city")], ids=["stage", "mart"]
+    "table, column",
+    [("agent_scorecard", "agent_tier"), ("customers", "city")],
+    ids=["while storing a stage", "while storing the mart"],
 )
 def test_restart_finishes_a_failed_refresh(spark, book, database, check, table, column):
     earlier = rows_of(control_totals(mart.refresh_mart(book, database, date(2022, 12, 31))))

@@ -57,7 +57,8 @@ def test_later_purchases_change_no_score(spark, tmp_path, query):
     known += [("NEW", "BIC01", "2022-08-01", None)]
     scores = []
     for name, later in {"without": [], "with": [("NEW", "UL001", "2022-08-02", 9000)]}.items():
-        (row,) = query(spark, write_book(tmp_path / name, **purchase_tables(known + later))).collect()
+        sources = write_book(tmp_path / name, **purchase_tables(known + later))
+        (row,) = query(spark, sources).collect()
         scores.append(row[-1])
     assert scores[0] == pytest.approx(scores[1])
 
@@ -105,7 +106,8 @@ def test_recommendations_beat_the_best_sellers(spark, folder):
     best_sellers = list(buyers.sort_values(ascending=False, kind="stable").index)
 
     offers = {client: [] for client in owned}
-    for client, rank, plan, score in rows_of(recommendations.next_plan_recommendations(spark, folder)):
+    recommended = recommendations.next_plan_recommendations(spark, folder)
+    for client, rank, plan, score in rows_of(recommended):
         offers[client].append((plan, score))
         assert rank == len(offers[client]) and score <= offers[client][0][1]
         assert plan in best_sellers and plan not in owned[client]

@@ -54,7 +54,8 @@ def test_replacing_months_can_empty_one_and_leaves_the_others(spark, tmp_path):
     january, february, march = date(2023, 1, 31), date(2023, 2, 28), date(2023, 3, 31)
     old = spark.createDataFrame([(day, 1) for day in (january, february, march)], "day date, n int")
     layout.write(old, folder)
-    layout.replace_months(spark.createDataFrame([(march, 2)], old.schema), folder, {february, march})
+    new = spark.createDataFrame([(march, 2)], old.schema)
+    layout.replace_months(new, folder, {february, march})
     assert rows_of(layout.read(spark, folder, old.schema)) == [(january, 1), (march, 2)]
 
 

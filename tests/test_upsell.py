@@ -77,5 +77,7 @@ def test_bootstrap_interval_agrees_with_resampling_single_clients(spark, request
 
 
 def test_bootstrap_does_not_depend_on_partitioning(spark):
-    values = spark.range(500).selectExpr("'BIC01' plan_code", "id cli_num", "decimal(id * id) value")
+    values = spark.range(500).selectExpr(
+        "'BIC01' AS plan_code", "id AS cli_num", "decimal(id * id) AS value"
+    )
     assert rows_of(bootstrap_means(values)) == rows_of(bootstrap_means(values.repartition(5)))
