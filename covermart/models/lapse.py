@@ -49,7 +49,9 @@ def lapse_scores(policies: DataFrame, run_date: date, folds: int = 3) -> DataFra
         )
     )
     examples = materialize(
-        sales.groupBy("fold", "label", *FEATURES).agg(F.expr("count(*) AS weight"))
+        sales.groupBy("fold", *FEATURES).agg(
+            F.expr("avg(int(label)) AS label"), F.expr("count(*) AS weight")
+        )
     )
     models = side_by_side(
         policies.sparkSession,

@@ -20,7 +20,10 @@ _PRIOR_STRENGTH = 20.0
 
 
 def fit_chance(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Fit the chance of a boolean ``label`` by logistic regression.
+    """Fit the chance of an outcome by logistic regression.
+
+    ``label`` is the outcome of a single example, or its share among ``weight`` merged ones. Merging
+    the two outcomes separately would start the fit from certainties and make it diverge.
 
     Half a featureless example of each outcome is the usual prior for a rate. It keeps the fit
     defined when one outcome, or both, never occurred.

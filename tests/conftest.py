@@ -21,7 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.extraJavaOptions": (
                 "-Xmn400m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
             ),
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "2",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving, which no result may depend on.
@@ -71,8 +71,21 @@ def make_book(spark, tmp_path) -> Callable[..., Book]:
 
 
 @pytest.fixture
-def no_broadcasts(spark) -> Iterator[None]:
-    """Treat every table as too large to broadcast, as on a full-size book."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def configure(spark) -> Iterator[Callable[[str, str], None]]:
+    """Change session settings for one test."""
+    original = {}
+
+    def change(key: str, value: str) -> None:
+        original.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in original.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_on_a_cluster(configure) -> None:
+    """Treat every table as too large to broadcast, and spread shuffles over many tasks."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "32")

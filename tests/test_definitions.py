@@ -8,9 +8,11 @@ from tests.support import assert_same_table, run_sql
 
 QUERIES = ready_made_queries()
 STATED = [name for name in QUERIES if name in statements()]
-JOIN_HEAVY = [
+EXPOSED_TO_HOT_KEYS = [
     "mart_refresh",
     "submission_report",
+    "purchase_history",
+    "premium_audit_sample",
     "holdings_at_sale",
     "upsell_agent_handoff",
     "agent_self_purchases",
@@ -26,8 +28,8 @@ def test_query_matches_its_definition(spark, any_dir, name):
     check(spark, name, any_dir)
 
 
-@pytest.mark.parametrize("name", JOIN_HEAVY)
-@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("name", EXPOSED_TO_HOT_KEYS)
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_result_is_the_same_when_hot_keys_are_split(spark, sample_dir, name):
     check(spark, name, sample_dir)
 

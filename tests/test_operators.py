@@ -15,13 +15,9 @@ from tests.support import rows_of
 
 
 @pytest.fixture
-def fixed_tasks(spark, no_broadcasts):
+def fixed_tasks(configure, as_on_a_cluster):
     """Keep every shuffle partition a task of its own, so that their sizes can be compared."""
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.shuffle.partitions", "32")
-    yield
-    spark.conf.unset("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    configure("spark.sql.adaptive.enabled", "false")
 
 
 def skewed(spark, hot="7", rows=30_000):
@@ -129,6 +125,7 @@ def test_in_sequence_equals_a_plain_window_without_gathering_a_group(spark, grou
     assert largest_task_share(sequenced.where("position > 0")) < 0.2
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_exact_median(spark):
     groups = {"odd": [9, 1, 4], "even": [1, 2, 4, 9], "ties": [3, 3, 3, 8], "one": [5]}
     groups["split"] = [1] * 50 + [2] * 50
