@@ -56,7 +56,7 @@ def amount_outliers(book: Book, deviations: int = 10) -> DataFrame:
     centred = lookup(amounts, medians, ["plan_code"], "inner").withColumn(
         "distance", F.expr("abs(batch_trxn_amt - median)")
     )
-    spreads = exact_median(centred, "plan_code", "distance").withColumnRenamed("median", "mad")
+    spreads = materialize(exact_median(centred, "plan_code", "distance").toDF("plan_code", "mad"))
     return (
         lookup(centred, spreads, ["plan_code"], "inner", like=amounts)
         .where(f"distance > {deviations} * mad")

@@ -32,11 +32,8 @@ def connected_clients(book: Book) -> DataFrame:
 def introductions(book: Book) -> DataFrame:
     """Clients who have bought nothing digital, with the nearest buyer who could introduce them."""
     buyers = purchases_of(book).where("is_digital").selectExpr("cli_num AS node").distinct()
-    return (
-        nearest_origin(_ties(book), buyers)
-        .where("hops > 0")
-        .selectExpr("node AS cli_num", "hops", "origin AS nearest_buyer")
-    )
+    reached = nearest_origin(_ties(book), buyers)
+    return reached.selectExpr("node AS cli_num", "hops", "origin AS nearest_buyer")
 
 
 def client_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def merge_feed(book: Book, database: Database, new_rows: DataFrame) -> None:
     ``book`` must hold the whole feed so far, ``new_rows`` included. A policy's rows are rebuilt
     from all of its feed rows, so merging the same import twice changes nothing. Only the issue
     months of those policies are rewritten. Their new content is stored in full before any live
-    file is touched, and a merge that was cut short is completed by the next one.
+    file is touched, and a merge that was cut short is completed by the next one. The stage tables
+    stay as the last refresh left them.
     """
     refresh = Refresh.latest(book, database)
     if not refresh.has_stored(MART):
@@ -29,7 +30,7 @@ def merge_feed(book: Book, database: Database, new_rows: DataFrame) -> None:
         raise RuntimeError(f"{MART} is not split by month; recreate it before merging.")
     _publish_pending_months(database)
 
-    named = materialize(named_policies(new_rows))
+    named = materialize(_named_policies(new_rows))
     affected = book.replace(policies=book.policies.join(named, "pol_num", "left_semi"))
     stages = refresh.stored_stages() | {"mart_anchors": anchors(affected, refresh.run_date)}
     stored = database.read(MART)
@@ -53,13 +54,11 @@ def merge_imports_since(book: Book, database: Database, since: date) -> DataFram
         first merge and after the last.
     """
     imports = book.submissions.where(f"api_import_time >= TIMESTAMP_NTZ '{since}'")
-    named = named_policies(imports)
+    named = _named_policies(imports)
     _publish_pending_months(database)
     before = materialize(_policy_totals(database.read(MART), named, "before"))
     for month in sorted(BY_IMPORT_MONTH.months(imports)):
-        so_far = book.submissions.where(f"nvl(date(api_import_time) <= DATE '{month}', true)")
-        of_month = imports.where(f"last_day(api_import_time) = DATE '{month}'")
-        merge_feed(book.replace(submissions=so_far), database, of_month)
+        merge_feed(book, database, imports.where(f"last_day(api_import_time) = DATE '{month}'"))
     return (
         _policy_totals(database.read(MART), named, "after")
         .join(before, "pol_num", "left")
@@ -69,7 +68,7 @@ def merge_imports_since(book: Book, database: Database, since: date) -> DataFram
     )
 
 
-def named_policies(feed_rows: DataFrame) -> DataFrame:
+def _named_policies(feed_rows: DataFrame) -> DataFrame:
     """The distinct policy numbers in some feed rows."""
     return feed_rows.select("pol_num").where("pol_num IS NOT NULL").distinct()
 

@@ -64,9 +64,9 @@ def with_clusters(habits: DataFrame, clusters: int = 5, seed: int = 1) -> DataFr
         .sortWithinPartitions("cell")
         .persist()
     )
-    model = KMeans(
-        k=clusters, seed=seed, weightCol="clients", predictionCol="cluster_id", maxIter=50, tol=0.01
-    ).fit(cells)
+    # The row solver, unlike the block solver, copes with fewer distinct points than clusters.
+    learner = KMeans(k=clusters, seed=seed, weightCol="clients", solver="row", maxIter=50, tol=0.01)
+    model = learner.fit(cells).setPredictionCol("cluster_id")
     cells.unpersist()
     located = points.withColumn("features", array_to_vector("point"))
     return model.transform(located).drop("point", "features")

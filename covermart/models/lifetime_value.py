@@ -72,7 +72,7 @@ def lifetime_values(
         .agg(F.expr("sum(nbv) AS nbv"))
     )
     realized = earned.groupBy("cli_num").agg(total("nbv").alias("realized_nbv"))
-    rates = _phase_rates(buyers, earned, assumptions)
+    rates = materialize(_phase_rates(buyers, earned, assumptions))
     return (
         lookup(buyers.join(realized, "cli_num"), rates, SEGMENT, like=buyers)
         .withColumn("projected_nbv", F.expr(_projection(assumptions)))

@@ -8,12 +8,12 @@ Examples carry a ``label`` and a ``weight``, and should come from a stored table
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 
-_HASHED_FEATURES = 512
+_HASH_SLOTS = 512
 
 # Weight of the ridge penalty in examples; it fades as the training set grows.
 _PRIOR_STRENGTH = 20.0
@@ -32,25 +32,24 @@ def fit_chance(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
         "double(id) AS label", "0.5D AS weight"
     )
     observed = examples.selectExpr(*features, "double(label) AS label", "weight")
-    return _fit("binomial", observed.unionByName(prior, allowMissingColumns=True), features)
+    learner = GeneralizedLinearRegression(family="binomial", tol=0.01)
+    return _fit(learner, observed.unionByName(prior, allowMissingColumns=True), features)
 
 
 def fit_amount(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Fit a numeric ``label`` by least squares."""
-    return _fit("gaussian", examples, features)
+    return _fit(LinearRegression(solver="normal", standardization=False), examples, features)
 
 
 def with_prediction(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
     """Add the chance or the amount that the model gives each row, as the column ``name``."""
-    return model.transform(rows).drop("features").withColumnRenamed("prediction", name)
+    return model.transform(rows).drop("hashed", "features").withColumnRenamed("prediction", name)
 
 
-def _fit(family: str, examples: DataFrame, features: Sequence[str]) -> PipelineModel:
+def _fit(learner: Estimator, examples: DataFrame, features: Sequence[str]) -> PipelineModel:
     (total_weight,) = examples.selectExpr("sum(weight)").first()
-    hasher = FeatureHasher(
-        inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
-    )
-    learner = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=_PRIOR_STRENGTH / total_weight, tol=0.01
-    )
-    return Pipeline(stages=[hasher, learner]).fit(examples)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="hashed", numFeatures=_HASH_SLOTS)
+    # An unused slot would make the equations singular, and Spark would solve them only roughly.
+    used_slots = VarianceThresholdSelector(featuresCol="hashed", outputCol="features")
+    learner.setParams(weightCol="weight", regParam=_PRIOR_STRENGTH / total_weight)
+    return Pipeline(stages=[hasher, used_slots, learner]).fit(examples)

@@ -33,7 +33,7 @@ def recommend(purchases: DataFrame, offers: int = 3) -> DataFrame:
     )
     lacking = "filter(ranking, offer -> NOT array_contains(owned, offer.plan_code))"
     return (
-        lookup(histories, _rankings(histories), ["newest"], "inner")
+        lookup(histories, materialize(_rankings(histories)), ["newest"], "inner")
         .selectExpr("cli_num", f"posexplode(slice({lacking}, 1, {offers})) AS (index, offer)")
         .selectExpr("cli_num", "index + 1 AS offer_rank", "offer.plan_code", "-offer.cost AS score")
     )

@@ -5,13 +5,12 @@ they share an item. The pairs of an item's nodes are never listed, so work stays
 number of ties. Every pass is stored, so a lost executor costs at most part of one pass.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermart.operators.joins import lookup
 from covermart.operators.rows import union_all
+from covermart.operators.sizing import reusable
 from covermart.storage.scratch import materialize
 
 
@@ -43,26 +42,26 @@ def connected_components(ties: DataFrame) -> DataFrame:
 def nearest_origin(ties: DataFrame, origins: DataFrame) -> DataFrame:
     """For each ``node`` that the distinct ``origins`` can reach: ``hops`` and nearest ``origin``.
 
-    A breadth-first search from all origins at once, one pass per hop; ties in distance go to the
-    smallest origin. Origins themselves are listed with 0 hops. Nodes leave the working table once
-    they have passed their origin on.
+    A breadth-first search from all origins at once, one pass per hop; of equally near origins the
+    smallest wins, and origins themselves are left out. The neighbours of a layer can only lie in
+    it or next to it, so just two layers are checked for nodes already seen. Once the layers are
+    small, a pass scans the ties without shuffling them.
     """
-    reached = origins.selectExpr("node", "node AS origin")
-    waiting = ties
-    layers = []
-    for hops in count():
-        marked = materialize(lookup(waiting, reached, ["node"]))
-        frontier = marked.where("origin IS NOT NULL")
-        layers.append(frontier.selectExpr("node", f"{hops} AS hops", "origin"))
-        if frontier.isEmpty():
-            return union_all(layers).distinct()
-        waiting = marked.where("origin IS NULL").drop("origin")
-        entered = frontier.groupBy("item").agg(F.expr("min(origin) AS origin"))
-        reached = (
-            lookup(waiting, entered, ["item"], "inner")
-            .groupBy("node")
-            .agg(F.expr("min(origin) AS origin"))
-        )
+    layers = [materialize(origins.selectExpr("node", "0 AS hops", "node AS origin"))]
+    beyond = materialize(lookup(ties, layers[0], ["node"], "left_anti"))
+    while not layers[-1].isEmpty():
+        hops = len(layers)
+        entered = _pass_on(layers[-1], beyond if hops > 1 else ties, "node", "item")
+        reached = _pass_on(reusable(entered), beyond, "item", "node")
+        unseen = reached.join(union_all(layers[-2:]), "node", "left_anti")
+        layers.append(materialize(unseen.selectExpr("node", f"{hops} AS hops", "origin")))
+    return union_all(layers).where("hops > 0")
+
+
+def _pass_on(holders: DataFrame, ties: DataFrame, source: str, target: str) -> DataFrame:
+    """The smallest ``origin`` that each ``target`` is tied to through a ``source`` holding one."""
+    tied = lookup(ties, holders, [source], "inner")
+    return tied.groupBy(target).agg(F.expr("min(origin) AS origin"))
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:

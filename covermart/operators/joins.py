@@ -16,7 +16,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermart.operators.sizing import is_small, reusable, shuffle_partitions
+from covermart.operators.sizing import gets_broadcast, is_small, reusable, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
@@ -133,7 +133,9 @@ def _needs_no_salt(left: DataFrame, right: DataFrame, how: str) -> bool:
     # A stream cannot be sampled ahead of time; the size of its batches bounds a task instead.
     if left.isStreaming or right.isStreaming:
         return True
-    return is_small(right) or (how == "inner" and is_small(left))
+    if is_small(right) and is_small(left):
+        return True
+    return gets_broadcast(right) or (how == "inner" and gets_broadcast(left))
 
 
 def _measured(

@@ -6,9 +6,14 @@ from covermart.storage.scratch import materialize
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads fits under ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return sum(_input_bytes(rows)) <= limit
+    """Whether every table under ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return max(_input_bytes(rows)) <= _broadcast_limit(rows)
+
+
+def gets_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of ``rows`` is low enough for it to broadcast them in a join."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _broadcast_limit(rows)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -23,6 +28,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _input_bytes(rows: DataFrame) -> list[int]:
     """The stored size of each table under ``rows``, from file listings; no job is run."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -64,19 +64,21 @@ def removal_effects(purchases: DataFrame) -> DataFrame:
     """
     steps = {(origin, target): n for origin, target, n in transitions(purchases).collect()}
     plans = sorted({origin for origin, _ in steps} - {START})
-    chances = pa.table(
-        {
-            "plan_code": pa.array(plans, "string"),
-            "conversion": pa.array([conversion_chance(steps) for _ in plans], "float64"),
-            "conversion_without": pa.array([conversion_chance(steps, p) for p in plans], "float64"),
-        }
-    )
-    all_effects = "sum(removal_effect) OVER (PARTITION BY conversion)"
-    return (
-        purchases.sparkSession.createDataFrame(chances)
-        .withColumn("removal_effect", F.expr("1 - try_divide(conversion_without, conversion)"))
-        .withColumn("credit_share", F.expr(f"try_divide(removal_effect, {all_effects})"))
-    )
+    conversion = conversion_chance(steps) if plans else 0.0
+    without = np.array([conversion_chance(steps, plan) for plan in plans])
+    if conversion > 0:
+        effects = 1 - without / conversion
+        shares = effects / effects.sum()
+    else:
+        effects = shares = pa.nulls(len(plans), "float64")
+    columns = {
+        "plan_code": pa.array(plans, "string"),
+        "conversion": np.full(len(plans), conversion),
+        "conversion_without": without,
+        "removal_effect": effects,
+        "credit_share": shares,
+    }
+    return purchases.sparkSession.createDataFrame(pa.table(columns))
 
 
 def upsell_markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

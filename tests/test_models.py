@@ -41,10 +41,10 @@ def test_propensity_ranks_and_is_calibrated_on_later_buyers(spark, folder):
     assert settled.propensity.mean() == pytest.approx(converted.mean(), abs=0.05)
 
 
-def test_premium_model_beats_the_geometric_mean(spark, large_dir):
-    starts = frame(large_dir, "buyer_starts")
+def test_premium_model_beats_the_geometric_mean(spark, folder):
+    starts = frame(folder, "buyer_starts")
     learned = starts[(starts.start_date < date(2022, 7, 1)) & (starts.upsell_premium > 0)]
-    scored = upsell_premium_model(spark, large_dir).toPandas().dropna()
+    scored = upsell_premium_model(spark, folder).toPandas().dropna()
     actual = np.log(scored.actual_premium.astype(float))
     naive = ((actual - np.log(learned.upsell_premium.astype(float)).mean()) ** 2).mean()
     assert ((actual - np.log(scored.predicted_premium)) ** 2).mean() < 0.95 * naive
@@ -63,6 +63,13 @@ def test_later_purchases_change_no_score(spark, tmp_path, query):
     assert scores[0] == pytest.approx(scores[1])
 
 
+@pytest.fixture(scope="module")
+def single_example_dir(tmp_path_factory):
+    purchases = [("C1", "BIC01", "2021-05-01"), ("C1", "UL001", "2021-06-01")]
+    purchases += [("C2", "FDB01", "2023-09-30"), ("C3", "TM001", "2020-01-01")]
+    return write_book(tmp_path_factory.mktemp("single"), **purchase_tables(purchases))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -75,8 +82,9 @@ def test_later_purchases_change_no_score(spark, tmp_path, query):
         lifetime_value.partner_customer_value,
     ],
 )
-def test_odd_rows_still_get_a_finite_score(spark, odd_dir, query):
-    scores = query(spark, odd_dir).toPandas().iloc[:, -1]
+@pytest.mark.parametrize("sources", ["odd_dir", "single_example_dir"])
+def test_odd_or_scarce_rows_still_get_a_finite_score(spark, request, sources, query):
+    scores = query(spark, request.getfixturevalue(sources)).toPandas().iloc[:, -1]
     assert len(scores) and np.isfinite(scores).all()
 
 
