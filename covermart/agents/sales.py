@@ -59,7 +59,7 @@ def sales_to_agents(book: Book) -> DataFrame:
     )
     own_codes = identities.selectExpr("id_num", "agt_code AS wa_cd_1", "true AS is_own").distinct()
     written = reusable(
-        purchases_of(book)
+        purchases_of(book, details=["wa_cd_1"])
         .where("wa_cd_1 IS NOT NULL")
         .select("pol_num", "cli_num", "wa_cd_1", "premium")
     )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from covermart.rules import UPSELL_DAYS
 
 
-def issued_in_recent_years(run_date: date, years_back: int) -> Column:
-    """Whether the policy dates from 1 January, ``years_back`` years before the run, or later."""
-    return F.expr(f"pol_iss_dt >= TIMESTAMP_NTZ '{date(run_date.year - years_back, 1, 1)}'")
+def in_recent_years(day: str, run_date: date, years_back: int) -> Column:
+    """Whether ``day`` is on or after 1 January, ``years_back`` years before the run date."""
+    return F.expr(f"{day} >= DATE '{date(run_date.year - years_back, 1, 1)}'")
 
 
 def quarter_label(day: str, quarters_back: int = 0) -> Column:

@@ -34,7 +34,7 @@ def merge_feed(book: Book, database: Database, new_rows: DataFrame) -> None:
     affected = book.replace(policies=book.policies.join(named, "pol_num", "left_semi"))
     stages = refresh.stored_stages() | {"mart_anchors": anchors(affected, refresh.run_date)}
     stored = database.read(MART)
-    rebuilt = materialize(assemble(book, stages))
+    rebuilt = materialize(assemble(book, stages, refresh.run_date))
 
     outdated = lookup(stored, named, ["pol_num"], "left_semi")
     if not (months := BY_ISSUE_MONTH.months(rebuilt.unionByName(outdated))):

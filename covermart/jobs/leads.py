@@ -25,7 +25,7 @@ def open_leads(book: Book, run_date: date) -> DataFrame:
     expired = run_date - timedelta(days=UPSELL_DAYS)
     sale = "struct(issue_date, pol_num, plan_code, agt_code)"
     return (
-        purchases_of(book, up_to=run_date)
+        purchases_of(book, up_to=run_date, details=["agt_code"])
         .where(f"issue_date > DATE '{expired}'")
         .groupBy("cli_num")
         .agg(

@@ -69,7 +69,8 @@ class Refresh:
         """Do whatever remains of the refresh, and return the stored mart."""
         self.store_stages()
         if not self.has_stored(MART):
-            self.database.replace(MART, assemble(self.book, self.stored_stages()), BY_ISSUE_MONTH)
+            mart = assemble(self.book, self.stored_stages(), self.run_date)
+            self.database.replace(MART, mart, BY_ISSUE_MONTH)
             self.database.set_notes(MART, run_id=self.run_id, pending_months="")
         return self.database.read(MART)
 

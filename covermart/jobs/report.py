@@ -1,7 +1,7 @@
 """Keeping a stored copy of the submission report current, month by month."""
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,10 +68,9 @@ def _policies_behind(policies: DataFrame, months: Collection[date]) -> DataFrame
     """The digital policies of the given months, and the others that could follow them."""
     if not months:
         return policies.limit(0)
-    first, beyond = min(months).replace(day=1), max(months) + timedelta(days=UPSELL_DAYS + 1)
-    return policies.where(
-        f"pol_iss_dt >= TIMESTAMP_NTZ '{first}' AND pol_iss_dt < TIMESTAMP_NTZ '{beyond}'"
-    ).where(~is_digital() | F.last_day("pol_iss_dt").isin(list(months)))
+    reach = f"DATE '{min(months).replace(day=1)}' AND DATE '{max(months)}' + {UPSELL_DAYS}"
+    in_months = F.last_day("pol_iss_dt").isin(list(months))
+    return policies.where(f"date(pol_iss_dt) BETWEEN {reach}").where(~is_digital() | in_months)
 
 
 def _folder(output: str) -> str:

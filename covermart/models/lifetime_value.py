@@ -120,8 +120,8 @@ def _valued_purchases(book: Book, run_date: date) -> DataFrame:
         .join(owners.groupBy("pol_num").agg(F.expr("count(DISTINCT cli_num) owners")), "pol_num")
         .selectExpr("pol_num", "nvl(nbv, 0) / owners AS nbv")
     )
-    purchases = purchases_of(book, up_to=run_date).drop("premium", "agt_code", "wa_cd_1")
-    return materialize(lookup(purchases, shares, ["pol_num"], "inner", like=owners))
+    purchases = purchases_of(book, up_to=run_date).drop("premium")
+    return materialize(lookup(purchases, shares, ["pol_num"], "inner", like=book.policy_clients))
 
 
 def _buyers(book: Book, sales: DataFrame, run_date: date) -> DataFrame:

@@ -130,9 +130,6 @@ def pair_join(
 
 
 def _needs_no_salt(left: DataFrame, right: DataFrame, how: str) -> bool:
-    # A stream cannot be sampled ahead of time; the size of its batches bounds a task instead.
-    if left.isStreaming or right.isStreaming:
-        return True
     if is_small(right) and is_small(left):
         return True
     return gets_broadcast(right) or (how == "inner" and gets_broadcast(left))
@@ -143,6 +140,9 @@ def _measured(
 ) -> tuple[DataFrame, HotKeys | None]:
     if like is None:
         rows = like = reusable(rows)
+    if like.isStreaming:
+        # A stream cannot be sampled ahead of time; the size of its batches bounds a task instead.
+        return rows, None
     columns = tuple(key for key in on if key in like.columns)
     known = _measurements.setdefault(like, {})
     if columns not in known:

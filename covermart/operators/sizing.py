@@ -7,11 +7,13 @@ from covermart.storage.scratch import materialize
 
 def is_small(rows: DataFrame) -> bool:
     """Whether every table under ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return max(_input_bytes(rows)) <= _broadcast_limit(rows)
+    return not rows.isStreaming and max(_input_bytes(rows)) <= _broadcast_limit(rows)
 
 
 def gets_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own estimate of ``rows`` is low enough for it to broadcast them in a join."""
+    if rows.isStreaming:
+        return False
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= _broadcast_limit(rows)
 

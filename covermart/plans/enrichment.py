@@ -3,10 +3,12 @@
 The sources repeat keys, and every match counts: none of these joins removes duplicates.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covermart.functions.dates import quarter_label
+from covermart.functions.dates import in_recent_years, quarter_label
 from covermart.functions.margins import margins_by_route
 from covermart.operators.joins import lookup, pair_join
 from covermart.operators.temporal import join_in_effect
@@ -14,6 +16,16 @@ from covermart.rules import RATE_MONTHS
 from covermart.sources.book import Book
 
 
+def recent_part(book: Book, run_date: date, years_back: int) -> Book:
+    """The book cut at the scan to recent policies and the scorecard months that they can meet."""
+    return book.replace(
+        policies=book.policies.where(in_recent_years("pol_iss_dt", run_date, years_back)),
+        agent_scorecard=book.agent_scorecard.where(
+            in_recent_years("monthend_dt", run_date, years_back)
+        ),
+    )
+
+
 def owner_links(book: Book, active_only: bool) -> DataFrame:
     """The ``pol_num`` and ``cli_num`` of every owner link, with or without the ended ones."""
     active = " AND rec_status = 'A'" if active_only else ""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.functions.codes import in_digital_family
-from covermart.functions.dates import issued_in_recent_years
+from covermart.functions.dates import in_recent_years
 from covermart.functions.money import MONEY
 from covermart.functions.segments import new_customer_flag
 from covermart.operators.joins import lookup
@@ -28,9 +28,9 @@ def anchors(book: Book, run_date: date) -> DataFrame:
     The amount shown is the annual premium, while the value rests on the feed's amount, so a policy
     that the feed lacks has no value.
     """
+    book = enrichment.recent_part(book, run_date, MART_YEARS_BACK)
     return (
-        book.policies.where(issued_in_recent_years(run_date, MART_YEARS_BACK))
-        .where(in_digital_family())
+        book.policies.where(in_digital_family())
         .transform(enrichment.with_owners, book, active_only=False)
         .transform(enrichment.with_submissions, book, like=book.policy_clients)
         .transform(enrichment.with_agent_context, book)
@@ -87,7 +87,7 @@ STAGES: Mapping[str, Callable[[Book, date], DataFrame]] = {
 }
 
 
-def assemble(book: Book, stages: Mapping[str, DataFrame]) -> DataFrame:
+def assemble(book: Book, stages: Mapping[str, DataFrame], run_date: date) -> DataFrame:
     """Join the five stages, lazy or stored, into the mart. Buyers must be known customers.
 
     Everything known about a client is gathered first, so that the sales, of which one corporate
@@ -101,9 +101,10 @@ def assemble(book: Book, stages: Mapping[str, DataFrame]) -> DataFrame:
         .transform(customers.with_agent_flag, stages["agent_customers"])
     )
     sales = reusable(stages["mart_anchors"])
+    can_follow = in_recent_years("pol_iss_dt", run_date, MART_YEARS_BACK)
     return (
         lookup(sales, profiles, ["cli_num"], "inner")
-        .transform(with_upsells, stages["mart_upsell_candidates"], like=sales)
+        .transform(with_upsells, stages["mart_upsell_candidates"].where(can_follow), like=sales)
         .withColumn("new_ind", new_customer_flag("pol_iss_dt"))
         .selectExpr(
             "source",
@@ -149,7 +150,9 @@ def assemble(book: Book, stages: Mapping[str, DataFrame]) -> DataFrame:
 def build_mart(book: Book, run_date: date | None = None) -> DataFrame:
     """The mart straight from the sources, as of ``run_date`` (default today)."""
     run_date = run_date or date.today()
-    return assemble(book, {name: stage(book, run_date) for name, stage in STAGES.items()})
+    book = enrichment.recent_part(book, run_date, MART_YEARS_BACK)
+    stages = {name: stage(book, run_date) for name, stage in STAGES.items()}
+    return assemble(book, stages, run_date)
 
 
 def control_totals(mart: DataFrame) -> DataFrame:

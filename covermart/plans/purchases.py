@@ -1,5 +1,6 @@
 """Purchases free of repeats, and the per-client summaries that the analyses start from."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from covermart.rules import UPSELL_DAYS
 from covermart.sources.book import Book
 
 
-def valid_sales(policies: DataFrame) -> DataFrame:
+def valid_sales(policies: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     """Valid policies that have a plan and an issue date. An unknown premium counts as 0."""
     return (
         policies.where(is_valid_sale())
@@ -26,15 +27,19 @@ def valid_sales(policies: DataFrame) -> DataFrame:
             "date(pol_iss_dt) AS issue_date",
             "is_digital",
             "coalesce(premium, 0) AS premium",
-            "agt_code",
-            "wa_cd_1",
+            *details,
         )
     )
 
 
-def purchases_of(book: Book, up_to: date | None = None) -> DataFrame:
-    """One row per valid sale and active owner; co-owners each have the purchase in full."""
-    sales = valid_sales(book.policies)
+def purchases_of(book: Book, up_to: date | None = None, details: Sequence[str] = ()) -> DataFrame:
+    """One row per valid sale and active owner; co-owners each have the purchase in full.
+
+    Args:
+        up_to: Leave out purchases issued after this day.
+        details: Further columns of ``policies`` to carry along.
+    """
+    sales = valid_sales(book.policies, details)
     if up_to:
         sales = sales.where(f"issue_date <= DATE '{up_to}'")
     owners = owner_links(book, active_only=True).distinct()
@@ -92,7 +97,7 @@ def buyer_journeys(purchases: DataFrame) -> DataFrame:
 def in_purchase_order(purchases: DataFrame) -> DataFrame:
     """Number each client's purchases by date and policy, with gaps and running premium."""
     return in_sequence(
-        purchases.drop("agt_code", "wa_cd_1"),
+        purchases,
         group="cli_num",
         order=["issue_date", "pol_num"],
         sums=["premium"],

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from covermart.functions.codes import is_digital, is_valid_sale
-from covermart.functions.dates import issued_in_recent_years
 from covermart.plans import enrichment
 from covermart.plans.customers import with_new_customer_flag
 from covermart.plans.follow_on import upsell_candidates, with_upsells
@@ -16,9 +15,9 @@ from covermart.sources.book import Book
 
 def anchors(book: Book, run_date: date) -> DataFrame:
     """Valid recent digital policies under active owners, located and dated as the feed has it."""
+    book = enrichment.recent_part(book, run_date, REPORT_YEARS_BACK)
     return (
-        book.policies.where(issued_in_recent_years(run_date, REPORT_YEARS_BACK))
-        .where(is_digital() & is_valid_sale())
+        book.policies.where(is_digital() & is_valid_sale())
         .transform(enrichment.with_owners, book, active_only=True)
         .transform(enrichment.with_submissions, book, like=book.policy_clients)
         .transform(enrichment.with_agent_tier, book)
@@ -58,10 +57,14 @@ def candidates(book: Book) -> DataFrame:
 
 
 def build_report(book: Book, run_date: date | None = None) -> DataFrame:
-    """The report as of ``run_date`` (default today): one row per digital sale and upsell."""
-    sales = anchors(book, run_date or date.today())
-    flagged = with_new_customer_flag(sales, book, "pol_iss_dt")
-    return with_upsells(flagged, candidates(book)).selectExpr(
+    """The report as of ``run_date`` (default today): one row per digital sale and upsell.
+
+    Policies older than the earliest possible sale cannot follow one, so they are never valued.
+    """
+    run_date = run_date or date.today()
+    sales = with_new_customer_flag(anchors(book, run_date), book, "pol_iss_dt")
+    recent = enrichment.recent_part(book, run_date, REPORT_YEARS_BACK)
+    return with_upsells(sales, candidates(recent)).selectExpr(
         "source",
         "api_import_time",
         "cli_num",

@@ -22,7 +22,10 @@ HELD_STATUSES = ("1", "2", "3", "5")
 INSTALMENTS_BY_MODE = {"12": 1, "06": 2, "03": 4}
 
 # Sales channel codes. "*" is a code of its own, not a wildcard.
-CORE_BANK_CHANNELS = tuple("03 10 14 16 17 18 19 22 23 24 25 29 30 31 32 33 39 41 44 47 49".split())
+CORE_BANK_CHANNELS = (
+    "03", "10", "14", "16", "17", "18", "19", "22", "23", "24", "25",
+    "29", "30", "31", "32", "33", "39", "41", "44", "47", "49",
+)
 BANK_CHANNELS = (*CORE_BANK_CHANNELS, "51", "52", "53")
 AFFINITY_CHANNELS = ("48",)
 AGENCY_CHANNELS = ("01", "02", "08", "50", "*")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from covermart import rules
 from covermart.functions.codes import in_digital_family, is_digital, is_held, is_valid_sale
-from covermart.functions.dates import issued_in_recent_years
+from covermart.functions.dates import in_recent_years
 from covermart.operators.joins import lookup
 from covermart.plans.customers import first_purchases, holdings
 from covermart.plans.enrichment import owner_links, with_writing_location
@@ -42,7 +42,7 @@ def recent_policies(
     spark: SparkSession, data_dir: str, run_date: date = rules.CLOSING_DATE
 ) -> DataFrame:
     """Policies recent enough for the mart, post-dated ones included."""
-    is_recent = issued_in_recent_years(run_date, rules.MART_YEARS_BACK)
+    is_recent = in_recent_years("pol_iss_dt", run_date, rules.MART_YEARS_BACK)
     return Book.from_folder(spark, data_dir).policies.where(is_recent)
 
 

@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.extraJavaOptions": (
                 "-Xmn400m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
             ),
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "2",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
