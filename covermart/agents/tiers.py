@@ -1,4 +1,4 @@
-"""Agent tiers over time, from the monthly scorecard."""
+"""Agent tiers over time, from the monthly scorecard. Of two tiers for a date, the best counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,21 +8,14 @@ from covermart.operators.temporal import join_as_of
 from covermart.sources.book import Book
 
 
-def recorded_tiers(scorecard: DataFrame) -> DataFrame:
-    """One tier per agent and recorded date; the best counts where the scorecard has several."""
-    return (
-        scorecard.where("agent_tier IS NOT NULL")
-        .groupBy("agt_code", "monthend_dt")
-        .agg(F.expr("min(agent_tier) AS agent_tier"))
-    )
-
-
 def tier_spells(scorecard: DataFrame) -> DataFrame:
     """One row per unbroken run of month ends that an agent spent in one tier."""
     in_order = "(PARTITION BY agt_code ORDER BY monthend_dt)"
     goes_on = "tier_before = agent_tier AND month_before = trunc(monthend_dt, 'MM') - 1"
     return (
-        recorded_tiers(scorecard.where("monthend_dt = last_day(monthend_dt)"))
+        scorecard.where("agent_tier IS NOT NULL AND monthend_dt = last_day(monthend_dt)")
+        .groupBy("agt_code", "monthend_dt")
+        .agg(F.expr("min(agent_tier) AS agent_tier"))
         .selectExpr(
             "*",
             f"lag(agent_tier) OVER {in_order} AS tier_before",
@@ -41,13 +34,15 @@ def tier_spells(scorecard: DataFrame) -> DataFrame:
 
 def last_known_tiers(book: Book) -> DataFrame:
     """Each policy's servicing agent's latest tier up to the issue month, and how stale it was."""
-    timeline = recorded_tiers(book.agent_scorecard).selectExpr("*", "monthend_dt AS tier_dt")
+    entries = book.agent_scorecard.where("agent_tier IS NOT NULL").selectExpr(
+        "agt_code", "monthend_dt", "struct(-unix_date(monthend_dt), agent_tier, monthend_dt) latest"
+    )
     policies = book.policies.selectExpr("pol_num", "agt_code", "last_day(pol_iss_dt) monthend_dt")
-    return join_as_of(policies, timeline, "agt_code", "monthend_dt").select(
+    return join_as_of(policies, entries, "agt_code", "monthend_dt", latest="min").select(
         "pol_num",
-        F.expr("nvl(agent_tier, 'Unknown') AS agent_tier"),
-        "tier_dt",
-        calendar_months("monthend_dt", "tier_dt").alias("months_stale"),
+        F.expr("nvl(latest.agent_tier, 'Unknown') AS agent_tier"),
+        F.expr("latest.monthend_dt AS tier_dt"),
+        calendar_months("monthend_dt", "latest.monthend_dt").alias("months_stale"),
     )
 
 

@@ -37,25 +37,26 @@ def with_prior_holdings(rows: DataFrame, book: Book, day: str) -> DataFrame:
     That is ``prior_policies``, ``prior_ape`` and ``last_prior_dt``. A policy listed several times
     counts once, from its earliest date, but adds every row's amount.
     """
-    so_far = "(PARTITION BY po_num ORDER BY frst_iss_dt)"
-    listing = "row_number() OVER (PARTITION BY po_num, pol_num ORDER BY frst_iss_dt)"
-    timeline = (
-        book.policy_snapshot.where(is_held())
-        .where("po_num IS NOT NULL AND frst_iss_dt IS NOT NULL")
-        .groupBy("po_num", "pol_num", "frst_iss_dt")
-        .agg(F.expr("sum(tot_ape) AS ape"))
-        .withColumn("listing", F.expr(listing))
-        .groupBy("po_num", "frst_iss_dt")
-        .agg(F.expr("count_if(listing = 1) AS policies"), F.expr("sum(ape) AS ape"))
-        .selectExpr(
-            "po_num AS cli_num",
-            f"date_add(frst_iss_dt, 1) AS {day}",
-            f"sum(policies) OVER {so_far} AS prior_policies",
-            f"cast(sum(ape) OVER {so_far} AS {MONEY}) AS prior_ape",
-            "frst_iss_dt AS last_prior_dt",
-        )
+    held = book.policy_snapshot.where(is_held()).selectExpr(
+        "po_num AS cli_num",
+        "pol_num",
+        f"date_add(frst_iss_dt, 1) AS {day}",
+        "tot_ape AS prior_ape",
+        "frst_iss_dt AS last_prior_dt",
+    )
+    acquired = held.groupBy("cli_num", "pol_num").agg(
+        F.expr(f"min({day}) AS {day}"), F.expr("1 AS prior_policies")
+    )
+    events = held.unionByName(acquired, allowMissingColumns=True).drop("pol_num")
+    known = join_as_of(
+        rows, events, "cli_num", day, prior_policies="sum", prior_ape="sum", last_prior_dt="max"
+    )
+    return known.withColumns(
+        {
+            "prior_policies": F.expr("nvl(prior_policies, 0)"),
+            "prior_ape": F.expr(f"nvl(cast(prior_ape AS {MONEY}), 0)"),
+        }
     )
-    return join_as_of(rows, timeline, "cli_num", day).fillna(0, ["prior_policies", "prior_ape"])
 
 
 def tier_migration(book: Book, run_date: date) -> DataFrame:

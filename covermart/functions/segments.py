@@ -1,4 +1,4 @@
-"""Customer tenure, VIP tiers and the new-customer flag."""
+"""Customer tenure, age bands, VIP tiers and the new-customer flag."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,12 @@ def tenure() -> Column:
     return F.expr("try_subtract(cur_age, frst_iss_age)")
 
 
+def age_band(years: int = 10) -> Column:
+    """The first age of the customer's band, as text, for models. All from 60 on share one band."""
+    band = f"string(least(cur_age, 60) div {years} * {years})"
+    return F.expr(f"if(cur_age BETWEEN 0 AND 110, {band}, 'unknown')")
+
+
 def vip_category(
     ape: str = "tot_ape", years: str = "tenure", tiers: Sequence[VipTier] = VIP_TIERS
 ) -> Column:

@@ -8,13 +8,14 @@ is then applied to the time that each buyer has left.
 import math
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.functions.codes import is_valid_sale
 from covermart.functions.money import total
-from covermart.functions.segments import new_customer_flag
+from covermart.functions.segments import age_band, new_customer_flag
 from covermart.operators.joins import lookup
 from covermart.plans.customers import first_purchases
 from covermart.plans.enrichment import first_imports, owner_links
@@ -24,8 +25,8 @@ from covermart.rules import CLOSING_DATE, REPORT_UPSELL, UPSELL_DAYS
 from covermart.sources.book import Book
 from covermart.storage.scratch import materialize
 
-# The day after which each phase of a relationship begins; the last phase never ends.
-PHASE_STARTS = (0, 30, 90, UPSELL_DAYS, 365)
+# The phases of a relationship, each as the day after which it begins and its last day.
+PHASES = tuple(pairwise([0, 30, 90, UPSELL_DAYS, 365, 100 * 365]))
 
 SEGMENT = ("plan_code", "new_ind", "age_band")
 
@@ -63,12 +64,12 @@ def lifetime_values(
     assumptions = assumptions or Assumptions()
     sales = _valued_purchases(book, run_date)
     buyers = _buyers(book, sales, run_date)
-    passed = " + ".join(f"int(since > {start})" for start in PHASE_STARTS)
+    phase = " ".join(f"WHEN since > {start} THEN {start}" for start, _ in reversed(PHASES))
     earned = materialize(
         lookup(sales.drop("plan_code"), buyers, ["cli_num"], "inner")
         .withColumn("since", F.expr("datediff(issue_date, start_date)"))
         .where("since >= 0")
-        .groupBy("cli_num", *SEGMENT, F.expr(f"{passed} AS phase"))
+        .groupBy("cli_num", *SEGMENT, F.expr(f"CASE {phase} END AS phase"))
         .agg(F.expr("sum(nbv) AS nbv"))
     )
     realized = earned.groupBy("cli_num").agg(total("nbv").alias("realized_nbv"))
@@ -135,30 +136,24 @@ def _buyers(book: Book, sales: DataFrame, run_date: date) -> DataFrame:
     )
     return materialize(
         lookup(starts, first_imports(book), ["pol_num"], like=sales)
-        .withColumn("new_ind", new_customer_flag("start_date"))
+        .withColumns({"new_ind": new_customer_flag("start_date"), "age_band": age_band()})
         .selectExpr(
             "cli_num",
             "source",
             "plan_code",
             "new_ind",
-            "if(cur_age BETWEEN 0 AND 110, least(cur_age div 10, 5), -1) AS age_band",
+            "age_band",
             "start_date",
             f"datediff(DATE '{run_date}', start_date) AS observed",
         )
     )
 
 
-def _phases() -> list[tuple[int, int, str]]:
-    """Each phase's number, the day after which it begins and its last day, as SQL."""
-    ends = [*map(str, PHASE_STARTS[1:]), "NULL"]
-    return [(n, start, ends[n - 1]) for n, start in enumerate(PHASE_STARTS, start=1)]
-
-
 def _phase_rates(buyers: DataFrame, earned: DataFrame, assumptions: Assumptions) -> DataFrame:
     """Per segment, a map ``rates`` of value per buyer and day, drawn towards the phase's mean."""
     spans = ", ".join(
-        f"struct({n} AS phase, greatest(least(observed, {end}) - {start}, 0) AS days)"
-        for n, start, end in _phases()
+        f"struct({start} AS phase, greatest(least(observed, {end}) - {start}, 0) AS days)"
+        for start, end in PHASES
     )
     exposure = (
         buyers.selectExpr(*SEGMENT, f"inline(array({spans}))")
@@ -185,11 +180,11 @@ def _projection(assumptions: Assumptions) -> str:
     """Each phase's rate times the days of it that lie ahead, shrunk by their distance."""
     decay = assumptions.daily_decay
 
-    def worth_up_to(day: int | str) -> str:
+    def worth_up_to(day: int) -> str:
         ahead = f"greatest(least({day} - observed, {assumptions.horizon_days}), 0)"
         return f"-expm1(-{decay}D * {ahead}) / {decay}D" if decay else ahead
 
     return " + ".join(
-        f"rates[{n}] * (({worth_up_to(end)}) - ({worth_up_to(start)}))"
-        for n, start, end in _phases()
+        f"rates[{start}] * (({worth_up_to(end)}) - ({worth_up_to(start)}))"
+        for start, end in PHASES
     )

@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermart.functions.segments import age_band
 from covermart.operators.joins import lookup
 from covermart.plans.customers import first_purchases
 from covermart.plans.purchases import client_days, purchases_of
@@ -19,7 +20,7 @@ from covermart.storage.scratch import materialize
 # Clients are compared only with those who agree in all of these, as they stood on the index date.
 STRATUM = {
     "period": "year(index_date)",
-    "age_band": "if(cur_age BETWEEN 0 AND 110, least(cur_age div 10, 5), -1)",
+    "age_band": "age_band",
     "segment": "if(frst_iss_dt < index_date OR prior_purchases > 0, 'returning', 'new')",
     "history": "least(prior_purchases, 3)",
     "spending": "floor(ln(try_divide(prior_premium, prior_purchases)))",
@@ -53,7 +54,8 @@ def study_population(book: Book, run_date: date) -> DataFrame:
     drawn_day = f"date_sub(DATE '{last_day}', int(pmod(xxhash64(cli_num), {period_days})))"
     clients = materialize(
         starts.join(book.customers, "cli_num", "full")
-        .selectExpr("cli_num", "plan_code", "cur_age", f"nvl(start_date, {drawn_day}) index_date")
+        .withColumn("age_band", age_band())
+        .selectExpr("cli_num", "plan_code", "age_band", f"nvl(start_date, {drawn_day}) index_date")
         .where(f"index_date <= DATE '{last_day}'")
     )
     activity = (

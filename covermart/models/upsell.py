@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.functions.dates import is_window_over
+from covermart.functions.segments import age_band
 from covermart.models.linear import fit_amount, fit_chance, with_prediction
 from covermart.plans.purchases import buyer_journeys, purchases_of
 from covermart.rules import CLOSING_DATE, UPSELL_DAYS
@@ -21,7 +22,7 @@ SCORED_FROM = date(2022, 7, 1)
 
 FEATURES = {
     "plan": "plan_code",
-    "age_band": "string(if(cur_age BETWEEN 0 AND 110, least(cur_age, 60) div 5, -1))",
+    "age_band": "age_band",
     "town": "lower(trim(city))",
     "is_priced": "start_premium > 0",
     "log_premium": "ln(start_premium / 300)",
@@ -40,6 +41,7 @@ def buyer_features(book: Book, run_date: date) -> DataFrame:
         buyer_journeys(purchases_of(book))
         .join(book.customers, "cli_num", "left")
         .withColumn("is_settled", is_window_over("start_date", run_date))
+        .withColumn("age_band", age_band(years=5))
         .selectExpr(
             "cli_num",
             "start_date",

@@ -129,6 +129,13 @@ def pair_join(
     return paired.unionByName(alone, allowMissingColumns=True)
 
 
+def distinct_for_join(rows: DataFrame, on: Sequence[str], like: DataFrame) -> DataFrame:
+    """Drop repeated rows in the shuffle that a join on ``on`` needs anyway, unless a key is hot."""
+    if is_small(rows) or _hot_keys(like, on):
+        return rows.distinct()
+    return rows.repartition(*on).distinct()
+
+
 def _needs_no_salt(left: DataFrame, right: DataFrame, how: str) -> bool:
     if is_small(right) and is_small(left):
         return True
@@ -138,16 +145,21 @@ def _needs_no_salt(left: DataFrame, right: DataFrame, how: str) -> bool:
 def _measured(
     rows: DataFrame, on: Sequence[str], like: DataFrame | None = None
 ) -> tuple[DataFrame, HotKeys | None]:
+    """The rows, stored if sampling them would repeat a large join, and their hot keys."""
     if like is None:
         rows = like = reusable(rows)
-    if like.isStreaming:
-        # A stream cannot be sampled ahead of time; the size of its batches bounds a task instead.
-        return rows, None
-    columns = tuple(key for key in on if key in like.columns)
-    known = _measurements.setdefault(like, {})
+    return rows, _hot_keys(like, on)
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys | None:
+    # A stream cannot be sampled ahead of time; the size of its batches bounds a task instead.
+    if rows.isStreaming:
+        return None
+    columns = tuple(key for key in on if key in rows.columns)
+    known = _measurements.setdefault(rows, {})
     if columns not in known:
-        known[columns] = HotKeys.measure(like, columns)
-    return rows, known[columns]
+        known[columns] = HotKeys.measure(rows, columns)
+    return known[columns]
 
 
 def _join(

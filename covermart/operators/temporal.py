@@ -70,21 +70,24 @@ def join_in_effect(
     ).drop("_month", "_expiry")
 
 
-def join_as_of(rows: DataFrame, timeline: DataFrame, key: str, day: str) -> DataFrame:
-    """Left-join the key's latest ``timeline`` entry dated on or before the row's ``day``.
+def join_as_of(rows: DataFrame, events: DataFrame, key: str, day: str, **combine: str) -> DataFrame:
+    """Left-join what the key's ``events`` up to and including the row's ``day`` amount to.
 
-    Both sides name their date ``day``, and ``timeline`` has at most one entry per key and date.
+    Both sides name their date ``day``. ``combine`` gives ``sum``, ``min`` or ``max`` for each other
+    column of ``events``. Rows and events are never paired: the days that rows ask about are merged
+    into the key's timeline, which is then accumulated once.
     """
     rows = reusable(rows)
-    values = ", ".join(column for column in timeline.columns if column not in (key, day))
-    asked = rows.select(key, day).dropna().distinct()
-    so_far = f"PARTITION BY {key} ORDER BY {day}, _entry IS NULL ROWS UNBOUNDED PRECEDING"
+    so_far = f"OVER (PARTITION BY {key} ORDER BY {day})"
     answers = (
-        timeline.selectExpr(key, day, f"struct({values}) AS _entry")
-        .unionByName(asked, allowMissingColumns=True)
-        .withColumn("_latest", F.expr(f"last(_entry, true) OVER ({so_far})"))
-        .where("_entry IS NULL AND _latest IS NOT NULL")
-        .select(key, day, "_latest.*")
+        rows.selectExpr(key, day, "true AS _asked")
+        .unionByName(events, allowMissingColumns=True)
+        .where(f"{key} IS NOT NULL AND {day} IS NOT NULL")
+        .groupBy(key, day)
+        .agg(*[F.expr(f"{how}({c}) AS {c}") for c, how in {**combine, "_asked": "max"}.items()])
+        .withColumns({c: F.expr(f"{how}({c}) {so_far}") for c, how in combine.items()})
+        .where("_asked")
+        .drop("_asked")
     )
     return lookup(rows, answers, [key, day])
 

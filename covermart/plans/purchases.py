@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from covermart.functions.codes import is_digital, is_valid_sale
 from covermart.functions.money import MONEY, shown_premium, total
-from covermart.operators.joins import lookup
+from covermart.operators.joins import distinct_for_join, lookup
 from covermart.operators.ordering import in_sequence
 from covermart.plans.enrichment import owner_links
 from covermart.rules import UPSELL_DAYS
@@ -42,7 +42,8 @@ def purchases_of(book: Book, up_to: date | None = None, details: Sequence[str] =
     sales = valid_sales(book.policies, details)
     if up_to:
         sales = sales.where(f"issue_date <= DATE '{up_to}'")
-    owners = owner_links(book, active_only=True).distinct()
+    links = owner_links(book, active_only=True)
+    owners = distinct_for_join(links, ["pol_num"], like=book.policy_clients)
     return lookup(owners, sales, ["pol_num"], "inner", like=book.policy_clients)
 
 

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current as feed rows and policies arrive.
 
 Partners resend and policies are recorded months late, so no job has a watermark: nothing is
-dropped for being late, and no result depends on the order of arrival.
+dropped for being late, and no result depends on the order of arrival. Each job keeps its tables and
+its progress in a subfolder of ``output`` named after it.
 """

@@ -24,8 +24,9 @@ def latest_submissions(book: Book, output: str) -> StreamJob:
         .agg(F.expr(f"max(struct({ranking})) AS latest"))
         .selectExpr("pol_num", *[f"latest.{column}" for column in details])
     )
-    table = KeyedTable(book.spark, f"{output}/latest_submissions", latest.schema, ["pol_num"])
-    return StreamJob(output, latest, table.upsert, table.read)
+    folder = f"{output}/latest_submissions"
+    table = KeyedTable(book.spark, folder, latest.schema, ["pol_num"])
+    return StreamJob(folder, latest, table.upsert, table.read)
 
 
 def daily_totals(book: Book, output: str) -> StreamJob:
@@ -57,8 +58,9 @@ def daily_totals(book: Book, output: str) -> StreamJob:
         "true AS changed",
     )
     schema = add_up(additions).drop("changed").schema
-    table = KeyedTable(book.spark, f"{output}/daily_totals", schema, keys)
-    return StreamJob(output, additions, store, table.read)
+    folder = f"{output}/daily_totals"
+    table = KeyedTable(book.spark, folder, schema, keys)
+    return StreamJob(folder, additions, store, table.read)
 
 
 def first_arrivals(stream: DataFrame, columns: list[str]) -> DataFrame:
@@ -97,12 +99,13 @@ def value_feed(book: Book) -> DataFrame:
 
 def feed_values(book: Book, output: str) -> StreamJob:
     """Append the value of each feed row as it arrives, ahead of the next refresh of the mart."""
-    log = BatchLog(book.spark, f"{output}/feed_values", value_feed(book).schema)
+    folder = f"{output}/feed_values"
+    log = BatchLog(book.spark, f"{folder}/rows", value_feed(book).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         log.append(value_feed(book.replace(submissions=batch)), batch_id)
 
-    return StreamJob(output, book.submissions, store, log.read)
+    return StreamJob(folder, book.submissions, store, log.read)
 
 
 def import_runs(book: Book, output: str, gap_minutes: int = 30) -> StreamJob:
@@ -121,9 +124,9 @@ def import_runs(book: Book, output: str, gap_minutes: int = 30) -> StreamJob:
             F.expr("count(*) AS feed_rows"),
         )
     )
-    keys = ["source", "day", "slot"]
-    table = KeyedTable(book.spark, f"{output}/import_slots", slots.schema, keys)
-    return StreamJob(output, slots, table.upsert, lambda: _join_slots(table.read(), gap_minutes))
+    folder = f"{output}/import_runs"
+    table = KeyedTable(book.spark, folder, slots.schema, ["source", "day", "slot"])
+    return StreamJob(folder, slots, table.upsert, lambda: _join_slots(table.read(), gap_minutes))
 
 
 def stream_feed_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

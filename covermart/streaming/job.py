@@ -25,13 +25,13 @@ class StreamJob:
     """A stream, what to do with each of its batches, and how to read the outcome.
 
     Attributes:
-        output: Shared folder that holds the job's tables and its saved progress.
+        folder: Shared folder that holds the job's tables and its saved progress.
         updates: The streaming DataFrame.
         store: Writes one batch; it must be safe to call twice with the same batch number.
         read: Returns the stored result as it stands.
     """
 
-    output: str
+    folder: str
     updates: DataFrame
     store: Callable[[DataFrame, int], object]
     read: Callable[[], DataFrame]
@@ -39,7 +39,7 @@ class StreamJob:
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume from saved progress, with a trigger such as ``processingTime``."""
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store)
-        writer = writer.option("checkpointLocation", f"{self.output}/progress").trigger(**trigger)
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
         with _defaults(self.updates.sparkSession, _STATE_SETTINGS):
             return writer.start()
 

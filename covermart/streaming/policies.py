@@ -57,8 +57,9 @@ def upsell_matches(book: Book, output: str) -> StreamJob:
         return purchases.select("cli_num", "pol_num", "issue_date", "is_digital", "premium")
 
     shape = bought(book.policies)
-    history = BatchLog(book.spark, f"{output}/purchases", shape.schema)
-    matches = BatchLog(book.spark, f"{output}/upsell_matches", upsell_pairs(shape, shape).schema)
+    folder = f"{output}/upsell_matches"
+    history = BatchLog(book.spark, f"{folder}/purchases", shape.schema)
+    matches = BatchLog(book.spark, f"{folder}/rows", upsell_pairs(shape, shape).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         new = history.append(bought(batch), batch_id)
@@ -71,7 +72,7 @@ def upsell_matches(book: Book, output: str) -> StreamJob:
         found = upsell_pairs(new, old.unionByName(new)).unionByName(upsell_pairs(old, new))
         matches.append(found, batch_id)
 
-    return StreamJob(output, book.policies, store, matches.read)
+    return StreamJob(folder, book.policies, store, matches.read)
 
 
 def buyer_status(book: Book, output: str) -> StreamJob:
@@ -98,8 +99,9 @@ def buyer_status(book: Book, output: str) -> StreamJob:
             "premium",
         )
     )
-    table = KeyedTable(book.spark, f"{output}/buyer_status", buyers.schema, ["cli_num"])
-    return StreamJob(output, buyers, table.upsert, table.read)
+    folder = f"{output}/buyer_status"
+    table = KeyedTable(book.spark, folder, buyers.schema, ["cli_num"])
+    return StreamJob(folder, buyers, table.upsert, table.read)
 
 
 def unissued_cases(book: Book, output: str, run_date: date | None = None) -> StreamJob:
@@ -124,14 +126,13 @@ def unissued_cases(book: Book, output: str, run_date: date | None = None) -> Str
         .withColumn("due_dt", F.date_add("paid_dt", ISSUE_DEADLINE_DAYS))
         .selectExpr("pol_num", "paid_dt", "due_dt", "issue_date", f"{_PROBLEM} AS problem")
     )
-    table = KeyedTable(
-        book.spark, f"{output}/open_cases", cases.schema, ["pol_num"], keep="problem IS NOT NULL"
-    )
+    folder = f"{output}/unissued_cases"
+    table = KeyedTable(book.spark, folder, cases.schema, ["pol_num"], keep="problem IS NOT NULL")
 
     def overdue() -> DataFrame:
         return table.read().where(f"due_dt < DATE '{run_date or date.today()}'")
 
-    return StreamJob(output, cases, table.upsert, overdue)
+    return StreamJob(folder, cases, table.upsert, overdue)
 
 
 def stream_upsell_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def test_stream(spark, odd_dir, tmp_path):
     write_table(tmp_path / "in/submissions/1.parquet", "submissions", [{"pol_num": "unheard of"}])
     folders = ["--arrivals", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
     main(["stream", "feed_values", "--sources", odd_dir, *folders])
-    stored = spark.read.parquet(f"{tmp_path}/out/feed_values")
+    stored = spark.read.parquet(f"{tmp_path}/out/feed_values/rows")
     assert rows_of(stored, "pol_num", "nbv") == [("unheard of", None)]
 
 

@@ -6,11 +6,12 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from covermart.operators.joins import HotKeys, lookup, pair_join
+from covermart.operators.joins import HotKeys, distinct_for_join, lookup, pair_join
 from covermart.operators.ordering import exact_median, in_sequence
 from covermart.operators.rows import repeat_rows
 from covermart.operators.sizing import is_small
 from covermart.operators.temporal import fill_calendar, join_as_of, join_following
+from covermart.storage.scratch import materialize
 from tests.support import rows_of
 
 
@@ -80,6 +81,18 @@ def test_pair_join_splits_the_right_side_of_a_left_join(spark):
     assert largest_task_share(joined) < 0.15
 
 
+@pytest.mark.parametrize("key, shuffled_by", [("id", "(id#"), ("key", ", id#")])
+@pytest.mark.usefixtures("fixed_tasks")
+def test_distinct_shares_the_join_shuffle_only_without_hot_keys(spark, capsys, key, shuffled_by):
+    rows = materialize(skewed(spark))
+    distinct = distinct_for_join(rows.union(rows), [key], like=rows)
+    assert rows_of(distinct) == rows_of(rows)
+    assert largest_task_share(distinct) < 0.15
+    distinct.explain()
+    (shuffle,) = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert shuffled_by in shuffle
+
+
 @pytest.mark.parametrize("days", [1, 7, 180])
 def test_join_following_finds_exactly_the_window_across_period_edges(spark, days):
     earlier = spark.range(-200, 200).selectExpr("0 AS key", "date_from_unix_date(int(id)) AS a")
@@ -89,14 +102,15 @@ def test_join_following_finds_exactly_the_window_across_period_edges(spark, days
     assert rows_of(found) == rows_of(plain)
 
 
-def test_join_as_of_takes_the_latest_entry_up_to_the_day(spark):
+def test_join_as_of_combines_the_events_up_to_the_day(spark):
     days = [date(2023, 1, n) for n in (1, 2, 3, 4)]
     asked = [*[("k", day) for day in days], ("k", None), (None, days[3]), ("other", days[3])]
     rows = spark.createDataFrame(asked, "key string, day date")
-    entries = [("k", days[1], 10), ("k", days[3], None), (None, days[0], 99)]
-    timeline = spark.createDataFrame(entries, "key string, day date, value int")
-    found = {(k, d): v for k, d, v in join_as_of(rows, timeline, "key", "day").collect()}
-    assert [found[row] for row in asked] == [None, 10, 10, None, None, None, None]
+    entries = [("k", days[1], 10), ("k", days[1], 10), ("k", days[3], 5), ("k", days[3], None)]
+    entries += [(None, days[0], 99), ("k", None, 99)]
+    events = spark.createDataFrame(entries, "key string, day date, n int")
+    found = {(k, d): n for k, d, n in join_as_of(rows, events, "key", "day", n="sum").collect()}
+    assert [found[row] for row in asked] == [None, 20, 20, 25, None, None, None]
 
 
 def test_fill_calendar_gives_every_series_every_month(spark):
