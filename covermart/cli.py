@@ -18,6 +18,7 @@ from covermart.sources.streams import read_stream
 from covermart.storage.database import Database
 from covermart.storage.scratch import release_scratch
 from covermart.streaming import feed, policies
+from covermart.streaming.job import backfill
 
 # Each streaming job, and the sources that it reads as streams.
 STREAMS = {
@@ -107,6 +108,12 @@ def _stream(book: Book, options: argparse.Namespace) -> None:
     make_job(book.replace(**streams), options.output).start(**trigger).awaitTermination()
 
 
+def _backfill(book: Book, options: argparse.Namespace) -> None:
+    """Start a streaming job's tables from the history in the sources."""
+    make_job, tables = STREAMS[options.name]
+    backfill(make_job, book, tables, options.output)
+
+
 def _query(book: Book, options: argparse.Namespace) -> None:
     """Store the result of a ready-made query as Parquet in a subfolder named after it."""
     query = ready_made_queries()[options.name]
@@ -147,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     add("export-leads", _export_leads, "--output", "--run-date")
     stream = add("stream", _stream, "--arrivals", "--output", "--every")
     stream.add_argument("name", choices=STREAMS)
+    add("backfill", _backfill, "--output").add_argument("name", choices=STREAMS)
     query = add("query", _query, "--output", "--run-date")
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
     return parser

@@ -24,7 +24,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch and return them as stored."""
-        folder = f"{self._folder}/batch={batch_id}"
+        folder = self._batch_folder(batch_id)
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         marked.mode("overwrite").parquet(folder)
         return self._spark.read.schema(self._schema).parquet(folder)
@@ -37,6 +37,11 @@ class BatchLog:
         numbers = [int(name.removeprefix("batch=")) for name in names]
         return sorted(number for number in numbers if number < before)
 
+    def stored_bytes(self, batch_ids: Sequence[int]) -> int:
+        """The size of the given batches on storage."""
+        folders = [hadoop_path(self._spark, self._batch_folder(number)) for number in batch_ids]
+        return sum(storage.getContentSummary(folder).getLength() for storage, folder in folders)
+
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their number as ``batch``."""
         numbered = StructType([*self._schema, StructField("batch", LongType())])
@@ -44,23 +49,27 @@ class BatchLog:
             blanks = [f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in numbered]
             return self._spark.range(0).selectExpr(*blanks)
         reader = self._spark.read.schema(numbered).option("basePath", self._folder)
-        return reader.parquet(*[f"{self._folder}/batch={number}" for number in batch_ids])
+        return reader.parquet(*map(self._batch_folder, batch_ids))
 
     def read(self, before: float = math.inf) -> DataFrame:
         """All rows, or those of the batches below ``before``."""
         return self.read_batches(self.batch_ids(before)).drop("batch")
 
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self._folder}/batch={batch_id}"
+
 
 class KeyedTable:
     """A table with one row per key, upserted batch by batch; a null is a key like any other.
 
     An upsert stores only the changed rows, so its cost follows the batch and not the table.
-    Readers take each key's newest row. To keep that cheap, the whole table is written out after
-    every ``compact_after`` upserts; folders older than the last such snapshot are no longer read
-    and can be left to the storage's retention policy.
+    Readers take each key's newest row. Once the changes outweigh the last snapshot of the whole
+    table a new one is written, so snapshots never cost more than a multiple of the changes. Older
+    folders are no longer read and can be removed.
 
     Args:
         keep: A condition on the newest row; a key that fails it is withdrawn from the table.
+        compact_after: Batches between two checks for whether a snapshot is due.
     """
 
     def __init__(
@@ -83,16 +92,21 @@ class KeyedTable:
         """Insert or replace the rows, which have one row per key."""
         self._changes.append(rows, batch_id)
         if (batch_id + 1) % self._compact_after == 0:
-            self._snapshots.append(self._newest(batch_id, batch_id + 1), batch_id)
+            snapshot, changes = self._parts(before=batch_id + 1)
+            if self._changes.stored_bytes(changes) > self._snapshots.stored_bytes(snapshot):
+                self._snapshots.append(self._newest(snapshot, changes), batch_id)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it stands, or as it stood before batch number ``before``."""
-        return self._newest(before, before)
+        return self._newest(*self._parts(before))
 
-    def _newest(self, snapshot_before: float, changes_before: float) -> DataFrame:
-        snapshot = self._snapshots.batch_ids(snapshot_before)[-1:]
+    def _parts(self, before: float) -> tuple[list[int], list[int]]:
+        """The number of the last snapshot, if there is one, and those of the changes since."""
+        snapshot = self._snapshots.batch_ids(before)[-1:]
         covered = max(snapshot, default=-1)
-        changes = [number for number in self._changes.batch_ids(changes_before) if number > covered]
+        return snapshot, [number for number in self._changes.batch_ids(before) if number > covered]
+
+    def _newest(self, snapshot: list[int], changes: list[int]) -> DataFrame:
         versions = self._changes.read_batches(changes)
         if snapshot:
             versions = versions.unionByName(self._snapshots.read_batches(snapshot))

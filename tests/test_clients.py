@@ -9,7 +9,7 @@ import pytest
 from covermart.clients.bundles import frequent_plan_bundles
 from covermart.clients.network import client_groups, digital_buyer_reach
 from covermart.definitions import definition
-from covermart.operators.graph import connected_components
+from covermart.operators.graph import connected_components, nearest_origin
 from tests.support import link, policy, rows_of, run_sql, write_book
 
 
@@ -82,6 +82,13 @@ def test_a_long_sorted_chain_is_one_component(spark):
     assert rows_of(sizes, "count") == [(2001,)]
 
 
+def test_searches_from_both_ends_of_a_chain_meet_in_the_middle(spark):
+    chain = spark.range(24).selectExpr("id AS item", "explode(array(id, id + 1)) AS node")
+    ends = spark.range(0, 25, 24).toDF("node")
+    expected = [(node, min(node, 24 - node), 0 if node <= 12 else 24) for node in range(1, 24)]
+    assert rows_of(nearest_origin(chain, ends)) == expected
+
+
 def test_frequent_plan_bundles(spark, any_dir):
     buyers = defaultdict(set)
     history = run_sql(any_dir, definition("purchase_history"))
