@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermart.jobs.mart import MART, Refresh
-from covermart.operators.joins import lookup
+from covermart.operators.joins import lookup, prefilter
+from covermart.operators.sizing import reusable
 from covermart.plans.mart import anchors, assemble
 from covermart.sources.book import Book
 from covermart.storage.database import Database
@@ -31,11 +32,8 @@ def merge_feed(book: Book, database: Database, new_rows: DataFrame) -> None:
     _publish_pending_months(database)
 
     named = materialize(_named_policies(new_rows))
-    affected = book.replace(policies=book.policies.join(named, "pol_num", "left_semi"))
-    stages = refresh.stored_stages() | {"mart_anchors": anchors(affected, refresh.run_date)}
+    rebuilt = materialize(_mart_rows_of(named, refresh))
     stored = database.read(MART)
-    rebuilt = materialize(assemble(book, stages, refresh.run_date))
-
     outdated = lookup(stored, named, ["pol_num"], "left_semi")
     if not (months := BY_ISSUE_MONTH.months(rebuilt.unionByName(outdated))):
         return
@@ -68,6 +66,31 @@ def merge_imports_since(book: Book, database: Database, since: date) -> DataFram
     )
 
 
+def _mart_rows_of(policies: DataFrame, refresh: Refresh) -> DataFrame:
+    """Build the mart for some policies only.
+
+    Each large input is first cut down to those policies or their owners. For an import of ordinary
+    size that takes just a scan, and nothing but the affected rows is shuffled.
+    """
+    book = refresh.book
+    affected = book.replace(
+        policies=book.policies.join(policies, "pol_num", "left_semi"),
+        policy_clients=prefilter(book.policy_clients, policies),
+        submissions=prefilter(book.submissions, policies),
+    )
+    sales = reusable(anchors(affected, refresh.run_date))
+    owners = sales.select("cli_num").distinct()
+
+    def of_owners(table: DataFrame) -> DataFrame:
+        return prefilter(table, owners if "cli_num" in table.columns else owners.toDF("po_num"))
+
+    stages = {
+        name: sales if name == "mart_anchors" else of_owners(table)
+        for name, table in refresh.stored_stages().items()
+    }
+    return assemble(book.replace(customers=of_owners(book.customers)), stages, refresh.run_date)
+
+
 def _named_policies(feed_rows: DataFrame) -> DataFrame:
     """The distinct policy numbers in some feed rows."""
     return feed_rows.select("pol_num").where("pol_num IS NOT NULL").distinct()

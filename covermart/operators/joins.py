@@ -129,6 +129,11 @@ def pair_join(
     return paired.unionByName(alone, allowMissingColumns=True)
 
 
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Cut a large table down to the distinct ``keys`` that a later join will ask it for."""
+    return rows if is_small(rows) else lookup(rows, keys, keys.columns, "left_semi")
+
+
 def distinct_for_join(rows: DataFrame, on: Sequence[str], like: DataFrame) -> DataFrame:
     """Drop repeated rows in the shuffle that a join on ``on`` needs anyway, unless a key is hot."""
     if is_small(rows) or _hot_keys(like, on):

@@ -97,6 +97,12 @@ def test_merging_twice_equals_a_full_refresh(book, database, check, mart_without
     check(database.read(mart.MART), "customer_mart")
 
 
+@pytest.mark.usefixtures("mart_without_new_imports", "as_on_a_cluster")
+def test_merge_is_the_same_when_its_inputs_are_cut_down_first(book, database, check):
+    late_feed.merge_feed(book, database, book.submissions.where(NEW_IMPORTS))
+    check(database.read(mart.MART), "customer_mart")
+
+
 @pytest.mark.usefixtures("mart_without_new_imports")
 def test_merge_that_dies_while_publishing_loses_nothing(book, database, check, monkeypatch):
     replace_months = MonthlyLayout.replace_months
