@@ -1,13 +1,14 @@
 """Tables survive failed, repeated and empty writes."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
 from covermart import Database
 from covermart.storage.batches import BatchLog, KeyedTable
 from covermart.storage.monthly import MonthlyLayout
-from covermart.storage.scratch import materialize
+from covermart.storage.scratch import materialize, scratch_folder
 from tests.support import rows_of
 
 
@@ -86,3 +87,9 @@ def test_intermediate_rows_go_to_the_checkpoint_folder(spark):
     (file, *_) = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in file
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
