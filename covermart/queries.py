@@ -7,12 +7,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import covermart
+_PACKAGES = (
+    "agents",
+    "audits",
+    "clients",
+    "dashboards",
+    "finance",
+    "jobs",
+    "models",
+    "plans",
+    "sketches",
+    "steps",
+    "streaming",
+    "upsell",
+)
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every ready-made query of the library, by name."""
-    listed = pkgutil.walk_packages(covermart.__path__, "covermart.")
+    """Every ready-made query over the book of business, by name."""
+    packages = [importlib.import_module(f"covermart.{name}") for name in _PACKAGES]
+    listed = [m for p in packages for m in pkgutil.iter_modules(p.__path__, f"{p.__name__}.")]
     return {
         name: function
         for module in (importlib.import_module(entry.name) for entry in listed)

@@ -1,6 +1,7 @@
 """Scratch space on storage that every executor shares, so that it outlives any one of them.
 
 Each run makes one folder of its own under ``spark.checkpoint.dir``, which goes when Spark exits.
+Only a local session, whose tasks all run on one machine, may leave that setting out.
 """
 
 import tempfile
@@ -62,5 +63,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="covermart-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
