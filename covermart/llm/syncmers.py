@@ -22,7 +22,7 @@ class Syncmers:
     anchors. Any other text without a syncmer is its own anchor. Texts of any length count in full.
     """
 
-    k: int = 32
+    k: int = 40
     s: int = 9
 
     def __post_init__(self):
@@ -68,40 +68,46 @@ class Syncmers:
         )
 
     def _anchors(self, text: str) -> str:
-        """Find the inner runs that are smallest in the window that they open or close.
-
-        Such a window covers a whole neighbouring block of half its length. Comparing with the two
-        blocks' minima thus rules out nine places in ten before any window is scanned. Elements are
-        read one by one because ``slice`` inside a lambda copies the whole array each time.
-        """
-        window = self.k - self.s + 1
-        block = window // 2
-
-        def smallest(sign: str) -> str:
-            others = (f"inner_hashes[i {sign} {n}]" for n in range(1, window))
-            return " AND ".join(f"inner_hashes[i] <= {other}" for other in others)
-
-        opening = f"filter(lows, i -> i <= chars - {self.k} AND {smallest('+')})"
-        closing = f"filter(lows, i -> i >= {window - 1} AND {smallest('-')})"
-        block_hashes = ", ".join(f"get(inner_hashes, at + {n})" for n in range(block))
-        in_block = f"sequence(b * {block}, least(b * {block} + {block - 1}, chars - {self.s}))"
-        starts = let(
-            f"sort_array(array_union({opening}, transform({closing}, i -> i - {window - 1})))",
-            inner_hashes=f"transform(sequence(1, length(wide) - {4 * self.s - 1}, 4),"
-            f" at -> hash(substring(wide, at, {4 * self.s})))",
-            minima=f"transform(sequence(0, chars - {self.s}, {block}),"
-            f" at -> least({block_hashes}, NULL))",
-            gates="transform(minima, (own, b) -> greatest(get(minima, b - 1), get(minima, b + 1)))",
-            lows="flatten(transform(gates, (gate, b) ->"
-            f" filter({in_block}, i -> inner_hashes[i] <= gate)))",
-        )
         return let(
             "CASE WHEN size(starts) > 0 OR chars = 0"
             f" THEN transform(starts, at -> {_anchor('at', str(self.k))})"
             f" ELSE array({_anchor('0', 'chars')}) END",
             wide=fixed_width(f"nvl({text}, '')"),
             chars="int(length(wide) / 4)",
-            starts=f"if(chars < {self.k}, array(), {starts})",
+            starts=f"if(chars < {self.k}, array(), {self._starts()})",
+        )
+
+    def _starts(self) -> str:
+        """SQL for where the syncmers begin in the fixed-width text ``wide`` of length ``chars``.
+
+        The inner hashes are kept in blocks of half a window. The window that a hash opens covers
+        all of the next block, and the one that it closes all of the previous block, so these
+        blocks' minima rule out most places before any window is scanned.
+        """
+        window = self.k - self.s + 1
+        block, spare = divmod(window, 2)
+        hashes = ", ".join(f"hash(substring(cut, {4 * n + 1}, {4 * self.s}))" for n in range(block))
+        offsets = ", ".join(map(str, range(block)))
+
+        def smallest(way: str, own_part: str, far_part: str, lead: int) -> str:
+            gate = f"get(minima, b {way} 1)"
+            rest = (
+                f"least(array_min(slice(own, {own_part})),"
+                f" array_min(slice(get(blocks, b {way} 2), {far_part})))"
+            )
+            found = f"filter(array({offsets}), j -> own[j] <= gate AND own[j] <= {rest})"
+            placed = let(f"transform({found}, j -> b * {block} + j - {lead})", gate=gate)
+            return f"if(minima[b] <= {gate}, {placed}, array())"
+
+        opening = smallest("+", f"j + 1, {block}", f"1, j + {spare}", lead=0)
+        closing = smallest("-", "1, j + 1", f"j + {2 - spare}, {block}", lead=window - 1)
+        return let(
+            f"array_distinct(sort_array(filter(found, at -> at >= 0 AND at <= chars - {self.k})))",
+            cuts=f"transform(sequence(1, length(wide) - {4 * self.s - 1}, {4 * block}),"
+            f" at -> substring(wide, at, {4 * (block + self.s - 1)}))",
+            blocks=f"transform(cuts, cut -> array({hashes}))",
+            minima="transform(blocks, own -> array_min(own))",
+            found=f"flatten(transform(blocks, (own, b) -> concat({opening}, {closing})))",
         )
 
 
