@@ -64,7 +64,7 @@ def fit_tagger(examples: DataFrame, max_examples: int = 1000, max_chars: int = 1
         .collect()
     )
     texts = [row.text for row in sample] or [""]
-    marked = [[span for span in row.spans or () if span and None not in span] for row in sample]
+    marked = [[s for s in row.spans or () if s and None not in tuple(s)] for row in sample]
     kinds = sorted({kind for spans in marked for kind, _, _ in spans})
     tokens = Tokens(texts)
     truth = tokens.labels(
