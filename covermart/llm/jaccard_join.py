@@ -68,7 +68,7 @@ class JaccardJoin:
         tiles = f"int(ceil(members / {self._matching.tile_rows}))"
         own_tiles = f"if(node = leader, sequence(0, {tiles} - 1), array(pmod(hash(node), {tiles})))"
         cells = self._members.selectExpr(
-            "block", "node", "node AS root", f"explode({own_tiles}) AS tile"
+            "block", "node", "room", "node AS root", f"explode({own_tiles}) AS tile"
         ).selectExpr("*", "tile AS low_tile", "tile AS high_tile")
         promising = (
             self._candidates(cells, best_only=True)
@@ -80,7 +80,8 @@ class JaccardJoin:
         return with_root(self.membership, union_find(self._remaining_links(roots), roots))
 
     def _remaining_links(self, roots: DataFrame) -> DataFrame:
-        cells = open_cells(self._members, roots, self._matching.tile_rows)
+        members = self._members.select("block", "node", "room")
+        cells = open_cells(members, roots, self._matching.tile_rows)
         return self._verified(self._candidates(cells, best_only=False).drop("bound").distinct())
 
     def _candidates(self, cells: DataFrame, best_only: bool) -> DataFrame:
@@ -96,7 +97,7 @@ class JaccardJoin:
             .selectExpr(
                 "xxhash64(block, low_tile, high_tile) AS cell",
                 "low_tile != high_tile AS crossed",
-                *["tile", "node", "root", "size", "bitmap"],
+                *["tile", "node", "root", "size", "room", "bitmap"],
             )
             .repartition("cell")
             .sortWithinPartitions("cell", "tile", "size", "root")
@@ -156,15 +157,24 @@ def _with_first(join: JaccardJoin) -> DataFrame:
 def _shared_blocks(sets: DataFrame) -> DataFrame:
     """The nodes of each ``block`` that has several ``members``, the smallest being its ``leader``.
 
-    Near copies share most of their prefixes, so of blocks with the very same members one is enough.
+    A pair need only be found under its rarest common token, where its overlap is at most the
+    ``room`` that either set has from that token on. Near copies share most of their prefixes, so
+    of blocks with the very same members the rarest is enough.
     """
-    entries = sets.selectExpr("node", "explode(prefix) AS block")
+    entries = sets.selectExpr("node", "size", "posexplode(prefix) AS (rank, block)").selectExpr(
+        "block", "node", "size - rank AS room"
+    )
     blocks = (
         entries.groupBy("block")
-        .agg(*map(F.expr, ["count(*) AS members", "min(node) AS leader", "bit_xor(node) AS roster"]))
+        .agg(
+            F.expr("count(*) AS members"),
+            F.expr("min(node) AS leader"),
+            F.expr("bit_xor(node) AS roster"),
+            F.expr("sum(room) AS rarity"),
+        )
         .where("members > 1")
         .groupBy("roster", "members", "leader")
-        .agg(F.min("block").alias("block"))
+        .agg(F.expr("max_by(block, rarity) AS block"))
         .drop("roster")
     )
     return entries.join(stored(blocks).hint("shuffle_hash"), "block")

@@ -50,10 +50,10 @@ def open_cells(members: DataFrame, roots: DataFrame, tile_rows: int) -> DataFram
     are dealt into tiles of about ``tile_rows``; a cell pairs an outsiders' tile with any tile.
 
     Returns:
-        ``block``, ``low_tile`` and ``high_tile``, which name a cell, with the ``node``, ``root``
-        and ``tile`` of each of its members.
+        Each member with its ``root`` and ``tile``, once for each cell that it is in. The ``block``,
+        ``low_tile`` and ``high_tile`` name the cell.
     """
-    rooted = stored(with_root(members.select("block", "node"), roots))
+    rooted = stored(with_root(members, roots))
     undecided = (
         rooted.groupBy("block", "root")
         .count()
@@ -72,15 +72,9 @@ def open_cells(members: DataFrame, roots: DataFrame, tile_rows: int) -> DataFram
     partners = "sequence(0, outer_tiles + if(root = main_root, 0, inner_tiles) - 1)"
     return (
         lookup(rooted, stored(undecided), ["block"], "inner")
-        .selectExpr("block", "node", "root", f"{tile} AS tile", f"explode({partners}) AS partner")
-        .selectExpr(
-            "block",
-            "least(tile, partner) AS low_tile",
-            "greatest(tile, partner) AS high_tile",
-            "node",
-            "root",
-            "tile",
-        )
+        .selectExpr(*rooted.columns, f"{tile} AS tile", f"explode({partners}) AS partner")
+        .selectExpr("*", "least(tile, partner) AS low_tile", "greatest(tile, partner) AS high_tile")
+        .drop("partner")
     )
 
 

@@ -31,18 +31,19 @@ def bitmap_of(tokens: np.ndarray) -> bytes:
 def candidate_pairs(cells: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.RecordBatch]:
     """The pairs of ``node`` and smaller ``other`` that may be similar, with a ``bound`` on that.
 
-    ``cells`` has whole cells of sets, each with its ``cell``, ``tile``, ``node``, ``root``, ``size``
-    and ``bitmap``, sorted by cell, tile and size. Each tile becomes a tree. A ``crossed`` cell pairs
-    its two trees, and any other its one tree with itself. Sets of one root are not paired.
+    ``cells`` has whole cells of sets, sorted by ``cell``, ``tile`` and ``size``. A set also has its
+    ``node``, ``root``, ``bitmap`` and ``room``: how many of its tokens can overlap here, at most
+    its size. Each tile becomes a tree. A ``crossed`` cell pairs its two trees, and any other its
+    one tree with itself. Sets of one root are not paired.
     """
-    cell, tile, crossed, nodes, roots, sizes = (
+    cell, tile, crossed, nodes, roots, sizes, room = (
         cells[name].to_numpy(zero_copy_only=False)
-        for name in ("cell", "tile", "crossed", "node", "root", "size")
+        for name in ("cell", "tile", "crossed", "node", "root", "size", "room")
     )
     components = np.unique(roots, return_inverse=True)[1]
     for rows, bitmaps in _by_width(cells["bitmap"], sizes, threshold):
         opens_tree = changes(cell[rows]) | changes(tile[rows])
-        forest = _Forest(np.cumsum(opens_tree), bitmaps, sizes[rows], components[rows])
+        forest = _Forest(np.cumsum(opens_tree), bitmaps, sizes[rows], room[rows], components[rows])
         firsts = rows[opens_tree]
         alone = forest.tops[~crossed[firsts]]
         second = np.flatnonzero(~changes(cell[firsts]))
@@ -72,16 +73,21 @@ class _Forest:
     """Balanced binary trees over runs of leaves. Leaves come first, and parents after children."""
 
     def __init__(
-        self, trees: np.ndarray, bitmaps: np.ndarray, sizes: np.ndarray, components: np.ndarray
+        self,
+        trees: np.ndarray,
+        bitmaps: np.ndarray,
+        sizes: np.ndarray,
+        room: np.ndarray,
+        components: np.ndarray,
     ):
         self.leaves = used = len(trees)
 
-        def with_room(values: np.ndarray) -> np.ndarray:
+        def doubled(values: np.ndarray) -> np.ndarray:
             return np.concatenate([values, np.zeros_like(values)])
 
-        self.bits, self.component = with_room(bitmaps), with_room(components)
-        self.smallest, self.largest = with_room(sizes), with_room(sizes)
-        self.slack = with_room(sizes - _count_bits(bitmaps))
+        self.bits, self.component = doubled(bitmaps), doubled(components)
+        self.smallest, self.largest = doubled(sizes), doubled(room)
+        self.slack = doubled(sizes - _count_bits(bitmaps))
         self.children = np.zeros((2, 2 * used), np.int64)
         self.tops = np.arange(used)
         while len(first := _first_of_two(trees)):

@@ -89,7 +89,7 @@ def test_trees_prune_unlike_sets_and_never_a_similar_pair():
     cell = pa.RecordBatch.from_pylist(
         [
             {"cell": 0, "tile": 0, "crossed": False, "node": n, "root": n}
-            | {"size": len(tokens), "bitmap": bitmap_of(tokens)}
+            | {"size": len(tokens), "room": len(tokens), "bitmap": bitmap_of(tokens)}
             for n, tokens in enumerate(sets)
         ]
     )
