@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from covermart.llm.arrays import changes
 from covermart.llm.documents import document_key, exact_similarity, keyed, read_table
 from covermart.llm.linking import open_cells, union_find, with_both_texts, with_root
-from covermart.llm.passes import stored
+from covermart.llm.passes import stored, stored_briefly
 from covermart.llm.shingles import describe_sets, shingle_sets
 from covermart.llm.signature_trees import candidate_pairs
 from covermart.operators.joins import lookup
@@ -46,13 +46,13 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, matching: ShingleMatching = ShingleMatching()):
         self._matching, self._threshold = matching, exact_similarity(matching.similarity)
-        described = stored(describe_sets(docs, matching.words, self._threshold))
-        self.membership = described.select("key", "node", "size")
-        self._sets = stored(described.where("size > 0").dropDuplicates(["node"]))
+        with stored_briefly(describe_sets(docs, matching.words, self._threshold)) as described:
+            self.membership = stored(described.select("key", "node", "size"))
+            self._sets = stored(described.where("size > 0").dropDuplicates(["node"]))
         self._members = stored(_shared_blocks(self._sets))
         involved = stored(self._sets.select("key", "node").join(self._members, "node", "left_semi"))
-        texts = docs.selectExpr(document_key(), "text").join(involved.hint("shuffle_hash"), "key")
-        self._texts = stored(texts.select("node", "text").dropDuplicates(["node"]))
+        texts = docs.selectExpr(document_key(), "text").dropDuplicates(["key"])
+        self._texts = stored(texts.join(involved, "key").select("node", "text"))
 
     def links(self) -> DataFrame:
         """Every linked pair of a ``node`` and a smaller ``other``, with its ``similarity``."""

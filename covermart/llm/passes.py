@@ -1,22 +1,44 @@
-"""Ending one pass of a job that has several."""
+"""Ending one pass of a job that has several.
 
-from pyspark.sql import DataFrame
+Later passes recover from the stored rows, so the shuffles that made them are freed at once. The
+executors' disks then need to hold only the largest pass rather than all of them.
+"""
 
-from covermart.storage.scratch import materialize
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from covermart.storage.scratch import hadoop_path, materialize, scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, free the shuffles that made them and read them back.
-
-    Later passes recover from the stored rows, so the executors' disks need to hold only the largest
-    pass rather than all of them.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    """Write ``rows`` to the shared folder and read them back."""
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stored``, for large rows that are no longer needed after the block."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "pass")
+    storage, path = hadoop_path(spark, folder)
+    try:
+        with _freeing_shuffles(spark):
+            rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        storage.delete(path, True)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
