@@ -25,6 +25,7 @@ from covermart.llm.passes import stored
 
 _SHINGLES_PER_ROW = 8
 _TILE_ROWS = 256
+_BITMAP_WORDS = 64
 
 
 @dataclass(frozen=True)
@@ -61,10 +62,16 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     )
     signatures = stored(_band_signatures(lines, matching))
     members = stored(_shared_bands(signatures))
-    suspects = stored(_suspect_lines(lines, signatures, members))
-    texts = suspects.where("text IS NOT NULL").select("node", "text").dropDuplicates(["node"])
-    roots = _components(members, stored(texts), matching)
-    removals = stored(_all_but_first(with_root(suspects.drop("text"), roots)))
+    suspects = stored(_suspects(signatures, members))
+    # With the small side stored, adaptive execution splits a very common line over many tasks.
+    occurrences = stored(
+        lines.join(suspects.hint("shuffle_hash"), "node").selectExpr(
+            "key", "line_no", "node", "if(peers > 0, text, NULL) AS text"
+        )
+    )
+    texts = occurrences.where("text IS NOT NULL").select("node", "text").dropDuplicates(["node"])
+    roots = _components(members, suspects, stored(texts), matching)
+    removals = stored(_all_but_first(with_root(occurrences.drop("text"), roots)))
     remaining = let(
         "array_join(transform(staying, n -> lines[n]), '\\n')",
         lines="split(doc.text, '\\n')",
@@ -135,66 +142,102 @@ def _masks(count: int) -> list[int]:
 
 
 def _shared_bands(signatures: DataFrame) -> DataFrame:
-    """The ``node`` values of each ``block`` that has several."""
+    """The ``node`` values of each ``block`` that has several, with their ``count``."""
     banded = signatures.selectExpr("node", "explode(blocks) AS block")
-    shared = stored(banded.groupBy("block").count().where("count > 1").select("block"))
-    return banded.join(shared.hint("shuffle_hash"), "block", "left_semi")
+    shared = stored(banded.groupBy("block").count().where("count > 1"))
+    return banded.join(shared.hint("shuffle_hash"), "block")
 
 
-def _suspect_lines(lines: DataFrame, signatures: DataFrame, members: DataFrame) -> DataFrame:
-    """The occurrences of lines that have copies or candidates; only the latter keep their text.
-
-    The small side is stored first, which lets adaptive execution split a very common line.
-    """
-    suspects = (
+def _suspects(signatures: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``node`` with copies or candidates: its extra ``copies``, and ``peers`` in all bands."""
+    return (
         signatures.where("copies > 1")
-        .selectExpr("node", "false AS compared")
-        .unionByName(members.selectExpr("node", "true AS compared"))
+        .selectExpr("node", "copies - 1 AS copies", "0L AS peers")
+        .union(members.selectExpr("node", "0L", "count - 1"))
         .groupBy("node")
-        .agg(F.expr("max(compared) AS compared"))
-    )
-    return lines.join(stored(suspects).hint("shuffle_hash"), "node").selectExpr(
-        "key", "line_no", "node", "if(compared, text, NULL) AS text"
+        .agg(F.sum("copies").alias("copies"), F.sum("peers").alias("peers"))
     )
 
 
-def _components(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+def _components(
+    members: DataFrame, suspects: DataFrame, texts: DataFrame, matching: LineMatching
+) -> DataFrame:
     """Roots as if all pairs of every block had been verified.
 
     Each line is first compared with one leader per block, which settles a crowd of near copies in
-    linear time. Only lines that are then still in different components meet directly.
+    linear time. The leader is the line with the most copies and then peers, as that tends to be the
+    original. Only lines that are then still in different components meet directly.
     """
-    leaders = stored(members.groupBy("block").agg(F.min("node").alias("other")))
-    roots = union_find(_similar(members.join(leaders, "block"), texts, matching))
-    cells = open_cells(members, roots, _TILE_ROWS)
-    low = cells.where("tile = low_tile")
-    high = cells.where("tile = high_tile").withColumnsRenamed({"node": "other", "root": "across"})
-    rest = low.join(high, ["block", "low_tile", "high_tile"]).where("root != across")
-    return union_find(_similar(rest, texts, matching), roots)
+    leaders = members.join(suspects, "node").groupBy("block")
+    leaders = stored(leaders.agg(F.expr("max(struct(copies, peers, node)).node AS other")))
+    followers = stored(members.join(leaders, "block").where("node != other"))
+    roots = union_find(_similar(followers, texts, matching))
+    cells = stored(open_cells(followers.select("block", "node"), roots, _TILE_ROWS))
+    return union_find(_similar(_possible_pairs(cells, texts, matching), texts, matching), roots)
 
 
-def _similar(candidates: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The pairs of ``node`` and ``other`` whose full shingle sets reach the similarity."""
+def _possible_pairs(cells: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """The pairs of each cell that their bitmaps do not prove to be too different.
+
+    Every bit in which two bitmaps differ stands for a shingle that only one of the lines has.
+    """
     threshold = exact_similarity(matching.similarity)
+    sketched = cells.join(stored(_bitmaps(texts.join(cells, "node", "left_semi"), matching)), "node")
+    theirs = {"node": "other", "root": "its_root", "bits": "its_bits", "size": "its_size"}
+    differing = " + ".join(f"bit_count(bits[{n}] ^ its_bits[{n}])" for n in range(_BITMAP_WORDS))
+    return (
+        sketched.where("tile = low_tile")
+        .join(
+            sketched.where("tile = high_tile").withColumnsRenamed(theirs),
+            ["block", "low_tile", "high_tile"],
+        )
+        .where("root != its_root AND (low_tile < high_tile OR node < other)")
+        .where(
+            f"({differing}) * {threshold.denominator + threshold.numerator}L"
+            f" <= (size + its_size) * {threshold.denominator - threshold.numerator}L"
+        )
+    )
+
 
-    def shingles(text: str) -> str:
-        return let(
-            f"transform(sequence(1, {_last_shingle(matching)}, 4),"
-            f" start -> xxhash64(substring(wide, start, {4 * matching.shingle_chars})))",
-            wide=fixed_width(text),
+def _bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each line's ``bits``, one set for each shingle, and its ``size`` in shingles with repeats."""
+    return (
+        texts.repartition("node")
+        .selectExpr("node", f"explode_outer({_shingles('text', matching)}) AS shingle")
+        .groupBy("node", F.expr(f"pmod(shiftright(shingle, 6), {_BITMAP_WORDS}) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63))) AS bits"), F.expr("count(*) AS size"))
+        .groupBy("node")
+        .agg(
+            F.expr("sum(size) AS size"),
+            F.array([F.expr(f"bit_or(if(word = {n}, bits, 0L))") for n in range(_BITMAP_WORDS)]),
         )
+        .toDF("node", "size", "bits")
+    )
+
 
+def _shingles(text: str, matching: LineMatching) -> str:
+    return let(
+        f"transform(sequence(1, {_last_shingle(matching)}, 4),"
+        f" start -> xxhash64(substring(wide, start, {4 * matching.shingle_chars})))",
+        wide=fixed_width(text),
+    )
+
+
+def _similar(candidates: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """The pairs of ``node`` and ``other`` whose full shingle sets reach the similarity."""
+    threshold = exact_similarity(matching.similarity)
     pairs = candidates.where("node != other").selectExpr(
         "greatest(node, other) AS node", "least(node, other) AS other"
     )
     measured = (
         with_both_texts(stored(pairs.distinct()), texts)
-        .selectExpr("node", "other", f"{shingles('text')} AS a", f"{shingles('other_text')} AS b")
+        .withColumn("ours", F.expr(_shingles("text", matching)))
+        .withColumn("theirs", F.expr(_shingles("other_text", matching)))
         .selectExpr(
             "node",
             "other",
-            "size(array_intersect(a, b)) AS in_both",
-            "size(array_union(a, b)) AS in_either",
+            "size(array_intersect(ours, theirs)) AS in_both",
+            "size(array_union(ours, theirs)) AS in_either",
         )
     )
     return stored(measured).where(

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from covermart.storage.scratch import hadoop_path, materialize, scratch_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PASS_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM never compiles a longer method, so Spark must split a wide expression instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _pass_settings(rows.sparkSession):
         return materialize(rows)
 
 
@@ -27,7 +31,7 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     folder = scratch_folder(spark, "pass")
     storage, path = hadoop_path(spark, folder)
     try:
-        with _freeing_shuffles(spark):
+        with _pass_settings(spark):
             rows.write.parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
@@ -35,10 +39,12 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _pass_settings(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _PASS_SETTINGS}
+    for key, value in _PASS_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
