@@ -13,6 +13,8 @@ _SWEEPS = 12
 _TRAINING_STEPS = 80
 _STEP_SIZE = 0.5
 _RIDGE = 0.3
+# A rarer feature would only let the field learn its examples by heart.
+_MIN_FEATURE_COUNT = 6
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class SkipChainField:
 
     def fit(self, graph: Graph, truth: np.ndarray) -> None:
         """Climb the likelihood of the true labels by AdaGrad, with beliefs for its expectations."""
-        slots, features = np.unique(graph.features, return_inverse=True)
+        slots, features, counts = np.unique(graph.features, return_inverse=True, return_counts=True)
         graph = Graph(features, graph.edges, graph.edge_kinds)
         node_weights = np.zeros((len(self.node_weights), len(slots)))
         true_nodes = np.eye(len(node_weights))[:, truth]
@@ -52,7 +54,8 @@ class SkipChainField:
         for _ in range(_TRAINING_STEPS):
             nodes, edges = self._beliefs(node_weights, graph)
             errors = np.tile(true_nodes - nodes, len(features))
-            slopes = _totals(errors, features.ravel(), len(slots)), (true_edges - edges) @ of_kind
+            by_feature = _totals(errors, features.ravel(), len(slots))
+            slopes = by_feature * (counts >= _MIN_FEATURE_COUNT), (true_edges - edges) @ of_kind
             for weights, history, slope in zip(parameters, histories, slopes, strict=True):
                 slope = slope - _RIDGE * weights
                 history += slope**2

@@ -52,15 +52,16 @@ class Tokens:
     def graph(self, chosen: np.ndarray) -> Graph:
         """The graph over the tokens with the sorted indices ``chosen``.
 
-        Besides its neighbours, a token is tied to the next one in its text that is the same but for
-        case and a final s. Mentions thus form a chain, and edges stay linear in the text's length.
+        A token is tied to an unlike neighbour, and to the next distant token in its text that is
+        the same but for case and a final s. Mentions thus form a chain, and edges stay linear in
+        the text's length. A word stuttered many times in a row is no evidence and gets no edges.
         """
-        adjacent = np.flatnonzero(np.diff(chosen) == 1)
-        adjacent = adjacent[self.owners[chosen[adjacent]] == self.owners[chosen[adjacent + 1]]]
-        mention = extend_hash(self._stems[chosen], self.owners[chosen].astype(np.uint64) << 40)
+        owners = self.owners[chosen]
+        mention = extend_hash(self._stems[chosen], owners.astype(np.uint64) << 40)
+        adjacent = np.flatnonzero((np.diff(chosen) == 1) & (changes(mention) & ~changes(owners))[1:])
         order = np.argsort(mention, kind="stable")
-        again = np.flatnonzero(~changes(mention[order]))
-        earlier, later = order[again - 1], order[again]
+        again = np.flatnonzero(~changes(mention[order])[1:] & (np.diff(chosen[order]) > 1))
+        earlier, later = order[again], order[again + 1]
         spelling = extend_hash(self._words[chosen], self.shapes[chosen])
         skip_kinds = np.where(spelling[earlier] == spelling[later], _REPEATED, _SIMILAR)
         return Graph(
