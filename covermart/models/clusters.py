@@ -21,7 +21,7 @@ AXES = (
 )
 
 _CELLS_PER_DEVIATION = 10
-_FITTING_TASKS = 4
+_CELLS_PER_TASK = 20_000
 
 
 def buying_habits(book: Book, run_date: date) -> DataFrame:
@@ -56,14 +56,13 @@ def with_clusters(habits: DataFrame, clusters: int = 5, seed: int = 1) -> DataFr
     axes = [f"point[{index}]" for index in range(len(AXES))]
     cell = ", ".join(f"floor({axis} * {_CELLS_PER_DEVIATION})" for axis in axes)
     centre = F.array([F.expr(f"avg({axis})") for axis in axes])
-    # The seeded start depends on the order of the rows, so a fixed one makes reruns agree.
-    cells = (
+    cells = materialize(
         points.groupBy(F.expr(f"xxhash64({cell}) AS cell"))
         .agg(array_to_vector(centre).alias("features"), F.expr("count(*) AS clients"))
-        .repartition(_FITTING_TASKS, "cell")
-        .sortWithinPartitions("cell")
-        .persist()
     )
+    tasks = cells.count() // _CELLS_PER_TASK + 1
+    # The seeded start depends on the order of the rows, so a fixed one makes reruns agree.
+    cells = cells.repartition(tasks, "cell").sortWithinPartitions("cell").persist()
     # The row solver, unlike the block solver, copes with fewer distinct points than clusters.
     learner = KMeans(k=clusters, seed=seed, weightCol="clients", solver="row", maxIter=50, tol=0.01)
     model = learner.fit(cells).setPredictionCol("cluster_id")

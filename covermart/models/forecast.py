@@ -13,9 +13,8 @@ from covermart.storage.scratch import materialize
 
 FORECAST_FROM = date(2023, 10, 1)
 
-# Days that a plan's trend is fitted to, and the fewest that a slope is trusted from.
-_TREND_DAYS = 730
-_MIN_TREND_DAYS = 180
+# The days of history at which a plan's slope counts for half. With more it soon counts in full.
+_HALF_TRUST_DAYS = 180
 
 
 def daily_sales(purchases: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -51,11 +50,9 @@ def forecast_sales(purchases: DataFrame, first_day: date, last_day: date) -> Dat
     weekday = ratio("ordinary", "nvl2(ordinary, level, NULL)", "weekday(calendar_date)")
     campaign = ratio("seen", "nvl2(seen, level * weekday_factor, NULL)", "is_campaign")
     of_plan = "OVER (PARTITION BY plan_code)"
-    trend = f"""if(
-        count(adjusted) {of_plan} >= {_MIN_TREND_DAYS},
-        regr_intercept(adjusted, day) {of_plan} + day * regr_slope(adjusted, day) {of_plan},
-        avg(adjusted) {of_plan}
-    )"""
+    damped_spread = f"regr_sxx(adjusted, day) {of_plan} + {_HALF_TRUST_DAYS**3 / 12}D"
+    slope = f"regr_sxy(adjusted, day) {of_plan} / ({damped_spread})"
+    trend = f"(avg(adjusted) {of_plan} + (day - regr_avgx(adjusted, day) {of_plan}) * {slope})"
     return (
         daily_sales(purchases, first_day, last_day)
         .withColumn("is_campaign", is_campaign_day("calendar_date"))
@@ -65,7 +62,7 @@ def forecast_sales(purchases: DataFrame, first_day: date, last_day: date) -> Dat
         .withColumn("level", F.expr(f"avg(ordinary) OVER ({nearby})"))
         .withColumn("weekday_factor", F.expr(f"nvl({weekday}, 1)"))
         .withColumn("factor", F.expr(f"weekday_factor * nvl({campaign}, 1)"))
-        .withColumn("adjusted", F.expr(f"if(day >= -{_TREND_DAYS}, seen / factor, NULL)"))
+        .withColumn("adjusted", F.expr("seen / factor"))
         .selectExpr(
             "plan_code",
             "calendar_date",

@@ -2,6 +2,10 @@
 
 This is coarsened exact matching (Iacus, King and Porro, 2012). It removes the differences between
 buyers and non-buyers that ``STRATUM`` captures; any others remain in the estimate.
+
+Only clients known before their index date can be compared. People who were not yet clients are in
+the book only if they bought something later, so they would be controls chosen by their outcome.
+Buyers in the segment ``new`` are therefore described, but get no estimate of an effect.
 """
 
 from datetime import date, timedelta
@@ -32,8 +36,9 @@ def study_population(book: Book, run_date: date) -> DataFrame:
     """Buyers and non-buyers with their ``STRATUM`` and the ``outcome`` after their index date.
 
     A buyer's index date is their first digital purchase, which gives ``plan_code``. A customer who
-    has bought nothing digital gets a day of the same period by hash. The outcome is the premium of
-    non-digital purchases within the upsell window, which must have ended by the run date.
+    has bought nothing digital gets a day of the same period by hash, and counts if they were known
+    by then. The outcome is the premium of non-digital purchases within the upsell window, which
+    must have ended by the run date.
     """
     last_day = run_date - timedelta(days=UPSELL_DAYS)
     days = materialize(
@@ -79,6 +84,7 @@ def study_population(book: Book, run_date: date) -> DataFrame:
             "double(outcome) AS outcome",
             *[f"{value} AS {name}" for name, value in STRATUM.items()],
         )
+        .where("plan_code IS NOT NULL OR segment = 'returning'")
     )
 
 
@@ -86,7 +92,8 @@ def matched_uplift(population: DataFrame) -> DataFrame:
     """Per first plan and segment, each also as ``all``: buyers' premium against their controls'.
 
     Controls are weighted to the buyers' mix of strata. Buyers whose stratum has no control count
-    in ``buyers`` but not in ``matched_buyers``, which the premiums and the 95% interval describe.
+    in ``buyers`` and their ``observed_premium``, but not in ``matched_buyers``, which the other
+    premiums and the 95% interval describe.
     """
     strata = list(STRATUM)
     of_controls = f"OVER (PARTITION BY {', '.join(strata)})"
@@ -113,6 +120,7 @@ def matched_uplift(population: DataFrame) -> DataFrame:
         cells.groupBy("plan_code", "segment")
         .agg(
             F.expr("sum(n) AS buyers"),
+            F.expr("sum(n * mean) / sum(n) AS observed_premium"),
             F.expr("sum(matched) AS matched_buyers"),
             F.expr("try_divide(sum(matched * mean), sum(matched)) AS buyer_premium"),
             F.expr("try_divide(sum(matched * control.mean), sum(matched)) AS control_premium"),

@@ -189,6 +189,38 @@ def test_uplift_recovers_a_planted_effect_despite_a_confounder(spark, make_book)
     assert overall.uplift == pytest.approx(500)
 
 
+def test_uplift_finds_no_effect_where_clients_join_over_time(make_book):
+    """People buy either kind of policy independently, and are in the book only if they bought."""
+    chance = random.Random(4)
+    purchases = [
+        (f"C{person}", plan, date(2020, 1, 1) + timedelta(chance.randrange(1461)), 1000)
+        for person in range(5000)
+        for plan in ("BIC01", "UL001", "UL001", "UL001", "UL001")
+        if chance.random() < 0.3
+    ]
+    customers = [{"cli_num": client} for client in {client for client, *_ in purchases}]
+    book = make_book(customers=customers, **purchase_tables(purchases))
+    result = uplift.matched_uplift(uplift.study_population(book, CLOSING_DATE))
+    overall, new, returning = result.where("plan_code = 'all'").orderBy("segment").collect()
+    assert overall.ci_low < 0 < overall.ci_high < 80
+    assert overall.matched_buyers == returning.matched_buyers > 400
+    assert (new.matched_buyers, new.uplift) == (0, None)
+    assert new.buyers > 400 and new.observed_premium > 0
+
+
+def test_sales_of_years_ago_still_move_the_forecast(make_book):
+    first = forecast.FORECAST_FROM
+    steady = [("C1", "BIC01", first - timedelta(days)) for days in range(1, 1100)]
+    long_ago = [("C1", "BIC01", first - timedelta(days)) for days in range(900, 1040)]
+
+    def expected_sales(purchases):
+        sold = purchases_of(make_book(**purchase_tables(purchases)))
+        return sum(row[-1] for row in rows_of(forecast.forecast_sales(sold, first, CLOSING_DATE)))
+
+    assert expected_sales(steady) == pytest.approx(92, rel=0.01)
+    assert expected_sales(steady + long_ago) < 85
+
+
 def test_uplift_accounts_for_every_settled_buyer(spark, any_dir):
     result = uplift.digital_sale_uplift(spark, any_dir).where("segment = 'all'")
     starts = frame(any_dir, "buyer_starts")
