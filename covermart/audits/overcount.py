@@ -6,27 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.functions.money import total
-from covermart.plans.mart import customer_mart
+from covermart.plans.follow_on import FollowOns
+from covermart.plans.mart import follow_ons
 from covermart.rules import CLOSING_DATE
+from covermart.sources.book import Book
 
-# Each amount of the mart, and the column that names the policy which it belongs to.
-_OWNED_BY = {
-    "batch_trxn_amt": "pol_num",
-    "nbv": "pol_num",
-    "ape_upsell": "cc_upsell",
-    "nbv_upsell": "cc_upsell",
-}
 
+def overcounts(mart: FollowOns) -> DataFrame:
+    """Per month and amount, its sum over all rows beside that over each policy's greatest value.
 
-def overcounts(mart: DataFrame) -> DataFrame:
-    """Per month and amount, its sum over all rows beside that over each policy's greatest value."""
-    amounts = ", ".join(f"'{amount}', {owner}, {amount}" for amount, owner in _OWNED_BY.items())
-    stacked = f"stack({len(_OWNED_BY)}, {amounts}) AS (measure, item, amount)"
+    The mart's rows are not listed: an amount is multiplied by the rows that it would stand in.
+    """
+    sales = mart.counted_sales().selectExpr(
+        "reporting_date",
+        "pol_num AS item",
+        "copies",
+        "stack(2, 'batch_trxn_amt', batch_trxn_amt, 'nbv', nbv) AS (measure, amount)",
+    )
+    upsells = mart.credited_upsells().selectExpr(
+        "sale_month",
+        "cc_upsell",
+        "aggregate(waits, 0L, (copies, wait) -> copies + wait.sales)",
+        "stack(2, 'ape_upsell', nvl(ape_upsell, 0), 'nbv_upsell', nvl(nbv_upsell, 0))",
+    )
     return (
-        mart.selectExpr("reporting_date", stacked)
-        .where("item IS NOT NULL")
+        sales.union(upsells)
         .groupBy("reporting_date", "measure", "item")
-        .agg(F.expr("sum(amount) AS repeated"), F.expr("max(amount) AS once"))
+        .agg(F.expr("sum(amount * copies) AS repeated"), F.expr("max(amount) AS once"))
         .groupBy("reporting_date", "measure")
         .agg(total("repeated").alias("plain_sum"), total("once").alias("counted_once"))
         .withColumn("inflation", F.expr("try_divide(double(plain_sum), double(counted_once))"))
@@ -37,4 +43,4 @@ def mart_overcount_audit(
     spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
 ) -> DataFrame:
     """The error of a dashboard that adds up the rows of the mart over ``data_dir``."""
-    return overcounts(customer_mart(spark, data_dir, run_date))
+    return overcounts(follow_ons(Book.from_folder(spark, data_dir), run_date))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from covermart.functions.codes import is_digital, is_valid_sale
 from covermart.plans.enrichment import owner_links
-from covermart.plans.mart import build_mart
-from covermart.plans.report import build_report
+from covermart.plans.follow_on import FollowOns
+from covermart.plans.mart import follow_ons as mart_follow_ons
+from covermart.plans.report import follow_ons as report_follow_ons
 from covermart.rules import CLOSING_DATE, MART_YEARS_BACK
 from covermart.sources.book import Book
 
@@ -24,7 +25,7 @@ _FINDINGS = {
 }
 
 
-def compare_mart_and_report(mart: DataFrame, report: DataFrame, run_date: date) -> DataFrame:
+def compare_mart_and_report(mart: FollowOns, report: FollowOns, run_date: date) -> DataFrame:
     """Per policy and owner in either dataset: rows and value in each, and why they differ."""
     shared = ("pol_num", "cli_num", "plan_code", "policy_status_code", "pol_iss_dt")
     outcome = f"""CASE
@@ -38,12 +39,13 @@ def compare_mart_and_report(mart: DataFrame, report: DataFrame, run_date: date)
         ELSE 'nbv_differs'
     END"""
     return (
-        mart.selectExpr(*shared, "nbv", "true AS in_mart")
-        .unionByName(report.selectExpr(*shared, "nbv", "false AS in_mart"))
+        mart.counted_sales()
+        .selectExpr(*shared, "nbv", "copies", "true AS in_mart")
+        .union(report.counted_sales().selectExpr(*shared, "nbv", "copies", "false"))
         .groupBy(*shared)
         .agg(
-            F.expr("count_if(in_mart) AS mart_rows"),
-            F.expr("count_if(NOT in_mart) AS report_rows"),
+            F.expr("sum(if(in_mart, copies, 0)) AS mart_rows"),
+            F.expr("sum(if(in_mart, 0, copies)) AS report_rows"),
             F.expr("max(if(in_mart, nbv, NULL)) AS mart_nbv"),
             F.expr("max(if(in_mart, NULL, nbv)) AS report_nbv"),
         )
@@ -107,7 +109,7 @@ def mart_report_reconciliation(
 ) -> DataFrame:
     """Why the mart and the submission report disagree, sale by sale."""
     book = Book.from_folder(spark, data_dir)
-    mart, report = build_mart(book, run_date), build_report(book, run_date)
+    mart, report = mart_follow_ons(book, run_date), report_follow_ons(book, run_date)
     return compare_mart_and_report(mart, report, run_date)
 
 

@@ -2,22 +2,28 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
+
+from pyspark.sql import SparkSession
 
 from covermart.jobs.feed_intake import validate_feed
 from covermart.jobs.late_feed import merge_imports_since
 from covermart.jobs.leads import export_leads
+from covermart.jobs.margin_revisions import merge_releases
 from covermart.jobs.mart import recreate_mart, refresh_mart, restart_mart
 from covermart.jobs.report import apply_new_policies, store_report
+from covermart.jobs.warehouse import refresh_datasets
 from covermart.queries import ready_made_queries
 from covermart.session import build_session
 from covermart.sources.book import Book
-from covermart.sources.schemas import SCHEMAS
+from covermart.sources.schemas import ALL_SCHEMAS
 from covermart.sources.streams import read_stream
 from covermart.storage.database import Database
-from covermart.storage.scratch import release_scratch
-from covermart.streaming import feed, policies
+from covermart.storage.scratch import release_scratch, scratch_folder
+from covermart.streaming import feed, ownership, policies
 from covermart.streaming.job import backfill
 
 # Each streaming job, and the sources that it reads as streams.
@@ -29,6 +35,7 @@ STREAMS = {
     "upsell_matches": (policies.upsell_matches, ["policies"]),
     "buyer_status": (policies.buyer_status, ["policies"]),
     "unissued_cases": (policies.unissued_cases, ["submissions", "policies"]),
+    "owned_matches": (ownership.owned_matches, ["policies", "owner_link_changes"]),
 }
 
 _OPTIONS = {
@@ -45,20 +52,32 @@ Command = Callable[[Book, argparse.Namespace], None]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, after checking the sources against their declared schemas."""
+    """Run one command. Each checks its sources against their declared schemas before it writes."""
     options = _parser().parse_args(arguments)
     spark = build_session()
-    if options.sources:
-        book = Book.from_folder(spark, options.sources)
-    else:
-        book = Book.from_catalog(spark, {n: f"{options.source_database}.{n}" for n in SCHEMAS})
-    book.check_schemas()
     try:
-        options.command(book, options)
+        options.command(_book(spark, options), options)
     finally:
         release_scratch(spark)
 
 
+def _book(spark: SparkSession, options: argparse.Namespace) -> Book:
+    if options.sources:
+        return Book.from_folder(spark, options.sources)
+    bindings = _bindings(options)
+    return Book.from_catalog(
+        spark,
+        {source: binding["table"] for source, binding in bindings.items()},
+        {source: binding.get("columns", {}) for source, binding in bindings.items()},
+    )
+
+
+def _bindings(options: argparse.Namespace) -> dict[str, dict]:
+    if options.bindings:
+        return json.loads(options.bindings.read_text(encoding="utf-8"))
+    return {source: {"table": f"{options.source_database}.{source}"} for source in ALL_SCHEMAS}
+
+
 def _refresh_mart(book: Book, options: argparse.Namespace) -> None:
     """Replace the rows of the mart and its stages."""
     refresh_mart(book, _database(book, options), options.run_date)
@@ -79,6 +98,16 @@ def _merge_feed(book: Book, options: argparse.Namespace) -> None:
     merge_imports_since(book, _database(book, options), options.since)
 
 
+def _merge_margins(book: Book, options: argparse.Namespace) -> None:
+    """Apply the published margin revisions to the stored mart."""
+    merge_releases(book, _database(book, options), options.since)
+
+
+def _refresh_all(book: Book, options: argparse.Namespace) -> None:
+    """Refresh the mart and store the submission report from the same sources."""
+    refresh_datasets(book, _database(book, options), options.output, options.run_date)
+
+
 def _store_report(book: Book, options: argparse.Namespace) -> None:
     """Store the submission report, split by issue month."""
     store_report(book, options.output, options.run_date)
@@ -117,15 +146,23 @@ def _backfill(book: Book, options: argparse.Namespace) -> None:
 def _query(book: Book, options: argparse.Namespace) -> None:
     """Store the result of a ready-made query as Parquet in a subfolder named after it."""
     query = ready_made_queries()[options.name]
-    if not options.sources:
-        raise SystemExit("Ready-made queries read a folder; give --sources.")
     if options.run_date and "run_date" not in inspect.signature(query).parameters:
         raise SystemExit(f"{options.name} takes no run date.")
     dated = {"run_date": options.run_date} if options.run_date else {}
-    result = query(book.spark, options.sources, **dated)
+    book.check_schemas()
+    result = query(book.spark, options.sources or _as_folder(book, options), **dated)
     result.write.mode("overwrite").parquet(f"{options.output}/{options.name}")
 
 
+def _as_folder(book: Book, options: argparse.Namespace) -> str:
+    """Ready-made queries read a folder, so catalog sources are converted into scratch space."""
+    folder = scratch_folder(book.spark, "book")
+    for source, binding in _bindings(options).items():
+        if book.spark.catalog.tableExists(binding["table"]):
+            book.table(source).write.parquet(f"{folder}/{source}.parquet")
+    return folder
+
+
 def _database(book: Book, options: argparse.Namespace) -> Database:
     return Database(book.spark, options.database, options.location)
 
@@ -140,6 +177,11 @@ def _parser() -> argparse.ArgumentParser:
         sources = added.add_mutually_exclusive_group(required=True)
         sources.add_argument("--sources", help="folder that holds <source>.parquet")
         sources.add_argument("--source-database", help="database that holds the sources")
+        sources.add_argument(
+            "--bindings",
+            type=Path,
+            help='JSON file of {source: {"table": "database.table", "columns": {declared: stored}}}',
+        )
         for flag in flags:
             added.add_argument(flag, **_OPTIONS[flag])
         return added
@@ -148,6 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     add("recreate-mart", _recreate_mart, "--database", "--location", "--run-date")
     add("restart-mart", _restart_mart, "--database", "--location")
     add("merge-feed", _merge_feed, "--database", "--location", "--since")
+    add("merge-margins", _merge_margins, "--database", "--location", "--since")
+    add("refresh-all", _refresh_all, "--database", "--location", "--output", "--run-date")
     add("store-report", _store_report, "--output", "--run-date")
     add("update-report", _update_report, "--output", "--since", "--run-date")
     add("validate-feed", _validate_feed, "--output")

@@ -1,7 +1,7 @@
 """Summaries of the customer mart.
 
 A mart row is a pair of a sale and an upsell, and repeated source keys multiply it further, so its
-amounts cannot simply be added. Each summary first reduces the mart to the things that it counts.
+amounts cannot simply be added. The summaries work on the sales and the upsells, and never pair them.
 """
 
 from datetime import date
@@ -11,28 +11,34 @@ from pyspark.sql import functions as F
 
 from covermart.functions.money import total
 from covermart.operators.joins import lookup
-from covermart.plans.mart import customer_mart
+from covermart.plans.follow_on import FollowOns
+from covermart.plans.mart import follow_ons
 from covermart.rules import CLOSING_DATE
+from covermart.sources.book import Book
 from covermart.storage.scratch import materialize
 
 
-def sales_cube(mart: DataFrame) -> DataFrame:
+def sales_cube(mart: FollowOns) -> DataFrame:
     """Totals by month, source and plan with all subtotals, counting each sale and upsell once.
 
     ``rollup_level`` adds 4 if the month is left out, 2 for the source and 1 for the plan. Policies,
-    buyers and upsells are stacked as kinds of item, so that one pass over the mart serves all.
+    buyers and upsells are stacked as kinds of item, so that one aggregation serves all.
     An item's few cells are brought together before they are repeated for the eight levels, so the
     repeats are never shuffled.
     """
-    items = """stack(3,
+    sold = """stack(2,
         'policy', pol_num, batch_trxn_amt, nbv, false,
-        'buyer', cli_num, NULL, NULL, new_ind = 'Y',
-        'upsell', cc_upsell, ape_upsell, nbv_upsell, false
+        'buyer', cli_num, NULL, NULL, new_ind = 'Y'
     ) AS (kind, item, amount, value, is_new)"""
     dimensions = {"reporting_date": 4, "source": 2, "plan_code": 1}
     once = [F.expr(f"max({column}) AS {column}") for column in ("amount", "value", "is_new")]
+    upsold = mart.credited_upsells("source", "plan_code").selectExpr(
+        *("sale_month", "source", "plan_code"),
+        *("'upsell'", "cc_upsell", "nvl(ape_upsell, 0)", "nvl(nbv_upsell, 0)", "false"),
+    )
     return (
-        mart.selectExpr(*dimensions, items)
+        mart.sales.selectExpr(*dimensions, sold)
+        .union(upsold)
         .where("item IS NOT NULL")
         .groupBy(*dimensions, "kind", "item")
         .agg(*once)
@@ -60,7 +66,7 @@ def sales_cube(mart: DataFrame) -> DataFrame:
     )
 
 
-def buyer_profile(mart: DataFrame) -> DataFrame:
+def buyer_profile(mart: FollowOns) -> DataFrame:
     """Buyers by gender, age band, city, VIP tier and agent flag, and how many bought again."""
     dimensions = """stack(5,
         'gender', gender,
@@ -70,8 +76,9 @@ def buyer_profile(mart: DataFrame) -> DataFrame:
         'agent_ind', agent_ind
     ) AS (dimension, segment)"""
     segments = materialize(
-        mart.groupBy("cli_num", "gender", "age_curr", "city", "vip_cat", "agent_ind")
-        .agg(F.expr("bool_or(new_ind = 'Y') AS is_new"), F.expr("count(cc_upsell) > 0 AS upsold"))
+        mart.counted_sales()
+        .groupBy("cli_num", "gender", "age_curr", "city", "vip_cat", "agent_ind")
+        .agg(F.expr("bool_or(new_ind = 'Y') AS is_new"), F.expr("max(upsells) > 0 AS upsold"))
         .selectExpr("is_new", "upsold", dimensions)
         .groupBy("dimension", "segment")
         .agg(
@@ -89,27 +96,23 @@ def buyer_profile(mart: DataFrame) -> DataFrame:
     )
 
 
-def product_flows(mart: DataFrame) -> DataFrame:
+def product_flows(mart: FollowOns) -> DataFrame:
     """Per digital plan and upsold product group: pairs, clients, median wait and share of plan.
 
     The exact median keeps one count per distinct wait, so the upsell window bounds its memory.
     """
+    distinct = FollowOns(
+        mart.sales.select("cli_num", "pol_num", "plan_code", "pol_iss_dt").distinct(),
+        mart.upsells.select("cli_num", "cc_upsell", "cc_productgroup", "iss_dt_upsell").distinct(),
+    )
     return (
-        mart.where("cc_upsell IS NOT NULL")
-        .selectExpr(
-            "plan_code",
-            "cc_productgroup",
-            "cli_num",
-            "pol_num",
-            "cc_upsell",
-            "datediff(iss_dt_upsell, pol_iss_dt) AS days",
-        )
-        .distinct()
+        distinct.credited_upsells("plan_code")
+        .selectExpr("plan_code", "cc_productgroup", "cli_num", "inline(waits)")
         .groupBy("plan_code", "cc_productgroup")
         .agg(
-            F.expr("count(*) AS pairs"),
+            F.expr("sum(sales) AS pairs"),
             F.expr("count(DISTINCT cli_num) AS clients"),
-            F.expr("median(days) AS median_days"),
+            F.expr("percentile(days, 0.5, sales) AS median_days"),
         )
         .withColumn("share_of_plan", F.expr("pairs / sum(pairs) OVER (PARTITION BY plan_code)"))
     )
@@ -119,18 +122,18 @@ def dashboard_sales_cube(
     spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
 ) -> DataFrame:
     """The sales cube of the mart over ``data_dir``."""
-    return sales_cube(customer_mart(spark, data_dir, run_date))
+    return sales_cube(follow_ons(Book.from_folder(spark, data_dir), run_date))
 
 
 def dashboard_buyer_profile(
     spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
 ) -> DataFrame:
     """The buyer profile of the mart over ``data_dir``."""
-    return buyer_profile(customer_mart(spark, data_dir, run_date))
+    return buyer_profile(follow_ons(Book.from_folder(spark, data_dir), run_date))
 
 
 def upsell_product_flows(
     spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
 ) -> DataFrame:
     """The product groups that each digital plan leads to, in the mart over ``data_dir``."""
-    return product_flows(customer_mart(spark, data_dir, run_date))
+    return product_flows(follow_ons(Book.from_folder(spark, data_dir), run_date))

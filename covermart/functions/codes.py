@@ -1,6 +1,7 @@
 """Tests on plan, status and identity codes. Codes compare exactly, and null passes no test."""
 
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,3 +37,8 @@ def is_held(status: str = "pol_stat_cd") -> Column:
 def identifies_person(number: str = "id_num") -> Column:
     """Whether the identity number is a real one, neither empty nor the placeholder."""
     return F.expr(f"{number} NOT IN {code_list(['', rules.PLACEHOLDER_ID])}")
+
+
+def partner_name(source: str = "source") -> Column:
+    """A seller's name without surrounding spaces and with A-Z in lower case."""
+    return F.translate(F.trim(source), ascii_uppercase, ascii_lowercase)

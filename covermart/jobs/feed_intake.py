@@ -45,6 +45,7 @@ def validate_feed(book: Book, output: str) -> DataFrame:
     Returns:
         Every feed row with its verdict, as read back from the two.
     """
+    book.check_schemas("submissions", "policies")
     spark = book.spark
     accepted, quarantined = split_feed(book)
     writes = (

@@ -1,17 +1,15 @@
-"""Merging newly imported feed rows into the stored mart without a full refresh."""
+"""Merging newly imported feed rows into the stored mart."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covermart.jobs.mart import MART, Refresh
-from covermart.operators.joins import lookup, prefilter
-from covermart.operators.sizing import reusable
-from covermart.plans.mart import anchors, assemble
+from covermart.jobs.margin_revisions import as_merged
+from covermart.jobs.mart_merge import MartMerge
 from covermart.sources.book import Book
 from covermart.storage.database import Database
-from covermart.storage.monthly import BY_IMPORT_MONTH, BY_ISSUE_MONTH
+from covermart.storage.monthly import BY_IMPORT_MONTH
 from covermart.storage.scratch import materialize
 
 
@@ -19,29 +17,9 @@ def merge_feed(book: Book, database: Database, new_rows: DataFrame) -> None:
     """Rebuild the mart rows of the policies that ``new_rows`` name, and leave all others alone.
 
     ``book`` must hold the whole feed so far, ``new_rows`` included. A policy's rows are rebuilt
-    from all of its feed rows, so merging the same import twice changes nothing. Only the issue
-    months of those policies are rewritten. Their new content is stored in full before any live
-    file is touched, and a merge that was cut short is completed by the next one. The stage tables
-    stay as the last refresh left them.
+    from all of its feed rows, so merging the same import twice changes nothing.
     """
-    refresh = Refresh.latest(book, database)
-    if not refresh.has_stored(MART):
-        raise RuntimeError("The last refresh is unfinished; restart it before merging.")
-    if not database.manages(MART):
-        raise RuntimeError(f"{MART} is not split by month; recreate it before merging.")
-    _publish_pending_months(database)
-
-    named = materialize(_named_policies(new_rows))
-    rebuilt = materialize(_mart_rows_of(named, refresh))
-    stored = database.read(MART)
-    outdated = lookup(stored, named, ["pol_num"], "left_semi")
-    if not (months := BY_ISSUE_MONTH.months(rebuilt.unionByName(outdated))):
-        return
-    touched = BY_ISSUE_MONTH.read(book.spark, database.folder(MART), stored.schema, months)
-    kept = lookup(touched, named, ["pol_num"], "left_anti")
-    rebuilt.unionByName(kept).write.mode("overwrite").parquet(_pending_folder(database))
-    database.set_notes(MART, pending_months=" ".join(map(date.isoformat, sorted(months))))
-    _publish_pending_months(database)
+    MartMerge(as_merged(book, database), database).rebuild(new_rows.select("pol_num"))
 
 
 def merge_imports_since(book: Book, database: Database, since: date) -> DataFrame:
@@ -52,67 +30,22 @@ def merge_imports_since(book: Book, database: Database, since: date) -> DataFram
         first merge and after the last.
     """
     imports = book.submissions.where(f"api_import_time >= TIMESTAMP_NTZ '{since}'")
-    named = _named_policies(imports)
-    _publish_pending_months(database)
-    before = materialize(_policy_totals(database.read(MART), named, "before"))
+    merge = MartMerge(as_merged(book, database), database)
+
+    def totals(moment: str) -> DataFrame:
+        return (
+            merge.rows_of(imports.select("pol_num"))
+            .groupBy("pol_num")
+            .agg(F.expr(f"count(*) AS rows_{moment}"), F.expr(f"max(nbv) AS nbv_{moment}"))
+        )
+
+    before = materialize(totals("before"))
     for month in sorted(BY_IMPORT_MONTH.months(imports)):
-        merge_feed(book, database, imports.where(f"last_day(api_import_time) = DATE '{month}'"))
+        merge.rebuild(imports.where(f"last_day(api_import_time) = DATE '{month}'").select("pol_num"))
     return (
-        _policy_totals(database.read(MART), named, "after")
+        totals("after")
         .join(before, "pol_num", "left")
         .selectExpr(
             "pol_num", "nvl(rows_before, 0) AS rows_before", "rows_after", "nbv_before", "nbv_after"
         )
     )
-
-
-def _mart_rows_of(policies: DataFrame, refresh: Refresh) -> DataFrame:
-    """Build the mart for some policies only.
-
-    Each large input is first cut down to those policies or their owners. For an import of ordinary
-    size that takes just a scan, and nothing but the affected rows is shuffled.
-    """
-    book = refresh.book
-    affected = book.replace(
-        policies=book.policies.join(policies, "pol_num", "left_semi"),
-        policy_clients=prefilter(book.policy_clients, policies),
-        submissions=prefilter(book.submissions, policies),
-    )
-    sales = reusable(anchors(affected, refresh.run_date))
-    owners = sales.select("cli_num").distinct()
-
-    def of_owners(table: DataFrame) -> DataFrame:
-        return prefilter(table, owners if "cli_num" in table.columns else owners.toDF("po_num"))
-
-    stages = {
-        name: sales if name == "mart_anchors" else of_owners(table)
-        for name, table in refresh.stored_stages().items()
-    }
-    return assemble(book.replace(customers=of_owners(book.customers)), stages, refresh.run_date)
-
-
-def _named_policies(feed_rows: DataFrame) -> DataFrame:
-    """The distinct policy numbers in some feed rows."""
-    return feed_rows.select("pol_num").where("pol_num IS NOT NULL").distinct()
-
-
-def _policy_totals(mart: DataFrame, policies: DataFrame, moment: str) -> DataFrame:
-    return (
-        lookup(mart, policies, ["pol_num"], "left_semi")
-        .groupBy("pol_num")
-        .agg(F.expr(f"count(*) AS rows_{moment}"), F.expr(f"max(nbv) AS nbv_{moment}"))
-    )
-
-
-def _pending_folder(database: Database) -> str:
-    return f"{database.location}/{MART}.pending"
-
-
-def _publish_pending_months(database: Database) -> None:
-    months = [date.fromisoformat(month) for month in database.note("pending_months", MART).split()]
-    if months:
-        spark = database.spark
-        pending = spark.read.schema(database.read(MART).schema).parquet(_pending_folder(database))
-        BY_ISSUE_MONTH.replace_months(pending, database.folder(MART), months)
-        spark.catalog.refreshTable(f"{database.name}.{MART}")
-        database.set_notes(MART, pending_months="")

@@ -48,6 +48,7 @@ def open_leads(book: Book, run_date: date) -> DataFrame:
 
 def export_leads(book: Book, output: str, run_date: date | None = None) -> DataFrame:
     """Replace the CSV list in ``<output>/run_date=<date>`` (default today) and read it back."""
+    book.check_schemas("policies", "policy_clients", "customers", "policy_snapshot")
     run_date = run_date or date.today()
     leads = open_leads(book, run_date)
     folder = f"{output}/run_date={run_date}"

@@ -13,7 +13,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from covermart.plans.mart import STAGES, assemble
+from covermart.plans.follow_on import FollowOns
+from covermart.plans.mart import STAGES, assemble, follow_ons_of_stages
 from covermart.rules import CLOSING_DATE
 from covermart.sources.book import Book
 from covermart.storage.database import Database
@@ -33,6 +34,9 @@ class Refresh:
     run_date: date
     run_id: str
 
+    def __post_init__(self):
+        self.book.check_schemas()
+
     @classmethod
     def begin(cls, book: Book, database: Database, run_date: date | None = None) -> Refresh:
         """Record a new refresh, which makes every stored table stale. The default date is today."""
@@ -65,13 +69,17 @@ class Refresh:
         """The five stage tables as they are stored."""
         return {stage: self.database.read(stage) for stage in STAGES}
 
+    def follow_ons(self) -> FollowOns:
+        """The sales and upsells of the stored stages, which the dashboard's summaries start from."""
+        return follow_ons_of_stages(self.book, self.stored_stages(), self.run_date)
+
     def finish(self) -> DataFrame:
         """Do whatever remains of the refresh, and return the stored mart."""
         self.store_stages()
         if not self.has_stored(MART):
             mart = assemble(self.book, self.stored_stages(), self.run_date)
             self.database.replace(MART, mart, BY_ISSUE_MONTH)
-            self.database.set_notes(MART, run_id=self.run_id, pending_months="")
+            self.database.set_notes(MART, run_id=self.run_id, pending_months="", revised_up_to="")
         return self.database.read(MART)
 
 

@@ -1,5 +1,6 @@
 """Keeping a stored copy of the submission report current, month by month."""
 
+from calendar import monthrange
 from collections.abc import Collection
 from datetime import date
 
@@ -9,16 +10,32 @@ from pyspark.sql import functions as F
 from covermart.functions.codes import is_digital
 from covermart.plans.purchases import valid_sales
 from covermart.plans.report import build_report
-from covermart.rules import UPSELL_DAYS
+from covermart.rules import REPORT_YEARS_BACK, UPSELL_DAYS
 from covermart.sources.book import Book
 from covermart.storage.monthly import BY_ISSUE_MONTH
+from covermart.storage.notes import Notes
 from covermart.storage.scratch import materialize
 
+SOURCES = (
+    "policies",
+    "policy_clients",
+    "submissions",
+    "policy_snapshot",
+    "agents",
+    "agent_scorecard",
+    "margin_history",
+    "plan_map",
+)
+_REPORT = "submission_report"
+
 
 def store_report(book: Book, output: str, run_date: date | None = None) -> DataFrame:
     """Store the report by issue month as ``<output>/submission_report``, and read it back."""
+    book.check_schemas(*SOURCES)
+    run_date = run_date or date.today()
     report = build_report(book, run_date)
     BY_ISSUE_MONTH.write(report, _folder(output))
+    _notes(book, output).write(_REPORT, {"run_date": run_date.isoformat()})
     return BY_ISSUE_MONTH.read(book.spark, _folder(output), report.schema)
 
 
@@ -27,13 +44,19 @@ def apply_new_policies(
 ) -> DataFrame:
     """Rewrite the stored months that ``new_policies``, already in ``book``, can affect.
 
-    The months are rebuilt from the sources rather than patched, so running this again, or after a
-    failure, gives the same files. Returns the whole stored report.
+    So are the months that have left or entered the report's years since its last run date. They
+    are rebuilt from the sources rather than patched, so running this again, or after a failure,
+    gives the same files. Returns the whole stored report.
     """
-    months = affected_months(new_policies)
+    book.check_schemas(*SOURCES)
+    run_date, notes = run_date or date.today(), _notes(book, output)
+    if not (stored_for := notes.read(_REPORT).get("run_date")):
+        raise RuntimeError(f"No report has been stored in {output}.")
+    months = affected_months(new_policies) | _shifted_months(date.fromisoformat(stored_for), run_date)
     relevant = _policies_behind(book.policies, months)
     rebuilt = materialize(build_report(book.replace(policies=relevant), run_date))
     BY_ISSUE_MONTH.replace_months(rebuilt, _folder(output), months)
+    notes.write(_REPORT, {"run_date": run_date.isoformat()})
     return BY_ISSUE_MONTH.read(book.spark, _folder(output), rebuilt.schema)
 
 
@@ -73,5 +96,15 @@ def _policies_behind(policies: DataFrame, months: Collection[date]) -> DataFrame
     return policies.where(f"date(pol_iss_dt) BETWEEN {reach}").where(~is_digital() | in_months)
 
 
+def _shifted_months(*run_dates: date) -> set[date]:
+    """The month ends that a report covers as of one of the run dates but not the other."""
+    first, last = sorted(day.year - REPORT_YEARS_BACK for day in run_dates)
+    return {date(y, m, monthrange(y, m)[1]) for y in range(first, last) for m in range(1, 13)}
+
+
 def _folder(output: str) -> str:
-    return f"{output}/submission_report"
+    return f"{output}/{_REPORT}"
+
+
+def _notes(book: Book, output: str) -> Notes:
+    return Notes(book.spark, f"{output}/_notes")

@@ -44,26 +44,33 @@ def nearest_origin(ties: DataFrame, origins: DataFrame) -> DataFrame:
 
     A breadth-first search from all origins at once, one pass per hop; of equally near origins the
     smallest wins, and origins themselves are left out. The neighbours of a layer can only lie in
-    it or next to it, so just two layers are checked for nodes already seen. Once the layers are
-    small, a pass scans the ties without shuffling them.
+    it or next to it, so just two layers are checked for nodes already seen. Repeated ties and items
+    of a single node go at the start, and the ties of settled nodes whenever the depth has doubled.
+    Once the layers are small, a pass scans the remaining ties without shuffling them.
     """
+    shared = ties.groupBy("item").agg(F.expr("min(node) < max(node) AS shared")).where("shared")
+    ties = materialize(lookup(ties, shared.select("item"), ["item"], "left_semi").distinct())
     layers = [materialize(origins.selectExpr("node", "0 AS hops", "node AS origin"))]
-    beyond = materialize(lookup(ties, layers[0], ["node"], "left_anti"))
+    settled = 0
     while not layers[-1].isEmpty():
         hops = len(layers)
-        entered = _pass_on(layers[-1], beyond if hops > 1 else ties, "node", "item")
-        reached = _pass_on(reusable(entered), beyond, "item", "node")
-        unseen = reached.join(union_all(layers[-2:]), "node", "left_anti")
-        layers.append(materialize(unseen.selectExpr("node", f"{hops} AS hops", "origin")))
+        if hops - 1 > 2 * settled:
+            behind = union_all(layers[settled:-1]).select("node")
+            ties, settled = materialize(lookup(ties, behind, ["node"], "left_anti")), hops - 1
+        entered = lookup(ties, layers[-1], ["node"], "inner").groupBy("item")
+        items = reusable(entered.agg(F.expr("min(origin) AS origin")))
+        reached = lookup(ties, items, ["item"], "inner").selectExpr("node", f"{hops} hops", "origin")
+        layers.append(
+            materialize(
+                union_all([reached, *layers[-2:]])
+                .groupBy("node")
+                .agg(F.expr("min(hops) AS hops"), F.expr("min(origin) AS origin"))
+                .where(f"hops = {hops}")
+            )
+        )
     return union_all(layers).where("hops > 0")
 
 
-def _pass_on(holders: DataFrame, ties: DataFrame, source: str, target: str) -> DataFrame:
-    """The smallest ``origin`` that each ``target`` is tied to through a ``source`` holding one."""
-    tied = lookup(ties, holders, [source], "inner")
-    return tied.groupBy(target).agg(F.expr("min(origin) AS origin"))
-
-
 def _simple_edges(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     return (

@@ -1,14 +1,16 @@
 """Equi-joins that split hot keys, such as a corporate client or a house agent, over many tasks.
 
-A small right side is left to Spark, which broadcasts it after its own size check. Otherwise a
-sample of the key finds the hot values; their rows are dealt into pieces, and the other side's
-matching rows are copied to every piece. The sample decides only the balance, never the result.
+In a lookup, a small right side is left to Spark, which broadcasts it after its own size check.
+Otherwise a sample of the key finds the hot values; their rows are dealt into pieces, and the other
+side's matching rows are copied to every piece. A join that multiplies rows counts each key's pairs
+instead, however small its inputs. Samples and counts decide only the balance, never the result.
 
 Spark's adaptive skew handling is no substitute: it skips joins that feed on an aggregate or share
 their shuffle with the next step, and it cannot split the right side of a left join.
 """
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
@@ -16,12 +18,24 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covermart.operators.sizing import gets_broadcast, is_small, reusable, shuffle_partitions
+from covermart.operators.sizing import (
+    computed_once,
+    gets_broadcast,
+    is_small,
+    reusable,
+    shuffle_partitions,
+)
+from covermart.storage.scratch import materialize
+from covermart.threads import side_by_side
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
+_MIN_HOT_PAIRS = 1000
 _PIECES_PER_TASK = 16
 
+# The book's join keys. One sample of a table measures all of them that it has.
+_COMMON_KEYS = ("pol_num", "cli_num", "agt_code", "wa_cd_1", "plan_code_base")
+
 # Columns that tell a hot key's rows apart. Hashing just one leaves the others free to be pruned.
 _ROW_IDENTIFIERS = ("pol_num", "cli_num")
 
@@ -36,22 +50,69 @@ class HotKeys:
     @classmethod
     def measure(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys | None":
         """Find the values that alone would fill half a task: at most two per shuffle partition."""
+        return cls.measure_each(rows, [columns])[0]
+
+    @classmethod
+    def measure_each(cls, rows: DataFrame, keys: Sequence[Sequence[str]]) -> "list[HotKeys | None]":
+        """Do ``measure`` for several keys from one sample."""
         tasks = shuffle_partitions(rows)
-        counts = dict(
-            rows.selectExpr(f"xxhash64({', '.join(columns)}) AS key")
+        hashes = ", ".join(_hash_of(columns) for columns in keys)
+        counts = [{} for _ in keys]
+        for number, value, count in (
+            rows.selectExpr(f"array({hashes}) AS hashes")
             .sample(_SAMPLE_FRACTION, seed=0)
-            .rollup("key")
+            .selectExpr("posexplode(hashes) AS (number, value)")
+            .groupingSets([["number", "value"], ["number"]], "number", "value")
             .count()
             .orderBy(F.desc("count"))
+            .take(len(keys) * (2 * tasks + 1))
+        ):
+            counts[number][value] = count
+
+        def hot(columns: Sequence[str], sampled: dict[int | None, int]) -> "HotKeys | None":
+            task_rows = sampled.pop(None, 0) / tasks
+            pieces = {
+                value: min(math.ceil(_PIECES_PER_TASK * count / task_rows), count)
+                for value, count in sampled.items()
+                if count >= max(task_rows / 2, _MIN_SAMPLED_ROWS)
+            }
+            return cls(columns, pieces) if pieces else None
+
+        return list(map(hot, keys, counts))
+
+    @classmethod
+    def measure_pairs(
+        cls, left: DataFrame, right: DataFrame, columns: Sequence[str]
+    ) -> "list[HotKeys | None]":
+        """How to split either side for the values whose pairs alone would fill half a task.
+
+        The right side is split only where a single left row would meet too many rows.
+        """
+        tasks = shuffle_partitions(left)
+        value = f"{_hash_of(columns)} AS value"
+        sums = [F.sum(name).alias(name) for name in ("lefts", "rights")]
+        counts = (
+            left.selectExpr(value, "1 AS lefts", "0 AS rights")
+            .union(right.selectExpr(value, "0", "1"))
+            .groupBy("value")
+            .agg(*sums)
+            .withColumn("pairs", F.expr("greatest(lefts, 1D) * greatest(rights, 1D)"))
+            .withColumn("value", F.expr("explode(array(NULL, value))"))
+            .where(f"value IS NULL OR pairs >= {_MIN_HOT_PAIRS}")
+            .groupBy("value")
+            .agg(*sums, F.sum("pairs").alias("pairs"))
+            .orderBy(F.desc("pairs"), "value")
             .take(2 * tasks + 1)
         )
-        task_rows = counts.pop(None, 0) / tasks
-        pieces = {
-            key: min(math.ceil(_PIECES_PER_TASK * count / task_rows), count)
-            for key, count in counts.items()
-            if count >= max(task_rows / 2, _MIN_SAMPLED_ROWS)
-        }
-        return cls(columns, pieces) if pieces else None
+        task_pairs = counts.pop(0).pairs / tasks if counts else 0
+        piece_pairs = max(task_pairs / _PIECES_PER_TASK, 1)
+        hot = [key for key in counts if key.pairs >= task_pairs / 2]
+        sides = (
+            {key.value: min(math.ceil(key.pairs / piece_pairs), key.lefts) for key in hot},
+            {key.value: int(key.rights / piece_pairs) for key in hot},
+        )
+        split = ({value: n for value, n in pieces.items() if n > 1} for pieces in sides)
+        return [cls(columns, pieces) if pieces else None for pieces in split]
 
     def split(self, rows: DataFrame, salt: str) -> DataFrame:
         """Put each row in one piece of its key.
@@ -60,7 +121,8 @@ class HotKeys:
         and, unlike a random number, comes out the same when a lost task is run again.
         """
         identifiers = [c for c in _ROW_IDENTIFIERS if c in rows.columns and c not in self.columns]
-        row = ", ".join(identifiers[:1] or rows.columns)
+        hashable = [f"`{c}`" for c, kind in rows.dtypes if not re.search(r"map<|\bvariant", kind)]
+        row = ", ".join(identifiers[:1] or hashable)
         piece = f"pmod(hash(spark_partition_id(), {row}), {self._piece_count()})"
         return rows.withColumn(salt, F.expr(piece))
 
@@ -69,7 +131,7 @@ class HotKeys:
         return rows.withColumn(salt, F.expr(f"explode(sequence(0, {self._piece_count()} - 1))"))
 
     def _piece_count(self) -> str:
-        key = f"xxhash64({', '.join(self.columns)})"
+        key = _hash_of(self.columns)
         hot = ", ".join(f"{value}L" for value in self.pieces)
         counts = ", ".join(f"{value}L, {count}" for value, count in self.pieces.items())
         return f"if({key} IN ({hot}), map({counts})[{key}], 1)"
@@ -98,7 +160,9 @@ def lookup(
     """
     if _needs_no_salt(rows, table, how):
         return _join(rows, table, on, how, condition)
-    rows, hot = _measured(rows, on, like)
+    if like is None:
+        rows = reusable(rows)
+    hot = _hot_keys(rows, on) if like is None else _hot_keys(like, on, _COMMON_KEYS)
     return _join(rows, table, on, how, condition, hot)
 
 
@@ -116,27 +180,37 @@ def pair_join(
     Arguments are as for ``lookup``; ``condition_reads`` names the columns of ``right`` that
     ``condition`` uses.
     """
-    if _needs_no_salt(left, right, how):
+    if left.isStreaming or right.isStreaming:
         return _join(left, right, on, how, condition)
-    left, left_hot = _measured(left, on, like)
-    right, right_hot = _measured(right.dropna(subset=list(on)), on)
+    right = right.dropna(subset=list(on))
+    if like is None:
+        left, right = side_by_side(left.sparkSession, computed_once, [left, right])
+    else:
+        right = computed_once(right)
+    left_hot, right_hot = HotKeys.measure_pairs(left if like is None else like, right, on)
     if how == "inner" or not right_hot:
-        return _join(left, right, on, how, condition, left_hot, right_hot)
+        return _join(left, right, on, how, condition, left_hot, right_hot, multiplies=True)
     # No piece of a split right side can tell that a left row has no partner in any other piece.
     partners = right.select(*on, *condition_reads).distinct()
     alone = _join(left, partners, on, "left_anti", condition, left_hot)
-    paired = _join(left, right, on, "inner", condition, left_hot, right_hot)
+    paired = _join(left, right, on, "inner", condition, left_hot, right_hot, multiplies=True)
     return paired.unionByName(alone, allowMissingColumns=True)
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Cut a large table down to the distinct ``keys`` that a later join will ask it for."""
-    return rows if is_small(rows) else lookup(rows, keys, keys.columns, "left_semi")
+    """Cut a large table down to the ``keys`` that a later join will ask it for."""
+    return rows if is_small(rows) or keys.isStreaming else materialize(restrict(rows, keys))
+
+
+def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the ``keys``. For few keys, a large table is only scanned."""
+    sized = keys if is_small(rows) and is_small(keys) else materialize(keys.distinct())
+    return lookup(rows, sized, keys.columns, "left_semi")
 
 
 def distinct_for_join(rows: DataFrame, on: Sequence[str], like: DataFrame) -> DataFrame:
     """Drop repeated rows in the shuffle that a join on ``on`` needs anyway, unless a key is hot."""
-    if is_small(rows) or _hot_keys(like, on):
+    if is_small(rows) or _hot_keys(like, on, _COMMON_KEYS):
         return rows.distinct()
     return rows.repartition(*on).distinct()
 
@@ -147,23 +221,19 @@ def _needs_no_salt(left: DataFrame, right: DataFrame, how: str) -> bool:
     return gets_broadcast(right) or (how == "inner" and gets_broadcast(left))
 
 
-def _measured(
-    rows: DataFrame, on: Sequence[str], like: DataFrame | None = None
-) -> tuple[DataFrame, HotKeys | None]:
-    """The rows, stored if sampling them would repeat a large join, and their hot keys."""
-    if like is None:
-        rows = like = reusable(rows)
-    return rows, _hot_keys(like, on)
+def _hash_of(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(columns)})"
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys | None:
+def _hot_keys(rows: DataFrame, on: Sequence[str], also: Sequence[str] = ()) -> HotKeys | None:
     # A stream cannot be sampled ahead of time; the size of its batches bounds a task instead.
     if rows.isStreaming:
         return None
     columns = tuple(key for key in on if key in rows.columns)
     known = _measurements.setdefault(rows, {})
     if columns not in known:
-        known[columns] = HotKeys.measure(rows, columns)
+        keys = list({columns, *((key,) for key in also if key in rows.columns)} - known.keys())
+        known.update(zip(keys, HotKeys.measure_each(rows, keys), strict=True))
     return known[columns]
 
 
@@ -175,6 +245,7 @@ def _join(
     condition: Column | None,
     left_hot: HotKeys | None = None,
     right_hot: HotKeys | None = None,
+    multiplies: bool = False,
 ) -> DataFrame:
     helpers = []
     if left_hot:
@@ -184,6 +255,9 @@ def _join(
         left, right = right_hot.copy(left, "_right_piece"), right_hot.split(right, "_right_piece")
         helpers.append("_right_piece")
     keys = [*on, *helpers]
+    if multiplies and helpers:
+        # Left to itself Spark goes by the size of the inputs, and would merge the pieces again.
+        left, right = (side.repartition(shuffle_partitions(side), *keys) for side in (left, right))
     if condition is None:
         joined = left.join(right, keys, how)
     else:

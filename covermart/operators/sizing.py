@@ -20,9 +20,12 @@ def gets_broadcast(rows: DataFrame) -> bool:
 
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare ``rows`` for being read more than once: a large join is stored, not repeated."""
-    if rows.isStreaming or is_small(rows) or len(_input_bytes(rows)) == 1:
-        return rows
-    return materialize(rows)
+    return rows if is_small(rows) else computed_once(rows)
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` of any size, unless reading them again is just a scan of one table."""
+    return rows if rows.isStreaming or len(_input_bytes(rows)) == 1 else materialize(rows)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from covermart.functions.dates import whole_months_after
 from covermart.operators.joins import lookup, pair_join
-from covermart.operators.sizing import reusable
+from covermart.operators.sizing import computed_once, reusable
 from covermart.storage.scratch import materialize
+from covermart.threads import side_by_side
 
 
 def join_following(
@@ -20,28 +21,26 @@ def join_following(
     later_date: str,
     days: int,
     how: str = "left",
-    like: DataFrame | None = None,
 ) -> DataFrame:
     """Match each earlier row with the later rows of its key dated 1 to ``days`` days after it.
 
     Time is cut into periods of ``days`` days, and each later row is offered to the two periods
     that its partners can lie in. A row is thus compared with its neighbours in time rather than
-    with the whole history of its key. ``like`` stands in for ``earlier`` as in ``lookup``.
+    with the whole history of its key. A period with many pairs is split over many tasks.
     """
 
     def period(day: str, days_before: int = 0) -> str:
         return f"floor((unix_date({day}) - {days_before}) / {days})"
 
     reach = f"explode(sequence({period(later_date, days)}, {period(later_date, 1)}))"
-    own_period = F.expr(period(earlier_date))
+    earlier, later = side_by_side(earlier.sparkSession, computed_once, [earlier, later])
     return pair_join(
-        earlier.withColumn("_period", own_period),
-        reusable(later).withColumn("_period", F.expr(reach)),
+        earlier.withColumn("_period", F.expr(period(earlier_date))),
+        later.withColumn("_period", F.expr(reach)),
         [key, "_period"],
         how,
         condition=F.expr(f"datediff({later_date}, {earlier_date}) BETWEEN 1 AND {days}"),
         condition_reads=[later_date],
-        like=None if like is None else like.withColumn("_period", own_period),
     ).drop("_period")
 
 
@@ -77,15 +76,28 @@ def join_as_of(rows: DataFrame, events: DataFrame, key: str, day: str, **combine
     column of ``events``. Rows and events are never paired: the days that rows ask about are merged
     into the key's timeline, which is then accumulated once.
     """
+    return _join_combined(rows, events, key, day, "UNBOUNDED PRECEDING AND CURRENT ROW", combine)
+
+
+def join_upcoming(
+    rows: DataFrame, events: DataFrame, key: str, day: str, days: int, **combine: str
+) -> DataFrame:
+    """Like ``join_as_of``, but for the events 1 to ``days`` days after the row's ``day``."""
+    return _join_combined(rows, events, key, day, f"1 FOLLOWING AND {days} FOLLOWING", combine)
+
+
+def _join_combined(
+    rows: DataFrame, events: DataFrame, key: str, day: str, frame: str, combine: dict[str, str]
+) -> DataFrame:
     rows = reusable(rows)
-    so_far = f"OVER (PARTITION BY {key} ORDER BY {day})"
+    in_frame = f"OVER (PARTITION BY {key} ORDER BY unix_date({day}) RANGE BETWEEN {frame})"
     answers = (
         rows.selectExpr(key, day, "true AS _asked")
         .unionByName(events, allowMissingColumns=True)
         .where(f"{key} IS NOT NULL AND {day} IS NOT NULL")
         .groupBy(key, day)
         .agg(*[F.expr(f"{how}({c}) AS {c}") for c, how in {**combine, "_asked": "max"}.items()])
-        .withColumns({c: F.expr(f"{how}({c}) {so_far}") for c, how in combine.items()})
+        .withColumns({c: F.expr(f"{how}({c}) {in_frame}") for c, how in combine.items()})
         .where("_asked")
         .drop("_asked")
     )

@@ -1,15 +1,20 @@
 """Follow-on purchases, as the mart and the report both find and credit them."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covermart.functions.codes import is_digital, is_valid_sale
 from covermart.functions.money import upsell_ape
-from covermart.operators.temporal import join_following
+from covermart.operators.joins import lookup
+from covermart.operators.sizing import computed_once
+from covermart.operators.temporal import join_following, join_upcoming
 from covermart.plans.enrichment import with_owners, with_writing_location
 from covermart.plans.valuation import with_value
 from covermart.rules import UPSELL_DAYS, Valuation
 from covermart.sources.book import Book
+from covermart.threads import side_by_side
 
 _UPSELL_NAMES = {
     "pol_num": "cc_upsell",
@@ -31,21 +36,68 @@ def upsell_candidates(book: Book, valuation: Valuation, active_owners_only: bool
     )
 
 
-def with_upsells(
-    anchors: DataFrame,
-    candidates: DataFrame,
-    days: int = UPSELL_DAYS,
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """Repeat each digital sale once per candidate of its buyer issued 1 to ``days`` days later.
+@dataclass(frozen=True)
+class FollowOns:
+    """Digital sales and their buyers' other purchases, before they are paired.
 
-    A sale without one stays, with amounts of 0. An upsell counts in full for every sale that it
-    follows, so the amounts of the result do not add up across rows.
+    A firm with many policies of both kinds has a huge number of pairs. Only ``pairs`` lists them;
+    the other views answer questions about them with work linear in the policies.
     """
-    upsells = candidates.drop("agt_code").withColumnsRenamed(_UPSELL_NAMES)
-    paired = join_following(
-        anchors, upsells, "cli_num", "pol_iss_dt", "iss_dt_upsell", days, like=like
-    )
-    return paired.withColumns(
-        {amount: F.expr(f"coalesce({amount}, 0)") for amount in ("ape_upsell", "nbv_upsell")}
-    )
+
+    sales: DataFrame
+    upsells: DataFrame
+
+    @classmethod
+    def of(cls, anchors: DataFrame, candidates: DataFrame) -> "FollowOns":
+        """Compute both sides once, as every view reads them more than once."""
+        upsells = candidates.drop("agt_code").withColumnsRenamed(_UPSELL_NAMES)
+        return cls(*side_by_side(anchors.sparkSession, computed_once, [anchors, upsells]))
+
+    def pairs(self) -> DataFrame:
+        """Repeat each sale once per purchase of its buyer that falls in its upsell window.
+
+        A sale without one stays, with amounts of 0. An upsell counts in full for every sale that it
+        follows, so the amounts of the result do not add up across rows.
+        """
+        paired = join_following(
+            self.sales, self.upsells, "cli_num", "pol_iss_dt", "iss_dt_upsell", UPSELL_DAYS
+        )
+        return paired.withColumns(
+            {amount: F.expr(f"coalesce({amount}, 0)") for amount in ("ape_upsell", "nbv_upsell")}
+        )
+
+    def counted_sales(self) -> DataFrame:
+        """Each sale with its number of ``upsells``, and the ``copies`` of it among the pairs."""
+        events = self.upsells.selectExpr("cli_num", "iss_dt_upsell AS pol_iss_dt", "1 AS upsells")
+        return (
+            join_upcoming(self.sales, events, "cli_num", "pol_iss_dt", UPSELL_DAYS, upsells="sum")
+            .fillna({"upsells": 0})
+            .withColumn("copies", F.expr("greatest(upsells, 1)"))
+        )
+
+    def credited_upsells(self, *groups: str) -> DataFrame:
+        """Each upsell once per ``sale_month`` and combination of ``groups`` of the sales it follows.
+
+        ``waits`` says how many such ``sales`` lie how many ``days`` before it.
+        """
+        sale_days = (
+            self.sales.groupBy("cli_num", "pol_iss_dt", *groups)
+            .count()
+            .groupBy("cli_num", F.expr("last_day(pol_iss_dt) AS sale_month"), *groups)
+            .agg(F.expr("collect_list(struct(pol_iss_dt, count)) AS sold"))
+        )
+        months = (
+            f"transform(sequence(trunc(iss_dt_upsell - {UPSELL_DAYS}, 'MM'), iss_dt_upsell - 1,"
+            " INTERVAL 1 MONTH), month -> last_day(month))"
+        )
+        waits = (
+            "filter(transform(sold, day -> struct(datediff(iss_dt_upsell, day.pol_iss_dt) AS days,"
+            f" day.count AS sales)), wait -> wait.days BETWEEN 1 AND {UPSELL_DAYS})"
+        )
+        offered = self.upsells.withColumn("sale_month", F.expr(f"explode({months})"))
+        return (
+            lookup(offered, sale_days, ["cli_num", "sale_month"], "inner")
+            .withColumn("waits", F.expr(waits))
+            .where("size(waits) > 0")
+            .drop("sold")
+        )

@@ -14,12 +14,60 @@ from covermart.functions.dates import in_recent_years
 from covermart.functions.money import MONEY
 from covermart.functions.segments import new_customer_flag
 from covermart.operators.joins import lookup
-from covermart.operators.sizing import reusable
 from covermart.plans import customers, enrichment
-from covermart.plans.follow_on import upsell_candidates, with_upsells
+from covermart.plans.follow_on import FollowOns, upsell_candidates
 from covermart.plans.valuation import with_value
 from covermart.rules import CLOSING_DATE, MART_ANCHOR, MART_UPSELL, MART_YEARS_BACK
 from covermart.sources.book import Book
+from covermart.threads import side_by_side
+
+COLUMNS = (
+    "source",
+    "api_import_time",
+    "cli_num",
+    "gender",
+    "age_curr",
+    "vip_cat",
+    "city",
+    "tenure",
+    "tot_ape",
+    "agent_ind",
+    "pol_num",
+    "agent_code",
+    "agent_tier",
+    "agent_location_code",
+    "batch_trxn_dt",
+    "batch_trxn_amt",
+    "nbv",
+    "marketplace_order_id",
+    "plan_code",
+    "vers_num",
+    "pol_iss_dt",
+    "policy_effective_date",
+    "policy_status_code",
+    "case_status",
+    "agent_code_level_6",
+    "agent_name_level_6",
+    "case_count",
+    "reporting_date",
+    "no_pols",
+    "cc_upsell",
+    "cc_plancode",
+    "cc_productgroup",
+    "iss_dt_upsell",
+    "ape_upsell",
+    "new_ind",
+    "nbv_upsell",
+)
+_SHOWN_AS = {
+    "sex_code": "gender",
+    "cur_age": "age_curr",
+    "agt_code": "agent_code",
+    "plan_code_base": "plan_code",
+    "vers_num_base": "vers_num",
+    "pol_eff_dt": "policy_effective_date",
+    "pol_stat_cd": "policy_status_code",
+}
 
 
 def anchors(book: Book, run_date: date) -> DataFrame:
@@ -28,7 +76,10 @@ def anchors(book: Book, run_date: date) -> DataFrame:
     The amount shown is the annual premium, while the value rests on the feed's amount, so a policy
     that the feed lacks has no value.
     """
-    book = enrichment.recent_part(book, run_date, MART_YEARS_BACK)
+    return _anchors_among(enrichment.recent_part(book, run_date, MART_YEARS_BACK))
+
+
+def _anchors_among(book: Book) -> DataFrame:
     return (
         book.policies.where(in_digital_family())
         .transform(enrichment.with_owners, book, active_only=False)
@@ -87,8 +138,8 @@ STAGES: Mapping[str, Callable[[Book, date], DataFrame]] = {
 }
 
 
-def assemble(book: Book, stages: Mapping[str, DataFrame], run_date: date) -> DataFrame:
-    """Join the five stages, lazy or stored, into the mart. Buyers must be known customers.
+def follow_ons_of_stages(book: Book, stages: Mapping[str, DataFrame], run_date: date) -> FollowOns:
+    """The mart's sales and upsells from its five stages, lazy or stored. Buyers must be known.
 
     Everything known about a client is gathered first, so that the sales, of which one corporate
     client may own a large share, go through one join for it rather than four, and before
@@ -100,59 +151,34 @@ def assemble(book: Book, stages: Mapping[str, DataFrame], run_date: date) -> Dat
         .join(first, "cli_num", "left")
         .transform(customers.with_agent_flag, stages["agent_customers"])
     )
-    sales = reusable(stages["mart_anchors"])
-    can_follow = in_recent_years("pol_iss_dt", run_date, MART_YEARS_BACK)
-    return (
-        lookup(sales, profiles, ["cli_num"], "inner")
-        .transform(with_upsells, stages["mart_upsell_candidates"].where(can_follow), like=sales)
+    sales = (
+        lookup(stages["mart_anchors"], profiles, ["cli_num"], "inner")
         .withColumn("new_ind", new_customer_flag("pol_iss_dt"))
-        .selectExpr(
-            "source",
-            "api_import_time",
-            "cli_num",
-            "sex_code AS gender",
-            "cur_age AS age_curr",
-            "vip_cat",
-            "city",
-            "tenure",
-            "tot_ape",
-            "agent_ind",
-            "pol_num",
-            "agt_code AS agent_code",
-            "agent_tier",
-            "agent_location_code",
-            "batch_trxn_dt",
-            "batch_trxn_amt",
-            "nbv",
-            "marketplace_order_id",
-            "plan_code_base AS plan_code",
-            "vers_num_base AS vers_num",
-            "pol_iss_dt",
-            "pol_eff_dt AS policy_effective_date",
-            "pol_stat_cd AS policy_status_code",
-            "case_status",
-            "agent_code_level_6",
-            "agent_name_level_6",
-            "case_count",
-            "reporting_date",
-            "no_pols",
-            "cc_upsell",
-            "cc_plancode",
-            "cc_productgroup",
-            "iss_dt_upsell",
-            "ape_upsell",
-            "new_ind",
-            "nbv_upsell",
-        )
+        .withColumnsRenamed(_SHOWN_AS)
+    )
+    can_follow = in_recent_years("pol_iss_dt", run_date, MART_YEARS_BACK)
+    return FollowOns.of(
+        sales.select([column for column in COLUMNS if column in sales.columns]),
+        stages["mart_upsell_candidates"].where(can_follow),
     )
 
 
+def follow_ons(book: Book, run_date: date) -> FollowOns:
+    """The mart's sales and upsells, straight from the sources."""
+    book = enrichment.recent_part(book, run_date, MART_YEARS_BACK)
+    lazy = {**STAGES, "mart_anchors": lambda recent, _: _anchors_among(recent)}
+    built = side_by_side(book.spark, lambda stage: stage(book, run_date), lazy.values())
+    return follow_ons_of_stages(book, dict(zip(lazy, built, strict=True)), run_date)
+
+
+def assemble(book: Book, stages: Mapping[str, DataFrame], run_date: date) -> DataFrame:
+    """Join the five stages, lazy or stored, into the mart."""
+    return follow_ons_of_stages(book, stages, run_date).pairs().select(*COLUMNS)
+
+
 def build_mart(book: Book, run_date: date | None = None) -> DataFrame:
     """The mart straight from the sources, as of ``run_date`` (default today)."""
-    run_date = run_date or date.today()
-    book = enrichment.recent_part(book, run_date, MART_YEARS_BACK)
-    stages = {name: stage(book, run_date) for name, stage in STAGES.items()}
-    return assemble(book, stages, run_date)
+    return follow_ons(book, run_date or date.today()).pairs().select(*COLUMNS)
 
 
 def control_totals(mart: DataFrame) -> DataFrame:

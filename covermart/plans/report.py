@@ -7,15 +7,53 @@ from pyspark.sql import DataFrame, SparkSession
 from covermart.functions.codes import is_digital, is_valid_sale
 from covermart.plans import enrichment
 from covermart.plans.customers import with_new_customer_flag
-from covermart.plans.follow_on import upsell_candidates, with_upsells
+from covermart.plans.follow_on import FollowOns, upsell_candidates
 from covermart.plans.valuation import with_value
 from covermart.rules import CLOSING_DATE, REPORT_ANCHOR, REPORT_UPSELL, REPORT_YEARS_BACK
 from covermart.sources.book import Book
 
+COLUMNS = (
+    "source",
+    "api_import_time",
+    "cli_num",
+    "pol_num",
+    "agent_code",
+    "agent_tier",
+    "agent_location_code",
+    "batch_trxn_dt",
+    "batch_trxn_amt",
+    "marketplace_order_id",
+    "plan_code",
+    "vers_num",
+    "pol_iss_dt",
+    "policy_effective_date",
+    "policy_status_code",
+    "case_status",
+    "agent_code_level_6",
+    "case_count",
+    "reporting_date",
+    "cc_upsell",
+    "iss_dt_upsell",
+    "ape_upsell",
+    "new_ind",
+    "nbv",
+    "nbv_upsell",
+)
+_SHOWN_AS = {
+    "agt_code": "agent_code",
+    "plan_code_base": "plan_code",
+    "vers_num_base": "vers_num",
+    "pol_eff_dt": "policy_effective_date",
+    "pol_stat_cd": "policy_status_code",
+}
+
 
 def anchors(book: Book, run_date: date) -> DataFrame:
     """Valid recent digital policies under active owners, located and dated as the feed has it."""
-    book = enrichment.recent_part(book, run_date, REPORT_YEARS_BACK)
+    return _anchors_among(enrichment.recent_part(book, run_date, REPORT_YEARS_BACK))
+
+
+def _anchors_among(book: Book) -> DataFrame:
     return (
         book.policies.where(is_digital() & is_valid_sale())
         .transform(enrichment.with_owners, book, active_only=True)
@@ -56,41 +94,19 @@ def candidates(book: Book) -> DataFrame:
     )
 
 
-def build_report(book: Book, run_date: date | None = None) -> DataFrame:
-    """The report as of ``run_date`` (default today): one row per digital sale and upsell.
+def follow_ons(book: Book, run_date: date) -> FollowOns:
+    """The report's sales and upsells.
 
     Policies older than the earliest possible sale cannot follow one, so they are never valued.
     """
-    run_date = run_date or date.today()
-    sales = with_new_customer_flag(anchors(book, run_date), book, "pol_iss_dt")
     recent = enrichment.recent_part(book, run_date, REPORT_YEARS_BACK)
-    return with_upsells(sales, candidates(recent)).selectExpr(
-        "source",
-        "api_import_time",
-        "cli_num",
-        "pol_num",
-        "agt_code AS agent_code",
-        "agent_tier",
-        "agent_location_code",
-        "batch_trxn_dt",
-        "batch_trxn_amt",
-        "marketplace_order_id",
-        "plan_code_base AS plan_code",
-        "vers_num_base AS vers_num",
-        "pol_iss_dt",
-        "pol_eff_dt AS policy_effective_date",
-        "pol_stat_cd AS policy_status_code",
-        "case_status",
-        "agent_code_level_6",
-        "case_count",
-        "reporting_date",
-        "cc_upsell",
-        "iss_dt_upsell",
-        "ape_upsell",
-        "new_ind",
-        "nbv",
-        "nbv_upsell",
-    )
+    sales = with_new_customer_flag(_anchors_among(recent), book, "pol_iss_dt")
+    return FollowOns.of(sales.withColumnsRenamed(_SHOWN_AS), candidates(recent))
+
+
+def build_report(book: Book, run_date: date | None = None) -> DataFrame:
+    """The report as of ``run_date`` (default today): one row per digital sale and upsell."""
+    return follow_ons(book, run_date or date.today()).pairs().select(*COLUMNS)
 
 
 def report_anchors(spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE) -> DataFrame:

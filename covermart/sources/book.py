@@ -7,7 +7,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from covermart.sources.schemas import SCHEMAS, SchemaMismatch, schema_faults
+from covermart.sources.binding import bind
+from covermart.sources.schemas import ALL_SCHEMAS, SCHEMAS, SchemaMismatch, schema_faults
 from covermart.threads import side_by_side
 
 Reader = Callable[[str], DataFrame]
@@ -18,7 +19,7 @@ def _source(name: str) -> property:
 
 
 class Book:
-    """The eleven sources as DataFrames with their declared columns, each opened on first use.
+    """The sources as DataFrames with their declared columns, each opened on first use.
 
     Args:
         spark: The session that reads them.
@@ -37,33 +38,49 @@ class Book:
     margin_history = _source("margin_history")
     plan_map = _source("plan_map")
     locations = _source("locations")
+    policy_status_history = _source("policy_status_history")
+    owner_link_changes = _source("owner_link_changes")
+    partner_costs = _source("partner_costs")
+    margin_revisions = _source("margin_revisions")
 
     def __init__(self, spark: SparkSession, declared: Reader, as_stored: Reader):
         self.spark = spark
         self.table = cache(declared)
-        self._as_stored = as_stored
+        self._as_stored = cache(as_stored)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Book:
         """Read each source from ``<folder>/<source>.parquet``, a file or a folder of files."""
         return cls(
             spark,
-            lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"),
+            lambda name: spark.read.schema(ALL_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"),
             lambda name: spark.read.parquet(f"{folder}/{name}.parquet"),
         )
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, tables: Mapping[str, str]) -> Book:
-        """Read each source from the ``database.table`` that ``tables`` names for it."""
-        return cls(
-            spark,
-            lambda name: spark.table(tables[name]).select(SCHEMAS[name].names).to(SCHEMAS[name]),
-            lambda name: spark.table(tables[name]),
-        )
+    def from_catalog(
+        cls,
+        spark: SparkSession,
+        tables: Mapping[str, str],
+        columns: Mapping[str, Mapping[str, str]] | None = None,
+    ) -> Book:
+        """Read each source from the ``database.table`` that ``tables`` names for it.
+
+        ``columns`` gives, per source, the stored names of declared columns that are called
+        otherwise. Values are converted to their declared types as ``bind`` describes.
+        """
+
+        @cache
+        def bound(name: str) -> DataFrame:
+            if name not in tables:
+                raise SchemaMismatch(f"No table is named for the source {name}")
+            return bind(spark, name, tables[name], (columns or {}).get(name, {}))
+
+        return cls(spark, bound, bound)
 
     def replace(self, **tables: DataFrame) -> Book:
         """The same book with some sources swapped, for instance for one batch of a stream."""
-        if unknown := tables.keys() - SCHEMAS.keys():
+        if unknown := tables.keys() - ALL_SCHEMAS.keys():
             raise ValueError(f"Not source tables: {', '.join(sorted(unknown))}")
 
         def swapped(read: Reader) -> Reader:
@@ -71,14 +88,16 @@ class Book:
 
         return Book(self.spark, swapped(self.table), swapped(self._as_stored))
 
-    def check_schemas(self) -> None:
+    def check_schemas(self, *sources: str) -> None:
         """Raise ``SchemaMismatch``, naming each declared column that is missing or mistyped.
 
-        Parquet reads a missing column as nulls, so without this check a renamed column would
-        blank part of the results instead of failing.
+        By default the mart's eleven sources are checked. Parquet reads a missing column as nulls,
+        so without this check a renamed column would blank part of the results instead of failing.
         """
         faults = side_by_side(
-            self.spark, lambda name: schema_faults(name, self._as_stored(name).schema), SCHEMAS
+            self.spark,
+            lambda name: schema_faults(name, self._as_stored(name).schema),
+            sources or SCHEMAS,
         )
         if any(faults):
             raise SchemaMismatch("; ".join(fault for table in faults for fault in table))

@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -17,6 +18,7 @@ _TEXT = StringType()
 _DATE = DateType()
 _TIME = TimestampNTZType()
 _INT = IntegerType()
+_ID = LongType()
 _MONEY = DecimalType(18, 2)
 _MARGINS = dict.fromkeys(MARGIN_COLUMNS, DecimalType(16, 14))
 
@@ -69,6 +71,23 @@ SCHEMAS = {
     "locations": _schema(loc_cd=_TEXT, rh_code=_TEXT, rh_name=_TEXT),
 }
 
+# Sources that only some analyses read. The mart and the report run without them.
+FURTHER_SCHEMAS = {
+    "policy_status_history": _schema(
+        pol_num=_TEXT, pol_stat_cd=_TEXT, change_dt=_DATE, recorded_at=_TIME
+    ),
+    "owner_link_changes": _schema(
+        change_id=_ID, pol_num=_TEXT, cli_num=_TEXT, rec_status=_TEXT, recorded_at=_TIME
+    ),
+    "partner_costs": _schema(
+        entry_id=_ID, source=_TEXT, cost_dt=_DATE, cost_type=_TEXT, amount=_MONEY
+    ),
+    "margin_revisions": _schema(
+        revision_id=_ID, published_dt=_DATE, plan_code=_TEXT, effective_qtr=_TEXT, **_MARGINS
+    ),
+}
+ALL_SCHEMAS = SCHEMAS | FURTHER_SCHEMAS
+
 
 class SchemaMismatch(ValueError):
     """A stored source lacks a declared column or holds it with another type."""
@@ -77,7 +96,7 @@ class SchemaMismatch(ValueError):
 def schema_faults(table: str, stored: StructType) -> list[str]:
     """Describe each declared column of ``table`` that ``stored`` gets wrong. Extras are fine."""
     found = {field.name.lower(): field.dataType.simpleString() for field in stored}
-    declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[table]}
+    declared = {field.name: field.dataType.simpleString() for field in ALL_SCHEMAS[table]}
     return [
         f"{table}.{column} is {found.get(column, 'missing')}, expected {kind}"
         for column, kind in declared.items()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from covermart.sources.schemas import SCHEMAS
+from covermart.sources.schemas import ALL_SCHEMAS
 
 
 def read_stream(
@@ -12,5 +12,5 @@ def read_stream(
 
     ``batch_bytes`` caps the size of one batch, so that a backlog is worked off in even steps.
     """
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(ALL_SCHEMAS[table])
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)

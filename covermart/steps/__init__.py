@@ -1,5 +1,6 @@
 """The single steps of the mart and the report, each run on its own over the whole book.
 
-They are for tracing a figure on the dashboard back to the filter, join or formula that caused it,
-and call the same code as the finished datasets.
+They are for tracing a figure on the dashboard back to the filter, join or formula that caused it.
+Most call the same code as the finished datasets. Plan families and the ages of rates instead show
+in plain form what the datasets test by prefix and by expiry date.
 """

@@ -7,7 +7,7 @@ from covermart.functions.codes import is_digital
 from covermart.operators.joins import lookup
 from covermart.operators.temporal import join_following
 from covermart.plans import customers, enrichment, report
-from covermart.plans.follow_on import with_upsells
+from covermart.plans.follow_on import FollowOns
 from covermart.plans.purchases import valid_sales
 from covermart.rules import MARGIN_ROUTES, MART_UPSELL, UPSELL_DAYS
 from covermart.sources.book import Book
@@ -127,7 +127,7 @@ def following_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def credited_upsells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digital policies of any date with the upsell amounts that the report would credit them."""
     book = Book.from_folder(spark, data_dir)
-    return with_upsells(_digital_sales(book), report.candidates(book))
+    return FollowOns.of(_digital_sales(book), report.candidates(book)).pairs()
 
 
 def _digital_sales(book: Book) -> DataFrame:

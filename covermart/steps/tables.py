@@ -1,9 +1,8 @@
-"""Reading from and writing to the catalog, each in a scratch database."""
+"""Reading sources and stored stages from the catalog, each in a scratch database."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from covermart.jobs.mart import Refresh
-from covermart.plans.customers import customers_who_are_agents, holdings
 from covermart.plans.enrichment import with_writing_location
 from covermart.sources.book import Book
 from covermart.sources.schemas import SCHEMAS
@@ -28,20 +27,3 @@ def stored_owner_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     Refresh.begin(Book.from_folder(spark, data_dir), database).store_stages(stages)
     first, held = map(database.read, stages)
     return first.join(held, "po_num", "left")
-
-
-def overwritten_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdings, written over a table that was declared beforehand in its own column order."""
-    database = Database.scratch(spark)
-    columns = "po_num string, tot_ape decimal(28,2), no_pols bigint"
-    spark.sql(f"CREATE TABLE {database.name}.customer_holdings ({columns}) USING parquet")
-    database.replace("customer_holdings", holdings(Book.from_folder(spark, data_dir)))
-    return database.read("customer_holdings")
-
-
-def recreated_agent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers who are agents, in a table dropped and created with its query's schema."""
-    database = Database.scratch(spark)
-    database.drop("agent_customers")
-    database.replace("agent_customers", customers_who_are_agents(Book.from_folder(spark, data_dir)))
-    return database.read("agent_customers")

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from covermart.operators.joins import restrict
 from covermart.storage.scratch import hadoop_path
 
+_MOST_CHECKS_PER_SNAPSHOT = 8
+
 
 class BatchLog:
     """An append-only table. Readers see only the batches that were written completely."""
@@ -21,14 +24,23 @@ class BatchLog:
         self._spark = spark
         self._folder = folder
         self._schema = schema
+        self._made: set[int] = set()
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch and return them as stored."""
         folder = self._batch_folder(batch_id)
         marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         marked.mode("overwrite").parquet(folder)
+        self._made.add(batch_id)
         return self._spark.read.schema(self._schema).parquet(folder)
 
+    def discard_own(self, before: int) -> None:
+        """Remove the batches below ``before`` that this object wrote; those of other runs stay."""
+        for batch_id in [number for number in self._made if number < before]:
+            storage, folder = hadoop_path(self._spark, self._batch_folder(batch_id))
+            storage.delete(folder, True)
+            self._made.remove(batch_id)
+
     def batch_ids(self, before: float = math.inf) -> list[int]:
         """The numbers of the complete batches below ``before``, in order."""
         storage, pattern = hadoop_path(self._spark, f"{self._folder}/batch=*/_SUCCESS")
@@ -64,8 +76,8 @@ class KeyedTable:
 
     An upsert stores only the changed rows, so its cost follows the batch and not the table.
     Readers take each key's newest row. Once the changes outweigh the last snapshot of the whole
-    table a new one is written, so snapshots never cost more than a multiple of the changes. Older
-    folders are no longer read and can be removed.
+    table, or have become very many, a new one is written. The folders of this run that the previous
+    snapshot covers are then removed, so a job that runs without end keeps a bounded number.
 
     Args:
         keep: A condition on the newest row; a key that fails it is withdrawn from the table.
@@ -92,13 +104,23 @@ class KeyedTable:
         """Insert or replace the rows, which have one row per key."""
         self._changes.append(rows, batch_id)
         if (batch_id + 1) % self._compact_after == 0:
-            snapshot, changes = self._parts(before=batch_id + 1)
-            if self._changes.stored_bytes(changes) > self._snapshots.stored_bytes(snapshot):
-                self._snapshots.append(self._newest(snapshot, changes), batch_id)
+            self._compact(batch_id)
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it stands, or as it stood before batch number ``before``."""
-        return self._newest(*self._parts(before))
+    def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before batch number ``before``.
+
+        ``among`` lists values of some key columns; only their rows are shuffled and returned.
+        """
+        return self._newest(*self._parts(before), among)
+
+    def _compact(self, batch_id: int) -> None:
+        snapshot, changes = self._parts(before=batch_id + 1)
+        crowded = len(changes) >= _MOST_CHECKS_PER_SNAPSHOT * self._compact_after
+        if crowded or self._changes.stored_bytes(changes) > self._snapshots.stored_bytes(snapshot):
+            self._snapshots.append(self._newest(snapshot, changes), batch_id)
+            if snapshot:
+                self._snapshots.discard_own(before=snapshot[0])
+                self._changes.discard_own(before=snapshot[0] + 1)
 
     def _parts(self, before: float) -> tuple[list[int], list[int]]:
         """The number of the last snapshot, if there is one, and those of the changes since."""
@@ -106,10 +128,14 @@ class KeyedTable:
         covered = max(snapshot, default=-1)
         return snapshot, [number for number in self._changes.batch_ids(before) if number > covered]
 
-    def _newest(self, snapshot: list[int], changes: list[int]) -> DataFrame:
+    def _newest(
+        self, snapshot: list[int], changes: list[int], among: DataFrame | None = None
+    ) -> DataFrame:
         versions = self._changes.read_batches(changes)
         if snapshot:
             versions = versions.unionByName(self._snapshots.read_batches(snapshot))
+        if among is not None and (snapshot or changes):
+            versions = restrict(versions, among)
         values = ", ".join(column for column in self._columns if column not in self._keys)
         return (
             versions.groupBy(*self._keys)

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import json
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from covermart.storage.monthly import MonthlyLayout
-from covermart.storage.scratch import scratch_folder, scratch_name
+from covermart.storage.notes import Notes
+from covermart.storage.scratch import materialize, scratch_folder, scratch_name
 
 
 class Database:
     """A database of Spark's catalog, created at ``location`` if it does not exist yet.
 
-    Each table made here alternates between two folders. New rows go to the idle one, and a single
-    catalog update then points the table at it, so a failed write leaves the old rows in place.
+    Each table alternates between two folders. New rows go to the idle one, and a single update then
+    points the table at it, so a failed write leaves the old rows in place. Which folder is live and
+    how far a job has come are noted in the database's own folder, so a new process can carry on
+    from that alone, even if its catalog is empty.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
@@ -25,6 +27,11 @@ class Database:
         placed = " LOCATION :location" if location else ""
         self._sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name){placed}", location=location)
         self.location = spark.catalog.getDatabase(name).locationUri
+        self._notes = Notes(spark, f"{self.location}/_notes")
+        self._table_notes = Notes(spark, f"{self.location}/_notes/tables")
+        for table in self._table_notes.subjects():
+            if self.manages(table):
+                self._publish(table)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
@@ -43,24 +50,21 @@ class Database:
         """Replace all rows of the table, creating it if it is missing.
 
         An existing table keeps its column order and types; columns are matched by name. One that
-        was defined elsewhere keeps its format and place too, and so is overwritten in place.
+        was defined elsewhere keeps its format too.
         """
-        if not self.exists(table):
-            first, _ = self._folders(table)
-            _write(rows, first, layout)
-            self.register(table, first, rows.schema)
-            return
-        rows = _conform(rows, self.read(table).schema, table)
-        if self.manages(table):
-            (idle,) = set(self._folders(table)) - {self.folder(table)}
-            _write(rows, idle, layout)
-            self._sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", table, folder=idle)
-        else:
-            rows.write.insertInto(f"{self.name}.{table}", overwrite=True)
+        if self.exists(table):
+            rows = _conform(rows, self.read(table).schema, table)
+            if not self.manages(table):
+                self._replace_foreign(table, rows)
+                return
+        side = "b" if self.note("side", table) == "a" else "a"
+        _write(rows, self._side_folder(table, side), layout)
+        self.set_notes(table, side=side, schema=rows.schema.json())
+        self._publish(table)
 
     def manages(self, table: str) -> bool:
-        """Whether an existing table was created by ``replace`` rather than defined elsewhere."""
-        return self.folder(table) in self._folders(table)
+        """Whether a table was created by ``replace`` rather than defined elsewhere."""
+        return bool(self.note("side", table))
 
     def register(self, table: str, folder: str, schema: StructType) -> None:
         """List the Parquet files under ``folder`` as a table, without copying them."""
@@ -73,6 +77,7 @@ class Database:
 
     def drop(self, table: str) -> None:
         """Drop the table if it exists."""
+        self._table_notes.write(table, {})
         self._sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", table)
 
     def folder(self, table: str) -> str:
@@ -81,21 +86,47 @@ class Database:
 
     def note(self, key: str, table: str | None = None) -> str:
         """A value that ``set_notes`` left on a table, or on the database; empty if none."""
-        if table is None:
-            described = dict(self._sql("DESCRIBE DATABASE EXTENDED IDENTIFIER(:name)").collect())
-            notes = dict(re.findall(r"\(([^(),]+),([^()]*)\)", described.get("Properties", "")))
+        notes = self._table_notes if table else self._notes
+        return notes.read(table or "database").get(key, "")
+
+    def set_notes(self, table: str | None = None, **values: str) -> None:
+        """Record job progress for a table, or for the database, in one update."""
+        notes, subject = (self._table_notes, table) if table else (self._notes, "database")
+        notes.write(subject, notes.read(subject) | values)
+
+    def _side_folder(self, table: str, side: str) -> str:
+        return f"{self.location}/{table}.{side}"
+
+    def _publish(self, table: str) -> None:
+        """Make the catalog show the folder that is noted as live."""
+        notes = self._table_notes.read(table)
+        folder = self._side_folder(table, notes["side"])
+        if self.exists(table):
+            self._point(table, folder)
         else:
-            notes = self._describe(table).get("table_properties", {}) if self.exists(table) else {}
-        return notes.get(f"covermart.{key}", "")
+            self.register(table, folder, StructType.fromJson(json.loads(notes["schema"])))
 
-    def set_notes(self, table: str | None = None, **notes: str) -> None:
-        """Record job progress as properties of a table, or of the database, in one update."""
-        pairs = ", ".join(f"'covermart.{key}' = :{key}" for key in notes)
-        kind, properties = ("TABLE", "TBLPROPERTIES") if table else ("DATABASE", "DBPROPERTIES")
-        self._sql(f"ALTER {kind} IDENTIFIER(:name) SET {properties} ({pairs})", table, **notes)
+    def _point(self, table: str, folder: str) -> None:
+        self._sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", table, folder=folder)
 
-    def _folders(self, table: str) -> tuple[str, str]:
-        return f"{self.location}/{table}.a", f"{self.location}/{table}.b"
+    def _replace_foreign(self, table: str, rows: DataFrame) -> None:
+        """Fill a twin of the table in the idle folder, then point the table there.
+
+        The catalog cannot switch all partitions of a table at once. A partitioned one is thus
+        overwritten in place, but only after its new rows have been computed and stored in full.
+        """
+        if "partition_columns" in self._describe(table):
+            materialize(rows).write.insertInto(f"{self.name}.{table}", overwrite=True)
+            return
+        idle = self._side_folder(table, "b" if self.folder(table).endswith(".a") else "a")
+        twin = scratch_name()
+        twin_name, own_name = (_quoted(self.name, name) for name in (twin, table))
+        self._sql(f"CREATE TABLE {twin_name} LIKE {own_name} LOCATION :folder", folder=idle)
+        try:
+            rows.write.insertInto(f"{self.name}.{twin}", overwrite=True)
+        finally:
+            self._sql("DROP TABLE IDENTIFIER(:name)", twin)
+        self._point(table, idle)
 
     def _describe(self, table: str) -> dict:
         (description,) = self._sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", table).first()
@@ -107,6 +138,10 @@ class Database:
         return self.spark.sql(statement, {"name": name, **values})
 
 
+def _quoted(*names: str) -> str:
+    return ".".join(f"`{name.replace('`', '``')}`" for name in names)
+
+
 def _write(rows: DataFrame, folder: str, layout: MonthlyLayout | None) -> None:
     if layout:
         layout.write(rows, folder)

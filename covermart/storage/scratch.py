@@ -5,6 +5,9 @@ Only a local session, whose tasks all run on one machine, may leave that setting
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -12,6 +15,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _RUN = f"covermart_{uuid4().hex}"
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived_folders")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,10 +35,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     columnar file to prune.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
+    _short_lived.get([]).append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever ``materialize`` stores within the block, such as one batch of a stream."""
+    token = _short_lived.set(folders := [])
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for storage, folder in (hadoop_path(spark, folder) for folder in folders):
+            storage.delete(folder, True)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove this run's scratch databases and folder; DataFrames that read them stop working."""
     for database in spark.catalog.listDatabases(f"{_RUN}_*"):

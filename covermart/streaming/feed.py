@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.functions.money import total
-from covermart.operators.joins import lookup
+from covermart.operators.joins import lookup, prefilter
 from covermart.operators.sizing import reusable
 from covermart.plans.enrichment import feed_rows, with_writing_location
 from covermart.plans.valuation import with_value
 from covermart.rules import MART_ANCHOR
 from covermart.sources.book import Book
 from covermart.storage.batches import BatchLog, KeyedTable
+from covermart.storage.scratch import materialize
 from covermart.streaming.job import StreamJob, backfill
 
 
@@ -30,7 +31,10 @@ def latest_submissions(book: Book, output: str) -> StreamJob:
 
 
 def daily_totals(book: Book, output: str) -> StreamJob:
-    """Keep rows, cases and amounts per payment day and source, counting resent rows once."""
+    """Keep rows, cases and amounts per payment day and source, counting resent rows once.
+
+    The digests of the rows counted so far are stored by batch. A new batch scans them for its own.
+    """
     keys = ["batch_trxn_dt", "source"]
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -39,53 +43,42 @@ def daily_totals(book: Book, output: str) -> StreamJob:
             F.expr("sum(cases) AS cases"),
             total("amount").alias("amount"),
             F.expr("max(last_import) AS last_import"),
-            F.expr("bool_or(changed) AS changed"),
         )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        so_far = table.read(before=batch_id).withColumn("changed", F.lit(False))
-        table.upsert(add_up(batch.unionByName(so_far)).where("changed").drop("changed"), batch_id)
-
-    paid = book.submissions.where("batch_trxn_dt IS NOT NULL")
-    additions = first_arrivals(
-        paid, [*keys, "case_count", "batch_trxn_amt", "api_import_time"]
-    ).selectExpr(
+        arrived = materialize(batch.distinct())
+        resent = counted.read(before=batch_id, among=arrived.select("digest"))
+        new = materialize(arrived.join(resent, "digest", "left_anti"))
+        counted.upsert(new.select("digest"), batch_id)
+        so_far = table.read(before=batch_id, among=new.select("batch_trxn_dt"))
+        table.upsert(add_up(new.drop("digest").unionByName(so_far)), batch_id)
+
+    as_text = ", ".join(f"string({column})" for column in book.submissions.columns)
+    additions = book.submissions.where("batch_trxn_dt IS NOT NULL").selectExpr(
+        f"unhex(sha2(to_json(array({as_text})), 256)) AS digest",
         *keys,
         "1L AS feed_rows",
         "nvl(case_count, 1L) AS cases",
         "batch_trxn_amt AS amount",
         "api_import_time AS last_import",
-        "true AS changed",
     )
-    schema = add_up(additions).drop("changed").schema
     folder = f"{output}/daily_totals"
-    table = KeyedTable(book.spark, folder, schema, keys)
+    digests = additions.select("digest")
+    counted = KeyedTable(book.spark, f"{folder}/counted", digests.schema, ["digest"])
+    table = KeyedTable(book.spark, folder, add_up(additions).schema, keys)
     return StreamJob(folder, additions, store, table.read)
 
 
-def first_arrivals(stream: DataFrame, columns: list[str]) -> DataFrame:
-    """Pass on ``columns`` of each distinct row of the stream once, in the batch that first has it.
+def value_feed(book: Book) -> DataFrame:
+    """Value each feed row as the mart would; one without a known policy is kept, unvalued.
 
-    ``dropDuplicates`` would send every copy of a row to one task; an aggregate merges the copies
-    before the shuffle. The current time is fixed per batch, so a row is new exactly if all its
-    copies so far carry the same one. State holds a digest in place of the row's other columns.
+    Policies and agents are first cut down to those that the rows name, so that the shuffles of a
+    batch follow the batch.
     """
-    as_text = ", ".join(f"string({column})" for column in stream.columns)
-    digest = f"unhex(sha2(to_json(array({as_text})), 256)) AS digest"
-    return (
-        stream.selectExpr(digest, *columns, "current_timestamp() AS batch_time")
-        .groupBy("digest", *columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .select(columns)
-    )
-
-
-def value_feed(book: Book) -> DataFrame:
-    """Value each feed row as the mart would; one without a known policy is kept, unvalued."""
-    policies = book.policies.withColumn("is_known", F.lit(True))
-    matched = reusable(lookup(feed_rows(book), policies, ["pol_num"]))
-    fed = book.replace(policies=matched)
+    named = prefilter(book.policies, book.submissions.select("pol_num"))
+    matched = reusable(lookup(feed_rows(book), named.selectExpr("*", "true is_known"), ["pol_num"]))
+    writers = matched.selectExpr("wa_cd_1 AS agt_code")
+    fed = book.replace(policies=matched, agents=prefilter(book.agents, writers))
     return with_value(with_writing_location(matched, fed), fed, MART_ANCHOR).selectExpr(
         "pol_num",
         "source",
@@ -99,6 +92,7 @@ def value_feed(book: Book) -> DataFrame:
 
 def feed_values(book: Book, output: str) -> StreamJob:
     """Append the value of each feed row as it arrives, ahead of the next refresh of the mart."""
+    book.check_schemas("policies", "agents", "margin_history")
     folder = f"{output}/feed_values"
     log = BatchLog(book.spark, f"{folder}/rows", value_feed(book).schema)
 

@@ -3,13 +3,15 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from covermart.sources.book import Book
 from covermart.sources.streams import read_stream
-from covermart.storage.scratch import scratch_folder
+from covermart.storage.scratch import hadoop_path, scratch_folder, short_lived_scratch
 
 # State grows with the book, so it is kept on disk unless the session has chosen otherwise.
 _STATE_SETTINGS = {
@@ -38,7 +40,7 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start, or resume from saved progress, with a trigger such as ``processingTime``."""
-        writer = self.updates.writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.updates.writeStream.outputMode("update").foreachBatch(self._store_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
         with _defaults(self.updates.sparkSession, _STATE_SETTINGS):
             return writer.start()
@@ -47,6 +49,10 @@ class StreamJob:
         """Work off everything that has arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(self.updates.sparkSession):
+            self.store(batch, batch_id)
+
 
 JobFactory = Callable[[Book, str], StreamJob]
 
@@ -62,20 +68,42 @@ def backfill(
 
     Each part lands in ``<output>/arrivals/<table>`` and is worked off by a run of its own, which
     resumes from the saved progress of the one before. Live files can follow in the same folders.
-    Without ``output``, everything goes to scratch space. Returns the stored result.
+    After a failure, the same call carries on where it stopped. Without ``output``, everything goes
+    to scratch space. Returns the stored result.
     """
     output = output or scratch_folder(book.spark, "stream")
     folders = {table: f"{output}/arrivals/{table}" for table in streamed}
+    book.check_schemas(*streamed)
+    for table in streamed:
+        _deal_once(book.table(table), f"{output}/history/{table}", deliveries)
     for delivery in range(deliveries):
         for table, folder in folders.items():
-            part = book.table(table).where(f"pmod(xxhash64(*), {deliveries}) = {delivery}")
-            part.write.mode("append" if delivery else "errorifexists").parquet(folder)
+            _deliver(book.spark, f"{output}/history/{table}/delivery={delivery}", folder)
         streams = {table: read_stream(book.spark, table, folders[table]) for table in streamed}
         job = make_job(book.replace(**streams), output)
         job.catch_up()
     return job.read()
 
 
+def _deal_once(rows: DataFrame, folder: str, deliveries: int) -> None:
+    """Split a table into its deliveries in one pass, unless an earlier attempt has done so."""
+    storage, marker = hadoop_path(rows.sparkSession, f"{folder}/_SUCCESS")
+    if not storage.exists(marker):
+        dealt = rows.withColumn("delivery", F.expr(f"pmod(xxhash64(*), {deliveries})")).write
+        marked = dealt.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        marked.mode("overwrite").partitionBy("delivery").parquet(folder)
+
+
+def _deliver(spark: SparkSession, waiting: str, arrivals: str) -> None:
+    """Hand over the files that are still waiting. Each is in one folder or the other, never both."""
+    storage, folder = hadoop_path(spark, arrivals)
+    storage.mkdirs(folder)
+    for file in storage.globStatus(hadoop_path(spark, f"{waiting}/*.parquet")[1]) or []:
+        _, target = hadoop_path(spark, f"{arrivals}/{uuid4().hex}.parquet")
+        if not storage.rename(file.getPath(), target):
+            raise OSError(f"Could not deliver {file.getPath()} to {arrivals}.")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks, for as long as a query takes to copy them."""

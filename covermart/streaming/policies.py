@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from covermart.functions.money import total
 from covermart.functions.segments import new_customer_flag
+from covermart.operators.joins import prefilter
+from covermart.operators.rows import union_all
 from covermart.operators.temporal import join_following
 from covermart.plans.purchases import purchases_of
 from covermart.rules import CLOSING_DATE, UPSELL_DAYS
 from covermart.sources.book import Book
-from covermart.storage.batches import BatchLog, KeyedTable
+from covermart.storage.batches import KeyedTable
+from covermart.storage.scratch import materialize
 from covermart.streaming.job import StreamJob, backfill
+from covermart.threads import side_by_side
 
 # Days after payment within which an application must have its policy.
 ISSUE_DEADLINE_DAYS = 30
@@ -26,12 +30,15 @@ END"""
 
 
 def upsell_pairs(sales: DataFrame, follow_ons: DataFrame) -> DataFrame:
-    """Pair the digital purchases in ``sales`` with their upsells among ``follow_ons``."""
+    """Pair the digital purchases in ``sales`` with their upsells among ``follow_ons``.
+
+    A pair is ``owned`` if both its purchases are.
+    """
     anchors = sales.where("is_digital").selectExpr(
-        "cli_num", "pol_num AS anchor_pol_num", "issue_date AS anchor_date"
+        "cli_num", "pol_num AS anchor_pol_num", "issue_date AS anchor_date", "owned AS anchor_owned"
     )
     upsells = follow_ons.where("NOT is_digital").selectExpr(
-        "cli_num", "pol_num AS upsell_pol_num", "issue_date AS upsell_date", "premium"
+        "cli_num", "pol_num AS upsell_pol_num", "issue_date AS upsell_date", "premium", "owned"
     )
     return join_following(
         anchors, upsells, "cli_num", "anchor_date", "upsell_date", UPSELL_DAYS, "inner"
@@ -42,54 +49,99 @@ def upsell_pairs(sales: DataFrame, follow_ons: DataFrame) -> DataFrame:
         "anchor_date",
         "upsell_date",
         "premium AS upsell_premium",
+        "anchor_owned AND owned AS owned",
     )
 
 
-def upsell_matches(book: Book, output: str) -> StreamJob:
-    """Append each pair of a digital sale and its upsell in the batch that brings the later arrival.
+class MatchTables:
+    """Clients' purchases and the upsell matches among them, kept current batch by batch.
 
-    Earlier purchases are kept in Parquet rather than in a stream-stream join's state, where all of
-    a corporate client's would pile up under one key. A batch reads only the dates it can match.
+    Purchases are kept in Parquet rather than in a stream-stream join's state, where all of a
+    corporate client's would pile up under one key. A batch shuffles only the purchases of its own
+    clients, and reads only the dates that it can match. ``shape`` is a stream of such purchases.
     """
 
-    def bought(policies: DataFrame) -> DataFrame:
-        purchases = purchases_of(book.replace(policies=policies))
-        return purchases.select("cli_num", "pol_num", "issue_date", "is_digital", "premium")
+    COLUMNS = ("cli_num", "pol_num", "issue_date", "is_digital", "premium", "owned")
 
-    shape = bought(book.policies)
-    folder = f"{output}/upsell_matches"
-    history = BatchLog(book.spark, f"{folder}/purchases", shape.schema)
-    matches = BatchLog(book.spark, f"{folder}/rows", upsell_pairs(shape, shape).schema)
+    def __init__(self, folder: str, shape: DataFrame):
+        spark, shape = shape.sparkSession, shape.select(*self.COLUMNS)
+        self._purchases = KeyedTable(
+            spark, f"{folder}/purchases", shape.schema, ["cli_num", "pol_num", "issue_date"]
+        )
+        self._matches = KeyedTable(
+            spark,
+            f"{folder}/matches",
+            upsell_pairs(shape, shape).schema,
+            ["cli_num", "anchor_pol_num", "upsell_pol_num"],
+            keep="owned",
+        )
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        new = history.append(bought(batch), batch_id)
-        first, last = new.selectExpr("min(issue_date)", "max(issue_date)").first()
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Record purchases that were gained or are no longer ``owned``, and all their matches."""
+        changes = materialize(changes.select(*self.COLUMNS))
+        first, last = changes.selectExpr("min(issue_date)", "max(issue_date)").first()
         if first is None:
             return
-        old = history.read(before=batch_id).where(
-            f"issue_date BETWEEN DATE '{first}' - {UPSELL_DAYS} AND DATE '{last}' + {UPSELL_DAYS}"
+        self._purchases.upsert(changes, batch_id)
+        reach = f"DATE '{first}' - {UPSELL_DAYS} AND DATE '{last}' + {UPSELL_DAYS}"
+        of_clients = self._purchases.read(before=batch_id + 1, among=changes.select("cli_num"))
+        known = materialize(of_clients.where(f"issue_date BETWEEN {reach}"))
+        found = side_by_side(
+            known.sparkSession,
+            lambda sides: upsell_pairs(*sides),
+            [(changes, known), (known.join(changes, ["cli_num", "pol_num"], "left_anti"), changes)],
         )
-        found = upsell_pairs(new, old.unionByName(new)).unionByName(upsell_pairs(old, new))
-        matches.append(found, batch_id)
+        self._matches.upsert(union_all(found), batch_id)
+
+    def read(self) -> DataFrame:
+        """The matches as they stand."""
+        return self._matches.read().drop("owned")
+
+
+def upsell_matches(book: Book, output: str) -> StreamJob:
+    """Store each pair of a digital sale and its upsell in the batch that brings the later one."""
+    book.check_schemas("policy_clients")
+    folder = f"{output}/upsell_matches"
+    tables = MatchTables(folder, _bought(book, book.policies))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        tables.apply(_bought(book, batch), batch_id)
 
-    return StreamJob(folder, book.policies, store, matches.read)
+    return StreamJob(folder, book.policies, store, tables.read)
 
 
 def buyer_status(book: Book, output: str) -> StreamJob:
     """Keep each digital buyer's totals and new-customer flag, which a late policy can overturn."""
-    buyers = (
-        purchases_of(book)
-        .groupBy("cli_num")
-        .agg(
-            F.expr("min(if(is_digital, issue_date, NULL)) AS first_digital_date"),
-            F.expr("max(if(is_digital, issue_date, NULL)) AS last_digital_date"),
-            F.expr("min(issue_date) AS first_date"),
-            F.expr("count_if(is_digital) AS digital_purchases"),
-            F.expr("count_if(NOT is_digital) AS other_purchases"),
+
+    def contributions(policies: DataFrame) -> DataFrame:
+        return _bought(book, policies).selectExpr(
+            "cli_num",
+            "if(is_digital, issue_date, NULL) AS first_digital_date",
+            "if(is_digital, issue_date, NULL) AS last_digital_date",
+            "issue_date AS first_date",
+            "bigint(is_digital) AS digital_purchases",
+            "bigint(NOT is_digital) AS other_purchases",
+            "premium",
+        )
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("cli_num").agg(
+            F.expr("min(first_digital_date) AS first_digital_date"),
+            F.expr("max(last_digital_date) AS last_digital_date"),
+            F.expr("min(first_date) AS first_date"),
+            F.expr("sum(digital_purchases) AS digital_purchases"),
+            F.expr("sum(other_purchases) AS other_purchases"),
             total("premium").alias("premium"),
         )
-        .where("digital_purchases > 0")
-        .select(
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        added = materialize(add_up(contributions(batch)))
+        so_far = table.read(before=batch_id, among=added.select("cli_num"))
+        table.upsert(add_up(added.unionByName(so_far)), batch_id)
+
+    def buyers() -> DataFrame:
+        clients = table.read()
+        return clients.where("digital_purchases > 0").select(
             "cli_num",
             "first_digital_date",
             "last_digital_date",
@@ -98,10 +150,11 @@ def buyer_status(book: Book, output: str) -> StreamJob:
             "other_purchases",
             "premium",
         )
-    )
+
+    book.check_schemas("policy_clients")
     folder = f"{output}/buyer_status"
-    table = KeyedTable(book.spark, folder, buyers.schema, ["cli_num"])
-    return StreamJob(folder, buyers, table.upsert, table.read)
+    table = KeyedTable(book.spark, folder, add_up(contributions(book.policies)).schema, ["cli_num"])
+    return StreamJob(folder, book.policies, store, buyers)
 
 
 def unissued_cases(book: Book, output: str, run_date: date | None = None) -> StreamJob:
@@ -151,3 +204,10 @@ def stream_unissued_submissions(
     """The overdue applications, after streaming the feed and the policies in ``data_dir``."""
     job = partial(unissued_cases, run_date=run_date)
     return backfill(job, Book.from_folder(spark, data_dir), ["submissions", "policies"])
+
+
+def _bought(book: Book, policies: DataFrame) -> DataFrame:
+    """The purchases among some policies, from just their own links."""
+    links = prefilter(book.policy_clients, policies.select("pol_num"))
+    purchases = purchases_of(book.replace(policies=policies, policy_clients=links))
+    return purchases.withColumn("owned", F.lit(True))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,5 +17,8 @@ def side_by_side(
 ) -> list[Result]:
     """Run ``work`` on all items under the caller's job group; raise the first failure, if any."""
     with ThreadPoolExecutor() as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        jobs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
     return [job.result() for job in jobs]

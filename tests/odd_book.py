@@ -22,7 +22,7 @@ BASE_DAYS = ["2020-12-31", "2021-11-30", "2022-01-01", "2022-09-01", "2023-02-28
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
-    """Rows for all eleven sources. Only the keys of policies, customers and agents are unique."""
+    """Rows for all sources. Only the keys of policies, customers and agents are unique."""
     chance = random.Random(seed)
     pick = chance.choice
     numbers = [f"{n:05}" for n in range(420)]
@@ -146,4 +146,50 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             {"agt_code": code, "loc_code": LOCATIONS[index % len(LOCATIONS)]}
             for index, code in enumerate(AGENTS)
         ],
+        "policy_status_history": with_copies(
+            [
+                {
+                    "pol_num": pick(numbers),
+                    "pol_stat_cd": pick(STATUSES),
+                    "change_dt": maybe(pick([day(), day(), date(2022, 9, 30)])),
+                    "recorded_at": maybe(pick([moment(), datetime(2023, 1, 1)])),
+                }
+                for _ in range(1500)
+            ]
+        ),
+        "owner_link_changes": with_copies(
+            [
+                {
+                    "change_id": chance.randrange(4),
+                    "pol_num": maybe(number),
+                    "cli_num": maybe(client),
+                    "rec_status": pick([*"AAAADa", None]),
+                    "recorded_at": maybe(moment()),
+                }
+                for number in chance.choices(numbers, k=600)
+                for client in [pick(CLIENTS)] * pick([1, 2, 3])
+            ]
+        ),
+        "partner_costs": with_copies(
+            [
+                {
+                    "entry_id": entry // 2,
+                    "source": pick([*SOURCES, " ỨNG DỤNG", "absent"]),
+                    "cost_dt": maybe(day()),
+                    "cost_type": pick(["commission", "commission", "Commission", "fee", None]),
+                    "amount": maybe(amount()),
+                }
+                for entry in range(120)
+            ]
+        ),
+        "margin_revisions": [
+            {
+                "revision_id": revision,
+                "published_dt": pick(["2023-10-15", "2023-12-01"]),
+                "plan_code": pick(PLANS),
+                "effective_qtr": maybe(pick(quarters[3:])),
+                **margins(),
+            }
+            for revision in range(70)
+        ],
     }

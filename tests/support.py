@@ -10,12 +10,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from covermart.sources.schemas import SCHEMAS
+from covermart.sources.schemas import ALL_SCHEMAS
 
 
 def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows of a source. Omitted columns are null; dates and amounts may be given as text."""
-    rows, schema = list(rows), to_arrow_schema(SCHEMAS[table])
+    rows, schema = list(rows), to_arrow_schema(ALL_SCHEMAS[table])
     assert all(row.keys() <= set(schema.names) for row in rows)
     columns = [[row.get(name) for row in rows] for name in schema.names]
     as_text = [pa.array([v if v is None else str(v) for v in c], "string") for c in columns]
@@ -24,8 +24,8 @@ def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
 
 
 def write_book(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write all eleven sources, leaving the ones not given empty."""
-    for table in SCHEMAS:
+    """Write all sources, leaving the ones not given empty."""
+    for table in ALL_SCHEMAS:
         write_table(folder / f"{table}.parquet", table, tables.get(table, ()))
     return str(folder)
 
@@ -53,7 +53,7 @@ def purchase_tables(purchases: Iterable[tuple]) -> dict[str, list[dict]]:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the sources in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in ALL_SCHEMAS:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return connection.sql(sql).to_arrow_table()
 

@@ -1,11 +1,14 @@
 """The command line, end to end."""
 
+import json
 from uuid import uuid4
 
 import pytest
 
+from covermart import Database
 from covermart.cli import main
 from covermart.definitions import definition
+from covermart.jobs.report import SOURCES
 from covermart.sources.schemas import SchemaMismatch
 from tests.support import assert_same_table, rows_of, run_sql, write_book, write_table
 
@@ -24,6 +27,23 @@ def test_query_result_outlives_the_scratch_space(spark, odd_dir, tmp_path):
     assert_same_table(stored, run_sql(odd_dir, definition("purchase_history")))
 
 
+def test_report_from_two_databases_with_other_names_and_types(spark, odd_dir, tmp_path):
+    databases = [Database(spark, f"dwh_{uuid4().hex}", f"{tmp_path}/{n}") for n in "ab"]
+    retyped = {"timestamp_ntz": "string", "date": "string", "decimal(18,2)": "double", "int": "float"}
+    bindings = {}
+    for number, source in enumerate(SOURCES):
+        rows, database = spark.read.parquet(f"{odd_dir}/{source}.parquet"), databases[number % 2]
+        stored = [f"cast({c} AS {retyped.get(kind, kind)}) AS x_{c}" for c, kind in rows.dtypes]
+        database.replace(f"t{number}", rows.selectExpr(*stored))
+        columns = {column: f"x_{column}" for column in rows.columns}
+        bindings[source] = {"table": f"{database.name}.t{number}", "columns": columns}
+    (file := tmp_path / "bindings.json").write_text(json.dumps(bindings))
+    place = ["--bindings", str(file), "--output", str(tmp_path)]
+    main(["store-report", "--run-date", "2023-12-31", *place])
+    stored = spark.read.parquet(f"{tmp_path}/submission_report").drop("issue_month")
+    assert_same_table(stored, run_sql(odd_dir, definition("submission_report")))
+
+
 def test_stream(spark, odd_dir, tmp_path):
     write_table(tmp_path / "in/submissions/1.parquet", "submissions", [{"pol_num": "unheard of"}])
     folders = ["--arrivals", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]

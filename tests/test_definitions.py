@@ -16,6 +16,8 @@ EXPOSED_TO_HOT_KEYS = [
     "holdings_at_sale",
     "upsell_agent_handoff",
     "agent_self_purchases",
+    "mart_overcount_audit",
+    "upsell_replacements",
 ]
 
 

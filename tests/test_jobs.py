@@ -8,10 +8,13 @@ import pytest
 from covermart import Book, Database
 from covermart.audits.profile import table_inventory
 from covermart.definitions import definition
-from covermart.jobs import feed_intake, late_feed, leads, mart, report
-from covermart.plans.mart import control_totals
+from covermart.jobs import feed_intake, late_feed, leads, margin_revisions, mart, report
+from covermart.plans.mart import build_mart, control_totals
+from covermart.plans.report import build_report
 from covermart.rules import CLOSING_DATE
+from covermart.sources.schemas import SchemaMismatch
 from covermart.storage.monthly import MonthlyLayout
+from covermart.storage.scratch import scratch_name
 from tests.support import assert_same_table, purchase_tables, rows_of, run_sql
 
 NEW_IMPORTS = "api_import_time >= TIMESTAMP_NTZ '2023-12-01'"
@@ -71,6 +74,33 @@ def test_restart_finishes_a_failed_refresh(spark, book, database, check, table,
         check(database.read(stored), stored)
 
 
+def test_restart_and_merge_need_only_the_databases_folder(spark, book, database, check):
+    def in_an_empty_catalog():
+        return Database(spark, scratch_name(), database.location)
+
+    earlier = book.replace(submissions=book.submissions.where(f"({NEW_IMPORTS}) IS NOT TRUE"))
+    live = mart.refresh_mart(earlier, database, date(2022, 12, 31)).inputFiles()
+    mart.refresh_stage(earlier, database, "first_purchase", CLOSING_DATE)
+    mart.restart_mart(earlier, in_an_empty_catalog())
+    assert all(Path(file.removeprefix("file:")).exists() for file in live)
+    late_feed.merge_feed(book, in_an_empty_catalog(), book.submissions.where(NEW_IMPORTS))
+    check(in_an_empty_catalog().read(mart.MART), "customer_mart")
+
+
+def test_a_renamed_source_column_stops_every_job_before_it_writes(book, database, tmp_path):
+    renamed = book.replace(policies=book.policies.withColumnRenamed("pol_stat_cd", "status"))
+    for job, target in [
+        (mart.refresh_mart, database),
+        (mart.recreate_mart, database),
+        (report.store_report, str(tmp_path)),
+        (feed_intake.validate_feed, str(tmp_path)),
+        (leads.export_leads, str(tmp_path)),
+    ]:
+        with pytest.raises(SchemaMismatch, match="policies.pol_stat_cd"):
+            job(renamed, target)
+    assert not database.note("run_id") and not any(tmp_path.iterdir())
+
+
 def test_restart_needs_a_refresh_to_finish(book, database):
     with pytest.raises(RuntimeError, match="No refresh"):
         mart.restart_mart(book, database)
@@ -118,6 +148,26 @@ def test_merge_that_dies_while_publishing_loses_nothing(book, database, check, m
     check(database.read(mart.MART), "customer_mart")
 
 
+def test_merge_opens_only_the_months_that_it_touches(book, database, mart_without_new_imports):
+    sale = mart_without_new_imports.first()
+    for file in mart_without_new_imports.inputFiles():
+        if f"issue_month={sale.reporting_date}" not in file:
+            # Deliberately corrupted for the test, so that reading it would fail.
+            Path(file.removeprefix("file:")).write_text("not Parquet")
+    late_feed.merge_feed(book, database, book.policies.where(f"pol_num = '{sale.pol_num}'"))
+
+
+@pytest.mark.usefixtures("mart_without_new_imports")
+def test_revised_margins_survive_repeated_releases_and_a_feed_merge(book, database):
+    earlier = book.replace(submissions=book.submissions.where(f"({NEW_IMPORTS}) IS NOT TRUE"))
+    changes = margin_revisions.merge_releases(earlier, database).collect()
+    assert any(row.nbv_upsell_before != row.nbv_upsell_after for row in changes)
+    margin_revisions.merge_release(earlier, database, date(2023, 10, 15))
+    late_feed.merge_feed(book, database, book.submissions.where(NEW_IMPORTS))
+    fresh = build_mart(margin_revisions.with_revised_margins(book, date.max), CLOSING_DATE)
+    assert rows_of(database.read(mart.MART)) == rows_of(fresh)
+
+
 def test_merge_refuses_a_mart_whose_refresh_is_unfinished(book, database):
     mart.Refresh.begin(book, database, CLOSING_DATE)
     with pytest.raises(RuntimeError, match="unfinished"):
@@ -135,6 +185,13 @@ def test_report_update_rewrites_only_the_months_in_reach(book, check, tmp_path):
         assert out_of_reach and out_of_reach <= set(updated.inputFiles())
 
 
+def test_report_update_across_new_year_equals_a_fresh_report(book, tmp_path):
+    report.store_report(book, str(tmp_path), CLOSING_DATE)
+    for run_date in (date(2024, 1, 31), CLOSING_DATE):
+        updated = report.apply_new_policies(book, str(tmp_path), book.policies.limit(0), run_date)
+        assert rows_of(updated) == rows_of(build_report(book, run_date))
+
+
 def test_report_versions_are_compared_as_multisets(spark):
     def version(*values):
         rows = [(date(2023, 1, 5), value) for value in values]

@@ -62,6 +62,19 @@ def test_lookup_spreads_identical_rows(spark):
     assert largest_task_share(lookup(copies, table, ["key"])) < 0.15
 
 
+@pytest.mark.usefixtures("fixed_tasks")
+def test_lookup_spreads_rows_that_hold_a_map(spark):
+    rows = skewed(spark).selectExpr("*", "map('n', id) AS plain", "array(map(1, id)) AS nested")
+    joined = lookup(rows, spark.range(5000).toDF("key"), ["key"])
+    assert joined.count() == rows.count()
+    assert largest_task_share(joined) < 0.15
+
+
+def test_one_sample_measures_several_keys(spark):
+    hot, even = HotKeys.measure_each(skewed(spark), [["key"], ["id"]])
+    assert (len(hot.pieces), even) == (1, None)
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 @pytest.mark.parametrize("right_hot", ["7", "8", "-1"])
 @pytest.mark.usefixtures("fixed_tasks")

@@ -1,5 +1,8 @@
 """Opening the sources and checking their schemas."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
 from covermart import Book, Database
@@ -34,3 +37,18 @@ def test_catalog_and_folder_give_the_same_rows(spark, odd_dir):
     database.register("feed", f"{odd_dir}/submissions.parquet", SCHEMAS["submissions"])
     listed = Book.from_catalog(spark, {"submissions": f"{database.name}.feed"})
     assert rows_of(listed.submissions) == rows_of(Book.from_folder(spark, odd_dir).submissions)
+
+
+def test_bound_columns_are_converted_and_a_missing_one_is_named(spark):
+    database = Database.scratch(spark)
+    rows = [(2.5, " Shop", "2023-01-31", None, 0.125), (-2.5, "", "unknown", "fee", -1.005)]
+    columns = "entry double, source string, COST_DT string, cost_type string, amount double"
+    database.replace("costs", spark.createDataFrame(rows, columns))
+    tables = {"partner_costs": f"{database.name}.costs"}
+    book = Book.from_catalog(spark, tables, {"partner_costs": {"entry_id": "entry"}})
+    assert rows_of(book.partner_costs) == [
+        (-3, "", None, "fee", Decimal("-1.01")),
+        (3, " Shop", date(2023, 1, 31), None, Decimal("0.13")),
+    ]
+    with pytest.raises(SchemaMismatch, match=r"\.costs\.entry_id is missing"):
+        Book.from_catalog(spark, tables).check_schemas("partner_costs")

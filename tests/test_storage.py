@@ -8,7 +8,7 @@ import pytest
 from covermart import Database
 from covermart.storage.batches import BatchLog, KeyedTable
 from covermart.storage.monthly import MonthlyLayout
-from covermart.storage.scratch import materialize, scratch_folder
+from covermart.storage.scratch import materialize, scratch_folder, short_lived_scratch
 from tests.support import rows_of
 
 
@@ -41,13 +41,19 @@ def test_replace_refuses_other_columns(spark, pairs):
         database.replace("t", pairs(("a", 1)).withColumnRenamed("n", "m"))
 
 
-def test_a_write_that_fails_midway_leaves_the_old_rows(spark, pairs):
+@pytest.mark.parametrize("declared", [None, "USING orc", "USING parquet PARTITIONED BY (n)"])
+def test_a_write_that_fails_midway_leaves_the_old_rows(spark, pairs, declared):
     database = Database.scratch(spark)
+    if declared:
+        spark.sql(f"CREATE TABLE {database.name}.t (name string, n int) {declared}")
     database.replace("t", pairs(("a", 1)))
     failing = pairs(("b", 2), ("c", 3)).selectExpr("name", "if(n = 3, raise_error('lost'), n) AS n")
     with pytest.raises(Exception, match="lost"):
         database.replace("t", failing)
     assert rows_of(database.read("t")) == [("a", 1)]
+    database.replace("t", pairs(("d", 4)))
+    assert rows_of(database.read("t")) == [("d", 4)]
+    assert [table.name for table in spark.catalog.listTables(database.name)] == ["t"]
 
 
 def test_replacing_months_can_empty_one_and_leaves_the_others(spark, tmp_path):
@@ -83,10 +89,37 @@ def test_keyed_table_through_upserts_repeats_withdrawals_and_compaction(spark, t
     assert not any("changes/batch=2" in file for file in table.read().inputFiles())
 
 
-def test_intermediate_rows_go_to_the_checkpoint_folder(spark):
-    (file, *_) = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in file
+def test_keyed_table_keeps_few_folders_and_spares_those_of_earlier_runs(spark, tmp_path):
+    def batch(number):
+        return spark.range(1, numPartitions=1).selectExpr("id", f"{number} AS n")
+
+    earlier, table = (
+        KeyedTable(spark, str(tmp_path), batch(0).schema, ["id"], compact_after=2) for _ in "ab"
+    )
+    earlier.upsert(batch(0), 0)
+    for number in range(1, 16):
+        table.upsert(batch(number), number)
+        assert len(list(tmp_path.glob("*/batch=*"))) <= 6
+    assert rows_of(table.read()) == [(0, 15)]
+    assert (tmp_path / "changes/batch=0").exists()
+
+
+def test_intermediate_rows_go_to_the_checkpoint_folder_and_can_be_short_lived(spark, tmp_path):
+    session = spark.newSession()
+    session._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", str(tmp_path))
+    lasting = materialize(session.range(3))
+    with short_lived_scratch(session):
+        materialize(session.range(3))
+        assert len(list(tmp_path.glob("*/rows-*"))) == 2
+    assert len(list(tmp_path.glob("*/rows-*"))) == 1
+    assert lasting.count() == 3
+
+
+def test_scratch_space_leaves_the_sessions_checkpoint_folder_alone(spark):
+    materialize(spark.range(3))
+    assert bool(spark.sparkContext.getCheckpointDir()) == bool(
+        spark.conf.get("spark.checkpoint.dir", None)
+    )
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

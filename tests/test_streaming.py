@@ -4,16 +4,20 @@ from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from covermart import Book
 from covermart.cli import STREAMS
 from covermart.definitions import definition
 from covermart.rules import CLOSING_DATE
 from covermart.sources.streams import read_stream
-from covermart.streaming import feed, policies
+from covermart.storage.scratch import scratch_folder
+from covermart.streaming import feed, ownership, policies
+from covermart.streaming.job import backfill
 from tests.odd_book import odd_tables
 from tests.support import assert_same_table, link, policy, rows_of, run_sql, write_table
 
@@ -25,6 +29,7 @@ DEFINED_AS = {
     "upsell_matches": "stream_upsell_matches",
     "buyer_status": "stream_buyer_status",
     "unissued_cases": "stream_unissued_submissions",
+    "owned_matches": "stream_ownership_changes",
 }
 
 
@@ -66,6 +71,69 @@ def test_batch_stored_just_before_a_crash_is_not_counted_twice(spark, odd_dir, d
     assert_same_table(job.read(), run_sql(odd_dir, definition(DEFINED_AS[name])))
 
 
+@pytest.mark.parametrize("name", ["feed_values", "upsell_matches", "buyer_status", "daily_totals"])
+def test_a_batch_only_scans_large_tables_and_leaves_no_scratch_behind(
+    spark, odd_dir, deliver, configure, monkeypatch, name
+):
+    make_job, (streamed,) = STREAMS[name]
+    book, rows = Book.from_folder(spark, odd_dir), odd_tables(seed=1)[streamed]
+    configure("spark.sql.autoBroadcastJoinThreshold", "1500")
+    deliver(make_job, book, **{streamed: rows[10:]}).catch_up()
+    job = deliver(make_job, book, **{streamed: rows[:10]})
+    scratch = Path(scratch_folder(spark, "any").removeprefix("file:")).parent
+    before, write, plans = set(scratch.iterdir()), DataFrameWriter.parquet, []
+
+    def write_and_note(writer, *arguments):
+        plans.append((writer._df.inputFiles(), writer._df._jdf.queryExecution().executedPlan()))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    job.catch_up()
+    large = ("policies.parquet", "policy_clients.parquet")
+    scans = [plan.toString() for files, plan in plans if any(f.endswith(large) for f in files)]
+    assert len(scans) == (name != "daily_totals")
+    assert not any("Exchange hashpartitioning" in plan for plan in scans)
+    assert set(scratch.iterdir()) == before
+    assert_same_table(job.read(), run_sql(odd_dir, definition(DEFINED_AS[name])))
+
+
+def test_a_crashed_backfill_resumes_and_a_finished_one_adds_nothing(spark, odd_dir, tmp_path):
+    def crashing(book, output):
+        job = feed.feed_values(book, output)
+
+        def store(batch, batch_id):
+            if batch_id == 1:
+                raise OSError("power cut")
+            job.store(batch, batch_id)
+
+        return replace(job, store=store)
+
+    arguments = Book.from_folder(spark, odd_dir), ["submissions"], str(tmp_path)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        backfill(crashing, *arguments)
+    for _ in range(2):
+        stored = backfill(feed.feed_values, *arguments)
+        assert_same_table(stored, run_sql(odd_dir, definition("stream_feed_valuation")))
+
+
+def test_a_match_goes_with_a_link_and_returns_with_it(make_book, deliver):
+    def matches_after(*changes, new_policies=()):
+        links = [
+            {"change_id": number, "pol_num": pol_num, "cli_num": "C1", "rec_status": status}
+            for number, pol_num, status in changes
+        ]
+        arrived = {"policies": new_policies, "owner_link_changes": links}
+        return caught_up(deliver(ownership.owned_matches, book, **arrived), "upsell_pol_num")
+
+    book = make_book()
+    sold = [policy("P1", "BIC01", "2023-01-01"), policy("P2", "UL001", "2023-02-01")]
+    assert matches_after((1, "P1", "A"), (2, "P2", "A")) == []
+    assert matches_after(new_policies=sold) == [("P2",)]
+    assert matches_after((5, "P1", "D")) == []
+    assert matches_after((4, "P1", "A"), (5, "P1", "A")) == []
+    assert matches_after((6, "P1", "A")) == [("P2",)]
+
+
 def test_an_older_submission_never_replaces_a_newer_one(make_book, deliver):
     for time, status in [("2023-02-01", "Issued"), ("2023-01-01", "Pending"), (None, "Unknown")]:
         rows = [{"pol_num": "P1", "api_import_time": time, "case_status": status}]
