@@ -61,7 +61,7 @@ def test_lines_that_meet_only_under_an_unlike_leader_are_still_compared(spark):
 
 
 def test_recall_is_high_at_the_threshold_and_nothing_below_it_goes(spark):
-    pairs = [(prose(n, 40), edited(prose(n, 40), n, changes=3)) for n in range(400)]
+    pairs = [(prose(n, 40), edited(prose(n, 40), n, changes=2 + n % 2)) for n in range(400)]
     result = dedup_lines(documents(spark, enumerate("\n".join(pair) for pair in pairs)))
     found = {n for (n,) in rows_of(result.where("removed_lines = array(1)").select("doc.doc_id"))}
     wanted = {n for n, pair in enumerate(pairs) if similar(*pair)}
