@@ -76,6 +76,13 @@ def test_digital_buyer_reach(spark, network_dir):
     assert rows_of(digital_buyer_reach(spark, network_dir)) == expected
 
 
+@pytest.mark.parametrize("query", [client_groups, digital_buyer_reach])
+def test_searches_are_the_same_when_no_table_is_small(spark, odd_dir, configure, query):
+    expected = rows_of(query(spark, odd_dir))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert rows_of(query(spark, odd_dir)) == expected
+
+
 def test_a_long_sorted_chain_is_one_component(spark):
     chain = spark.range(2000).selectExpr("id AS item", "explode(array(id, id + 1)) AS node")
     sizes = connected_components(chain).groupBy("label").count()
