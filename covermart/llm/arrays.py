@@ -62,14 +62,24 @@ def extend_hash(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 class SortedTable:
-    """A read-only map from integer keys to numbers, probed a whole array at a time."""
+    """A read-only map from 64-bit keys to numbers, probed a whole array at a time.
+
+    A table of the low bits in use turns most absent keys away before the binary search.
+    """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, missing: float):
         order = np.argsort(keys)
         self.keys, self.values, self.missing = keys[order], values[order], missing
+        self._in_use = np.zeros(8 << len(keys).bit_length(), bool)
+        self._in_use[self._low_bits(keys)] = True
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.full(keys.shape, self.missing, self.values.dtype)
-        places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[places] == keys, self.values[places], self.missing)
+        found = np.full(keys.size, self.missing, self.values.dtype)
+        likely = np.flatnonzero(self._in_use[self._low_bits(keys)])
+        sought = keys.ravel()[likely]
+        places = np.minimum(np.searchsorted(self.keys, sought), len(self.keys) - 1)
+        found[likely] = np.where(self.keys[places] == sought, self.values[places], self.missing)
+        return found.reshape(keys.shape)
+
+    def _low_bits(self, keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.int64) & len(self._in_use) - 1

@@ -40,9 +40,8 @@ class PieceLattice:
         self.scores = np.array([*scores, -np.inf])
         self.scores[unknown] = min(scores) - _UNKNOWN_PENALTY
 
-    def piece_ends(self, words: Sequence[str]) -> np.ndarray:
-        """For each character of the words, the piece that ends with it, or ``NO_PIECE``."""
-        points, offsets = code_points(words)
+    def piece_ends(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each code point of words laid end to end, the piece ending there or ``NO_PIECE``."""
         lengths = np.diff(offsets)
         ends = np.empty(len(points), np.int32)
         for length in np.unique(lengths):

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from covermart.llm.arrays import binary_array, flat_bytes, offsets_of, portions, text_portions
+from covermart.llm.arrays import (
+    binary_array,
+    code_points,
+    flat_bytes,
+    offsets_of,
+    portions,
+    text_portions,
+)
 from covermart.llm.documents import read_table
 from covermart.llm.piece_lattice import NO_PIECE, PieceLattice
 
@@ -106,8 +113,10 @@ class PieceModel:
         """Put each id on a byte of its word; an unknown character gets one id for each byte."""
         data, offsets = flat_bytes(words)
         opens_character = data & 0xC0 != 0x80
-        ends = self._lattice.piece_ends([word.decode() for word in words.to_pylist()])
-        ids = ends[np.cumsum(opens_character) - 1]
+        characters_before = offsets_of(opens_character)
+        points, _ = code_points([data.tobytes().decode()])
+        ends = self._lattice.piece_ends(points, characters_before[offsets])
+        ids = ends[characters_before[1:] - 1]
         used = opens_character & (ids != NO_PIECE)
         if self._byte_ids is not None:
             unknown = ids == self._lattice.unknown
