@@ -19,7 +19,10 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def text_portions(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
     """Whole texts, about ``limit`` bytes at a time, with nulls made empty."""
     texts = texts.fill_null("")
-    return (texts[part] for part in portions(pc.binary_length(texts).to_numpy(), limit))
+    for part in portions(pc.binary_length(texts).to_numpy(), limit):
+        yield texts[part]
+    # Workers outlive their tasks, and Arrow would hold on to the peak of their memory.
+    pa.default_memory_pool().release_unused()
 
 
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -29,7 +32,7 @@ def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string or binary array, and the offsets at which each value starts and ends."""
+    """All bytes of a string or binary array, and the offsets where each value starts and ends."""
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]

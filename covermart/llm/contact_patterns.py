@@ -23,7 +23,7 @@ PATTERN_KINDS = ("email", "ip", "card", "phone")
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """The kind, start and end of each match, in the order of ``PATTERN_KINDS`` and then by start."""
+    """The kind, start and end of each match, in the order of ``PATTERN_KINDS``, then by start."""
     spans = [("email", *match.span()) for match in _EMAIL.finditer(text)] if "@" in text else []
     if _DIGIT.search(text):
         checks = [("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)]

@@ -56,9 +56,10 @@ def plan_mix(
     sized = stored(
         docs.selectExpr(document_key("source"), _ORIGIN, f"bigint(size({WORDS})) AS size")
     )
-    queued = in_sequence(
-        sized.withColumn("draw", F.xxhash64(F.lit(seed), "key")), "origin", ["draw", "key"], ["size"]
-    ).selectExpr("key", "origin", "size", "position AS turn", "running_size - size / 2 AS middle")
+    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
+    queued = in_sequence(drawn, "origin", ["draw", "key"], ["size"]).selectExpr(
+        "key", "origin", "size", "position AS turn", "running_size - size / 2 AS middle"
+    )
     targets = _targets(sized, weights, budget, max_epochs)
     documents = stored(lookup(queued, targets, ["origin"], like=sized))
     uses = (
@@ -118,10 +119,11 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: in
     Sources fill up in the order of capacity per weight. Supposing the first few to be full gives a
     level for the others that is never too high, so the highest of these levels is the true one.
     """
+    positive = weights.selectExpr(_ORIGIN, "weight", "schedule").where("weight > 0")
     sources = stored(
         sized.groupBy("origin")
         .agg(F.sum("size").alias("source_size"))
-        .join(weights.selectExpr(_ORIGIN, "weight", "schedule").where("weight > 0"), "origin", "left")
+        .join(positive, "origin", "left")
         .withColumn("capacity", F.expr(f"{max_epochs} * source_size"))
     )
     words = budget * (sources.agg(F.sum("source_size")).first()[0] or 0)
@@ -140,8 +142,7 @@ def _moment() -> str:
     The schedule is linear between its levels, so its integral is quadratic within each step.
     """
     return let(
-        "(step + nvl(try_divide(2 * rest, low + sqrt(greatest(low * low + 2 * rise * rest, 0))), 0))"
-        " / steps",
+        "(step + nvl(try_divide(2 * rest, low + reached), 0)) / steps",
         steps="size(schedule) - 1",
         areas="transform(sequence(1, steps), n ->"
         " aggregate(sequence(1, n), 0D, (area, m) -> area + (schedule[m - 1] + schedule[m]) / 2))",
@@ -150,4 +151,5 @@ def _moment() -> str:
         rest="wanted - nvl(get(areas, step - 1), 0)",
         low="schedule[step]",
         rise="schedule[step + 1] - low",
+        reached="sqrt(greatest(low * low + 2 * rise * rest, 0))",
     )

@@ -38,8 +38,8 @@ class CharacterModel:
         self.levels = []
         for length in range(1, order + 1):
             level = entries.filter(pc.equal(pc.binary_length(entries["gram"]), 4 * length))
-            grams = flat_bytes(level["gram"].combine_chunks())[0].view(np.uint32).reshape(-1, length)
-            whole, context = _gram_hashes(grams)
+            data, _ = flat_bytes(level["gram"].combine_chunks())
+            whole, context = _gram_hashes(data.view(np.uint32).reshape(-1, length))
             shares = level["share"].to_numpy()
             contexts, owners = np.unique(context, return_inverse=True)
             left_over = 1.0 - np.bincount(owners, shares)
@@ -54,7 +54,7 @@ class CharacterModel:
 
 
 def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
-    """The ``count`` of each ``gram`` in the ``text`` of all rows that agree in the other columns."""
+    """The ``count`` of each ``gram`` in the ``text`` of rows that agree in the other columns."""
     groups = [column for column in docs.columns if column != "text"]
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

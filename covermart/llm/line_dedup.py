@@ -90,7 +90,8 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that an earlier line of the corpus already says."""
-    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return dedup_lines(docs).selectExpr(
         "doc.doc_id", "text", "bigint(size(removed_lines)) AS n_removed_lines"
     )
 
@@ -113,10 +114,8 @@ def _band_signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
         F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in shingles)})) AS min_{n}")
         for n, mask in enumerate(_masks(matching.bands * matching.band_rows))
     ]
-    bands = [
-        f"xxhash64({band}, {', '.join(f'min_{n}' for n in range(band, len(minima), matching.bands))})"
-        for band in range(matching.bands)
-    ]
+    names, count = [f"min_{n}" for n in range(len(minima))], matching.bands
+    bands = [f"xxhash64({band}, {', '.join(names[band::count])})" for band in range(count)]
     return (
         lines.selectExpr("node", f"{fixed_width('text')} AS wide")
         .selectExpr("*", f"explode(sequence(1, {_last_shingle(matching)}, {step})) AS start")
@@ -182,7 +181,8 @@ def _possible_pairs(cells: DataFrame, texts: DataFrame, matching: LineMatching)
     Every bit in which two bitmaps differ stands for a shingle that only one of the lines has.
     """
     threshold = exact_similarity(matching.similarity)
-    sketched = cells.join(stored(_bitmaps(texts.join(cells, "node", "left_semi"), matching)), "node")
+    bitmaps = stored(_bitmaps(texts.join(cells, "node", "left_semi"), matching))
+    sketched = cells.join(bitmaps, "node")
     theirs = {"node": "other", "root": "its_root", "bits": "its_bits", "size": "its_size"}
     differing = " + ".join(f"bit_count(bits[{n}] ^ its_bits[{n}])" for n in range(_BITMAP_WORDS))
     return (

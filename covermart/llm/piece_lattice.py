@@ -28,7 +28,9 @@ class PieceLattice:
         merging: Whether the model is BPE rather than unigram.
     """
 
-    def __init__(self, ids: Mapping[str, int], scores: Sequence[float], unknown: int, merging: bool):
+    def __init__(
+        self, ids: Mapping[str, int], scores: Sequence[float], unknown: int, merging: bool
+    ):
         self.unknown = unknown
         self.merges = _Merges(ids, scores) if merging else None
         if self.merges:

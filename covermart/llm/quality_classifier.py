@@ -69,7 +69,9 @@ class TextClassifier:
         return _ramps(_statistics(texts), self.knots) @ self.weights
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> TextClassifier:
+def fit_classifier(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
+) -> TextClassifier:
     """Learn from at most ``max_examples`` labelled documents, which a hash chooses.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). Rows with a null are ignored, and
@@ -145,7 +147,8 @@ def score_quality(
         )
     )
     host_prior = f"nvl((host_total - text_score) / (host_n - 1), {overall}D)"
-    path_prior = f"(total - text_score + {path_strength}D * host_prior) / (n - 1 + {path_strength}D)"
+    path_total = f"total - text_score + {path_strength}D * host_prior"
+    path_prior = f"({path_total}) / (n - 1 + {path_strength}D)"
     return (
         lookup(lookup(scored, hosts, ["host"]), paths, ["host", "path"], like=scored)
         .withColumn("host_prior", F.expr(host_prior))

@@ -19,7 +19,7 @@ _MIN_FEATURE_COUNT = 6
 
 @dataclass(frozen=True)
 class Graph:
-    """Tokens to label: a column of ``features`` per node, and of two nodes in ``edges`` per edge."""
+    """Tokens to label: ``features`` has a column per node, and ``edges`` one per edge."""
 
     features: np.ndarray
     edges: np.ndarray
@@ -70,7 +70,8 @@ class SkipChainField:
         to_head = to_tail = np.zeros((len(own), len(heads)))
         heard, count = own, own.shape[1]
         for _ in range(_SWEEPS):
-            at_head, at_tail = _softmax(heard[:, heads] - to_head), _softmax(heard[:, tails] - to_tail)
+            at_head = _softmax(heard[:, heads] - to_head)
+            at_tail = _softmax(heard[:, tails] - to_tail)
             to_tail = np.log(np.einsum("he,hte->te", at_head, potentials))
             to_head = np.log(np.einsum("te,hte->he", at_tail, potentials))
             heard = own + _totals(to_head, heads, count) + _totals(to_tail, tails, count)

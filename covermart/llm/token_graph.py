@@ -58,7 +58,8 @@ class Tokens:
         """
         owners = self.owners[chosen]
         mention = extend_hash(self._stems[chosen], owners.astype(np.uint64) << 40)
-        adjacent = np.flatnonzero((np.diff(chosen) == 1) & (changes(mention) & ~changes(owners))[1:])
+        unlike = changes(mention) & ~changes(owners)
+        adjacent = np.flatnonzero((np.diff(chosen) == 1) & unlike[1:])
         order = np.argsort(mention, kind="stable")
         again = np.flatnonzero(~changes(mention[order])[1:] & (np.diff(chosen[order]) > 1))
         earlier, later = order[again], order[again + 1]

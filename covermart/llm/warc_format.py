@@ -23,11 +23,14 @@ class MalformedArchive(ValueError):
 
 def packed_record(headers: Mapping[str, str], block: bytes, level: int) -> bytes:
     """One record as a gzip member of its own, which tells readers how far to jump to skip it."""
-    lines = [f"{name}: {value}" for name, value in {**headers, "Content-Length": len(block)}.items()]
+    headers = {**headers, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in headers.items()]
     if any("\r" in line or "\n" in line for line in lines):
         raise ValueError("A WARC header cannot hold a line break.")
     record = "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + _RECORD_END
-    packed = zlib.compress(record, level)[2:-4] + struct.pack("<II", zlib.crc32(record), len(record))
+    deflater = zlib.compressobj(level, wbits=-zlib.MAX_WBITS)
+    trailer = struct.pack("<II", zlib.crc32(record), len(record))
+    packed = deflater.compress(record) + deflater.flush() + trailer
     lengths = _SIZED_HEADER_BYTES + len(packed), len(record)
     return struct.pack(_SIZED_HEADER, *_SIZED_MARKS, *lengths) + packed
 

@@ -176,7 +176,8 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         names = []
         for first in records:
             names.append(f"{uuid4().hex}.warc.gz")
-            with storage.open_output_stream(_hidden(folder, names[-1]), None, _BUFFER_BYTES) as file:
+            path = _hidden(folder, names[-1])
+            with storage.open_output_stream(path, buffer_size=_BUFFER_BYTES) as file:
                 size = file.write(first)
                 while size < self.file_bytes and (record := next(records, None)):
                     size += file.write(record)

@@ -25,7 +25,8 @@ _CLASHING = (
 def prose(seed: object, words: int = 60, syllables: Sequence[str] = _SYLLABLES) -> str:
     """Made-up words that no other seed repeats in the same order."""
     random = Random(str(seed))
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    spelled = (random.choices(syllables, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def edited(text: str, seed: object, changes: int = 1) -> str:

@@ -34,7 +34,8 @@ def test_query_meets_reshared_targets_and_reruns_agree(spark, tmp_path, configur
     for _, text, _, source in rows:
         sizes[source] += len(words_of(text))
     targets, mixed = reshared_targets(sizes), rows_of(source_mix(spark, str(tmp_path)))
-    for (_, text, _, source), (_, size, total, target, words, places) in zip(rows, mixed, strict=True):
+    for (_, text, _, source), result in zip(rows, mixed, strict=True):
+        _, size, total, target, words, places = result
         assert (size, total) == (len(words_of(text)), sizes[source])
         assert target == pytest.approx(targets[source])
         assert words == size * len(places) <= 3 * size

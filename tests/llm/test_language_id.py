@@ -47,7 +47,8 @@ def fitted(spark):
 @pytest.mark.parametrize("order", [2, 4])
 def test_cross_entropy_follows_the_formula(spark, order):
     corpus = [prose(n, 20) + " Ünd\x00 😀" for n in range(8)]
-    counts = count_ngrams(spark.createDataFrame([("x", t) for t in corpus], ["lang", "text"]), order)
+    docs = spark.createDataFrame([("x", text) for text in corpus], ["lang", "text"])
+    counts = count_ngrams(docs, order)
     texts = [corpus[0], prose("new", 10), "zzz 漢", ""]
     bits = cross_entropies(pa.array(texts), [estimate_models(counts, order, 10_000)["x"]], order)
     assert bits[:, 0] == pytest.approx([by_the_formula(corpus, text, order) for text in texts])
@@ -77,8 +78,10 @@ def test_odd_rows_are_undetermined_only_without_a_letter(spark, fitted):
     found = rows_of(identify_languages(docs, fitted), "text", "lang_pred", "score")
     assert len(found) == 1 + len(odd_rows())
     for text, lang, score in found:
-        has_letter = any(map(str.isalpha, text or ""))
-        assert (lang in TONGUES and 0.5 <= score <= 1) if has_letter else (lang, score) == ("und", 0)
+        if any(map(str.isalpha, text or "")):
+            assert lang in TONGUES and 0.5 <= score <= 1
+        else:
+            assert (lang, score) == ("und", 0)
 
 
 def test_a_tie_goes_to_the_first_name(spark):

@@ -22,8 +22,8 @@ def test_union_find_matches_brute_force_also_in_two_instalments(spark):
 def test_cells_cover_all_open_pairs_and_stay_linear_in_a_united_crowd(spark):
     members = spark.range(1000).selectExpr("if(id < 900, 1L, 2L) AS block", "id AS node")
     roots = members.where("node >= 25").selectExpr("node", "if(block = 1, 25L, 900L) AS root")
-    cells = defaultdict(set)
-    for *cell, node in rows_of(open_cells(members, roots, 20), "block", "low_tile", "high_tile", "node"):
+    cells, placed = defaultdict(set), open_cells(members, roots, 20)
+    for *cell, node in rows_of(placed, "block", "low_tile", "high_tile", "node"):
         cells[tuple(cell)].add(node)
     met = {pair for nodes in cells.values() for pair in combinations(sorted(nodes), 2)}
     assert all((low, high) in met for low in range(25) for high in range(low + 1, 900))

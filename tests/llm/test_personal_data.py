@@ -40,7 +40,8 @@ def letter(seed):
     parts = [f"dear {person}", person, person.upper(), place, place, place.upper()]
     Random(seed).shuffle(parts)
     text = " ".join(f"{prose((seed, n), 6)} {part}" for n, part in enumerate(parts))
-    return text, [("name", *match.span()) for match in re.finditer(f"{person}|{person.upper()}", text)]
+    mentions = re.finditer(f"{person}|{person.upper()}", text)
+    return text, [("name", *mention.span()) for mention in mentions]
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +60,8 @@ def test_patterns_match_their_plain_forms():
 
 
 def test_long_runs_take_linear_time():
-    assert pattern_spans("7" * 300_000 + " @ " + "0" * 5000 + ".1.1.1") == [("ip", 300_003, 305_009)]
+    text = "7" * 300_000 + " @ " + "0" * 5000 + ".1.1.1"
+    assert pattern_spans(text) == [("ip", 300_003, 305_009)]
 
 
 def test_message_passing_agrees_with_summing_over_all_labellings():

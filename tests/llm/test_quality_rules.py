@@ -27,7 +27,8 @@ def counts_of(text):
     seen = Counter(windows)
     repeated = {n + m for n, window in enumerate(windows) if seen[window] > 1 for m in range(5)}
     symbols = re.findall("[#*$%&|<>]", text or "")
-    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    duplicates = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), len(symbols), duplicates, len(repeated)
 
 
 def test_counts_match_brute_force_on_odd_rows(spark):
@@ -85,7 +86,8 @@ def test_prior_strength_recovers_the_spread_of_rates(spark):
         size, rate = random.randint(1, 60), random.betavariate(4, 16)
         failures = sum(random.random() < rate for _ in range(size))
         groups.append((size, failures, failures, 0.2))
-    assert 16 < prior_strength(spark.createDataFrame(groups, ["n", "total", "squares", "prior"])) < 25
+    sums = spark.createDataFrame(groups, ["n", "total", "squares", "prior"])
+    assert 16 < prior_strength(sums) < 25
 
 
 def test_dropping_keeps_repeats_and_all_columns(spark):

@@ -14,7 +14,8 @@ def test_anchors_are_exactly_the_closed_syncmers(spark, k, s):
     random = Random(k)
     texts = [prose(n, 3 * n) for n in range(25)] + ["a" * 90, "ab" * 50, "漢😀é" * 20 + prose(1)]
     texts += ["".join(random.choices("ab", k=n)) for n in range(110)]
-    inner = f"transform(sequence(1, length(text)), n -> hash(encode(substr(text, n, {s}), 'UTF-32')))"
+    run = f"encode(substr(text, n, {s}), 'UTF-32')"
+    inner = f"transform(sequence(1, length(text)), n -> hash({run}))"
     found = documents(spark, enumerate(texts)).select(
         "text", F.expr(inner), Syncmers(k, s).anchors("text")
     )

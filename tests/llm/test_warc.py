@@ -66,7 +66,8 @@ def test_foreign_archives_are_read_and_header_conditions_pushed_down(spark, tmp_
     assert rows_of(chosen, "payload") == [(b"WARC/1.0\r\n\r\n",)] * 3
     assert records.count() == 6
     folded = records.where(F.col("headers")["note"] == "one two").where("content_length < 3")
-    assert rows_of(folded, "record_type", "target_uri", "payload") == [("warcinfo", None, b"hi")] * 3
+    found = rows_of(folded, "record_type", "target_uri", "payload")
+    assert found == [("warcinfo", None, b"hi")] * 3
 
 
 def test_files_roll_over_and_are_packed_into_partitions(spark, tmp_path):
