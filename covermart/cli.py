@@ -180,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
         sources.add_argument(
             "--bindings",
             type=Path,
-            help='JSON file of {source: {"table": "database.table", "columns": {declared: stored}}}',
+            help='JSON file of {source: {"table": "db.table", "columns": {declared: stored}}}',
         )
         for flag in flags:
             added.add_argument(flag, **_OPTIONS[flag])

@@ -1,7 +1,7 @@
 """Summaries of the customer mart.
 
 A mart row is a pair of a sale and an upsell, and repeated source keys multiply it further, so its
-amounts cannot simply be added. The summaries work on the sales and the upsells, and never pair them.
+amounts cannot simply be added. The summaries work on the sales and the upsells and never pair them.
 """
 
 from datetime import date

@@ -41,7 +41,8 @@ def merge_imports_since(book: Book, database: Database, since: date) -> DataFram
 
     before = materialize(totals("before"))
     for month in sorted(BY_IMPORT_MONTH.months(imports)):
-        merge.rebuild(imports.where(f"last_day(api_import_time) = DATE '{month}'").select("pol_num"))
+        of_month = imports.where(f"last_day(api_import_time) = DATE '{month}'")
+        merge.rebuild(of_month.select("pol_num"))
     return (
         totals("after")
         .join(before, "pol_num", "left")

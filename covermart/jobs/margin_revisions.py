@@ -1,6 +1,7 @@
 """Applying restated margins to the stored mart."""
 
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def with_revised_margins(book: Book, up_to: date) -> Book:
 
 
 def as_merged(book: Book, database: Database) -> Book:
-    """The book with the revisions that the stored mart holds, so that no later merge undoes them."""
+    """The book with the revisions that the stored mart holds, which no later merge may undo."""
     merged = database.note("revised_up_to", MART)
     return with_revised_margins(book, date.fromisoformat(merged)) if merged else book
 
@@ -93,7 +94,7 @@ def merge_releases(book: Book, database: Database, since: date = date.min) -> Da
     releases = book.margin_revisions.select("published_dt").dropna().distinct().collect()
     for published in sorted(day for (day,) in releases if day >= since):
         merge_release(book, database, published)
-    figures = [f"{f}_{moment}" for f in ("rows", "nbv", "nbv_upsell") for moment in ("before", "after")]
+    figures = map("_".join, product(("rows", "nbv", "nbv_upsell"), ("before", "after")))
     return (
         totals("after")
         .join(before, ["plan_code", "reporting_date"], "left")

@@ -70,7 +70,7 @@ class Refresh:
         return {stage: self.database.read(stage) for stage in STAGES}
 
     def follow_ons(self) -> FollowOns:
-        """The sales and upsells of the stored stages, which the dashboard's summaries start from."""
+        """The sales and upsells of the stored stages, which the summaries start from."""
         return follow_ons_of_stages(self.book, self.stored_stages(), self.run_date)
 
     def finish(self) -> DataFrame:

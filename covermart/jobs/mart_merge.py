@@ -73,10 +73,8 @@ class MartMerge:
 
         links = of_owners(book.policy_clients)
         theirs = prefilter(book.policies, links.select("pol_num"))
-        stages = {
-            "mart_anchors": sales,
-            "mart_upsell_candidates": candidates(book.replace(policies=theirs, policy_clients=links)),
-        }
+        upsells = candidates(book.replace(policies=theirs, policy_clients=links))
+        stages = {"mart_anchors": sales, "mart_upsell_candidates": upsells}
         for name, table in self._refresh.stored_stages().items():
             if name not in stages:
                 stages[name] = of_owners(table)

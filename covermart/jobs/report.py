@@ -52,7 +52,8 @@ def apply_new_policies(
     run_date, notes = run_date or date.today(), _notes(book, output)
     if not (stored_for := notes.read(_REPORT).get("run_date")):
         raise RuntimeError(f"No report has been stored in {output}.")
-    months = affected_months(new_policies) | _shifted_months(date.fromisoformat(stored_for), run_date)
+    shifted = _shifted_months(date.fromisoformat(stored_for), run_date)
+    months = affected_months(new_policies) | shifted
     relevant = _policies_behind(book.policies, months)
     rebuilt = materialize(build_report(book.replace(policies=relevant), run_date))
     BY_ISSUE_MONTH.replace_months(rebuilt, _folder(output), months)

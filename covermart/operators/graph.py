@@ -59,7 +59,8 @@ def nearest_origin(ties: DataFrame, origins: DataFrame) -> DataFrame:
             ties, settled = materialize(lookup(ties, behind, ["node"], "left_anti")), hops - 1
         entered = lookup(ties, layers[-1], ["node"], "inner").groupBy("item")
         items = reusable(entered.agg(F.expr("min(origin) AS origin")))
-        reached = lookup(ties, items, ["item"], "inner").selectExpr("node", f"{hops} hops", "origin")
+        tied = lookup(ties, items, ["item"], "inner")
+        reached = tied.selectExpr("node", f"{hops} AS hops", "origin")
         layers.append(
             materialize(
                 union_all([reached, *layers[-2:]])

@@ -76,7 +76,7 @@ class FollowOns:
         )
 
     def credited_upsells(self, *groups: str) -> DataFrame:
-        """Each upsell once per ``sale_month`` and combination of ``groups`` of the sales it follows.
+        """Each upsell once per ``sale_month`` and value of ``groups`` among the sales it follows.
 
         ``waits`` says how many such ``sales`` lie how many ``days`` before it.
         """

@@ -95,7 +95,7 @@ def _deal_once(rows: DataFrame, folder: str, deliveries: int) -> None:
 
 
 def _deliver(spark: SparkSession, waiting: str, arrivals: str) -> None:
-    """Hand over the files that are still waiting. Each is in one folder or the other, never both."""
+    """Hand over the files that are still waiting. None is ever in both folders."""
     storage, folder = hadoop_path(spark, arrivals)
     storage.mkdirs(folder)
     for file in storage.globStatus(hadoop_path(spark, f"{waiting}/*.parquet")[1]) or []:

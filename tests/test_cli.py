@@ -29,7 +29,8 @@ def test_query_result_outlives_the_scratch_space(spark, odd_dir, tmp_path):
 
 def test_report_from_two_databases_with_other_names_and_types(spark, odd_dir, tmp_path):
     databases = [Database(spark, f"dwh_{uuid4().hex}", f"{tmp_path}/{n}") for n in "ab"]
-    retyped = {"timestamp_ntz": "string", "date": "string", "decimal(18,2)": "double", "int": "float"}
+    retyped = {"timestamp_ntz": "string", "date": "string"}
+    retyped |= {"decimal(18,2)": "double", "int": "float"}
     bindings = {}
     for number, source in enumerate(SOURCES):
         rows, database = spark.read.parquet(f"{odd_dir}/{source}.parquet"), databases[number % 2]

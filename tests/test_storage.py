@@ -106,7 +106,8 @@ def test_keyed_table_keeps_few_folders_and_spares_those_of_earlier_runs(spark, t
 
 def test_intermediate_rows_go_to_the_checkpoint_folder_and_can_be_short_lived(spark, tmp_path):
     session = spark.newSession()
-    session._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", str(tmp_path))
+    settings = session._jsparkSession.sessionState().conf()
+    settings.setConfString("spark.checkpoint.dir", str(tmp_path))
     lasting = materialize(session.range(3))
     with short_lived_scratch(session):
         materialize(session.range(3))

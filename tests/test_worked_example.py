@@ -59,7 +59,11 @@ EXPECTED = {
         "policies buyers upsells premium nbv ape_upsell nbv_upsell",
         [(4, 3, 2, 220, 60, 1_500_000, 350)],
     ),
-    "dashboard_buyer_profile": ("dimension = 'agent_ind'", "buyers upsold_buyers", [(1, 1), (2, 1)]),
+    "dashboard_buyer_profile": (
+        "dimension = 'agent_ind'",
+        "segment buyers upsold_buyers",
+        [("N", 2, 1), ("Y", 1, 1)],
+    ),
     "upsell_product_flows": ("true", "pairs clients median_days", [(5, 2, 59)]),
     "mart_report_reconciliation": (
         "cli_num = 'C1'",
@@ -162,7 +166,8 @@ def folder(tmp_path_factory):
         policy_clients=[link(n, owner) for n, owners, *_ in sold for owner in owners.split()],
         customers=table("cli_num id_num", ("C1", "ID1"), ("C2", "ID2"), ("C3", "ID3")),
         policy_snapshot=table(
-            "po_num pol_num frst_iss_dt pol_stat_cd tot_ape", ("C2", "P3", "2023-03-01", "1", 70_000)
+            "po_num pol_num frst_iss_dt pol_stat_cd tot_ape",
+            ("C2", "P3", "2023-03-01", "1", 70_000),
         ),
         agent_identities=table("id_num agt_code", ("ID2", "A1")),
         submissions=table(
