@@ -67,9 +67,11 @@ class JaccardJoin:
         """
         tiles = f"int(ceil(members / {self._matching.tile_rows}))"
         own_tiles = f"if(node = leader, sequence(0, {tiles} - 1), array(pmod(hash(node), {tiles})))"
-        cells = self._members.selectExpr(
-            "block", "node", "room", "node AS root", f"explode({own_tiles}) AS tile"
-        ).selectExpr("*", "tile AS low_tile", "tile AS high_tile")
+        cells = (
+            self._members.withColumn("tile", F.expr(f"explode({own_tiles})"))
+            .withColumns(dict.fromkeys(["low_tile", "high_tile"], F.col("tile")))
+            .withColumns(dict.fromkeys(["root", "previous"], F.col("node")))
+        )
         promising = (
             self._candidates(cells, best_only=True)
             .groupBy("node")
@@ -80,7 +82,7 @@ class JaccardJoin:
         return with_root(self.membership, union_find(self._remaining_links(roots), roots))
 
     def _remaining_links(self, roots: DataFrame) -> DataFrame:
-        members = self._members.select("block", "node", "room")
+        members = self._members.select("block", "node", "room", "previous")
         cells = open_cells(members, roots, self._matching.tile_rows)
         return self._verified(self._candidates(cells, best_only=False).drop("bound").distinct())
 
@@ -97,7 +99,7 @@ class JaccardJoin:
             .selectExpr(
                 "xxhash64(block, low_tile, high_tile) AS cell",
                 "low_tile != high_tile AS crossed",
-                *["tile", "node", "root", "size", "room", "bitmap"],
+                *["tile", "node", "root", "previous", "size", "room", "bitmap"],
             )
             .repartition("cell")
             .sortWithinPartitions("cell", "tile", "size", "root")
@@ -157,12 +159,12 @@ def _with_first(join: JaccardJoin) -> DataFrame:
 def _shared_blocks(sets: DataFrame) -> DataFrame:
     """The nodes of each ``block`` that has several ``members``, the smallest being its ``leader``.
 
-    A pair need only be found under its rarest common token, where its overlap is at most the
-    ``room`` that either set has from that token on. Near copies share most of their prefixes, so
-    of blocks with the very same members the rarest is enough.
+    A pair need only be found under its rarest common token. There its overlap is at most the
+    ``room`` that either set has from that token on, and the two sets' ``previous`` tokens differ.
+    For the same reason, of blocks with the very same members the rarest is enough.
     """
-    entries = sets.selectExpr("node", "size", "posexplode(prefix) AS (rank, block)").selectExpr(
-        "block", "node", "size - rank AS room"
+    entries = sets.selectExpr("*", "posexplode(prefix) AS (rank, block)").selectExpr(
+        "block", "node", "size - rank AS room", "nvl(get(prefix, rank - 1), node) AS previous"
     )
     blocks = (
         entries.groupBy("block")

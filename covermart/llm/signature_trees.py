@@ -34,16 +34,17 @@ def candidate_pairs(cells: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.R
     ``cells`` has whole cells of sets, sorted by ``cell``, ``tile`` and ``size``. A set also has its
     ``node``, ``root``, ``bitmap`` and ``room``: how many of its tokens can overlap here, at most
     its size. Each tile becomes a tree. A ``crossed`` cell pairs its two trees, and any other its
-    one tree with itself. Sets of one root are not paired.
+    one tree with itself. Sets are not paired if they have one root, or the same ``previous`` token,
+    under which they meet anyway.
     """
-    cell, tile, crossed, nodes, roots, sizes, room = (
+    cell, tile, crossed, nodes, sizes, room, *labels = (
         cells[name].to_numpy(zero_copy_only=False)
-        for name in ("cell", "tile", "crossed", "node", "root", "size", "room")
+        for name in ("cell", "tile", "crossed", "node", "size", "room", "root", "previous")
     )
-    components = np.unique(roots, return_inverse=True)[1]
+    kinships = np.transpose([np.unique(label, return_inverse=True)[1] for label in labels])
     for rows, bitmaps in _by_width(cells["bitmap"], sizes, threshold):
         opens_tree = changes(cell[rows]) | changes(tile[rows])
-        forest = _Forest(np.cumsum(opens_tree), bitmaps, sizes[rows], room[rows], components[rows])
+        forest = _Forest(np.cumsum(opens_tree), bitmaps, sizes[rows], room[rows], kinships[rows])
         firsts = rows[opens_tree]
         alone = forest.tops[~crossed[firsts]]
         second = np.flatnonzero(~changes(cell[firsts]))
@@ -70,7 +71,10 @@ def _by_width(
 
 
 class _Forest:
-    """Balanced binary trees over runs of leaves. Leaves come first, and parents after children."""
+    """Balanced binary trees over runs of leaves. Leaves come first, and parents after children.
+
+    Leaves that agree in any column of ``kinships`` are never paired.
+    """
 
     def __init__(
         self,
@@ -78,14 +82,14 @@ class _Forest:
         bitmaps: np.ndarray,
         sizes: np.ndarray,
         room: np.ndarray,
-        components: np.ndarray,
+        kinships: np.ndarray,
     ):
         self.leaves = used = len(trees)
 
         def doubled(values: np.ndarray) -> np.ndarray:
             return np.concatenate([values, np.zeros_like(values)])
 
-        self.bits, self.component = doubled(bitmaps), doubled(components)
+        self.bits, self.kin = doubled(bitmaps), doubled(kinships)
         self.smallest, self.largest = doubled(sizes), doubled(room)
         self.slack = doubled(sizes - _count_bits(bitmaps))
         self.children = np.zeros((2, 2 * used), np.int64)
@@ -97,8 +101,7 @@ class _Forest:
             self.smallest[new] = np.minimum(self.smallest[a], self.smallest[b])
             self.largest[new] = np.maximum(self.largest[a], self.largest[b])
             self.slack[new] = np.maximum(self.slack[a], self.slack[b])
-            same = self.component[a] == self.component[b]
-            self.component[new] = np.where(same, self.component[a], _MIXED)
+            self.kin[new] = np.where(self.kin[a] == self.kin[b], self.kin[a], _MIXED)
             self.tops[first] = new
             self.tops, trees = np.delete(self.tops, first + 1), np.delete(trees, first + 1)
             used += len(first)
@@ -127,7 +130,7 @@ class _Forest:
     def _survivors(
         self, a: np.ndarray, b: np.ndarray, threshold: Fraction
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        apart = (self.component[a] != self.component[b]) | (self.component[a] == _MIXED)
+        apart = ((self.kin[a] != self.kin[b]) | (self.kin[a] == _MIXED)).all(axis=1)
         a, b = a[apart], b[apart]
         overlap = np.minimum(
             _count_bits(self.bits[a] & self.bits[b]) + np.minimum(self.slack[a], self.slack[b]),

@@ -88,7 +88,7 @@ def test_trees_prune_unlike_sets_and_never_a_similar_pair():
     sets = sorted(shingle_sets(pa.array(families()), 4), key=len)
     cell = pa.RecordBatch.from_pylist(
         [
-            {"cell": 0, "tile": 0, "crossed": False, "node": n, "root": n}
+            {"cell": 0, "tile": 0, "crossed": False, "node": n, "root": n, "previous": n}
             | {"size": len(tokens), "room": len(tokens), "bitmap": bitmap_of(tokens)}
             for n, tokens in enumerate(sets)
         ]
