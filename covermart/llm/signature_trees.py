@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from covermart.llm.arrays import changes, flat_bytes
 
-_BITS_PER_TOKEN = 4
+_BITS_PER_TOKEN = 8
 _NARROWEST_BITS, _WIDEST_BITS = 1 << 8, 1 << 17
 _WORDS_PER_STEP = 1 << 19
 _MIXED = -1
