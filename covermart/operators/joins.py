@@ -13,6 +13,7 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -139,6 +140,7 @@ class HotKeys:
 
 # A table that several joins of one job lean on is sampled once; entries go with their DataFrame.
 _measurements: WeakKeyDictionary[DataFrame, dict[tuple, HotKeys | None]] = WeakKeyDictionary()
+_measuring = Lock()
 
 
 def lookup(
@@ -230,10 +232,11 @@ def _hot_keys(rows: DataFrame, on: Sequence[str], also: Sequence[str] = ()) -> H
     if rows.isStreaming:
         return None
     columns = tuple(key for key in on if key in rows.columns)
-    known = _measurements.setdefault(rows, {})
-    if columns not in known:
-        keys = list({columns, *((key,) for key in also if key in rows.columns)} - known.keys())
-        known.update(zip(keys, HotKeys.measure_each(rows, keys), strict=True))
+    with _measuring:
+        known = _measurements.setdefault(rows, {})
+        if columns not in known:
+            keys = list({columns, *((key,) for key in also if key in rows.columns)} - known.keys())
+            known.update(zip(keys, HotKeys.measure_each(rows, keys), strict=True))
     return known[columns]
 
 
