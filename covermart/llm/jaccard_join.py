@@ -63,7 +63,8 @@ class JaccardJoin:
         """The membership with a ``root`` that just the nodes connected by links share.
 
         A first pass verifies only each node's most promising candidates, which unites a crowd of
-        near copies in linear time. The second is exhaustive, but skips what is already united.
+        near copies in linear time; there each tile meets just itself and its block's leader. The
+        second is exhaustive, but skips what is already united.
         """
         tiles = f"int(ceil(members / {self._matching.tile_rows}))"
         own_tiles = f"if(node = leader, sequence(0, {tiles} - 1), array(pmod(hash(node), {tiles})))"
