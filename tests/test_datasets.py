@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from covermart import Book
 from covermart.plans.mart import build_mart
@@ -118,7 +119,16 @@ def test_run_date_defaults_to_today_and_has_no_upper_bound(make_book, story):
 
 
 @pytest.mark.parametrize("build", [build_mart, build_report])
-def test_plan_has_only_equi_joins_and_pushes_filters_down(spark, sample_dir, capsys, build):
+def test_plans_have_only_equi_joins_and_push_filters_down(
+    spark, sample_dir, capsys, monkeypatch, build
+):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments):
+        writer._df.explain("formatted")
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
     build(Book.from_folder(spark, sample_dir), RUN_DATE).explain("formatted")
     plan = capsys.readouterr().out
     for unwanted in ("Cartesian", "NestedLoop", "EvalPython", "SinglePartition"):
