@@ -178,12 +178,14 @@ def _components(
 def _possible_pairs(cells: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The pairs of each cell that their bitmaps do not prove to be too different.
 
-    Every bit in which two bitmaps differ stands for a shingle that only one of the lines has.
+    Every bit in which two bitmaps differ stands for a shingle that only one of the lines has. A
+    pair that shares several blocks is given by just the first.
     """
     threshold = exact_similarity(matching.similarity)
-    bitmaps = stored(_bitmaps(texts.join(cells, "node", "left_semi"), matching))
+    blocks = cells.groupBy("node").agg(F.collect_set("block").alias("blocks"))
+    bitmaps = stored(_bitmaps(texts.join(blocks, "node"), matching).join(blocks, "node"))
     sketched = cells.join(bitmaps, "node")
-    theirs = {"node": "other", "root": "its_root", "bits": "its_bits", "size": "its_size"}
+    theirs = {"node": "other"} | {c: f"its_{c}" for c in ("root", "bits", "size", "blocks")}
     differing = " + ".join(f"bit_count(bits[{n}] ^ its_bits[{n}])" for n in range(_BITMAP_WORDS))
     return (
         sketched.where("tile = low_tile")
@@ -196,6 +198,7 @@ def _possible_pairs(cells: DataFrame, texts: DataFrame, matching: LineMatching)
             f"({differing}) * {threshold.denominator + threshold.numerator}L"
             f" <= (size + its_size) * {threshold.denominator - threshold.numerator}L"
         )
+        .where("block = array_min(array_intersect(blocks, its_blocks))")
     )
 
 
