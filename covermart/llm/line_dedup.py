@@ -203,10 +203,11 @@ def _possible_pairs(cells: DataFrame, texts: DataFrame, matching: LineMatching)
 
 
 def _bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each line's ``bits``, one set for each shingle, and its ``size`` in shingles with repeats."""
+    """Each line's ``bits``, one set for each shingle, and its ``size`` in distinct shingles."""
+    shingles = f"array_distinct({_shingles('text', matching)})"
     return (
         texts.repartition("node")
-        .selectExpr("node", f"explode_outer({_shingles('text', matching)}) AS shingle")
+        .selectExpr("node", f"explode_outer({shingles}) AS shingle")
         .groupBy("node", F.expr(f"pmod(shiftright(shingle, 6), {_BITMAP_WORDS}) AS word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63))) AS bits"), F.expr("count(*) AS size"))
         .groupBy("node")
