@@ -104,15 +104,15 @@ def _last_shingle(matching: LineMatching) -> str:
 def _band_signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each distinct line's ``node``, its number of ``copies`` and its band hashes, ``blocks``.
 
-    A shingle is hashed once, and each MinHash function reorders these hashes with an XOR mask. The
+    A shingle is hashed once, and each MinHash function permutes these hashes in its own way. The
     minima are aggregates over exploded rows, which Spark compiles, whereas it would interpret a
     lambda over an array. A row carries several shingles to share the cost of finding its group.
     """
     width, step = 4 * matching.shingle_chars, 4 * _SHINGLES_PER_ROW
     shingles = [f"shingle_{n}" for n in range(_SHINGLES_PER_ROW)]
     minima = [
-        F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in shingles)})) AS min_{n}")
-        for n, mask in enumerate(_masks(matching.bands * matching.band_rows))
+        F.expr(f"min(least({', '.join(map(permuted.format, shingles))})) AS min_{n}")
+        for n, permuted in enumerate(_permutations(matching.bands * matching.band_rows))
     ]
     names, count = [f"min_{n}" for n in range(len(minima))], matching.bands
     bands = [f"xxhash64({band}, {', '.join(names[band::count])})" for band in range(count)]
@@ -134,10 +134,14 @@ def _band_signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _masks(count: int) -> list[int]:
-    """Masks spread evenly over the 32-bit integers, so that each favours different shingles."""
-    random, stride = Random(0), 2**32 // count
-    return [-(2**31) + n * stride + random.randrange(1, stride) for n in range(count)]
+def _permutations(count: int) -> list[str]:
+    """SQL templates that each multiply a 32-bit hash by another odd number, modulo 2^32.
+
+    Bands fail independently only if these orders are unrelated, also among the few shingles of a
+    short line. The factors are below 2^31, so that no product overflows.
+    """
+    random = Random(0)
+    return [f"({{}} * {random.randrange(1, 2**31, 2)}L) & {2**32 - 1}L" for _ in range(count)]
 
 
 def _shared_bands(signatures: DataFrame) -> DataFrame:

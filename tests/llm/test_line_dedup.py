@@ -1,5 +1,7 @@
 from collections import Counter
 from functools import cache
+from random import Random
+from string import ascii_lowercase
 
 from covermart.llm.line_dedup import LineMatching, dedup_lines
 from tests.llm.support import (
@@ -70,5 +72,20 @@ def test_recall_is_high_at_the_threshold_and_nothing_below_it_goes(spark):
     assert len(found) >= 0.98 * len(wanted)
 
 
+def test_recall_is_as_high_for_short_lines(spark):
+    """Made-up lines of 12 to 45 characters, each followed by itself without its last few."""
+    random, each = Random(0), 1000
+    cases = [(12, 1), (15, 1), (17, 2), (22, 3), (32, 5), (42, 7), (45, 1)]
+    pairs = []
+    for length, cut in cases:
+        lines = ("".join(random.choices(ascii_lowercase, k=length)) for _ in range(each))
+        pairs += [(line, line[:-cut]) for line in lines]
+    assert all(similar(*pair) for pair in pairs)
+    result = dedup_lines(documents(spark, enumerate("\n".join(pair) for pair in pairs)))
+    removed = rows_of(result.where("removed_lines = array(1)").select("doc.doc_id"))
+    found = Counter(cases[n // each] for (n,) in removed)
+    assert min(found[case] for case in cases) >= 0.985 * each, found
+
+
 def test_no_documents_give_no_rows(spark):
     assert not deduplicated(documents(spark))
