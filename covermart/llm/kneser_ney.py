@@ -4,7 +4,8 @@ An n-gram travels as four bytes per code point. Texts are lower-cased and framed
 that their first and last characters have a context too.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,29 +22,29 @@ from covermart.llm.arrays import (
     flat_bytes,
     text_portions,
 )
+from covermart.llm.passes import stored
 
 _DISCOUNT = 0.75
 _UNSEEN_CHARACTER = 1 / 0x110000
 _PORTION_BYTES = 2_000_000
+_BUCKET_BYTES = 8_000_000
 
 
 class CharacterModel:
     """One language's model, as two sorted hash arrays for each n-gram length.
 
     The first holds an n-gram's discounted share of its context. The second holds what a context
-    leaves for the next shorter one, which includes the share of any n-grams that were pruned.
+    leaves for the next shorter one.
     """
 
     def __init__(self, entries: pa.Table, order: int):
-        self.levels = []
-        for length in range(1, order + 1):
+        def table(column: str, length: int, missing: float) -> SortedTable:
             level = entries.filter(pc.equal(pc.binary_length(entries["gram"]), 4 * length))
             data, _ = flat_bytes(level["gram"].combine_chunks())
-            whole, context = _gram_hashes(data.view(np.uint32).reshape(-1, length))
-            shares = level["share"].to_numpy()
-            contexts, owners = np.unique(context, return_inverse=True)
-            left_over = 1.0 - np.bincount(owners, shares)
-            self.levels.append((SortedTable(whole, shares, 0), SortedTable(contexts, left_over, 1)))
+            hashes = _row_hashes(data.view(np.uint32).reshape(len(level), length))
+            return SortedTable(hashes, level[column].fill_null(missing).to_numpy(), missing)
+
+        self.levels = [(table("share", n + 1, 0), table("left_over", n, 1)) for n in range(order)]
 
     def probabilities(self, hashes: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """The chance of n-grams' last characters, from their hashes at each length."""
@@ -53,6 +54,73 @@ class CharacterModel:
         return chance
 
 
+@dataclass(frozen=True)
+class CharacterModels:
+    """The whole models of the sorted ``languages``.
+
+    Attributes:
+        entries: Each ``lang`` and ``gram`` with its ``share`` and, as a context, its ``left_over``.
+        loaded: The same in memory, or None if they are too many to send to every task.
+    """
+
+    order: int
+    languages: list[str]
+    entries: DataFrame
+    loaded: list[CharacterModel] | None
+
+    def measure(
+        self, docs: DataFrame, summarize: Callable[[np.ndarray], pa.Array], result_type: str
+    ) -> DataFrame:
+        """Each row as the struct ``doc``, with the ``result`` for its ``text``.
+
+        ``summarize`` turns each row of ``cross_entropies`` into a value of ``result_type``.
+        """
+        order, loaded = self.order, self.loaded
+        if loaded is None:
+            return self._measure_by_join(docs, summarize, result_type)
+
+        @F.arrow_udf(result_type)
+        def result(texts: pa.Array) -> pa.Array:
+            return summarize(cross_entropies(texts, loaded, order))
+
+        return docs.select(F.expr("struct(*) AS doc"), result("text").alias("result"))
+
+    def _measure_by_join(
+        self, docs: DataFrame, summarize: Callable[[np.ndarray], pa.Array], result_type: str
+    ) -> DataFrame:
+        """Deal the distinct texts into buckets, and send each bucket the entries that it needs."""
+        order, languages = self.order, self.languages
+
+        def results(texts: pa.Table, entries: pa.Table) -> pa.Table:
+            models = _load(entries, languages, order)
+            bits = cross_entropies(texts["text"].combine_chunks(), models, order)
+            return pa.table({"digest": texts["digest"], "result": summarize(bits)})
+
+        digest = "unhex(sha2(nvl(text, ''), 256)) AS digest"
+        (size,) = docs.selectExpr("nvl(sum(octet_length(text)), 0)").first()
+        # Every language may have an entry for an n-gram, so more languages take smaller buckets.
+        buckets = size * len(languages) // _BUCKET_BYTES + 1
+        texts = stored(
+            docs.selectExpr("nvl(text, '') AS text")
+            .distinct()
+            .selectExpr(digest, f"pmod(xxhash64(text), {buckets}) AS bucket", "text")
+            .repartition("bucket")
+            .sortWithinPartitions("bucket")
+        )
+        # Each context is a suffix of the n-gram before it or, at the start, of the closing frame.
+        needed = stored(
+            count_ngrams(texts.drop("digest"), order)
+            .selectExpr("bucket", f"{_suffixes(order, shortest=0)} AS gram")
+            .distinct()
+        )
+        measured = stored(
+            texts.groupBy("bucket")
+            .cogroup(stored(needed.join(self.entries, "gram")).groupBy("bucket"))
+            .applyInArrow(results, f"digest binary, result {result_type}")
+        )
+        return docs.selectExpr("struct(*) AS doc", digest).join(measured, "digest").drop("digest")
+
+
 def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
     """The ``count`` of each ``gram`` in the ``text`` of rows that agree in the other columns."""
     groups = [column for column in docs.columns if column != "text"]
@@ -75,36 +143,39 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
     return counted.groupBy(*groups, "gram").agg(F.sum("count").alias("count"))
 
 
-def estimate_models(counts: DataFrame, order: int, max_entries: int) -> dict[str, CharacterModel]:
-    """A model for each ``lang`` of the counts, with at most ``max_entries`` n-grams in all.
+def estimate_models(counts: DataFrame, order: int, max_entries: int) -> CharacterModels:
+    """A model for each ``lang`` of the counts, loaded if all together have at most ``max_entries``.
 
-    A shorter n-gram counts the distinct characters that precede it. Shares come from all counts;
-    only then do the longest n-grams that are rarest in their language give way. The windows here
-    hold one row per character of the alphabet at most.
+    A shorter n-gram counts the distinct characters that precede it. The windows here hold one row
+    per character of the alphabet at most.
     """
     longest = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    suffixes = f"explode(transform(sequence(1, {4 * order - 7}, 4), at -> substring(gram, at)))"
     shorter = (
-        longest.selectExpr("lang", f"{suffixes} AS gram")
+        longest.selectExpr("lang", f"{_suffixes(order, shortest=2)} AS gram")
         .distinct()
         .groupBy("lang", F.expr("substring(gram, 5) AS gram"))
         .count()
     )
-    totals = longest.groupBy("lang").agg(F.sum("count").alias("in_language"))
-    in_context = "sum(count) OVER (PARTITION BY lang, substring(gram, 1, length(gram) - 4))"
-    entries = (
+    in_context = "sum(count) OVER (PARTITION BY lang, context)"
+    entries = stored(
         longest.unionByName(shorter)
-        .join(totals, "lang")
-        .withColumn("share", F.expr(f"(count - {_DISCOUNT}D) / {in_context}"))
-        .orderBy(F.length("gram"), F.expr("-count / in_language"), "lang", "gram")
-        .limit(max_entries)
-        .select("lang", "gram", "share")
-        .toArrow()
+        .withColumn("context", F.expr("substring(gram, 1, length(gram) - 4)"))
+        .withColumn("total", F.expr(in_context))
+        .selectExpr(
+            "lang",
+            f"stack(2, gram, (count - {_DISCOUNT}D) / total, NULL, context, NULL, total)"
+            " AS (gram, share, total)",
+        )
+        .groupBy("lang", "gram")
+        .agg(
+            F.expr("max(share) AS share"),
+            F.expr(f"{_DISCOUNT}D * count(total) / max(total) AS left_over"),
+        )
     )
-    return {
-        lang: CharacterModel(entries.filter(pc.field("lang") == lang), order)
-        for lang in sorted(entries["lang"].unique().to_pylist())
-    }
+    sizes = dict(entries.groupBy("lang").count().collect())
+    languages, fits = sorted(sizes), sum(sizes.values()) <= max_entries
+    loaded = _load(entries.toArrow(), languages, order) if fits else None
+    return CharacterModels(order, languages, entries, loaded)
 
 
 def cross_entropies(texts: pa.Array, models: Sequence[CharacterModel], order: int) -> np.ndarray:
@@ -121,6 +192,16 @@ def cross_entropies(texts: pa.Array, models: Sequence[CharacterModel], order: in
     return np.concatenate(rows)
 
 
+def _load(entries: pa.Table, languages: Sequence[str], order: int) -> list[CharacterModel]:
+    return [CharacterModel(entries.filter(pc.field("lang") == lang), order) for lang in languages]
+
+
+def _suffixes(order: int, shortest: int) -> str:
+    """SQL for a row per suffix of ``gram`` with at least ``shortest`` characters."""
+    starts = f"sequence(1, {4 * (order - shortest) + 1}, 4)"
+    return f"explode(transform({starts}, at -> substring(gram, at)))"
+
+
 def _distinct_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams, which of them each position has, and each text's range of positions."""
     frame = "\n" * (order - 1)
@@ -135,7 +216,12 @@ def _distinct_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarra
 
 def _gram_hashes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each row, and of the row without its last character."""
-    context = np.zeros(len(grams), np.uint64)
-    for column in grams.T[:-1]:
-        context = extend_hash(context, column)
+    context = _row_hashes(grams[:, :-1])
     return extend_hash(context, grams[:, -1]), context
+
+
+def _row_hashes(grams: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(grams), np.uint64)
+    for column in grams.T:
+        hashes = extend_hash(hashes, column)
+    return hashes

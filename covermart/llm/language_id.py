@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.llm.documents import read_table
-from covermart.llm.kneser_ney import CharacterModel, count_ngrams, cross_entropies, estimate_models
+from covermart.llm.kneser_ney import CharacterModels, count_ngrams, estimate_models
 from covermart.llm.passes import stored
 
 UNDETERMINED = "und"
 _HAS_LETTER = r"nvl(text RLIKE '\\p{L}', false)"
+_VERDICT = "struct<lang_pred: string, score: double, cross_entropy: double, rejected: boolean>"
 _SHARPNESS_CHOICES = (1.0, 2.0, 4.0, 8.0, 16.0, 32.0)
 
 
@@ -25,8 +26,7 @@ class LanguageModels:
         sharpness: How fast a language's probability falls with each further bit per character.
     """
 
-    order: int
-    models: dict[str, CharacterModel]
+    models: CharacterModels
     limits: dict[str, float]
     sharpness: float
 
@@ -38,7 +38,10 @@ def fit_languages(
 
     A tenth of the distinct texts is first scored by models of the others. That sets the sharpness,
     and each language's limit such that ``rejection_rate`` of its own texts exceed it; with too few
-    texts to tell, a language has no limit. ``max_entries`` bounds the size of all models together.
+    texts to tell, a language has no limit.
+
+    Every n-gram is kept. Models of up to ``max_entries`` in all are sent to each task, and larger
+    ones are joined with the texts, which is slower and gives the same results.
     """
     if order < 2:
         raise ValueError("Kneser-Ney smoothing needs an order of at least 2.")
@@ -47,9 +50,10 @@ def fit_languages(
     )
     counts = stored(count_ngrams(examples, order))
     limits, sharpness = {}, _SHARPNESS_CHOICES[0]
-    if trial := estimate_models(counts.where("NOT calibrating"), order, max_entries):
-        limits, sharpness = _calibrate(examples.where("calibrating"), trial, order, rejection_rate)
-    return LanguageModels(order, estimate_models(counts, order, max_entries), limits, sharpness)
+    trial = estimate_models(counts.where("NOT calibrating"), order, max_entries)
+    if trial.languages:
+        limits, sharpness = _calibrate(examples.where("calibrating"), trial, rejection_rate)
+    return LanguageModels(estimate_models(counts, order, max_entries), limits, sharpness)
 
 
 def identify_languages(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
@@ -69,25 +73,24 @@ def identify_languages(docs: DataFrame, fitted: LanguageModels) -> DataFrame:
         "cross_entropy": F.lit(None).cast("double"),
         "rejected": F.lit(True),
     }
-    if not fitted.models:
+    if not fitted.models.languages:
         return docs.withColumns(found)
-    names = pa.array(fitted.models.keys())
-    limits = np.array([fitted.limits.get(name, np.inf) for name in fitted.models])
+    names, sharpness = pa.array(fitted.models.languages), fitted.sharpness
+    limits = np.array([fitted.limits.get(name, np.inf) for name in fitted.models.languages])
 
-    @F.arrow_udf("lang_pred string, score double, cross_entropy double, rejected boolean")
-    def identify(texts: pa.Array) -> pa.Array:
-        bits = cross_entropies(texts, list(fitted.models.values()), fitted.order)
+    def identify(bits: np.ndarray) -> pa.Array:
         best, least = bits.argmin(axis=1), bits.min(axis=1)
-        score = 1 / np.exp(fitted.sharpness * (least[:, None] - bits)).sum(axis=1)
+        score = 1 / np.exp(sharpness * (least[:, None] - bits)).sum(axis=1)
         return pa.StructArray.from_arrays(
             [names.take(best), score, least, least > limits[best]],
             ["lang_pred", "score", "cross_entropy", "rejected"],
         )
 
-    verdict, has_letter = identify("text"), F.expr(_HAS_LETTER)
-    return docs.withColumns(
-        {name: F.when(has_letter, verdict[name]).otherwise(none) for name, none in found.items()}
-    )
+    doc, verdict, has_letter = F.col("doc"), F.col("result"), F.expr(_HAS_LETTER)
+    for name, none in found.items():
+        doc = doc.withField(name, F.when(has_letter, verdict[name]).otherwise(none))
+    measured = fitted.models.measure(docs, identify, _VERDICT).select("*", "doc.text")
+    return measured.select(doc.alias("doc")).select("doc.*")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,23 +102,20 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _calibrate(
-    unseen: DataFrame, models: dict[str, CharacterModel], order: int, rejection_rate: float
+    unseen: DataFrame, models: CharacterModels, rejection_rate: float
 ) -> tuple[dict[str, float], float]:
     """The limits, and the sharpness with the least log loss."""
 
-    @F.arrow_udf("array<double>")
-    def measure(texts: pa.Array) -> pa.Array:
-        bits = cross_entropies(texts, list(models.values()), order)
+    def listed(bits: np.ndarray) -> pa.Array:
         return pa.array(list(bits), pa.list_(pa.float64()))
 
     def loss(sharpness: float) -> Column:
         return F.expr(f"sum(ln(aggregate(bits, 0D, (z, b) -> z + exp({sharpness}D * (own - b)))))")
 
-    place = F.array_position(F.lit(list(models)), F.col("lang")).cast("int")
-    known = unseen.where(F.col("lang").isin(*models))
-    measured = stored(known.select("lang", measure("text").alias("bits"))).withColumn(
-        "own", F.element_at("bits", place)
-    )
+    place = F.array_position(F.lit(models.languages), F.col("lang")).cast("int")
+    known = unseen.where(F.col("lang").isin(models.languages))
+    bits = models.measure(known, listed, "array<double>").selectExpr("doc.lang", "result AS bits")
+    measured = stored(bits).withColumn("own", F.element_at("bits", place))
     languages = (
         measured.groupBy("lang")
         .agg(

@@ -45,15 +45,32 @@ def fitted(spark):
 
 
 @pytest.mark.parametrize("order", [2, 4])
-def test_cross_entropy_follows_the_formula(spark, order):
+def test_cross_entropy_follows_the_formula(spark, monkeypatch, order):
     corpus = [prose(n, 20) + " Ünd\x00 😀" for n in range(8)]
     docs = spark.createDataFrame([("x", text) for text in corpus], ["lang", "text"])
     counts = count_ngrams(docs, order)
     texts = [corpus[0], prose("new", 10), "zzz 漢", ""]
-    bits = cross_entropies(pa.array(texts), [estimate_models(counts, order, 10_000)["x"]], order)
-    assert bits[:, 0] == pytest.approx([by_the_formula(corpus, text, order) for text in texts])
-    pruned = estimate_models(counts, order, 60)["x"]
-    assert sum(len(shares.keys) for shares, _ in pruned.levels) == 60
+    expected = pytest.approx([by_the_formula(corpus, text, order) for text in texts])
+    bits = cross_entropies(pa.array(texts), estimate_models(counts, order, 10_000).loaded, order)
+    assert bits[:, 0] == expected
+    too_large = estimate_models(counts, order, 60)
+    assert too_large.loaded is None
+    monkeypatch.setattr("covermart.llm.kneser_ney._BUCKET_BYTES", 1)
+    docs = documents(spark, enumerate(texts))
+    joined = too_large.measure(docs, lambda bits: pa.array(bits[:, 0]), "double")
+    assert [row.result for row in joined.orderBy("doc.doc_id").collect()] == expected
+
+
+def test_the_bound_on_loaded_entries_changes_no_result(spark):
+    rows = [(n, prose(n, 10, TONGUES[lang]), lang) for lang in TONGUES for n in range(60)]
+    docs = with_clashing_columns(documents(spark, [*rows[::9], *odd_rows()]))
+
+    def verdicts(max_entries):
+        fitted = fit_languages(documents(spark, rows), max_entries=max_entries, rejection_rate=0.5)
+        found = identify_languages(docs, fitted)
+        return rows_of(found, "doc_id", "lang_pred", "score", "cross_entropy", "rejected")
+
+    assert verdicts(60) == verdicts(1_000_000)
 
 
 def test_held_out_documents_are_recognized(spark, sample_dir):
