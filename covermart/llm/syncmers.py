@@ -4,6 +4,9 @@ A run of ``k`` characters is a closed syncmer if, of all its runs of ``s`` chara
 smallest hash lies at either end (Edgar, "Syncmers are more sensitive than minimizers", 2021). That
 depends on nothing outside the run, so a passage has the same anchors wherever it is pasted, and two
 texts that share ``2k - s - 1`` characters are sure to share an anchor.
+
+Short texts have too few anchors to tell how alike they are, so their fingerprints also list all
+their runs of a few characters.
 """
 
 from dataclasses import dataclass
@@ -13,6 +16,9 @@ from pyspark.sql import functions as F
 
 from covermart.llm.documents import fixed_width, let
 
+_SHINGLE_CHARS = 4
+_SHINGLE_MARK = "~"
+
 
 @dataclass(frozen=True)
 class Syncmers:
@@ -34,8 +40,14 @@ class Syncmers:
         return F.expr(self._anchors(text))
 
     def fingerprint(self, text: str) -> Column:
-        """The anchors' digests in order, as hexadecimal numbers between spaces."""
-        return F.expr(f"concat_ws(' ', transform({self._anchors(text)}, one -> hex(one.digest)))")
+        """The anchors' digests in order, as hexadecimal numbers between spaces.
+
+        If a text is so short that half of it need not hold an anchor, the digests of its shingles
+        follow, each after a ``~``.
+        """
+        digests = f"transform({self._anchors(text)}, one -> hex(one.digest))"
+        short = f"length({text}) BETWEEN 1 AND {2 * (2 * self.k - self.s - 1) - 1}"
+        return F.expr(f"concat_ws(' ', {digests}, if({short}, {_shingles(text)}, NULL))")
 
     def shared_passages(self, text: str, other_text: str) -> Column:
         """Where two texts agree: the ``start``, ``other_start`` and ``length`` of each passage.
@@ -121,12 +133,21 @@ def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = Syncmers()) -> D
 
 
 def likeness(fingerprint: str, other_fingerprint: str) -> Column:
-    """The Jaccard similarity of two fingerprints' anchors; two empty fingerprints are alike."""
+    """The Jaccard similarity of two fingerprints' anchors; two empty fingerprints are alike.
+
+    Shingles count as well if both fingerprints have them.
+    """
+
+    def digests(own: str, other: str) -> str:
+        anchors = f"substring_index({own}, ' {_SHINGLE_MARK}', 1)"
+        compared = f"if(contains({other}, '{_SHINGLE_MARK}'), {own}, {anchors})"
+        return f"transform(split({compared}, ' '), digest -> xxhash64(digest))"
+
     return F.expr(
         let(
             "size(array_intersect(ours, theirs)) / size(array_union(ours, theirs))",
-            ours=f"transform(split({fingerprint}, ' '), digest -> xxhash64(digest))",
-            theirs=f"transform(split({other_fingerprint}, ' '), digest -> xxhash64(digest))",
+            ours=digests(fingerprint, other_fingerprint),
+            theirs=digests(other_fingerprint, fingerprint),
         )
     )
 
@@ -136,6 +157,15 @@ def _anchor(start: str, length: str) -> str:
     return f"struct({start} AS start, {start} + {length} AS end, {digest} AS digest)"
 
 
+def _shingles(text: str) -> str:
+    """SQL for the marked digests of a text's short runs, with those that either end cuts off."""
+    run = f"right(left({text} || repeat('\\n', {_SHINGLE_CHARS - 1}), upto), {_SHINGLE_CHARS})"
+    return (
+        f"array_distinct(transform(sequence(1, length({text}) + {_SHINGLE_CHARS - 1}),"
+        f" upto -> '{_SHINGLE_MARK}' || hex(shiftrightunsigned(xxhash64({run}), 40))))"
+    )
+
+
 def _placed(anchor: str, side: int) -> str:
     return (
         f"struct({anchor}.digest AS digest, {side} AS side,"

@@ -47,6 +47,31 @@ def test_likeness_follows_the_shared_part(spark):
     assert found == pytest.approx([1, 0.6, 0, 0, 1], abs=0.04)
 
 
+def likenesses(spark, pairs):
+    texts = spark.createDataFrame(pairs, ["a", "b"])
+    prints = texts.select(*[Syncmers().fingerprint(side).alias(side) for side in "ab"])
+    return [score for (score,) in prints.select(likeness("a", "b")).collect()]
+
+
+def test_short_texts_are_more_like_their_edits_than_like_other_texts(spark):
+    pairs = []
+    for length in range(4, 140):
+        text, other, quarter = prose(length)[:length], prose(-length)[:length], length // 4
+        for at in (0, length // 2, length - quarter):
+            pairs.append((text, text[:at] + "😀" * quarter + text[at + quarter :]))
+        pairs.append((text, other))
+    found = likenesses(spark, pairs)
+    for n in range(0, len(found), 4):
+        *edits, unrelated = found[n : n + 4]
+        # At worst, 4 characters have 7 shingles and an anchor, of which an edit leaves 3.
+        assert unrelated < 3 / 13 <= min(edits) <= max(edits) < 1
+
+
+def test_a_short_and_a_long_text_are_compared_by_their_anchors(spark):
+    text = prose("text")
+    assert likenesses(spark, [(text[:139], text[:140])])[0] >= 0.75
+
+
 def test_odd_rows_get_fingerprints_without_python_or_a_shuffle(spark):
     prints = fingerprint_documents(with_clashing_columns(documents(spark, odd_rows())))
     plan = prints._jdf.queryExecution().executedPlan().toString()
