@@ -27,22 +27,22 @@ _PORTION_BYTES = 500_000
 class Tagger:
     """A fitted field, of fixed size, and the ``kinds`` that its labels from 1 on stand for.
 
-    Only tokens of the ``shapes`` that some example gave a label are nodes. All others are fixed as
-    ordinary text, and act on their neighbours through the features.
+    Every token is a node. One inside a pattern match gives no span of its own, but passes evidence
+    to its other mentions, as a name in an e-mail address does.
     """
 
     kinds: Sequence[str]
-    shapes: np.ndarray
     field: SkipChainField
 
     def spans(self, texts: Sequence[str], min_probability: float) -> list[list[Span]]:
         """Each text's pattern matches, followed by the field's spans by kind and then by start."""
         found = [pattern_spans(text) for text in texts]
         tokens = Tokens(texts)
-        chosen = _nodes(tokens, self.shapes, found)
-        chances = self.field.marginals(tokens.graph(chosen))
+        chances = self.field.marginals(tokens.graph())
+        claimed = tokens.labels([[(1, start, end) for _, start, end in spans] for spans in found])
+        best = np.where(claimed, 0, chances.argmax(axis=0))
         for label, kind in enumerate(self.kinds, start=1):
-            marked = chosen[(chances.argmax(axis=0) == label) & (chances[label] >= min_probability)]
+            marked = np.flatnonzero((best == label) & (chances[label] >= min_probability))
             opens = changes(marked - np.arange(len(marked))) | changes(tokens.owners[marked])
             for first, last in zip(marked[opens], marked[np.roll(opens, -1)], strict=True):
                 span = kind, int(tokens.starts[first]), int(tokens.ends[last])
@@ -65,16 +65,16 @@ def fit_tagger(examples: DataFrame, max_examples: int = 1000, max_chars: int = 1
     )
     texts = [row.text for row in sample] or [""]
     marked = [[s for s in row.spans or () if s and None not in tuple(s)] for row in sample]
+    matched = (set(pattern_spans(text)) for text in texts)
+    marked = [[s for s in spans if tuple(s) not in known] for spans, known in zip(marked, matched)]
     kinds = sorted({kind for spans in marked for kind, _, _ in spans})
     tokens = Tokens(texts)
     truth = tokens.labels(
         [[(kinds.index(kind) + 1, *where) for kind, *where in spans] for spans in marked or [[]]]
     )
-    shapes = np.unique(tokens.shapes[truth > 0])
-    chosen = _nodes(tokens, shapes, [pattern_spans(text) for text in texts])
     field = SkipChainField(len(kinds) + 1, len(EDGE_KINDS))
-    field.fit(tokens.graph(chosen), truth[chosen])
-    return Tagger(kinds, shapes, field)
+    field.fit(tokens.graph(), truth)
+    return Tagger(kinds, field)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, min_probability: float = 0.7) -> DataFrame:
@@ -104,12 +104,6 @@ def redact(found: DataFrame) -> DataFrame:
     return found.withColumn("text", blank_out("text", "spans"))
 
 
-def _nodes(tokens: Tokens, shapes: np.ndarray, matches: Sequence[Sequence[Span]]) -> np.ndarray:
-    """The tokens whose label is open: those of the given shapes that no pattern has claimed."""
-    claimed = tokens.labels([[(1, start, end) for _, start, end in spans] for spans in matches])
-    return np.flatnonzero(np.isin(tokens.shapes, shapes) & (claimed == 0))
-
-
 def _redacted(text: str | None, spans: list[dict] | None) -> str | None:
     if not text or not spans:
         return text

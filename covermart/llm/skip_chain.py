@@ -10,9 +10,15 @@ import numpy as np
 
 FEATURE_SLOTS = 1 << 18
 _SWEEPS = 12
+_SETTLED = 0.02
+_FEW_EDGES = 1000
 _TRAINING_STEPS = 80
-_STEP_SIZE = 0.5
-_RIDGE = 0.3
+_STEP_SIZE = 0.3
+_MOMENTUM = 0.85
+_HISTORY_DECAY = 0.8
+# A smoothed L1 penalty lets one telling cue outweigh the many words that say nothing.
+_LASSO, _LASSO_WIDTH = 0.5, 0.25
+_NODE_RIDGE, _EDGE_RIDGE = 0.05, 1.0
 # A rarer feature would only let the field learn its examples by heart.
 _MIN_FEATURE_COUNT = 6
 
@@ -36,46 +42,72 @@ class SkipChainField:
     def __init__(self, labels: int, edge_kinds: int):
         self.node_weights = np.zeros((labels, FEATURE_SLOTS), np.float32)
         self.edge_weights = np.zeros((labels, labels, edge_kinds))
+        self.prior = np.zeros((labels, 1), np.float32)
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label (a row) for each node (a column)."""
         return self._beliefs(self.node_weights, graph)[0]
 
     def fit(self, graph: Graph, truth: np.ndarray) -> None:
-        """Climb the likelihood of the true labels by AdaGrad, with beliefs for its expectations."""
+        """Climb the likelihood of the true labels by RMSProp, with beliefs for its expectations.
+
+        Labels are so rare among all tokens that their weights need momentum to get far enough.
+        Steps shrink during the second half, so that the weights settle.
+        """
         slots, features, counts = np.unique(graph.features, return_inverse=True, return_counts=True)
         graph = Graph(features, graph.edges, graph.edge_kinds)
-        node_weights = np.zeros((len(self.node_weights), len(slots)))
-        true_nodes = np.eye(len(node_weights))[:, truth]
+        node_weights = np.zeros((len(self.node_weights), len(slots)), np.float32)
+        true_nodes = np.eye(len(node_weights)).take(truth, axis=1)
+        self.prior[:, 0] = np.log1p(true_nodes.sum(axis=1))
         true_edges = true_nodes[:, None, graph.edges[0]] * true_nodes[None, :, graph.edges[1]]
         of_kind = np.eye(self.edge_weights.shape[2])[graph.edge_kinds]
+        true_pairs = true_edges @ of_kind
         parameters = node_weights, self.edge_weights
         histories = [np.ones_like(weights) for weights in parameters]
-        for _ in range(_TRAINING_STEPS):
+        drifts = [np.zeros_like(weights) for weights in parameters]
+        for step in range(_TRAINING_STEPS):
             nodes, edges = self._beliefs(node_weights, graph)
-            errors = np.tile(true_nodes - nodes, len(features))
-            by_feature = _totals(errors, features.ravel(), len(slots))
-            slopes = by_feature * (counts >= _MIN_FEATURE_COUNT), (true_edges - edges) @ of_kind
-            for weights, history, slope in zip(parameters, histories, slopes, strict=True):
-                slope = slope - _RIDGE * weights
-                history += slope**2
-                weights += _STEP_SIZE * slope / np.sqrt(history)
+            errors = true_nodes - nodes
+            by_feature = sum(_totals(errors, row, len(slots)) for row in features)
+            penalty = _LASSO * np.tanh(node_weights / _LASSO_WIDTH) + _NODE_RIDGE * node_weights
+            slopes = (
+                by_feature * (counts >= _MIN_FEATURE_COUNT) - penalty,
+                true_pairs - edges @ of_kind - _EDGE_RIDGE * self.edge_weights,
+            )
+            for weights, history, drift, slope in zip(parameters, histories, drifts, slopes):
+                history[:] = _HISTORY_DECAY * history + slope**2
+                drift[:] = _MOMENTUM * drift + slope / np.sqrt(history)
+                weights += _STEP_SIZE * min(1, 2 - 2 * step / _TRAINING_STEPS) * drift
         self.node_weights[:, slots] = node_weights
 
     def _beliefs(self, node_weights: np.ndarray, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
-        """Beliefs of nodes and of edges after all edges have sent their messages several times."""
-        heads, tails = graph.edges
-        own = node_weights[:, graph.features].sum(axis=1, dtype=float)
-        potentials = np.exp(self.edge_weights)[:, :, graph.edge_kinds]
-        to_head = to_tail = np.zeros((len(own), len(heads)))
-        heard, count = own, own.shape[1]
+        """Beliefs of nodes and of edges after all edges have sent their messages several times.
+
+        Messages start as if all nodes had the label 0, which most do. After the first sweep, only
+        the edges of nodes that heard something new send again.
+        """
+        potentials = np.exp(self.edge_weights, dtype=np.float32).take(graph.edge_kinds, axis=2)
+        messages = np.log([potentials[:, 0], potentials[0]])
+        heard = sum(node_weights.take(slots, axis=1) for slots in graph.features) + self.prior
+        for nodes, sent in zip(graph.edges, messages, strict=True):
+            heard += _totals(sent, nodes, heard.shape[1])
+        at_ends, awake = np.empty_like(messages), slice(None)
         for _ in range(_SWEEPS):
-            at_head = _softmax(heard[:, heads] - to_head)
-            at_tail = _softmax(heard[:, tails] - to_tail)
-            to_tail = np.log(np.einsum("he,hte->te", at_head, potentials))
-            to_head = np.log(np.einsum("te,hte->he", at_tail, potentials))
-            heard = own + _totals(to_head, heads, count) + _totals(to_tail, tails, count)
-        edges = at_head[:, None] * potentials * at_tail[None]
+            ends, before = graph.edges[:, awake], messages[..., awake]
+            head, tail = (_softmax(heard.take(ends[n], axis=1) - before[n]) for n in range(2))
+            to_head = np.einsum("te,hte->he", tail, potentials[..., awake])
+            to_tail = np.einsum("he,hte->te", head, potentials[..., awake])
+            after, stirred = np.log([to_head, to_tail]), np.zeros(heard.shape[1], bool)
+            for nodes, news in zip(ends, after - before, strict=True):
+                for scores, change in zip(heard, news, strict=True):
+                    np.add.at(scores, nodes, change)
+                stirred[nodes[np.abs(news).max(axis=0) > _SETTLED]] = True
+            messages[..., awake], at_ends[0][:, awake], at_ends[1][:, awake] = after, head, tail
+            awake = np.flatnonzero(stirred[graph.edges[0]] | stirred[graph.edges[1]])
+            # Picking out edges pays only if they are few among many.
+            if 3 * len(awake) + _FEW_EDGES > len(graph.edge_kinds):
+                awake = slice(None)
+        edges = at_ends[0][:, None] * potentials * at_ends[1][None]
         return _softmax(heard), edges / edges.sum(axis=(0, 1))
 
 

@@ -11,7 +11,7 @@ _SPACE, _MARK, _SMALL, _CAPITAL, _DIGIT = 0, 1, 2, 4, 8
 _LENGTH_STEPS = (2, 4, 8, 16, 32)
 _CONTEXT = (-3, -2, -1, 0, 1, 2)
 _PLACE_FACTORS = extend_hash(np.arange(64, dtype=np.uint64), 0) | 1
-EDGE_KINDS = _ADJACENT, _REPEATED, _SIMILAR = range(3)
+EDGE_KINDS = _ADJACENT, _REPEATED, _SIMILAR, _ONE_SMALL, _BOTH_SMALL = range(5)
 
 
 class Tokens:
@@ -49,34 +49,40 @@ class Tokens:
                 labels[slice(*np.searchsorted(self._first, [offset + start, offset + end]))] = label
         return labels
 
-    def graph(self, chosen: np.ndarray) -> Graph:
-        """The graph over the tokens with the sorted indices ``chosen``.
+    def graph(self) -> Graph:
+        """The graph over all tokens.
 
         A token is tied to an unlike neighbour, and to the next distant token in its text that is
         the same but for case and a final s. Mentions thus form a chain, and edges stay linear in
         the text's length. A word stuttered many times in a row is no evidence and gets no edges.
         """
-        owners = self.owners[chosen]
-        mention = extend_hash(self._stems[chosen], owners.astype(np.uint64) << 40)
-        unlike = changes(mention) & ~changes(owners)
-        adjacent = np.flatnonzero((np.diff(chosen) == 1) & unlike[1:])
+        mention = extend_hash(self._stems, self.owners.astype(np.uint64) << 40)
+        unlike = changes(mention) & ~changes(self.owners)
+        adjacent = np.flatnonzero(unlike[1:])
         order = np.argsort(mention, kind="stable")
-        again = np.flatnonzero(~changes(mention[order])[1:] & (np.diff(chosen[order]) > 1))
+        again = np.flatnonzero(~changes(mention[order])[1:] & (np.diff(order) > 1))
         earlier, later = order[again], order[again + 1]
-        spelling = extend_hash(self._words[chosen], self.shapes[chosen])
-        skip_kinds = np.where(spelling[earlier] == spelling[later], _REPEATED, _SIMILAR)
+        spelling = extend_hash(self._words, self.shapes)
+        # Lower-case words are so rarely names that their edges need potentials of their own.
+        small = self.shapes >> 4 & 0xF == _SMALL
+        ends = small[earlier], small[later]
+        skip_kinds = np.select(
+            [ends[0] & ends[1], ends[0] | ends[1], spelling[earlier] == spelling[later]],
+            [_BOTH_SMALL, _ONE_SMALL, _REPEATED],
+            _SIMILAR,
+        )
         return Graph(
-            features=self._features(chosen),
+            features=self._features(),
             edges=np.hstack([[adjacent, adjacent + 1], [earlier, later]]),
             edge_kinds=np.concatenate([np.full(len(adjacent), _ADJACENT), skip_kinds]),
         )
 
-    def _features(self, chosen: np.ndarray) -> np.ndarray:
+    def _features(self) -> np.ndarray:
         """Hashes of the words and shapes around each token, combined with its own kinds."""
-        words, shapes = {}, {}
+        words, shapes, own = {}, {}, np.arange(len(self.owners))
         for step in _CONTEXT:
-            near = np.clip(chosen + step, 0, len(self.owners) - 1)
-            inside = (near == chosen + step) & (self.owners[near] == self.owners[chosen])
+            near = np.clip(own + step, 0, len(self.owners) - 1)
+            inside = (near == own + step) & (self.owners[near] == self.owners)
             words[step], shapes[step] = self._words[near] * inside, self.shapes[near] * inside
         pairs = extend_hash(words[-2], words[-1] >> 1), extend_hash(words[-1], words[1] >> 1)
         own_kinds = shapes[0] & 0xFF
