@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covermart.operators.joins import parts_by_key
 from covermart.operators.rows import literal_rows, union_all
 from covermart.sources.book import Book
+from covermart.threads import side_by_side
 
 # Each column that points at another table, and the column that it points at.
 FOREIGN_KEYS = {
@@ -66,31 +68,33 @@ def orphan_counts(book: Book) -> DataFrame:
     return listed.join(counts, "own_no", "left").drop("own_no").fillna(0)
 
 
-def repeated_keys(book: Book) -> DataFrame:
-    """Every lookup key that occurs in several rows; ``distinct_rows`` is 1 for plain copies."""
+def repeated_keys(book: Book, rows_per_task: int = 250_000) -> DataFrame:
+    """Every lookup key that occurs in several rows; ``distinct_rows`` is 1 for plain copies.
+
+    ``rows_per_task`` bounds the memory of a task and has no bearing on the result.
+    """
     looked_up = book.replace(policy_clients=book.policy_clients.where("link_typ = 'O'"))
 
-    def repeats(table: str, key: tuple[str, ...]) -> DataFrame:
-        rows = looked_up.table(table)
+    def repeats(table: str) -> DataFrame:
+        key = LOOKUP_KEYS[table]
+        rows = looked_up.table(table).where(" AND ".join(f"{column} IS NOT NULL" for column in key))
         first, second, *_ = (*key, "''")
-        return (
-            rows.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
-            .groupBy(rows.columns)
+        counts = union_all(
+            part.groupBy(rows.columns)
             .count()
-            .selectExpr(
-                f"'{table}' AS table_name",
-                f"{first} AS first_key",
-                f"string({second}) AS second_key",
-                "count",
-            )
+            .groupBy(*key)
+            .agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS distinct_rows"))
+            for part in parts_by_key(rows, key, rows_per_task)
+        )
+        return counts.where("row_count > 1").selectExpr(
+            f"'{table}' AS table_name",
+            f"{first} AS first_key",
+            f"string({second}) AS second_key",
+            "row_count",
+            "distinct_rows",
         )
 
-    return (
-        union_all(repeats(table, key) for table, key in LOOKUP_KEYS.items())
-        .groupBy("table_name", "first_key", "second_key")
-        .agg(F.expr("sum(count) AS row_count"), F.expr("count(*) AS distinct_rows"))
-        .where("row_count > 1")
-    )
+    return union_all(side_by_side(book.spark, repeats, LOOKUP_KEYS))
 
 
 def source_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ their shuffle with the next step, and it cannot split the right side of a left j
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 from weakref import WeakKeyDictionary
@@ -25,6 +25,7 @@ from covermart.operators.sizing import (
     is_small,
     reusable,
     shuffle_partitions,
+    tasks_for,
 )
 from covermart.storage.scratch import materialize
 from covermart.threads import side_by_side
@@ -49,14 +50,21 @@ class HotKeys:
     pieces: dict[int, int]
 
     @classmethod
-    def measure(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys | None":
-        """Find the values that alone would fill half a task: at most two per shuffle partition."""
-        return cls.measure_each(rows, [columns])[0]
+    def measure(
+        cls, rows: DataFrame, columns: Sequence[str], tasks: int | None = None
+    ) -> "HotKeys | None":
+        """Find the values that alone would fill half a task: at most two per task.
+
+        By default there are as many ``tasks`` as shuffle partitions.
+        """
+        return cls.measure_each(rows, [columns], tasks)[0]
 
     @classmethod
-    def measure_each(cls, rows: DataFrame, keys: Sequence[Sequence[str]]) -> "list[HotKeys | None]":
+    def measure_each(
+        cls, rows: DataFrame, keys: Sequence[Sequence[str]], tasks: int | None = None
+    ) -> "list[HotKeys | None]":
         """Do ``measure`` for several keys from one sample."""
-        tasks = shuffle_partitions(rows)
+        tasks = tasks or shuffle_partitions(rows)
         hashes = ", ".join(_hash_of(columns) for columns in keys)
         counts = [{} for _ in keys]
         for number, value, count in (
@@ -217,6 +225,21 @@ def distinct_for_join(rows: DataFrame, on: Sequence[str], like: DataFrame) -> Da
     return rows.repartition(*on).distinct()
 
 
+def parts_by_key(rows: DataFrame, on: Sequence[str], rows_per_task: int) -> list[DataFrame]:
+    """Deal out a table for aggregates by ``on``, in parts that have no key in common.
+
+    The number of tasks follows the rows, so a task's memory does not. Hot keys form a part of
+    their own, which is left for Spark to aggregate before it shuffles them.
+    """
+    if (row_count := rows.count()) <= rows_per_task:
+        return [rows]
+    tasks = tasks_for(rows.sparkSession, row_count, rows_per_task)
+    if not (hot := HotKeys.measure(rows, on, tasks)):
+        return [rows.repartition(tasks, *on)]
+    is_hot = _hash_among(on, hot.pieces)
+    return [rows.where(~is_hot).repartition(tasks, *on), rows.where(is_hot)]
+
+
 def _needs_no_salt(left: DataFrame, right: DataFrame, how: str) -> bool:
     if is_small(right) and is_small(left):
         return True
@@ -227,6 +250,10 @@ def _hash_of(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"
 
 
+def _hash_among(columns: Sequence[str], hashes: Iterable[int]) -> Column:
+    return F.expr(f"{_hash_of(columns)} IN ({', '.join(f'{value}L' for value in hashes)})")
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str], also: Sequence[str] = ()) -> HotKeys | None:
     # A stream cannot be sampled ahead of time; the size of its batches bounds a task instead.
     if rows.isStreaming:

@@ -1,6 +1,8 @@
 """Size checks that let small inputs skip the extra passes that large ones need."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 from covermart.storage.scratch import materialize
 
@@ -33,6 +35,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int, rows_per_task: int) -> int:
+    """Enough tasks to fill the cores and to give none more than about ``rows_per_task`` rows.
+
+    Spark sizes tasks by compressed bytes, which says little about the memory of an aggregate.
+    """
+    return max(math.ceil(row_count / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
