@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from threading import Lock
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from covermart.operators.sizing import (
@@ -97,23 +97,7 @@ class HotKeys:
 
         The right side is split only where a single left row would meet too many rows.
         """
-        tasks = shuffle_partitions(left)
-        value = f"{_hash_of(columns)} AS value"
-        sums = [F.sum(name).alias(name) for name in ("lefts", "rights")]
-        counts = (
-            left.selectExpr(value, "1 AS lefts", "0 AS rights")
-            .union(right.selectExpr(value, "0", "1"))
-            .groupBy("value")
-            .agg(*sums)
-            .withColumn("pairs", F.expr("greatest(lefts, 1D) * greatest(rights, 1D)"))
-            .withColumn("value", F.expr("explode(array(NULL, value))"))
-            .where(f"value IS NULL OR pairs >= {_MIN_HOT_PAIRS}")
-            .groupBy("value")
-            .agg(*sums, F.sum("pairs").alias("pairs"))
-            .orderBy(F.desc("pairs"), "value")
-            .take(2 * tasks + 1)
-        )
-        task_pairs = counts.pop(0).pairs / tasks if counts else 0
+        task_pairs, counts = _most_paired(left, right, columns)
         piece_pairs = max(task_pairs / _PIECES_PER_TASK, 1)
         hot = [key for key in counts if key.pairs >= task_pairs / 2]
         sides = (
@@ -207,6 +191,12 @@ def pair_join(
     return paired.unionByName(alone, allowMissingColumns=True)
 
 
+def crowded_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column | None:
+    """A test for the keys with the most pairs, at most two per task; None if no key has many."""
+    _, counts = _most_paired(left, right, on)
+    return _hash_among(on, [key.value for key in counts]) if counts else None
+
+
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Cut a large table down to the ``keys`` that a later join will ask it for."""
     return rows if is_small(rows) or keys.isStreaming else materialize(restrict(rows, keys))
@@ -254,6 +244,28 @@ def _hash_among(columns: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"{_hash_of(columns)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
+def _most_paired(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[float, list[Row]]:
+    """A task's even share of all pairs, and ``lefts``, ``rights`` and ``pairs`` of the top keys."""
+    tasks = shuffle_partitions(left)
+    value = f"{_hash_of(on)} AS value"
+    both = left.selectExpr(value, "1 AS lefts", "0 AS rights").union(
+        right.selectExpr(value, "0", "1")
+    )
+    sums = [F.sum(name).alias(name) for name in ("lefts", "rights")]
+    counts = (
+        both.groupBy("value")
+        .agg(*sums)
+        .withColumn("pairs", F.expr("greatest(lefts, 1D) * greatest(rights, 1D)"))
+        .withColumn("value", F.expr("explode(array(NULL, value))"))
+        .where(f"value IS NULL OR pairs >= {_MIN_HOT_PAIRS}")
+        .groupBy("value")
+        .agg(*sums, F.sum("pairs").alias("pairs"))
+        .orderBy(F.desc("pairs"), "value")
+        .take(2 * tasks + 1)
+    )
+    return (counts[0].pairs / tasks, counts[1:]) if counts else (0, [])
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str], also: Sequence[str] = ()) -> HotKeys | None:
     # A stream cannot be sampled ahead of time; the size of its batches bounds a task instead.
     if rows.isStreaming:

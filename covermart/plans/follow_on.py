@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from covermart.functions.codes import is_digital, is_valid_sale
 from covermart.functions.money import upsell_ape
-from covermart.operators.joins import lookup
-from covermart.operators.sizing import computed_once
+from covermart.operators.joins import crowded_keys, lookup
+from covermart.operators.sizing import computed_once, is_small
 from covermart.operators.temporal import join_following, join_upcoming
 from covermart.plans.enrichment import with_owners, with_writing_location
 from covermart.plans.valuation import with_value
 from covermart.rules import UPSELL_DAYS, Valuation
 from covermart.sources.book import Book
+from covermart.storage.scratch import materialize
 from covermart.threads import side_by_side
 
 _UPSELL_NAMES = {
@@ -62,9 +63,7 @@ class FollowOns:
         paired = join_following(
             self.sales, self.upsells, "cli_num", "pol_iss_dt", "iss_dt_upsell", UPSELL_DAYS
         )
-        return paired.withColumns(
-            {amount: F.expr(f"coalesce({amount}, 0)") for amount in ("ape_upsell", "nbv_upsell")}
-        )
+        return _with_zero_amounts(paired)
 
     def counted_sales(self) -> DataFrame:
         """Each sale with its number of ``upsells``, and the ``copies`` of it among the pairs."""
@@ -101,3 +100,37 @@ class FollowOns:
             .where("size(waits) > 0")
             .drop("sold")
         )
+
+
+def paired_sales(
+    anchors: DataFrame, buyers: DataFrame, how: str, candidates: DataFrame
+) -> DataFrame:
+    """Join sales to the few rows that ``buyers`` has per client, then pair them with their upsells.
+
+    Sales are wide, so they are shuffled just once, by client, and meet both in the same task. Only
+    the largest clients take the longer way of ``FollowOns.pairs``, which splits them up.
+    """
+    if is_small(anchors) and is_small(candidates):
+        return FollowOns.of(lookup(anchors, buyers, ["cli_num"], how), candidates).pairs()
+    sides = FollowOns.of(anchors, candidates)
+    is_large = crowded_keys(sides.sales, sides.upsells, ["cli_num"])
+    if is_large is None:
+        return _paired_by_client(sides.sales.join(buyers, "cli_num", how), sides.upsells)
+    ordinary = sides.sales.where(~is_large).join(buyers, "cli_num", how)
+    large_buyers = materialize(buyers.where(is_large))
+    large = lookup(sides.sales.where(is_large), large_buyers, ["cli_num"], how)
+    return _paired_by_client(ordinary, sides.upsells.where(~is_large)).unionByName(
+        FollowOns(large, sides.upsells.where(is_large)).pairs()
+    )
+
+
+def _paired_by_client(sales: DataFrame, upsells: DataFrame) -> DataFrame:
+    follows = f"cli_num = buyer AND datediff(iss_dt_upsell, pol_iss_dt) BETWEEN 1 AND {UPSELL_DAYS}"
+    paired = sales.join(upsells.withColumnRenamed("cli_num", "buyer"), F.expr(follows), "left")
+    return _with_zero_amounts(paired.drop("buyer"))
+
+
+def _with_zero_amounts(paired: DataFrame) -> DataFrame:
+    return paired.withColumns(
+        {amount: F.expr(f"coalesce({amount}, 0)") for amount in ("ape_upsell", "nbv_upsell")}
+    )

@@ -15,7 +15,7 @@ from covermart.functions.money import MONEY
 from covermart.functions.segments import new_customer_flag
 from covermart.operators.joins import lookup
 from covermart.plans import customers, enrichment
-from covermart.plans.follow_on import FollowOns, upsell_candidates
+from covermart.plans.follow_on import FollowOns, paired_sales, upsell_candidates
 from covermart.plans.valuation import with_value
 from covermart.rules import CLOSING_DATE, MART_ANCHOR, MART_UPSELL, MART_YEARS_BACK
 from covermart.sources.book import Book
@@ -139,46 +139,58 @@ STAGES: Mapping[str, Callable[[Book, date], DataFrame]] = {
 
 
 def follow_ons_of_stages(book: Book, stages: Mapping[str, DataFrame], run_date: date) -> FollowOns:
-    """The mart's sales and upsells from its five stages, lazy or stored. Buyers must be known.
-
-    Everything known about a client is gathered first, so that the sales, of which one corporate
-    client may own a large share, go through one join for it rather than four, and before
-    their upsells multiply them.
-    """
-    first = stages["first_purchase"].withColumnRenamed("po_num", "cli_num")
-    profiles = (
-        book.customers.transform(customers.with_vip_tier, stages["customer_holdings"])
-        .join(first, "cli_num", "left")
-        .transform(customers.with_agent_flag, stages["agent_customers"])
-    )
-    sales = (
-        lookup(stages["mart_anchors"], profiles, ["cli_num"], "inner")
-        .withColumn("new_ind", new_customer_flag("pol_iss_dt"))
-        .withColumnsRenamed(_SHOWN_AS)
-    )
-    can_follow = in_recent_years("pol_iss_dt", run_date, MART_YEARS_BACK)
+    """The mart's sales and upsells from its five stages, lazy or stored. Buyers must be known."""
+    sales = _as_shown(lookup(stages["mart_anchors"], _profiles(book, stages), ["cli_num"], "inner"))
     return FollowOns.of(
         sales.select([column for column in COLUMNS if column in sales.columns]),
-        stages["mart_upsell_candidates"].where(can_follow),
+        _recent_candidates(stages, run_date),
     )
 
 
 def follow_ons(book: Book, run_date: date) -> FollowOns:
     """The mart's sales and upsells, straight from the sources."""
-    book = enrichment.recent_part(book, run_date, MART_YEARS_BACK)
-    lazy = {**STAGES, "mart_anchors": lambda recent, _: _anchors_among(recent)}
-    built = side_by_side(book.spark, lambda stage: stage(book, run_date), lazy.values())
-    return follow_ons_of_stages(book, dict(zip(lazy, built, strict=True)), run_date)
+    return follow_ons_of_stages(book, _lazy_stages(book, run_date), run_date)
 
 
 def assemble(book: Book, stages: Mapping[str, DataFrame], run_date: date) -> DataFrame:
-    """Join the five stages, lazy or stored, into the mart."""
-    return follow_ons_of_stages(book, stages, run_date).pairs().select(*COLUMNS)
+    """Join the five stages, lazy or stored, into the mart. Buyers must be known."""
+    upsells = _recent_candidates(stages, run_date)
+    pairs = paired_sales(stages["mart_anchors"], _profiles(book, stages), "inner", upsells)
+    return _as_shown(pairs).select(*COLUMNS)
 
 
 def build_mart(book: Book, run_date: date | None = None) -> DataFrame:
     """The mart straight from the sources, as of ``run_date`` (default today)."""
-    return follow_ons(book, run_date or date.today()).pairs().select(*COLUMNS)
+    run_date = run_date or date.today()
+    return assemble(book, _lazy_stages(book, run_date), run_date)
+
+
+def _lazy_stages(book: Book, run_date: date) -> dict[str, DataFrame]:
+    book = enrichment.recent_part(book, run_date, MART_YEARS_BACK)
+    lazy = {**STAGES, "mart_anchors": lambda recent, _: _anchors_among(recent)}
+    built = side_by_side(book.spark, lambda stage: stage(book, run_date), lazy.values())
+    return dict(zip(lazy, built, strict=True))
+
+
+def _profiles(book: Book, stages: Mapping[str, DataFrame]) -> DataFrame:
+    """Everything known about a client, so that sales go through one join for it instead of four."""
+    first = stages["first_purchase"].withColumnRenamed("po_num", "cli_num")
+    return (
+        book.customers.transform(customers.with_vip_tier, stages["customer_holdings"])
+        .join(first, "cli_num", "left")
+        .transform(customers.with_agent_flag, stages["agent_customers"])
+        .drop("id_num", "frst_iss_age")
+    )
+
+
+def _recent_candidates(stages: Mapping[str, DataFrame], run_date: date) -> DataFrame:
+    can_follow = in_recent_years("pol_iss_dt", run_date, MART_YEARS_BACK)
+    return stages["mart_upsell_candidates"].where(can_follow)
+
+
+def _as_shown(sales: DataFrame) -> DataFrame:
+    flagged = sales.withColumn("new_ind", new_customer_flag("pol_iss_dt"))
+    return flagged.withColumnsRenamed(_SHOWN_AS)
 
 
 def control_totals(mart: DataFrame) -> DataFrame:

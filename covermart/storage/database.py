@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from covermart.storage.monthly import MonthlyLayout
 from covermart.storage.notes import Notes
+from covermart.storage.parquet import table_writer
 from covermart.storage.scratch import materialize, scratch_folder, scratch_name
 
 
@@ -146,7 +147,7 @@ def _write(rows: DataFrame, folder: str, layout: MonthlyLayout | None) -> None:
     if layout:
         layout.write(rows, folder)
     else:
-        rows.write.mode("overwrite").parquet(folder)
+        table_writer(rows).parquet(folder)
 
 
 def _conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:

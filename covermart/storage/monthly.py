@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from covermart.operators.sizing import is_small
+from covermart.session import default_settings
+from covermart.storage.parquet import table_writer
+
+# A task sorts its rows by month, and they take many times their stored size in memory.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 @dataclass(frozen=True)
 class MonthlyLayout:
@@ -22,7 +29,8 @@ class MonthlyLayout:
 
     def replace_months(self, rows: DataFrame, folder: str, months: Collection[date]) -> None:
         """Make the stored ``rows`` the content of ``months``, leaving other months' files alone."""
-        self._write(rows, folder, "dynamic")
+        with default_settings(rows.sparkSession, _SMALL_SPLITS):
+            self._write(rows, folder, "dynamic")
         for emptied in set(months) - self.months(rows):
             rows.limit(0).write.mode("overwrite").parquet(f"{folder}/{self.name}={emptied}")
 
@@ -46,15 +54,11 @@ class MonthlyLayout:
         return {month for (month,) in found if month is not None}
 
     def _write(self, rows: DataFrame, folder: str, overwrite_mode: str) -> None:
-        # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
-        (
-            rows.withColumn(self.name, F.last_day(self.date_column))
-            .hint("rebalance", self.name)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy(self.name)
-            .parquet(folder)
-        )
+        """Gather a small table into one file a month; write a large one from where it lies."""
+        dated = rows.withColumn(self.name, F.last_day(self.date_column))
+        writer = table_writer(dated.hint("rebalance", self.name) if is_small(rows) else dated)
+        writer = writer.option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(self.name).parquet(folder)
 
 
 BY_ISSUE_MONTH = MonthlyLayout("issue_month", "pol_iss_dt")

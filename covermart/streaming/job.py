@@ -1,7 +1,6 @@
 """Running a streaming job, live or over tables at rest."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from covermart.session import default_settings
 from covermart.sources.book import Book
 from covermart.sources.streams import read_stream
 from covermart.storage.scratch import hadoop_path, scratch_folder, short_lived_scratch
@@ -42,7 +42,7 @@ class StreamJob:
         """Start, or resume from saved progress, with a trigger such as ``processingTime``."""
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self._store_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
-        with _defaults(self.updates.sparkSession, _STATE_SETTINGS):
+        with default_settings(self.updates.sparkSession, _STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -102,16 +102,3 @@ def _deliver(spark: SparkSession, waiting: str, arrivals: str) -> None:
         _, target = hadoop_path(spark, f"{arrivals}/{uuid4().hex}.parquet")
         if not storage.rename(file.getPath(), target):
             raise OSError(f"Could not deliver {file.getPath()} to {arrivals}.")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks, for as long as a query takes to copy them."""
-    lacking = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in lacking:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in lacking:
-            spark.conf.unset(key)

@@ -1,13 +1,18 @@
 """What the jobs shuffle once their tables are too large to broadcast."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from covermart import Book
+from covermart import Book, Database
 from covermart.audits.keys import repeated_keys
 from covermart.definitions import definition
+from covermart.jobs.mart import Refresh, restart_mart
 from covermart.operators import joins
+from covermart.rules import CLOSING_DATE
 from tests import support
-from tests.support import assert_same_table, link, run_sql
+from tests.support import assert_same_table, link, rows_of, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -15,6 +20,44 @@ def nothing_is_small(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+def planned_shuffles(rows):
+    """The keys and the columns of each shuffle in the plan of some rows."""
+    plan = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    found = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", plan)
+    return [[set(re.findall(r"(\w+)#", part)) for part in reversed(pair)] for pair in found]
+
+
+@pytest.fixture
+def shuffles(monkeypatch):
+    """The planned shuffles of everything that the test writes."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        seen.extend(planned_shuffles(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return seen
+
+
+def moves_after_valuation(shuffles):
+    """How often whole sales are shuffled by client or by month."""
+    late = {"cli_num", "_period", "_left_piece", "issue_month", "pol_iss_dt"}
+    return sum(keys <= late and "marketplace_order_id" in columns for keys, columns in shuffles)
+
+
+@pytest.fixture
+def small_book(make_book):
+    bought = [
+        ("C1", "BIC01", "2023-01-01"),
+        ("C1", "WL001", "2023-06-30"),
+        ("C1", "WL001", "2023-07-01"),
+        ("C2", "BIC01", "2023-02-01"),
+    ]
+    customers = [{"cli_num": "C1"}, {"cli_num": "C2"}]
+    return make_book(customers=customers, **support.purchase_tables(bought))
+
+
 def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, tmp_path):
     links = [link(f"P{n // 3}", f"C{n // 2}") for n in range(6000)]
     links += [link("scheme", f"C{n // 2}") for n in range(4000)]
@@ -25,3 +68,11 @@ def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, tmp_path):
     assert max(size for _, size in sizes) <= 200
     assert hot.count() == 4000
     assert_same_table(repeated_keys(book, 200), run_sql(folder, definition("join_fanout_audit")))
+
+
+def test_a_restart_shuffles_the_stored_sales_once(spark, small_book, shuffles):
+    database = Database.scratch(spark)
+    Refresh.begin(small_book, database, CLOSING_DATE).store_stages()
+    stored = restart_mart(small_book, database)
+    assert rows_of(stored, "pol_num", "cc_upsell") == [("P0000", "P0001"), ("P0003", None)]
+    assert moves_after_valuation(shuffles) == 1
