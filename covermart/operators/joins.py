@@ -19,6 +19,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from covermart.operators.screening import screen
 from covermart.operators.sizing import (
     computed_once,
     gets_broadcast,
@@ -198,14 +199,17 @@ def crowded_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Cut a large table down to the ``keys`` that a later join will ask it for."""
-    return rows if is_small(rows) or keys.isStreaming else materialize(restrict(rows, keys))
+    """Cut a large table down, in a scan, to about the ``keys`` that a later join will ask for."""
+    return rows if is_small(rows) or keys.isStreaming else materialize(screen(rows, keys))
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of the ``keys``. For few keys, a large table is only scanned."""
-    sized = keys if is_small(rows) and is_small(keys) else materialize(keys.distinct())
-    return lookup(rows, sized, keys.columns, "left_semi")
+    """The rows of a table that have one of the ``keys``. Few of its other rows are shuffled."""
+    if is_small(rows) and is_small(keys):
+        return lookup(rows, keys, keys.columns, "left_semi")
+    keys = materialize(keys.distinct())
+    possible = rows if gets_broadcast(keys) else screen(rows, keys)
+    return lookup(possible, keys, keys.columns, "left_semi", like=rows)
 
 
 def distinct_for_join(rows: DataFrame, on: Sequence[str], like: DataFrame) -> DataFrame:

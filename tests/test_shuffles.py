@@ -76,3 +76,18 @@ def test_a_restart_shuffles_the_stored_sales_once(spark, small_book, shuffles):
     stored = restart_mart(small_book, database)
     assert rows_of(stored, "pol_num", "cc_upsell") == [("P0000", "P0001"), ("P0003", None)]
     assert moves_after_valuation(shuffles) == 1
+
+
+def test_a_table_is_cut_down_to_many_keys_without_being_shuffled(spark, shuffles):
+    rows = spark.range(200_000).selectExpr("string(id) AS pol_num", "id AS detail")
+    kept = joins.prefilter(rows, spark.range(0, 200_000, 5).selectExpr("string(id) AS pol_num"))
+    assert kept.where("detail % 5 = 0").count() == 40_000
+    assert kept.count() < 48_000
+    assert not any("detail" in columns for _, columns in shuffles)
+
+
+def test_restrict_is_exact_also_for_keys_of_another_type(spark):
+    rows = spark.range(100_000)
+    for key in ("id", "int(id) AS id"):
+        kept = joins.restrict(rows, spark.range(0, 100_000, 2).selectExpr(key))
+        assert kept.selectExpr("count(*)", "max(id % 2)").first() == (50_000, 0)
