@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from covermart.jobs.mart import MART, Refresh
-from covermart.operators.joins import lookup, prefilter, restrict
+from covermart.operators.joins import exclude, prefilter, restrict
 from covermart.plans.mart import anchors, assemble, candidates
 from covermart.sources.book import Book
 from covermart.storage.database import Database
 from covermart.storage.monthly import BY_ISSUE_MONTH
+from covermart.storage.parquet import table_writer
 from covermart.storage.scratch import materialize
 
 
@@ -48,8 +49,8 @@ class MartMerge:
         rebuilt = materialize(self._new_rows_of(named))
         if not (months := BY_ISSUE_MONTH.months(rebuilt.unionByName(self.rows_of(named)))):
             return
-        kept = lookup(self.stored_rows(months), named, ["pol_num"], "left_anti")
-        rebuilt.unionByName(kept).write.mode("overwrite").parquet(self._pending)
+        kept = exclude(self.stored_rows(months), named)
+        table_writer(rebuilt.unionByName(kept)).parquet(self._pending)
         self._database.set_notes(MART, pending_months=" ".join(map(date.isoformat, sorted(months))))
         self._publish_pending_months()
 

@@ -19,7 +19,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from covermart.operators.screening import screen
+from covermart.operators.screening import screen, sift
 from covermart.operators.sizing import (
     computed_once,
     gets_broadcast,
@@ -212,6 +212,14 @@ def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(possible, keys, keys.columns, "left_semi", like=rows)
 
 
+def exclude(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a table that have none of the stored, distinct ``keys``; few are shuffled."""
+    if gets_broadcast(keys):
+        return lookup(rows, keys, keys.columns, "left_anti")
+    possible, others = sift(rows, keys)
+    return lookup(possible, keys, keys.columns, "left_anti", like=rows).unionByName(others)
+
+
 def distinct_for_join(rows: DataFrame, on: Sequence[str], like: DataFrame) -> DataFrame:
     """Drop repeated rows in the shuffle that a join on ``on`` needs anyway, unless a key is hot."""
     if is_small(rows) or _hot_keys(like, on, _COMMON_KEYS):

@@ -91,3 +91,12 @@ def test_restrict_is_exact_also_for_keys_of_another_type(spark):
     for key in ("id", "int(id) AS id"):
         kept = joins.restrict(rows, spark.range(0, 100_000, 2).selectExpr(key))
         assert kept.selectExpr("count(*)", "max(id % 2)").first() == (50_000, 0)
+
+
+def test_exclude_is_exact_and_joins_few_of_the_rows_that_stay(spark):
+    rows = spark.range(200_000).selectExpr("id", "string(nullif(id, 1)) AS pol_num")
+    keys = rows.where("id % 5 = 0 OR id = 1").select("pol_num")
+    kept = joins.exclude(rows, keys)
+    counts = kept.selectExpr("count(*)", "count(DISTINCT pol_num)", "count_if(id % 5 = 0)")
+    assert counts.first() == (160_000, 159_999, 0)
+    assert joins.sift(rows, keys)[0].count() < 48_000
