@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from covermart.functions.codes import is_digital, is_valid_sale
+from covermart.functions.segments import new_customer_flag
 from covermart.plans import enrichment
-from covermart.plans.customers import with_new_customer_flag
-from covermart.plans.follow_on import FollowOns, upsell_candidates
+from covermart.plans.customers import first_purchases, with_new_customer_flag
+from covermart.plans.follow_on import FollowOns, paired_sales, upsell_candidates
 from covermart.plans.valuation import with_value
 from covermart.rules import CLOSING_DATE, REPORT_ANCHOR, REPORT_UPSELL, REPORT_YEARS_BACK
 from covermart.sources.book import Book
@@ -54,11 +55,12 @@ def anchors(book: Book, run_date: date) -> DataFrame:
 
 
 def _anchors_among(book: Book) -> DataFrame:
+    """The tier is added while rows are narrow; then one shuffle by policy serves the rest."""
     return (
         book.policies.where(is_digital() & is_valid_sale())
+        .transform(enrichment.with_agent_tier, book)
         .transform(enrichment.with_owners, book, active_only=True)
         .transform(enrichment.with_submissions, book, like=book.policy_clients)
-        .transform(enrichment.with_agent_tier, book)
         .transform(with_value, book, REPORT_ANCHOR)
         .selectExpr(
             "source",
@@ -106,7 +108,14 @@ def follow_ons(book: Book, run_date: date) -> FollowOns:
 
 def build_report(book: Book, run_date: date | None = None) -> DataFrame:
     """The report as of ``run_date`` (default today): one row per digital sale and upsell."""
-    return follow_ons(book, run_date or date.today()).pairs().select(*COLUMNS)
+    recent = enrichment.recent_part(book, run_date or date.today(), REPORT_YEARS_BACK)
+    first = first_purchases(book).withColumnRenamed("po_num", "cli_num")
+    return (
+        paired_sales(_anchors_among(recent), first, "left", candidates(recent))
+        .withColumn("new_ind", new_customer_flag("pol_iss_dt"))
+        .withColumnsRenamed(_SHOWN_AS)
+        .select(*COLUMNS)
+    )
 
 
 def report_anchors(spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE) -> DataFrame:

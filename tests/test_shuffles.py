@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from covermart import Book, Database
 from covermart.audits.keys import repeated_keys
 from covermart.definitions import definition
+from covermart.jobs import report as report_jobs
 from covermart.jobs.mart import Refresh, restart_mart
 from covermart.operators import joins
 from covermart.rules import CLOSING_DATE
@@ -100,3 +101,9 @@ def test_exclude_is_exact_and_joins_few_of_the_rows_that_stay(spark):
     counts = kept.selectExpr("count(*)", "count(DISTINCT pol_num)", "count_if(id % 5 = 0)")
     assert counts.first() == (160_000, 159_999, 0)
     assert joins.sift(rows, keys)[0].count() < 48_000
+
+
+def test_storing_the_report_shuffles_its_valued_sales_once(small_book, tmp_path, shuffles):
+    stored = report_jobs.store_report(small_book, str(tmp_path / "report"), CLOSING_DATE)
+    assert rows_of(stored, "pol_num", "cc_upsell") == [("P0000", "P0001"), ("P0003", None)]
+    assert moves_after_valuation(shuffles) == 1
