@@ -11,12 +11,24 @@ from pyspark.sql import functions as F
 
 from covermart.functions.money import total
 from covermart.operators.joins import lookup
+from covermart.operators.sizing import tasks_for
 from covermart.plans.follow_on import FollowOns
 from covermart.plans.mart import follow_ons
 from covermart.rules import CLOSING_DATE
 from covermart.sources.book import Book
 from covermart.storage.scratch import materialize
 
+_CUBE_READS = (
+    "reporting_date",
+    "source",
+    "plan_code",
+    "pol_num",
+    "batch_trxn_amt",
+    "nbv",
+    "new_ind",
+)
+_CUBE_ITEMS_PER_TASK = 100_000
+
 
 def sales_cube(mart: FollowOns) -> DataFrame:
     """Totals by month, source and plan with all subtotals, counting each sale and upsell once.
@@ -24,7 +36,7 @@ def sales_cube(mart: FollowOns) -> DataFrame:
     ``rollup_level`` adds 4 if the month is left out, 2 for the source and 1 for the plan. Policies,
     buyers and upsells are stacked as kinds of item, so that one aggregation serves all.
     An item's few cells are brought together before they are repeated for the eight levels, so the
-    repeats are never shuffled.
+    repeats are never shuffled, and a task gets no more items than it can hold the repeats of.
     """
     sold = """stack(2,
         'policy', pol_num, batch_trxn_amt, nbv, false,
@@ -36,13 +48,15 @@ def sales_cube(mart: FollowOns) -> DataFrame:
         *("sale_month", "source", "plan_code"),
         *("'upsell'", "cc_upsell", "nvl(ape_upsell, 0)", "nvl(nbv_upsell, 0)", "false"),
     )
+    items = 2 * mart.sales.count() + mart.upsells.count()
+    tasks = tasks_for(mart.sales.sparkSession, items, _CUBE_ITEMS_PER_TASK)
     return (
         mart.sales.selectExpr(*dimensions, sold)
         .union(upsold)
         .where("item IS NOT NULL")
         .groupBy(*dimensions, "kind", "item")
         .agg(*once)
-        .repartition("kind", "item")
+        .repartition(tasks, "kind", "item")
         .withColumn("rollup_level", F.expr("explode(sequence(0, 7))"))
         .withColumns(
             {
@@ -122,7 +136,7 @@ def dashboard_sales_cube(
     spark: SparkSession, data_dir: str, run_date: date = CLOSING_DATE
 ) -> DataFrame:
     """The sales cube of the mart over ``data_dir``."""
-    return sales_cube(follow_ons(Book.from_folder(spark, data_dir), run_date))
+    return sales_cube(follow_ons(Book.from_folder(spark, data_dir), run_date, _CUBE_READS))
 
 
 def dashboard_buyer_profile(

@@ -77,28 +77,31 @@ class FollowOns:
     def credited_upsells(self, *groups: str) -> DataFrame:
         """Each upsell once per ``sale_month`` and value of ``groups`` among the sales it follows.
 
-        ``waits`` says how many such ``sales`` lie how many ``days`` before it.
+        ``waits`` says how many such ``sales`` lie how many ``days`` before it. An upsell is offered
+        to the half-years that its window reaches into, so it is shuffled about twice.
         """
+
+        def half_year(day: str) -> str:
+            return f"year({day}) * 2 + int(month({day}) > 6)"
+
         sale_days = (
             self.sales.groupBy("cli_num", "pol_iss_dt", *groups)
             .count()
             .groupBy("cli_num", F.expr("last_day(pol_iss_dt) AS sale_month"), *groups)
             .agg(F.expr("collect_list(struct(pol_iss_dt, count)) AS sold"))
+            .withColumn("_half", F.expr(half_year("sale_month")))
         )
-        months = (
-            f"transform(sequence(trunc(iss_dt_upsell - {UPSELL_DAYS}, 'MM'), iss_dt_upsell - 1,"
-            " INTERVAL 1 MONTH), month -> last_day(month))"
-        )
+        first, last = (half_year(f"iss_dt_upsell - {days}") for days in (UPSELL_DAYS, 1))
         waits = (
             "filter(transform(sold, day -> struct(datediff(iss_dt_upsell, day.pol_iss_dt) AS days,"
             f" day.count AS sales)), wait -> wait.days BETWEEN 1 AND {UPSELL_DAYS})"
         )
-        offered = self.upsells.withColumn("sale_month", F.expr(f"explode({months})"))
+        offered = self.upsells.withColumn("_half", F.expr(f"explode(sequence({first}, {last}))"))
         return (
-            lookup(offered, sale_days, ["cli_num", "sale_month"], "inner")
+            lookup(offered, sale_days, ["cli_num", "_half"], "inner")
             .withColumn("waits", F.expr(waits))
             .where("size(waits) > 0")
-            .drop("sold")
+            .drop("sold", "_half")
         )
 
 

@@ -3,7 +3,7 @@
 It is assembled from five independent stages, which ``covermart.jobs.mart`` stores as tables.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,18 +138,27 @@ STAGES: Mapping[str, Callable[[Book, date], DataFrame]] = {
 }
 
 
-def follow_ons_of_stages(book: Book, stages: Mapping[str, DataFrame], run_date: date) -> FollowOns:
-    """The mart's sales and upsells from its five stages, lazy or stored. Buyers must be known."""
-    sales = _as_shown(lookup(stages["mart_anchors"], _profiles(book, stages), ["cli_num"], "inner"))
+def follow_ons_of_stages(
+    book: Book, stages: Mapping[str, DataFrame], run_date: date, columns: Collection[str] = COLUMNS
+) -> FollowOns:
+    """The mart's sales and upsells from its five stages, lazy or stored. Buyers must be known.
+
+    Spark cannot prune what is stored on the way, so a summary names the ``columns`` that it reads.
+    Sales keep these, their client and their issue date.
+    """
+    wanted = {"cli_num", "pol_iss_dt", *columns}
+    sold = stages["mart_anchors"]
+    sold = sold.select([name for name in sold.columns if _SHOWN_AS.get(name, name) in wanted])
+    sales = _as_shown(lookup(sold, _profiles(book, stages), ["cli_num"], "inner"))
     return FollowOns.of(
-        sales.select([column for column in COLUMNS if column in sales.columns]),
+        sales.select([name for name in COLUMNS if name in wanted and name in sales.columns]),
         _recent_candidates(stages, run_date),
     )
 
 
-def follow_ons(book: Book, run_date: date) -> FollowOns:
-    """The mart's sales and upsells, straight from the sources."""
-    return follow_ons_of_stages(book, _lazy_stages(book, run_date), run_date)
+def follow_ons(book: Book, run_date: date, columns: Collection[str] = COLUMNS) -> FollowOns:
+    """The mart's sales, with all or some of their ``columns``, and upsells, from the sources."""
+    return follow_ons_of_stages(book, _lazy_stages(book, run_date), run_date, columns)
 
 
 def assemble(book: Book, stages: Mapping[str, DataFrame], run_date: date) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from covermart import Book, Database
 from covermart.audits.keys import repeated_keys
+from covermart.dashboards.mart_views import dashboard_sales_cube
 from covermart.definitions import definition
 from covermart.jobs import report as report_jobs
 from covermart.jobs.mart import Refresh, restart_mart
@@ -107,3 +108,9 @@ def test_storing_the_report_shuffles_its_valued_sales_once(small_book, tmp_path,
     stored = report_jobs.store_report(small_book, str(tmp_path / "report"), CLOSING_DATE)
     assert rows_of(stored, "pol_num", "cc_upsell") == [("P0000", "P0001"), ("P0003", None)]
     assert moves_after_valuation(shuffles) == 1
+
+
+def test_the_cube_carries_only_the_columns_that_it_totals(spark, odd_dir, shuffles):
+    cube = dashboard_sales_cube(spark, odd_dir)
+    assert_same_table(cube, run_sql(odd_dir, definition("dashboard_sales_cube")))
+    assert moves_after_valuation(shuffles) == 0
