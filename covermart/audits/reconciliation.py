@@ -109,7 +109,9 @@ def mart_report_reconciliation(
 ) -> DataFrame:
     """Why the mart and the submission report disagree, sale by sale."""
     book = Book.from_folder(spark, data_dir)
-    mart, report = mart_follow_ons(book, run_date), report_follow_ons(book, run_date)
+    compared = ("pol_num", "plan_code", "policy_status_code", "nbv")
+    mart = mart_follow_ons(book, run_date, compared)
+    report = report_follow_ons(book, run_date, compared)
     return compare_mart_and_report(mart, report, run_date)
 
 

@@ -1,5 +1,6 @@
 """The submission report: valid recent digital sales, their value and their follow-on purchases."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,14 +97,16 @@ def candidates(book: Book) -> DataFrame:
     )
 
 
-def follow_ons(book: Book, run_date: date) -> FollowOns:
-    """The report's sales and upsells.
+def follow_ons(book: Book, run_date: date, columns: Collection[str] = COLUMNS) -> FollowOns:
+    """The report's sales and upsells. Sales keep their client, their issue date and ``columns``.
 
     Policies older than the earliest possible sale cannot follow one, so they are never valued.
     """
     recent = enrichment.recent_part(book, run_date, REPORT_YEARS_BACK)
     sales = with_new_customer_flag(_anchors_among(recent), book, "pol_iss_dt")
-    return FollowOns.of(sales.withColumnsRenamed(_SHOWN_AS), candidates(recent))
+    shown = sales.withColumnsRenamed(_SHOWN_AS)
+    wanted = [name for name in shown.columns if name in {"cli_num", "pol_iss_dt", *columns}]
+    return FollowOns.of(shown.select(wanted), candidates(recent))
 
 
 def build_report(book: Book, run_date: date | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from covermart import Book, Database
 from covermart.audits.keys import repeated_keys
+from covermart.audits.reconciliation import mart_report_reconciliation
 from covermart.dashboards.mart_views import dashboard_sales_cube
 from covermart.definitions import definition
 from covermart.jobs import report as report_jobs
@@ -114,3 +115,9 @@ def test_the_cube_carries_only_the_columns_that_it_totals(spark, odd_dir, shuffl
     cube = dashboard_sales_cube(spark, odd_dir)
     assert_same_table(cube, run_sql(odd_dir, definition("dashboard_sales_cube")))
     assert moves_after_valuation(shuffles) == 0
+
+
+def test_the_reconciliation_carries_only_the_columns_that_it_compares(spark, odd_dir, shuffles):
+    compared = mart_report_reconciliation(spark, odd_dir)
+    assert_same_table(compared, run_sql(odd_dir, definition("mart_report_reconciliation")))
+    assert moves_after_valuation(shuffles) == 0
