@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from covermart.operators.joins import restrict
+from covermart.storage.parquet import table_writer
 from covermart.storage.scratch import hadoop_path
 
 _MOST_CHECKS_PER_SNAPSHOT = 8
@@ -29,8 +30,8 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch and return them as stored."""
         folder = self._batch_folder(batch_id)
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        marked.mode("overwrite").parquet(folder)
+        writer = table_writer(rows)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         self._made.add(batch_id)
         return self._spark.read.schema(self._schema).parquet(folder)
 

@@ -75,15 +75,14 @@ def value_feed(book: Book) -> DataFrame:
     Policies and agents are first cut down to those that the rows name, so that the shuffles of a
     batch follow the batch.
     """
+    shown = ("pol_num", "source", "api_import_time", "feed_amt")
     named = prefilter(book.policies, book.submissions.select("pol_num"))
-    matched = reusable(lookup(feed_rows(book), named.selectExpr("*", "true is_known"), ["pol_num"]))
+    feed = feed_rows(book).select(*shown, "feed_location")
+    matched = reusable(lookup(feed, named.selectExpr("*", "true is_known"), ["pol_num"]))
     writers = matched.selectExpr("wa_cd_1 AS agt_code")
     fed = book.replace(policies=matched, agents=prefilter(book.agents, writers))
     return with_value(with_writing_location(matched, fed), fed, MART_ANCHOR).selectExpr(
-        "pol_num",
-        "source",
-        "api_import_time",
-        "feed_amt",
+        *shown,
         "plan_code_base AS plan_code",
         "if(is_known, route, NULL) AS route",
         "if(is_known, nbv, NULL) AS nbv",

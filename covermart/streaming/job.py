@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from covermart.session import default_settings
 from covermart.sources.book import Book
 from covermart.sources.streams import read_stream
+from covermart.storage.parquet import table_writer
 from covermart.storage.scratch import hadoop_path, scratch_folder, short_lived_scratch
 
 # State grows with the book, so it is kept on disk unless the session has chosen otherwise.
@@ -89,9 +90,9 @@ def _deal_once(rows: DataFrame, folder: str, deliveries: int) -> None:
     """Split a table into its deliveries in one pass, unless an earlier attempt has done so."""
     storage, marker = hadoop_path(rows.sparkSession, f"{folder}/_SUCCESS")
     if not storage.exists(marker):
-        dealt = rows.withColumn("delivery", F.expr(f"pmod(xxhash64(*), {deliveries})")).write
-        marked = dealt.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        marked.mode("overwrite").partitionBy("delivery").parquet(folder)
+        dealt = rows.withColumn("delivery", F.expr(f"pmod(xxhash64(*), {deliveries})"))
+        writer = table_writer(dealt).partitionBy("delivery")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
 
 def _deliver(spark: SparkSession, waiting: str, arrivals: str) -> None:

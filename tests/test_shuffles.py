@@ -14,6 +14,7 @@ from covermart.jobs import report as report_jobs
 from covermart.jobs.mart import Refresh, restart_mart
 from covermart.operators import joins
 from covermart.rules import CLOSING_DATE
+from covermart.streaming import feed
 from tests import support
 from tests.support import assert_same_table, link, rows_of, run_sql
 
@@ -121,3 +122,11 @@ def test_the_reconciliation_carries_only_the_columns_that_it_compares(spark, odd
     compared = mart_report_reconciliation(spark, odd_dir)
     assert_same_table(compared, run_sql(odd_dir, definition("mart_report_reconciliation")))
     assert moves_after_valuation(shuffles) == 0
+
+
+def test_valuing_a_batch_shuffles_only_its_own_policies(make_book, shuffles):
+    policies = [support.policy(f"P{n}", "BIC01", "2023-01-01") for n in range(3)]
+    book = make_book(policies=policies, submissions=[{"pol_num": "P1"}, {"pol_num": "P9"}])
+    assert rows_of(feed.value_feed(book), "pol_num", "plan_code") == [("P1", "BIC01"), ("P9", None)]
+    assert sum("plan_code_base" in columns for _, columns in shuffles) == 1
+    assert not any("marketplace_order_id" in columns for _, columns in shuffles)
