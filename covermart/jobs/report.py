@@ -70,14 +70,20 @@ def affected_months(new_policies: DataFrame) -> set[date]:
 
 
 def monthly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Compare two versions of the report as multisets of rows, per issue month of the later."""
+    """Compare two versions of the report as multisets of rows, per issue month of the later.
+
+    A row is shuffled as the SHA-256 digest of all its values.
+    """
+    as_text = ", ".join(f"string({column})" for column in after.columns)
+    digest = f"unhex(sha2(to_json(array({as_text})), 256)) AS digest"
     versions = before.selectExpr("*", "1 AS was", "0 AS now").unionByName(
         after.selectExpr("*", "0 AS was", "1 AS now")
     )
     return (
-        versions.groupBy(after.columns)
+        versions.selectExpr("last_day(pol_iss_dt) AS issue_month", digest, "was", "now")
+        .groupBy("issue_month", "digest")
         .agg(F.expr("sum(was) AS was"), F.expr("sum(now) AS now"))
-        .groupBy(F.expr("last_day(pol_iss_dt) AS issue_month"))
+        .groupBy("issue_month")
         .agg(
             F.expr("sum(was) AS rows_before"),
             F.expr("sum(now) AS rows_after"),

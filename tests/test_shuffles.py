@@ -130,3 +130,14 @@ def test_valuing_a_batch_shuffles_only_its_own_policies(make_book, shuffles):
     assert rows_of(feed.value_feed(book), "pol_num", "plan_code") == [("P1", "BIC01"), ("P9", None)]
     assert sum("plan_code_base" in columns for _, columns in shuffles) == 1
     assert not any("marketplace_order_id" in columns for _, columns in shuffles)
+
+
+def test_report_versions_are_compared_without_shuffling_their_values(spark):
+    def version(values):
+        return spark.sql(f"SELECT DATE '2023-01-05' AS pol_iss_dt, * FROM VALUES {values} t(a, b)")
+
+    before = version("('x', NULL), ('x', NULL), ('x', 'yz'), ('null', '')")
+    after = version("('x', NULL), (NULL, 'x'), ('xy', 'z'), (NULL, ''), ('x', 'yz')")
+    changes = report_jobs.monthly_changes(before, after)
+    assert rows_of(changes.drop("issue_month")) == [(4, 5, 3, 2)]
+    assert not any("a" in columns for _, columns in planned_shuffles(changes))
