@@ -101,24 +101,43 @@ class KeyedTable:
         self._keep = keep
         self._compact_after = compact_after
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace the rows, which have one row per key."""
-        self._changes.append(rows, batch_id)
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Insert or replace the rows, which have one row per key, and return them as stored."""
+        stored = self._changes.append(rows, batch_id)
         if (batch_id + 1) % self._compact_after == 0:
             self._compact(batch_id)
+        return stored
 
     def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or as it stood before batch number ``before``.
 
         ``among`` lists values of some key columns; only their rows are shuffled and returned.
         """
-        return self._newest(*self._parts(before), among)
+        snapshot, changes = self._parts(before)
+        versions = self._versions(snapshot, changes)
+        if among is not None and (snapshot or changes):
+            versions = restrict(versions, among)
+        return self.newest(versions)
+
+    def versions(self, before: float = math.inf) -> DataFrame:
+        """The stored rows behind ``read``, replaced ones included, with their ``batch``."""
+        return self._versions(*self._parts(before))
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """The table's rows for some keys, given all ``versions`` of these keys."""
+        values = ", ".join(column for column in self._columns if column not in self._keys)
+        return (
+            versions.groupBy(*self._keys)
+            .agg(F.expr(f"max_by(struct({values}), batch) AS newest"))
+            .selectExpr(*[c if c in self._keys else f"newest.{c}" for c in self._columns])
+            .where(self._keep)
+        )
 
     def _compact(self, batch_id: int) -> None:
         snapshot, changes = self._parts(before=batch_id + 1)
         crowded = len(changes) >= _MOST_CHECKS_PER_SNAPSHOT * self._compact_after
         if crowded or self._changes.stored_bytes(changes) > self._snapshots.stored_bytes(snapshot):
-            self._snapshots.append(self._newest(snapshot, changes), batch_id)
+            self._snapshots.append(self.newest(self._versions(snapshot, changes)), batch_id)
             if snapshot:
                 self._snapshots.discard_own(before=snapshot[0])
                 self._changes.discard_own(before=snapshot[0] + 1)
@@ -129,18 +148,8 @@ class KeyedTable:
         covered = max(snapshot, default=-1)
         return snapshot, [number for number in self._changes.batch_ids(before) if number > covered]
 
-    def _newest(
-        self, snapshot: list[int], changes: list[int], among: DataFrame | None = None
-    ) -> DataFrame:
+    def _versions(self, snapshot: list[int], changes: list[int]) -> DataFrame:
         versions = self._changes.read_batches(changes)
         if snapshot:
             versions = versions.unionByName(self._snapshots.read_batches(snapshot))
-        if among is not None and (snapshot or changes):
-            versions = restrict(versions, among)
-        values = ", ".join(column for column in self._columns if column not in self._keys)
-        return (
-            versions.groupBy(*self._keys)
-            .agg(F.expr(f"max_by(struct({values}), batch) AS newest"))
-            .selectExpr(*[c if c in self._keys else f"newest.{c}" for c in self._columns])
-            .where(self._keep)
-        )
+        return versions

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covermart.operators.joins import lookup
+from covermart.operators.screening import screen
 from covermart.plans.purchases import valid_sales
 from covermart.sources.book import Book
 from covermart.storage.batches import KeyedTable
@@ -34,19 +35,20 @@ def owned_matches(book: Book, output: str) -> StreamJob:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        new_sales = batch.where("latest IS NULL").select(sales.columns)
+        arrived = batch.where("latest IS NULL").select(sales.columns)
+        new_sales = known_sales.upsert(arrived, batch_id)
         new_changes = batch.where("latest IS NOT NULL").select(changes.columns)
-        changed_links = known_links.read(before=batch_id, among=new_changes.select(_LINK))
-        early_links = known_links.read(before=batch_id, among=new_sales.select("pol_num"))
-        touched = materialize(
-            new_changes.union(changed_links)
-            .union(early_links)
+        # A link that slips through a screen comes with all its versions, and is stored unchanged.
+        links = known_links.versions(before=batch_id).drop("batch")
+        touched = known_links.upsert(
+            new_changes.unionByName(screen(links, new_changes.select(_LINK)))
+            .unionByName(screen(links, new_sales.select("pol_num")))
             .groupBy(_LINK)
-            .agg(F.expr("max(latest) AS latest"))
+            .agg(F.expr("max(latest) AS latest")),
+            batch_id,
         )
-        known_links.upsert(touched, batch_id)
-        known_sales.upsert(new_sales, batch_id)
-        policies = known_sales.read(before=batch_id + 1, among=touched.select("pol_num"))
+        sold = known_sales.versions(before=batch_id + 1)
+        policies = known_sales.newest(screen(sold, touched.select("pol_num")))
         tables.apply(purchases(touched, policies), batch_id)
 
     folder = f"{output}/owned_matches"

@@ -14,7 +14,7 @@ from covermart.jobs import report as report_jobs
 from covermart.jobs.mart import Refresh, restart_mart
 from covermart.operators import joins
 from covermart.rules import CLOSING_DATE
-from covermart.streaming import feed
+from covermart.streaming import feed, ownership
 from tests import support
 from tests.support import assert_same_table, link, rows_of, run_sql
 
@@ -141,3 +141,9 @@ def test_report_versions_are_compared_without_shuffling_their_values(spark):
     changes = report_jobs.monthly_changes(before, after)
     assert rows_of(changes.drop("issue_month")) == [(4, 5, 3, 2)]
     assert not any("a" in columns for _, columns in planned_shuffles(changes))
+
+
+def test_stored_links_are_shuffled_only_to_be_merged(spark, odd_dir, shuffles):
+    matches = ownership.stream_ownership_changes(spark, odd_dir)
+    assert_same_table(matches, run_sql(odd_dir, definition("stream_ownership_changes")))
+    assert not any({"latest", "batch"} <= columns for _, columns in shuffles)
