@@ -80,11 +80,14 @@ def anchors(book: Book, run_date: date) -> DataFrame:
 
 
 def _anchors_among(book: Book) -> DataFrame:
+    """Agents are looked up while rows are narrow; then one shuffle by policy serves the rest."""
     return (
         book.policies.where(in_digital_family())
+        .transform(enrichment.with_agent_tier, book)
+        .transform(enrichment.with_writing_location, book)
         .transform(enrichment.with_owners, book, active_only=False)
         .transform(enrichment.with_submissions, book, like=book.policy_clients)
-        .transform(enrichment.with_agent_context, book)
+        .transform(enrichment.with_region_head, book)
         .transform(with_value, book, MART_ANCHOR)
         .selectExpr(
             "source",

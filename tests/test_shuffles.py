@@ -13,6 +13,7 @@ from covermart.definitions import definition
 from covermart.jobs import report as report_jobs
 from covermart.jobs.mart import Refresh, restart_mart
 from covermart.operators import joins
+from covermart.plans import mart
 from covermart.rules import CLOSING_DATE
 from covermart.streaming import feed, ownership
 from tests import support
@@ -147,3 +148,11 @@ def test_stored_links_are_shuffled_only_to_be_merged(spark, odd_dir, shuffles):
     matches = ownership.stream_ownership_changes(spark, odd_dir)
     assert_same_table(matches, run_sql(odd_dir, definition("stream_ownership_changes")))
     assert not any({"latest", "batch"} <= columns for _, columns in shuffles)
+
+
+def test_agents_are_looked_up_before_the_feed_widens_the_sales(small_book):
+    planned = planned_shuffles(mart.anchors(small_book, CLOSING_DATE))
+    agent_keys = {"agt_code", "monthend_dt", "wa_cd_1"}
+    by_agent = [columns for keys, columns in planned if keys <= agent_keys]
+    assert by_agent
+    assert not any("marketplace_order_id" in columns for columns in by_agent)
