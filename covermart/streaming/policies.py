@@ -10,6 +10,7 @@ from covermart.functions.money import total
 from covermart.functions.segments import new_customer_flag
 from covermart.operators.joins import prefilter
 from covermart.operators.rows import union_all
+from covermart.operators.screening import screen
 from covermart.operators.temporal import join_following
 from covermart.plans.purchases import purchases_of
 from covermart.rules import CLOSING_DATE, UPSELL_DAYS
@@ -57,17 +58,17 @@ class MatchTables:
     """Clients' purchases and the upsell matches among them, kept current batch by batch.
 
     Purchases are kept in Parquet rather than in a stream-stream join's state, where all of a
-    corporate client's would pile up under one key. A batch shuffles only the purchases of its own
-    clients, and reads only the dates that it can match. ``shape`` is a stream of such purchases.
+    corporate client's would pile up under one key. A batch reads only the dates that it can match,
+    and shuffles hardly any purchase that has no partner near it. ``shape`` is a stream of such
+    purchases.
     """
 
     COLUMNS = ("cli_num", "pol_num", "issue_date", "is_digital", "premium", "owned")
 
     def __init__(self, folder: str, shape: DataFrame):
         spark, shape = shape.sparkSession, shape.select(*self.COLUMNS)
-        self._purchases = KeyedTable(
-            spark, f"{folder}/purchases", shape.schema, ["cli_num", "pol_num", "issue_date"]
-        )
+        keys = ["cli_num", "pol_num", "issue_date", "is_digital"]
+        self._purchases = KeyedTable(spark, f"{folder}/purchases", shape.schema, keys)
         self._matches = KeyedTable(
             spark,
             f"{folder}/matches",
@@ -78,14 +79,14 @@ class MatchTables:
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Record purchases that were gained or are no longer ``owned``, and all their matches."""
-        changes = materialize(changes.select(*self.COLUMNS))
+        changes = self._purchases.upsert(changes.select(*self.COLUMNS), batch_id)
         first, last = changes.selectExpr("min(issue_date)", "max(issue_date)").first()
         if first is None:
             return
-        self._purchases.upsert(changes, batch_id)
         reach = f"DATE '{first}' - {UPSELL_DAYS} AND DATE '{last}' + {UPSELL_DAYS}"
-        of_clients = self._purchases.read(before=batch_id + 1, among=changes.select("cli_num"))
-        known = materialize(of_clients.where(f"issue_date BETWEEN {reach}"))
+        stored = self._purchases.versions(before=batch_id + 1).where(f"issue_date BETWEEN {reach}")
+        known = materialize(self._purchases.newest(_within_reach(stored, changes)))
+        changes = materialize(_within_reach(changes, known))
         found = side_by_side(
             known.sparkSession,
             lambda sides: upsell_pairs(*sides),
@@ -206,6 +207,19 @@ def stream_unissued_submissions(
     return backfill(job, Book.from_folder(spark, data_dir), ["submissions", "policies"])
 
 
+def _within_reach(purchases: DataFrame, partners: DataFrame) -> DataFrame:
+    """Screen for the purchases that may match a partner: same client, other kind, near in time."""
+
+    def period(days_later: str) -> str:
+        return f"floor((unix_date(issue_date) + {days_later}) / {UPSELL_DAYS})"
+
+    first = period(f"if(is_digital, 1, -{UPSELL_DAYS})")
+    last = period(f"if(is_digital, {UPSELL_DAYS}, -1)")
+    reached = partners.withColumn("_period", F.expr(f"explode(sequence({first}, {last}))"))
+    wanted = reached.selectExpr("cli_num", "NOT is_digital AS is_digital", "_period")
+    return screen(purchases.withColumn("_period", F.expr(period("0"))), wanted).drop("_period")
+
+
 def _bought(book: Book, policies: DataFrame) -> DataFrame:
     """The purchases among some policies, from just their own links."""
     links = prefilter(book.policy_clients, policies.select("pol_num"))

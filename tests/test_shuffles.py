@@ -16,6 +16,7 @@ from covermart.operators import joins
 from covermart.plans import mart
 from covermart.rules import CLOSING_DATE
 from covermart.streaming import feed, ownership
+from covermart.streaming import policies as policy_streams
 from tests import support
 from tests.support import assert_same_table, link, rows_of, run_sql
 
@@ -156,3 +157,29 @@ def test_agents_are_looked_up_before_the_feed_widens_the_sales(small_book):
     by_agent = [columns for keys, columns in planned if keys <= agent_keys]
     assert by_agent
     assert not any("marketplace_order_id" in columns for columns in by_agent)
+
+
+def test_only_purchases_near_a_partner_are_paired(spark, tmp_path, monkeypatch):
+    def purchases(clients, kind, days_later):
+        return spark.range(0, clients, 1, 1).selectExpr(
+            "string(id) AS cli_num",
+            f"concat(id, '+{days_later}') AS pol_num",
+            f"DATE '2023-01-01' + int(id % 200) + {days_later} AS issue_date",
+            f"{kind == 'digital'} AS is_digital",
+            "1 AS premium",
+            "true AS owned",
+        )
+
+    def counting(*sides):
+        sizes.extend(side.count() for side in sides)
+        return pair(*sides)
+
+    sales, sizes, pair = purchases(5000, "digital", 0), [], policy_streams.upsell_pairs
+    tables = policy_streams.MatchTables(str(tmp_path), sales)
+    monkeypatch.setattr(policy_streams, "upsell_pairs", counting)
+    tables.apply(purchases(200, "other", 180).union(purchases(200, "other", 181)), 0)
+    tables.apply(sales, 1)
+    tables.apply(purchases(200, "other", 1), 2)
+    waits = tables.read().selectExpr("datediff(upsell_date, anchor_date) AS days")
+    assert rows_of(waits.groupBy("days").count()) == [(1, 200), (180, 200)]
+    assert max(sizes) < 500
