@@ -36,6 +36,11 @@ _MIN_SAMPLED_ROWS = 10
 _MIN_HOT_PAIRS = 1000
 _PIECES_PER_TASK = 16
 
+# Above so many rows, pairs are counted only for the keys that a sample shows a few times. That
+# includes nearly every key with a thousand rows, and fewer rows cannot overload a task.
+_MOST_ROWS_COUNTED = 500_000
+_MIN_SIGHTINGS = 3
+
 # The book's join keys. One sample of a table measures all of them that it has.
 _COMMON_KEYS = ("pol_num", "cli_num", "agt_code", "wa_cd_1", "plan_code_base")
 
@@ -263,6 +268,11 @@ def _most_paired(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[
     both = left.selectExpr(value, "1 AS lefts", "0 AS rights").union(
         right.selectExpr(value, "0", "1")
     )
+    uncounted_pairs = 0
+    if not is_small(both) and (row_count := both.count()) > _MOST_ROWS_COUNTED:
+        seen = both.sample(_SAMPLE_FRACTION, seed=0).groupBy("value").count()
+        frequent = materialize(seen.where(f"count >= {_MIN_SIGHTINGS}").select("value"))
+        both, uncounted_pairs = screen(both, frequent), row_count / 2
     sums = [F.sum(name).alias(name) for name in ("lefts", "rights")]
     counts = (
         both.groupBy("value")
@@ -275,7 +285,7 @@ def _most_paired(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[
         .orderBy(F.desc("pairs"), "value")
         .take(2 * tasks + 1)
     )
-    return (counts[0].pairs / tasks, counts[1:]) if counts else (0, [])
+    return ((counts[0].pairs + uncounted_pairs) / tasks, counts[1:]) if counts else (0, [])
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str], also: Sequence[str] = ()) -> HotKeys | None:

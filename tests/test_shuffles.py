@@ -183,3 +183,16 @@ def test_only_purchases_near_a_partner_are_paired(spark, tmp_path, monkeypatch):
     waits = tables.read().selectExpr("datediff(upsell_date, anchor_date) AS days")
     assert rows_of(waits.groupBy("days").count()) == [(1, 200), (180, 200)]
     assert max(sizes) < 500
+
+
+def test_hot_keys_of_large_joins_are_found_without_counting_every_key(spark, monkeypatch):
+    def recording(rows, keys):
+        counted.append(screen(rows, keys))
+        return counted[-1]
+
+    counted, screen = [], joins.screen
+    monkeypatch.setattr(joins, "screen", recording)
+    rows = spark.range(300_000).selectExpr("if(id < 2000, 0, id) AS pol_num")
+    left_hot, _ = joins.HotKeys.measure_pairs(rows, rows, ["pol_num"])
+    assert len(left_hot.pieces) == 1
+    assert 4000 <= counted[0].count() < 5000
