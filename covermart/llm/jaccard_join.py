@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from covermart.llm.arrays import changes
 from covermart.llm.documents import document_key, exact_similarity, keyed, read_table
 from covermart.llm.linking import open_cells, union_find, with_both_texts, with_root
-from covermart.llm.passes import stored, stored_briefly
+from covermart.llm.passes import stored, stored_briefly, stored_outcome
 from covermart.llm.shingles import describe_sets, shingle_sets
 from covermart.llm.signature_trees import candidate_pairs
 from covermart.operators.joins import lookup
@@ -139,9 +139,13 @@ def drop_near_duplicates(
     docs: DataFrame, matching: ShingleMatching = ShingleMatching()
 ) -> DataFrame:
     """One row of ``docs`` per group: that with the least id, and just once if it is repeated."""
-    firsts = _with_first(JaccardJoin(docs, matching)).where("key = first").select("key").distinct()
-    distinct = keyed(docs).dropDuplicates(["key"])
-    return distinct.join(stored(firsts), "key", "left_semi").select("doc.*")
+
+    def first_keys() -> DataFrame:
+        grouped = _with_first(JaccardJoin(docs, matching))
+        return grouped.where("key = first").select("key").distinct()
+
+    firsts = stored_outcome(docs.sparkSession, first_keys)
+    return keyed(docs).dropDuplicates(["key"]).join(firsts, "key", "left_semi").select("doc.*")
 
 
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from covermart.llm.documents import (
     read_table,
 )
 from covermart.llm.linking import open_cells, union_find, with_both_texts, with_root
-from covermart.llm.passes import stored
+from covermart.llm.passes import stored, stored_outcome
 
 _SHINGLES_PER_ROW = 8
 _TILE_ROWS = 256
@@ -54,24 +54,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     its lines becomes empty. A null id comes last, equal ids are ordered by a hash of the text, and
     rows equal in both are one document with one result. No documents give no rows.
     """
-    lines = (
-        docs.selectExpr(document_key(), "split(text, '\\n') AS lines")
-        .selectExpr("key", "posexplode_outer(lines) AS (line_no, text)")
-        .where(f"text RLIKE {WORD}")
-        .withColumn("node", F.xxhash64("text"))
-    )
-    signatures = stored(_band_signatures(lines, matching))
-    members = stored(_shared_bands(signatures))
-    suspects = stored(_suspects(signatures, members))
-    # With the small side stored, adaptive execution splits a very common line over many tasks.
-    occurrences = stored(
-        lines.join(suspects.hint("shuffle_hash"), "node").selectExpr(
-            "key", "line_no", "node", "if(peers > 0, text, NULL) AS text"
-        )
-    )
-    texts = occurrences.where("text IS NOT NULL").select("node", "text").dropDuplicates(["node"])
-    roots = _components(members, suspects, stored(texts), matching)
-    removals = stored(_all_but_first(with_root(occurrences.drop("text"), roots)))
+    removals = stored_outcome(docs.sparkSession, lambda: _removals(docs, matching))
     remaining = let(
         "array_join(transform(staying, n -> lines[n]), '\\n')",
         lines="split(doc.text, '\\n')",
@@ -96,6 +79,28 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
+    """The ``key`` of each document that loses lines, and the numbers of those ``removed``."""
+    lines = (
+        docs.selectExpr(document_key(), "split(text, '\\n') AS lines")
+        .selectExpr("key", "posexplode_outer(lines) AS (line_no, text)")
+        .where(f"text RLIKE {WORD}")
+        .withColumn("node", F.xxhash64("text"))
+    )
+    signatures = stored(_band_signatures(lines, matching))
+    members = stored(_shared_bands(signatures))
+    suspects = stored(_suspects(signatures, members))
+    # With the small side stored, adaptive execution splits a very common line over many tasks.
+    occurrences = stored(
+        lines.join(suspects.hint("shuffle_hash"), "node").selectExpr(
+            "key", "line_no", "node", "if(peers > 0, text, NULL) AS text"
+        )
+    )
+    texts = occurrences.where("text IS NOT NULL").select("node", "text").dropDuplicates(["node"])
+    roots = _components(members, suspects, stored(texts), matching)
+    return _all_but_first(with_root(occurrences.drop("text"), roots))
+
+
 def _last_shingle(matching: LineMatching) -> str:
     """SQL for the byte at which the last shingle of the fixed-width text ``wide`` starts."""
     return f"greatest(length(wide) - {4 * matching.shingle_chars - 1}, 1)"

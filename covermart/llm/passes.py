@@ -4,12 +4,12 @@ Later passes recover from the stored rows, so the shuffles that made them are fr
 executors' disks then need to hold only the largest pass rather than all of them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from covermart.storage.scratch import hadoop_path, materialize, scratch_folder
+from covermart.storage.scratch import hadoop_path, materialize, scratch_folder, short_lived_scratch
 
 _PASS_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -24,6 +24,16 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_outcome(spark: SparkSession, passes: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that ``passes`` returns, and remove all that it stored on the way to them."""
+    folder = scratch_folder(spark, "outcome")
+    with short_lived_scratch(spark):
+        rows = passes()
+        with _pass_settings(spark):
+            rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``stored``, for large rows that are no longer needed after the block."""

@@ -1,9 +1,11 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from covermart.llm.passes import stored
 from covermart.llm.sentence_pieces import PieceModel
+from covermart.storage import scratch
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -36,6 +38,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert rows_of(pa.table({"text": decoded})) == rows_of(mixed, "text")
 
 
+@pytest.mark.parametrize("name", ["line_dedup", "ngram_jaccard_join"])
+def test_a_stage_leaves_only_the_files_that_its_result_reads(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    docs = documents(spark, [(n, prose(n // 2)) for n in range(4)])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    assert rows_of(result, "doc_id") == [(0,), (2,)]
+    read = {path.rpartition("/")[2] for path in result.inputFiles()}
+    assert {path.name for path in tmp_path.rglob("*.parquet")} == read
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     pq.write_table(documents(spark).toArrow(), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
