@@ -21,9 +21,9 @@ from covermart.llm.documents import (
     read_table,
 )
 from covermart.llm.linking import open_cells, union_find, with_both_texts, with_root
-from covermart.llm.passes import stored, stored_outcome
+from covermart.llm.passes import stored, stored_outcome, wrapping_integers
 
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 16
 _TILE_ROWS = 256
 _BITMAP_WORDS = 64
 
@@ -87,7 +87,8 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
         .where(f"text RLIKE {WORD}")
         .withColumn("node", F.xxhash64("text"))
     )
-    signatures = stored(_band_signatures(lines, matching))
+    with wrapping_integers(docs.sparkSession):
+        signatures = stored(_band_signatures(lines, matching))
     members = stored(_shared_bands(signatures))
     suspects = stored(_suspects(signatures, members))
     # With the small side stored, adaptive execution splits a very common line over many tasks.
@@ -112,6 +113,7 @@ def _band_signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     A shingle is hashed once, and each MinHash function permutes these hashes in its own way. The
     minima are aggregates over exploded rows, which Spark compiles, whereas it would interpret a
     lambda over an array. A row carries several shingles to share the cost of finding its group.
+    Flipping a hash's sign bit makes its 32-bit products compare as unsigned numbers.
     """
     width, step = 4 * matching.shingle_chars, 4 * _SHINGLES_PER_ROW
     shingles = [f"shingle_{n}" for n in range(_SHINGLES_PER_ROW)]
@@ -129,7 +131,7 @@ def _band_signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
             "start",
             *[
                 f"hash(substring(wide, least(start + {4 * n}, {_last_shingle(matching)}), {width}))"
-                f" AS {name}"
+                f" ^ {-(2**31)} AS {name}"
                 for n, name in enumerate(shingles)
             ],
         )
@@ -143,10 +145,10 @@ def _permutations(count: int) -> list[str]:
     """SQL templates that each multiply a 32-bit hash by another odd number, modulo 2^32.
 
     Bands fail independently only if these orders are unrelated, also among the few shingles of a
-    short line. The factors are below 2^31, so that no product overflows.
+    short line. The products must wrap around.
     """
     random = Random(0)
-    return [f"({{}} * {random.randrange(1, 2**31, 2)}L) & {2**32 - 1}L" for _ in range(count)]
+    return [f"{{}} * {random.randrange(1, 2**31, 2)}" for _ in range(count)]
 
 
 def _shared_bands(signatures: DataFrame) -> DataFrame:

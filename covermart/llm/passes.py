@@ -4,8 +4,8 @@ Later passes recover from the stored rows, so the shuffles that made them are fr
 executors' disks then need to hold only the largest pass rather than all of them.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,10 +48,19 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         storage.delete(path, True)
 
 
+def wrapping_integers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let integers wrap around instead of failing, in passes built and stored within the block."""
+    return _settings(spark, {"spark.sql.ansi.enabled": "false"})
+
+
+def _pass_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    return _settings(spark, _PASS_SETTINGS)
+
+
 @contextmanager
-def _pass_settings(spark: SparkSession) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in _PASS_SETTINGS}
-    for key, value in _PASS_SETTINGS.items():
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield

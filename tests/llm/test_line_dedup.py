@@ -3,7 +3,8 @@ from functools import cache
 from random import Random
 from string import ascii_lowercase
 
-from covermart.llm.line_dedup import LineMatching, dedup_lines
+from covermart.llm.line_dedup import LineMatching, _permutations, dedup_lines
+from covermart.llm.passes import wrapping_integers
 from tests.llm.support import (
     documents,
     edited,
@@ -87,5 +88,18 @@ def test_recall_is_as_high_for_short_lines(spark):
     assert min(found[case] for case in cases) >= 0.985 * each, found
 
 
+def test_permutations_stay_in_32_bits_and_keep_the_unsigned_order(spark):
+    templates = _permutations(40)
+    with wrapping_integers(spark):
+        hashes = spark.range(50).selectExpr("hash(id) AS plain", f"plain ^ {-(2**31)} AS flipped")
+        permuted = hashes.selectExpr("plain", *[sql.format("flipped") for sql in templates])
+        rows = permuted.collect()
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    assert {kind for _, kind in permuted.dtypes} == {"int"}
+    factors = [int(sql.split()[-1]) for sql in templates]
+    for plain, *products in rows:
+        assert products == [plain * factor % 2**32 - 2**31 for factor in factors]
+
+
 def test_no_documents_give_no_rows(spark):
     assert not deduplicated(documents(spark))
