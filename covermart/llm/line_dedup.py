@@ -23,9 +23,11 @@ from covermart.llm.documents import (
 from covermart.llm.linking import open_cells, union_find, with_both_texts, with_root
 from covermart.llm.passes import stored, stored_outcome, wrapping_integers
 
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
 _TILE_ROWS = 256
 _BITMAP_WORDS = 64
+_LINES_PER_PROBE = 256
+_SPREAD_BLOCKS = 10_000
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     lines = (
         docs.selectExpr(document_key(), "split(text, '\\n') AS lines")
         .selectExpr("key", "posexplode_outer(lines) AS (line_no, text)")
-        .where(f"text RLIKE {WORD}")
+        .where(f"ascii(text) > 32 OR text RLIKE {WORD}")
         .withColumn("node", F.xxhash64("text"))
     )
     with wrapping_integers(docs.sparkSession):
@@ -102,41 +104,47 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return _all_but_first(with_root(occurrences.drop("text"), roots))
 
 
-def _last_shingle(matching: LineMatching) -> str:
-    """SQL for the byte at which the last shingle of the fixed-width text ``wide`` starts."""
-    return f"greatest(length(wide) - {4 * matching.shingle_chars - 1}, 1)"
+def _shingle_runs(texts: DataFrame, matching: LineMatching) -> tuple[DataFrame, list[str]]:
+    """A row for each run of shingles of each ``text``, and SQL for the shingles of such a row.
+
+    Spark compiles expressions over exploded rows, whereas it would interpret a lambda over an
+    array. A row carries several shingles to share the cost of updating its group, and a text's last
+    shingle is repeated to fill its last row.
+    """
+    width, step = 4 * matching.shingle_chars, 4 * _SHINGLES_PER_ROW
+    runs = (
+        texts.selectExpr("*", f"nvl({fixed_width('text')}, X'') AS wide")
+        .selectExpr("*", f"greatest(length(wide) - {width - 1}, 1) AS last")
+        .selectExpr("*", f"explode(sequence(1, last, {step})) AS start")
+    )
+    return runs, [f"substring(wide, least(start + {n}, last), {width})" for n in range(0, step, 4)]
 
 
 def _band_signatures(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each distinct line's ``node``, its number of ``copies`` and its band hashes, ``blocks``.
 
-    A shingle is hashed once, and each MinHash function permutes these hashes in its own way. The
-    minima are aggregates over exploded rows, which Spark compiles, whereas it would interpret a
-    lambda over an array. A row carries several shingles to share the cost of finding its group.
-    Flipping a hash's sign bit makes its 32-bit products compare as unsigned numbers.
+    Copies are counted first, so a line's shingles are hashed once, and each MinHash function
+    permutes these hashes in its own way. They travel two to a column, which halves the arguments of
+    each aggregate. Flipping a hash's sign bit makes its 32-bit products compare as unsigned.
     """
-    width, step = 4 * matching.shingle_chars, 4 * _SHINGLES_PER_ROW
-    shingles = [f"shingle_{n}" for n in range(_SHINGLES_PER_ROW)]
+    unique = lines.groupBy("node").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
+    runs, shingles = _shingle_runs(unique, matching)
+    hashes = [f"bigint(hash({shingle}) ^ {-(2**31)})" for shingle in shingles]
+    packed = {
+        f"pair_{n}": f"shiftleft({hashes[n]}, 32) | ({hashes[n + 1]} & {2**32 - 1})"
+        for n in range(0, len(hashes), 2)
+    }
+    halves = [f"int({half})" for pair in packed for half in (pair, f"shiftright({pair}, 32)")]
     minima = [
-        F.expr(f"min(least({', '.join(map(permuted.format, shingles))})) AS min_{n}")
+        F.expr(f"min(least({', '.join(map(permuted.format, halves))})) AS min_{n}")
         for n, permuted in enumerate(_permutations(matching.bands * matching.band_rows))
     ]
     names, count = [f"min_{n}" for n in range(len(minima))], matching.bands
     bands = [f"xxhash64({band}, {', '.join(names[band::count])})" for band in range(count)]
     return (
-        lines.selectExpr("node", f"{fixed_width('text')} AS wide")
-        .selectExpr("*", f"explode(sequence(1, {_last_shingle(matching)}, {step})) AS start")
-        .selectExpr(
-            "node",
-            "start",
-            *[
-                f"hash(substring(wide, least(start + {4 * n}, {_last_shingle(matching)}), {width}))"
-                f" ^ {-(2**31)} AS {name}"
-                for n, name in enumerate(shingles)
-            ],
-        )
+        runs.selectExpr("node", "copies", *[f"{sql} AS {name}" for name, sql in packed.items()])
         .groupBy("node")
-        .agg(F.expr("count_if(start = 1) AS copies"), *minima)
+        .agg(F.max("copies").alias("copies"), *minima)
         .selectExpr("node", "copies", f"array({', '.join(bands)}) AS blocks")
     )
 
@@ -152,10 +160,35 @@ def _permutations(count: int) -> list[str]:
 
 
 def _shared_bands(signatures: DataFrame) -> DataFrame:
-    """The ``node`` values of each ``block`` that has several, with their ``count``."""
-    banded = signatures.selectExpr("node", "explode(blocks) AS block")
-    shared = stored(banded.groupBy("block").count().where("count > 1"))
-    return banded.join(shared.hint("shuffle_hash"), "block")
+    """The ``node`` values of each ``block`` that has several, with their ``count``.
+
+    One shuffle brings each block together. A crowded block is known to have several nodes, so these
+    are spread over all tasks instead. Its count, which only ranks leaders, is then an estimate.
+    """
+    return (
+        _banded(signatures)
+        .join(F.broadcast(_crowded_blocks(signatures)), "block", "left")
+        .selectExpr("*", "if(crowd IS NULL, block, xxhash64(block, node)) AS slot")
+        .selectExpr("block", "node", "nvl(crowd, count(*) OVER (PARTITION BY slot)) AS count")
+        .where("count > 1")
+    )
+
+
+def _crowded_blocks(signatures: DataFrame) -> DataFrame:
+    """The fullest blocks in a sample of the lines, each with the likely size of its ``crowd``."""
+    return (
+        _banded(signatures.where(f"node % {_LINES_PER_PROBE} = 0"))
+        .groupBy("block")
+        .count()
+        .where("count > 1")
+        .orderBy(F.desc("count"), "block")
+        .limit(_SPREAD_BLOCKS)
+        .selectExpr("block", f"count * {_LINES_PER_PROBE} AS crowd")
+    )
+
+
+def _banded(signatures: DataFrame) -> DataFrame:
+    return signatures.selectExpr("node", "explode(blocks) AS block")
 
 
 def _suspects(signatures: DataFrame, members: DataFrame) -> DataFrame:
@@ -197,7 +230,16 @@ def _possible_pairs(cells: DataFrame, texts: DataFrame, matching: LineMatching)
     bitmaps = stored(_bitmaps(texts.join(blocks, "node"), matching).join(blocks, "node"))
     sketched = cells.join(bitmaps, "node")
     theirs = {"node": "other"} | {c: f"its_{c}" for c in ("root", "bits", "size", "blocks")}
-    differing = " + ".join(f"bit_count(bits[{n}] ^ its_bits[{n}])" for n in range(_BITMAP_WORDS))
+    # Spark unpacks an array once if it is a shared expression, but a bare column at every use.
+    differing = [
+        f"bit_count(nvl(bits, array())[{n}] ^ nvl(its_bits, array())[{n}])"
+        for n in range(_BITMAP_WORDS)
+    ]
+    close_in_half, close_in_full = (
+        f"({' + '.join(differing[:words])}) * {threshold.denominator + threshold.numerator}L"
+        f" <= (size + its_size) * {threshold.denominator - threshold.numerator}L"
+        for words in (_BITMAP_WORDS // 2, _BITMAP_WORDS)
+    )
     return (
         sketched.where("tile = low_tile")
         .join(
@@ -205,20 +247,18 @@ def _possible_pairs(cells: DataFrame, texts: DataFrame, matching: LineMatching)
             ["block", "low_tile", "high_tile"],
         )
         .where("root != its_root AND (low_tile < high_tile OR node < other)")
-        .where(
-            f"({differing}) * {threshold.denominator + threshold.numerator}L"
-            f" <= (size + its_size) * {threshold.denominator - threshold.numerator}L"
-        )
+        .where(f"{close_in_half} AND {close_in_full}")
         .where("block = array_min(array_intersect(blocks, its_blocks))")
     )
 
 
 def _bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Each line's ``bits``, one set for each shingle, and its ``size`` in distinct shingles."""
-    shingles = f"array_distinct({_shingles('text', matching)})"
     return (
-        texts.repartition("node")
-        .selectExpr("node", f"explode_outer({shingles}) AS shingle")
+        _hashed_runs(texts.repartition("node"), matching)
+        .groupBy("node")
+        .agg(F.expr("array_distinct(flatten(collect_list(run))) AS shingles"))
+        .selectExpr("node", "explode_outer(shingles) AS shingle")
         .groupBy("node", F.expr(f"pmod(shiftright(shingle, 6), {_BITMAP_WORDS}) AS word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63))) AS bits"), F.expr("count(*) AS size"))
         .groupBy("node")
@@ -230,12 +270,10 @@ def _bitmaps(texts: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _shingles(text: str, matching: LineMatching) -> str:
-    return let(
-        f"transform(sequence(1, {_last_shingle(matching)}, 4),"
-        f" start -> xxhash64(substring(wide, start, {4 * matching.shingle_chars})))",
-        wide=fixed_width(text),
-    )
+def _hashed_runs(texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each row once for each ``run`` of the 64-bit hashes of the shingles of its ``text``."""
+    runs, shingles = _shingle_runs(texts, matching)
+    return runs.withColumn("run", F.array([F.xxhash64(F.expr(shingle)) for shingle in shingles]))
 
 
 def _similar(candidates: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
@@ -244,10 +282,16 @@ def _similar(candidates: DataFrame, texts: DataFrame, matching: LineMatching) ->
     pairs = candidates.where("node != other").selectExpr(
         "greatest(node, other) AS node", "least(node, other) AS other"
     )
+    sides = with_both_texts(stored(pairs.distinct()), texts).selectExpr(
+        "node", "other", "posexplode(array(text, other_text)) AS (side, text)"
+    )
     measured = (
-        with_both_texts(stored(pairs.distinct()), texts)
-        .withColumn("ours", F.expr(_shingles("text", matching)))
-        .withColumn("theirs", F.expr(_shingles("other_text", matching)))
+        _hashed_runs(sides, matching)
+        .groupBy("node", "other")
+        .agg(
+            F.expr("flatten(collect_list(run) FILTER (WHERE side = 0)) AS ours"),
+            F.expr("flatten(collect_list(run) FILTER (WHERE side = 1)) AS theirs"),
+        )
         .selectExpr(
             "node",
             "other",

@@ -3,7 +3,16 @@ from functools import cache
 from random import Random
 from string import ascii_lowercase
 
-from covermart.llm.line_dedup import LineMatching, _permutations, dedup_lines
+from pyspark.sql import DataFrameWriter
+
+from covermart.llm import line_dedup
+from covermart.llm.line_dedup import (
+    LineMatching,
+    _band_signatures,
+    _permutations,
+    _shared_bands,
+    dedup_lines,
+)
 from covermart.llm.passes import wrapping_integers
 from tests.llm.support import (
     documents,
@@ -101,5 +110,55 @@ def test_permutations_stay_in_32_bits_and_keep_the_unsigned_order(spark):
         assert products == [plain * factor % 2**32 - 2**31 for factor in factors]
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_copies_of_a_line_are_hashed_once_and_every_shingle_counts(spark):
+    """Made-up lines whose lengths lie around those of a shingle and of full rows of shingles."""
+    random, lengths = Random(0), [1, 7, 8, 9, 38, 39, 40, 41, 71, 72, 300]
+    texts = ["".join(random.choices("abc é語😀", k=length)) for length in lengths]
+    lines = spark.createDataFrame(3 * list(enumerate(texts)), "node long, text string")
+    hashes = (
+        "transform(sequence(1, greatest(length(text) - 7, 1)),"
+        f" n -> hash(encode(substring(text, n, 8), 'UTF-32')) ^ {-(2**31)}) AS hashes"
+    )
+    minima = [f"array_min(transform(hashes, h -> {sql.format('h')}))" for sql in _permutations(40)]
+    bands = ", ".join(f"xxhash64({n}, {', '.join(minima[n::10])})" for n in range(10))
+    with wrapping_integers(spark):
+        signatures = _band_signatures(lines, LineMatching())
+        plain = lines.distinct().selectExpr("node", hashes)
+        expected = plain.selectExpr("node", "3L", f"array({bands})")
+        assert sorted(signatures.collect()) == sorted(expected.collect())
+    assert "Aggregate" in plan_of(signatures).rpartition("Generate")[2]
+
+
+def test_crowded_blocks_are_spread_and_no_block_loses_a_line(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", "8")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(line_dedup, "_SPREAD_BLOCKS", 1)
+    rows = [(n, [-1, -2 - n % 3, n // 2, 10_000 + n]) for n in range(3001)]
+    members = _shared_bands(spark.createDataFrame(rows, "node long, blocks array<long>"))
+    found = members.selectExpr("block", "node", "spark_partition_id() AS task").collect()
+    sizes = Counter(block for _, blocks in rows for block in blocks)
+    shared = [(block, node) for node, blocks in rows for block in blocks if sizes[block] > 1]
+    assert sorted((row.block, row.node) for row in found) == sorted(shared)
+    assert max(Counter(row.task for row in found if row.block == -1).values()) < 500
+
+
+def test_no_pass_interprets_a_lambda_for_each_shingle(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    rows = list(enumerate([prose("pair", 70), edited(prose("pair", 70), 0)]))
+    assert deduplicated(documents(spark, rows)) == by_brute_force(rows)
+    assert plans
+    assert not any("lambdafunction" in plan for plan in plans)
+
+
 def test_no_documents_give_no_rows(spark):
     assert not deduplicated(documents(spark))
